@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,11 @@ def run_from_raw_files(
     return _store(score_months(spark.table("monthly_performance"), *records, policy), store)
 
 
+def received_since(readings: DataFrame, moment: date) -> DataFrame:
+    """The readings that a report drawn up at ``moment`` cannot have seen."""
+    return readings.where(F.col("received_at") >= wall_clock(moment))
+
+
 def restate_report(
     late_readings: DataFrame,
     telemetry_folder: str,

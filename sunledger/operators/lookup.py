@@ -8,36 +8,28 @@ from pyspark.sql import functions as F
 from sunledger.functions.numeric import or_zero
 from sunledger.settings import BROADCAST_LIMIT_BYTES
 
-# A key with at least this share of the facts is spread over all join tasks.
-HOT_KEY_SHARE = 0.001
+# A key with this share of the facts is too busy to be shuffled to one task.
+BUSY_KEY_SHARE = 0.001
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str = "system_id", how: str = "inner") -> DataFrame:
     """Inner or left join that never sends all the facts of a busy key to one task.
 
-    The dimension grows with the fleet, so it is measured first. Within the broadcast limit the
-    facts are not shuffled at all; beyond it the busy keys are salted.
+    The dimension grows with the fleet, so it is measured first. Within the broadcast limit no fact
+    is shuffled. Beyond it, only the rows of the busy keys are broadcast, at most
+    1 / BUSY_KEY_SHARE of them, and the facts of all other keys take an evenly loaded shuffle join.
     """
     if measured_bytes(dimension) <= BROADCAST_LIMIT_BYTES.of(facts.sparkSession):
         return facts.join(F.broadcast(dimension), key, how)
-    return _salted_join(facts, dimension, key, how)
+
+    busy_keys = facts.select(key).dropna().freqItems([key], BUSY_KEY_SHARE).first()[0]
+    is_busy = F.col(key).isNotNull() & F.col(key).isin(busy_keys)
+    busy = facts.where(is_busy).join(F.broadcast(dimension.where(is_busy)), key, how)
+    return busy.unionByName(facts.where(~is_busy).join(dimension, key, how))
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The in-memory size of a flat table: a word for each column and the row header, plus its text."""
+    """The in-memory size of a flat table: a word for each column, two for the row, and its text."""
     text_bytes = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(text_bytes, F.lit(8 * (len(rows.columns) + 2)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    """Copy the dimension rows of the busy keys, at most 1 / HOT_KEY_SHARE of them, to every salt.
-
-    A fact's salt is its input partition. That also spreads exact copies of one row, and it is
-    the same when a lost task runs again.
-    """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(facts.freqItems([key], HOT_KEY_SHARE).first()[0])
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -5,3 +5,26 @@ read; a query that runs a job gives it a fresh folder under ``spark.checkpoint.d
 
 ``sql/`` states in plain SQL what each query with a fixed result returns.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from typing import get_type_hints
+
+from pyspark.sql import DataFrame
+
+from sunledger.queries import compliance, dashboard, ingest, models, records, streams, telemetry, tickets
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name: the public functions of this package's modules that return a DataFrame."""
+    return {
+        name: function
+        for module in (ingest, records, compliance, dashboard, telemetry, tickets, streams, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and get_type_hints(function)["return"] is DataFrame
+    }

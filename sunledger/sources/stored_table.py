@@ -44,12 +44,15 @@ class StoredTable:
     sort_by: Sequence[str] = ()
     split_by: Mapping[str, Column] = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
+
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
     def require(self) -> StoredTable:
-        name = self.path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
-        Location(self.spark, self.path).require(f"table '{name}'")
+        Location(self.spark, self.path).require(f"table '{self.name}'")
         return self
 
     def read(self) -> DataFrame:

@@ -41,8 +41,10 @@ def start(
     """Run ``write_batch`` on each batch: ``every`` so often, as in ``"5 minutes"``, or, if None, until caught up."""
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            write_batch(batch, batch_id)
+        # Spark 4.1 cannot write a plan that reads a cached, sorted batch twice. This coalesce moves
+        # no rows, but makes Spark forget any order that a join or aggregate left behind.
+        with cached(batch.coalesce(max(batch.rdd.getNumPartitions(), 1))) as rows:
+            write_batch(rows, batch_id)
 
     # Readers find an empty table, not a missing one, until the first batch arrives.
     Location(table.spark, table.path).make_folder()

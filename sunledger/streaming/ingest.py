@@ -35,7 +35,8 @@ def start_file_ingest(raw_folder: str, store: Warehouse, every: str | None = Non
 
     The stream only discovers files; they are read and cleaned as in a batch ingest. A batch has its
     own folder under each system, so a repeated batch replaces itself. Files must appear complete,
-    for instance by being renamed from ``.tmp``.
+    for instance by being renamed from ``.tmp``. Spark's file stream takes a name that begins with
+    ``_`` or ``.`` for an unfinished upload, so unlike batch ingest it waits for such a file to be renamed.
     """
     root = Location(store.spark, raw_folder).require("raw folder")
     reader = keep_old_files(store.spark.readStream.format("binaryFile")).option("recursiveFileLookup", True)

@@ -10,12 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ("telemetry", "telemetry_files", "systems", "catalog_files", "contracts", "incidents", "incident_updates")
+from tests.rows import TABLE_SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str | Path, **extra_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in TABLE_SCHEMAS:
             database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
         for name, table in extra_tables.items():
             database.register(name, table)
