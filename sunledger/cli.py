@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print its outcome. Returns 1, with a plain message, if the job cannot go on."""
     arguments = build_parser().parse_args(argv)
     try:
-        outcome = arguments.action(build_session(arguments.master), arguments)
+        outcome = arguments.action(build_session(arguments.master, dict(arguments.conf)), arguments)
     except SunledgerError as error:
         print(f"sunledger: {error}", file=sys.stderr)
         return 1
@@ -57,6 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="sunledger", description="Check a fleet of solar systems against its contracts.")
     parser.add_argument("--master", help="Spark master; by default what spark-submit sets, else local")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of a resulting table to print")
     parser.add_argument("--save", metavar="PATH", help="write a resulting table to a new Parquet folder instead")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -73,6 +74,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_telemetry_jobs(command: Callable[..., ArgumentParser]) -> None:
     command(
         "ingest",

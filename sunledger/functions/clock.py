@@ -35,6 +35,11 @@ def date_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def time_of_day(moment: ColumnOrName) -> Column:
+    """The interval since the last midnight."""
+    return as_column(moment) - date_of(moment).cast("timestamp_ntz")
+
+
 def month_start(moment: ColumnOrName) -> Column:
     return F.trunc(date_of(moment), "month")
 

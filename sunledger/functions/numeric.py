@@ -20,6 +20,6 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` held within the bounds; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

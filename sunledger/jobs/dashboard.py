@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger.jobs.publish import row_counts
 from sunledger.plans import heatmap, incident_board, overview, sites, trends
+from sunledger.scratch import checkpoint
 from sunledger.sources.warehouse import Warehouse
 
 # Data set -> its tab, the stored table that it is made from, and its plan.
@@ -35,13 +36,26 @@ def refresh_dashboard(spark: SparkSession, report_folder: str, records_folder: s
 
     def write(name: str) -> DataFrame:
         _, source, plan = DATA_SETS[name]
-        rows = plan(inputs[source])
-        table = Warehouse(spark, output_folder).table(name, rows.schema)
-        table.replace(rows)
-        return table.read()
+        return _write(Warehouse(spark, output_folder), name, plan(inputs[source]))
 
     with ThreadPoolExecutor(len(DATA_SETS)) as pool:
         pending = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in DATA_SETS}
     counts = row_counts({name: written.result() for name, written in pending.items()}, "data_set")
     tab = F.coalesce(*[F.when(F.col("data_set") == name, tab) for name, (tab, _, _) in DATA_SETS.items()])
     return counts.select("data_set", tab.alias("tab"), "row_count")
+
+
+def export_heatmap(report: DataFrame, output_folder: str) -> DataFrame:
+    """Write the heatmap as two ordered tables, and return the first as stored.
+
+    ``risk_heatmap_by_year`` always has twelve month columns; ``risk_heatmap_matrix`` has one for each month present.
+    """
+    store, cells = Warehouse(report.sparkSession, output_folder), checkpoint(heatmap.risk_heatmap(report))
+    _write(store, "risk_heatmap_matrix", heatmap.full_matrix(cells))
+    return _write(store, "risk_heatmap_by_year", heatmap.yearly_matrix(cells))
+
+
+def _write(store: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    table = store.table(name, rows.schema)
+    table.replace(rows)
+    return table.read()

@@ -64,9 +64,10 @@ def cleaned_readings(files: FileSet, store: Warehouse, strict: bool = False) ->
 
 def copy_telemetry(spark: SparkSession, input_folder: str, output_folder: str, split_by: str) -> None:
     """Start a store from another's readings, split by ``system`` for ingest or by ``month`` for merges."""
-    target = Warehouse(spark, output_folder)
+    source = Warehouse(spark, input_folder)
+    target = Warehouse(spark, output_folder).apart_from(source)
     table = {"system": target.telemetry_by_system, "month": target.telemetry_by_month}[split_by]
-    table.replace(with_status(Warehouse(spark, input_folder).telemetry_by_system.read()))
+    table.replace(with_status(source.telemetry_by_system.read()))
 
 
 def merge_deliveries(
@@ -93,7 +94,8 @@ def merge_deliveries(
 
 def compact_readings(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Store one reading per system and time, the last received, split by system; returns the stored rows."""
-    schema = table_schema(TELEMETRY, copies=LONG)
-    table = Warehouse(spark, output_folder).table("telemetry", schema, ["measured_on"], by_system())
-    table.replace(deduplicate_readings(Warehouse(spark, input_folder).telemetry.read()))
+    source = Warehouse(spark, input_folder)
+    target = Warehouse(spark, output_folder).apart_from(source)
+    table = target.table("telemetry", table_schema(TELEMETRY, copies=LONG), ["measured_on"], by_system())
+    table.replace(deduplicate_readings(source.telemetry.read()))
     return table.read()

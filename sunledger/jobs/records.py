@@ -49,7 +49,8 @@ def issue_contracts(
 
 def copy_tickets(spark: SparkSession, input_folder: str, output_folder: str) -> None:
     """Start a ticket store that can take updates: split by month of creation, with room for each ticket's version."""
-    Warehouse(spark, output_folder).versioned_incidents.replace(Warehouse(spark, input_folder).versioned_incidents.read())
+    source = Warehouse(spark, input_folder)
+    Warehouse(spark, output_folder).apart_from(source).versioned_incidents.replace(source.versioned_incidents.read())
 
 
 def merge_ticket_updates(spark: SparkSession, feed_folder: str, store_folder: str) -> None:

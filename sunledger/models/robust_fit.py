@@ -1,17 +1,23 @@
-"""Each system's conversion efficiency by Huber regression, in one pass and without iterating.
+"""Each system's conversion efficiency by Huber regression, in two passes and without iterating.
 
 With x the relative sunlight and y the relative power, the best slope b is where the total pull
 sum(x * clip(y - b * x, -delta, delta)) is 0. One reading's pull is constant up to b = (y - delta) / x,
 falls linearly until b = (y + delta) / x, and is constant again. Summing those two bends per cell of a
-fine grid gives the exact total pull at every grid line, and with it the cell in which it crosses 0.
-However many readings a system has, it has no more cells than the grid.
+grid gives the exact total pull at every grid line, and with it the cell in which it crosses 0. A coarse
+grid finds the neighbourhood and a fine one the slope, so a system shuffles a few hundred cells
+however many readings it has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.functions.numeric import clamp
+from sunledger.operators.lookup import lookup
 from sunledger.plans.efficiency import usable_readings
 from sunledger.policy import RATED_IRRADIANCE
+from sunledger.scratch import checkpoint
+
+_COARSE_STEP = 0.005
 
 
 def robust_efficiency_fit(
@@ -21,17 +27,31 @@ def robust_efficiency_fit(
 
     Residuals beyond ``delta`` of capacity weigh linearly, so outages, shade and stuck sensors barely count.
     """
-    x = F.col("poa_irradiance") / RATED_IRRADIANCE
-    y = F.col("ac_power") / F.col("dc_capacity_kw")
-    side = F.col("side")
-    bend_at, bend = (y + side * delta) / x, side * x * x
+    x, y, side = F.col("x"), F.col("y"), F.col("side")
+    points = usable_readings(readings, systems).select(
+        "system_id",
+        (F.col("poa_irradiance") / RATED_IRRADIANCE).alias("x"),
+        (F.col("ac_power") / F.col("dc_capacity_kw")).alias("y"),
+    )
+    bend_at = (y + side * delta) / x
+    coarse = _fit_on_grid(points, bend_at, bend_at, _COARSE_STEP)
+    rough = checkpoint(coarse.select("system_id", F.col("robust_slope").alias("rough")))
+
+    # Bends far from the rough slope matter only in sum, so they share a cell on either side of it.
+    reach = _COARSE_STEP + 2 * tolerance
+    placed_at = clamp(bend_at, F.col("rough") - reach, F.col("rough") + reach)
+    return _fit_on_grid(lookup(points, rough), bend_at, placed_at, tolerance)
+
+
+def _fit_on_grid(points: DataFrame, bend_at: Column, placed_at: Column, step: float) -> DataFrame:
+    """Both slopes, the robust one to within ``step``. Each bend is summed in the cell that holds its ``placed_at``."""
+    x, y, side = F.col("x"), F.col("y"), F.col("side")
     cells = (
-        usable_readings(readings, systems)
-        .withColumn("side", F.explode(F.lit([-1, 1])))
-        .groupBy("system_id", F.ceil(bend_at / tolerance).alias("cell"))
+        points.withColumn("side", F.explode(F.lit([-1, 1])))
+        .groupBy("system_id", F.ceil(placed_at / step).alias("cell"))
         .agg(
-            F.sum(bend).alias("bend"),
-            F.sum(bend * bend_at).alias("moment"),
+            F.sum(side * x * x).alias("bend"),
+            F.sum(side * x * x * bend_at).alias("moment"),
             F.count_if(side == 1).alias("readings"),
             F.sum(x * y).alias("xy"),
             F.sum(x * x).alias("xx"),
@@ -40,7 +60,7 @@ def robust_efficiency_fit(
 
     so_far = Window.partitionBy("system_id").orderBy("cell")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left, right = (F.col("cell") - 1) * tolerance, F.col("cell") * tolerance
+    left, right = (F.col("cell") - 1) * step, F.col("cell") * step
     offset, gradient = F.sum("moment").over(whole) / 2 - F.sum("moment").over(so_far), F.sum("bend").over(so_far)
     pulls = cells.withColumns(
         {

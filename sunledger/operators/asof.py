@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import TICK
 from sunledger.functions.numeric import or_zero
-from sunledger.operators.sequences import BLOCK, with_time_block
+from sunledger.operators.sequences import BLOCK, time_blocks
 
 # Column of the facts -> an aggregate that can be applied to its own results: F.sum, F.min or F.max.
 Aggregates = Mapping[str, Callable[[str], Column]]
@@ -44,9 +44,10 @@ def aggregate_as_of(
             .drop("_asks")
         )
 
-    instants = with_time_block(probes.select(*keys, time).dropna().distinct(), time)
+    blocks = time_blocks(facts.select(*keys, time).union(probes.select(*keys, time)), keys, time)
+    instants = probes.select(*keys, time).dropna().distinct().withColumn(BLOCK, blocks)
     probed_blocks = instants.select(*keys, BLOCK).distinct()
-    facts = with_time_block(facts.where(F.col(time).isNotNull()), time)
+    facts = facts.where(F.col(time).isNotNull()).withColumn(BLOCK, blocks)
 
     # A block's totals are known from the adjacent block on.
     known_from = F.col(BLOCK) + (-1 if forward else 1)
@@ -54,9 +55,10 @@ def aggregate_as_of(
     carried_in = answer(probed_blocks, block_totals, list(keys), direction(BLOCK))
 
     # Only blocks that hold a probe are needed in detail. Carried-in totals have no time and sort first.
-    detail = with_time_block(facts.join(probed_blocks, [*keys, BLOCK], "semi").groupBy(*keys, time).agg(*totals), time)
+    detail = facts.join(probed_blocks, [*keys, BLOCK], "semi").groupBy(*keys, time).agg(*totals)
+    evidence = detail.withColumn(BLOCK, blocks).unionByName(carried_in, allowMissingColumns=True)
     in_time_order = F.desc_nulls_first(time) if forward else F.asc_nulls_first(time)
-    answers = answer(instants, detail.unionByName(carried_in, allowMissingColumns=True), [*keys, BLOCK], in_time_order)
+    answers = answer(instants, evidence, [*keys, BLOCK], in_time_order)
     return probes.join(answers.drop(BLOCK), [*keys, time], "left")
 
 

@@ -1,8 +1,8 @@
 """Order-dependent work on time series, without sorting a whole series in one task.
 
-A series is cut into blocks of time, a day by default. Rows are ordered only within a block, and
-what crosses a border is settled on one or two rows per block, so the only step that sees a whole
-series is bounded by the calendar, however dense the readings are.
+A series is cut into blocks of time. Rows are ordered only within a block, and what crosses a border
+is settled on one or two rows per block, so the only step that sees a whole series is bounded by the
+calendar, however dense the readings are.
 """
 
 from __future__ import annotations
@@ -13,24 +13,35 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import slot_number
-from sunledger.settings import TIME_BLOCK_MINUTES
+from sunledger.functions.clock import date_of, slot_number
+from sunledger.settings import DENSE_DAY_ROWS
 
 BLOCK = "_block"
 
+# Any series beyond this many denser ones has less than a thousandth of all rows in a day.
+_MAX_DENSE_SERIES = 1000
 
-def with_time_block(rows: DataFrame, time: str) -> DataFrame:
-    """Add ``BLOCK``, the number of the block of time that holds each row."""
-    return rows.withColumn(BLOCK, slot_number(time, timedelta(minutes=TIME_BLOCK_MINUTES.of(rows.sparkSession))))
 
+def time_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
+    """A block number that rises with ``time``: the day or, for series that are dense in ``rows``, the minute.
 
-def with_next(points: DataFrame, key: str, time: str, values: Sequence[str] = ()) -> DataFrame:
+    Days keep the work at block borders small for ordinary series, and minutes keep the blocks small
+    for a logger that reports many times a second. The choice never changes a result.
+    """
+    series, day = F.xxhash64(*keys).alias("series"), F.unix_date(date_of(time))
+    crowded_days = rows.groupBy(series, day).count().where(F.col("count") > DENSE_DAY_ROWS.of(rows.sparkSession))
+    densest = crowded_days.groupBy("series").agg(F.max("count").alias("peak")).orderBy(F.desc("peak"))
+    is_dense = F.xxhash64(*keys).isin([row.series for row in densest.take(_MAX_DENSE_SERIES)])
+    return F.when(is_dense, slot_number(time, timedelta(minutes=1))).otherwise(day)
+
+
+def with_next(points: DataFrame, key: str, time: str, blocks: Column, values: Sequence[str] = ()) -> DataFrame:
     """Add ``next_<time>`` and a ``next_<value>`` for each value, null on a series' last point.
 
-    ``points`` has one row per key and time. Each block borrows the first point of the series' next
-    block, however far away, as the successor of its own last point.
+    ``points`` has one row per key and time, and ``blocks`` comes from ``time_blocks``. Each block
+    borrows the first point of the series' next block, however far away, to follow its own last point.
     """
-    blocked = with_time_block(points, time)
+    blocked = points.withColumn(BLOCK, blocks)
     borrowed = (
         blocked.groupBy(key, BLOCK)
         .agg(F.min(time).alias(time), *[F.min_by(value, time).alias(value) for value in values])
@@ -48,7 +59,13 @@ def with_next(points: DataFrame, key: str, time: str, values: Sequence[str] = ()
 
 
 def runs(
-    points: DataFrame, key: str, time: str, value: str, opening: Sequence[str] = (), keep: Column | None = None
+    points: DataFrame,
+    key: str,
+    time: str,
+    blocks: Column,
+    value: str,
+    opening: Sequence[str] = (),
+    keep: Column | None = None,
 ) -> DataFrame:
     """One row per longest run of a series' consecutive points with an equal ``value``.
 
@@ -59,7 +76,8 @@ def runs(
     """
     keep = F.lit(True) if keep is None else keep
     touches_border = F.col("_opens_block") | F.col("next_at").isNull()
-    pieces = _runs_within_blocks(points, key, time, value, opening).where(touches_border | keep)
+    blocked = points.withColumn(BLOCK, blocks)
+    pieces = _runs_within_blocks(blocked, key, time, value, opening).where(touches_border | keep)
 
     # Pieces at block borders share one lane per series; finished runs stay spread by block.
     lane = Window.partitionBy(key, "_lane").orderBy("started_at")
@@ -85,19 +103,15 @@ def _runs_within_blocks(points: DataFrame, key: str, time: str, value: str, open
     """Keep the points at which the value changes, and measure each run up to the next such point."""
     in_block = Window.partitionBy(key, BLOCK).orderBy(time)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = (
-        with_time_block(points, time)
-        .withColumns(
-            {
-                "_position": F.row_number().over(in_block),
-                "_changed": ~F.lag(value).over(in_block).eqNullSafe(F.col(value)),
-                "_previous_at": F.lag(time).over(in_block),
-                "_block_size": F.count("*").over(whole_block),
-                "_block_end": F.max(time).over(whole_block),
-            }
-        )
-        .where(F.col("_changed") | (F.col("_position") == 1))
-    )
+    changes = points.withColumns(
+        {
+            "_position": F.row_number().over(in_block),
+            "_changed": ~F.lag(value).over(in_block).eqNullSafe(F.col(value)),
+            "_previous_at": F.lag(time).over(in_block),
+            "_block_size": F.count("*").over(whole_block),
+            "_block_end": F.max(time).over(whole_block),
+        }
+    ).where(F.col("_changed") | (F.col("_position") == 1))
     position_after = F.coalesce(F.lead("_position").over(in_block), F.col("_block_size") + 1)
     return changes.select(
         key,

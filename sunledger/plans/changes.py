@@ -59,7 +59,7 @@ def ticket_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     return (
         as_struct(latest_per_key(updates, ["ticket_id"], version), "after")
-        .join(as_struct(stored, "before"), "ticket_id", "left")
+        .join(as_struct(stored.join(updates, "ticket_id", "semi"), "before"), "ticket_id", "left")
         .where(F.col("before.update_id").isNull() | (F.col("after_version") > F.col("before_version")))
         .select("before", "after")
     )

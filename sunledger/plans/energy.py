@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import in_hours, slot_number, slot_start, year_and_month
 from sunledger.functions.numeric import or_zero, share_where
 from sunledger.functions.readings import is_online, nominal_kwh, reading_date
-from sunledger.operators.sequences import with_next
+from sunledger.operators.sequences import time_blocks, with_next
 from sunledger.policy import DEFAULT_POLICY, CompliancePolicy
 from sunledger.schemas import READING_KEY
 
@@ -65,10 +65,11 @@ def time_weighted_energy(
         .agg(F.sum("ac_power").alias("power_sum"), F.count("*").alias("copies"))
         .withColumn("power", F.col("power_sum") / F.col("copies"))
     )
+    blocks = time_blocks(readings, ["system_id"], "measured_on")
     step = F.col("next_measured_on") - F.col("measured_on")
     mean_power = (F.col("power") + F.col("next_power")) / 2
     return (
-        with_next(points, "system_id", "measured_on", ["power"])
+        with_next(points, "system_id", "measured_on", blocks, ["power"])
         .withColumn("bridged", F.when(step <= max_step, step))
         .groupBy("system_id", *year_and_month("measured_on"))
         .agg(

@@ -4,38 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.numbering import with_row_number
-from sunledger.scratch import checkpoint
 
 
 def risk_heatmap(report: DataFrame) -> DataFrame:
-    """The filled cells, a row each."""
+    """The filled cells, a row each. Systems without a name have no place in it."""
     return (
-        _named(report)
+        report.where(F.col("system_name").isNotNull())
         .groupBy("system_name", F.format_string("%04d-%02d", "year", "month").alias("period_label"))
         .agg(F.avg("fleet_risk_score").alias("mean_score"), F.count("*").alias("system_count"))
     )
 
 
-def yearly_matrix(report: DataFrame) -> DataFrame:
+def yearly_matrix(cells: DataFrame) -> DataFrame:
     """A numbered row per name and year with the fixed columns ``m01`` to ``m12``; empty cells are null."""
-    months = [F.avg(F.when(F.col("month") == m, F.col("fleet_risk_score"))).alias(f"m{m:02d}") for m in range(1, 13)]
-    return with_row_number(_named(report).groupBy("system_name", "year").agg(*months), ["system_name", "year"])
+    label = F.col("period_label")
+    months = [_score_where(label.endswith(f"-{month:02d}")).alias(f"m{month:02d}") for month in range(1, 13)]
+    year = F.substring_index(label, "-", 1).cast("int").alias("year")
+    return with_row_number(cells.groupBy("system_name", year).agg(*months), ["system_name", "year"])
 
 
-def full_matrix(report: DataFrame, period_labels: Sequence[str] | None = None) -> DataFrame:
-    """A row per name, in name order, and a column per ``yyyy-MM`` month: those given, or all present in time order."""
-    cells = risk_heatmap(report)
+def full_matrix(cells: DataFrame, period_labels: Sequence[str] | None = None) -> DataFrame:
+    """A row per name, in name order, and a column per ``yyyy-MM`` month.
+
+    Without ``period_labels`` these are all months present, in time order, and ``cells`` is read twice.
+    """
     if period_labels is None:
-        cells = checkpoint(cells)
         period_labels = sorted(row.period_label for row in cells.select("period_label").distinct().collect())
-    scores = [F.max(F.when(F.col("period_label") == label, F.col("mean_score"))).alias(label) for label in period_labels]
+    scores = [_score_where(F.col("period_label") == label).alias(label) for label in period_labels]
     matrix = cells.groupBy("system_name").agg(*scores) if scores else cells.select("system_name").distinct()
     return matrix.orderBy("system_name")
 
 
-def _named(report: DataFrame) -> DataFrame:
-    return report.where(F.col("system_name").isNotNull())
+def _score_where(is_cell: Column) -> Column:
+    return F.max(F.when(is_cell, F.col("mean_score")))

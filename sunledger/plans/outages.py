@@ -7,7 +7,7 @@ from sunledger.functions.clock import in_hours
 from sunledger.functions.numeric import or_zero
 from sunledger.functions.readings import is_offline
 from sunledger.operators.numbering import with_running_totals
-from sunledger.operators.sequences import runs
+from sunledger.operators.sequences import runs, time_blocks
 from sunledger.schemas import READING_KEY
 
 
@@ -69,7 +69,8 @@ def _state_runs(readings: DataFrame, keep: Column | None = None) -> DataFrame:
         F.bool_or(is_offline()).alias("offline"),
         F.max(F.when(is_offline(), F.col("inverter_error_code"))).alias("first_code"),
     )
-    return runs(times, "system_id", "measured_on", "offline", opening=["first_code"], keep=keep)
+    blocks = time_blocks(readings, ["system_id"], "measured_on")
+    return runs(times, "system_id", "measured_on", blocks, "offline", opening=["first_code"], keep=keep)
 
 
 def _run_duration() -> Column:

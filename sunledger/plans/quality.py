@@ -5,11 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import hours_between, in_seconds, slot_number, year_and_month
+from sunledger.functions.clock import (
+    day_bit,
+    hours_between,
+    in_seconds,
+    month_start,
+    slot_number,
+    time_of_day,
+    year_and_month,
+)
 from sunledger.operators.lookup import lookup
-from sunledger.operators.sequences import runs, with_next
+from sunledger.operators.sequences import runs, time_blocks, with_next
 from sunledger.policy import DEFAULT_POLICY, MAX_PLAUSIBLE_IRRADIANCE, CompliancePolicy
-from sunledger.schemas import MEASUREMENTS, MONTH_KEY, READING_KEY, TELEMETRY
+from sunledger.schemas import MEASUREMENTS, READING_KEY, TELEMETRY
 
 
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
@@ -40,21 +48,26 @@ def telemetry_quality(
         "assumed_online": ~has_code,
         "late_rows": F.col("received_at") > F.col("measured_on") + late_after,
     }
-    month = ["system_id", *year_and_month("measured_on")]
-    counts = (
+    # Loggers keep to the same times of day, so the distinct times are shuffled as a set of days per time of day.
+    totals = [F.sum(name).alias(name) for name in doubts]
+    repeats = F.sum("readings") - F.sum(F.bit_count("day_bits"))
+    return (
         lookup(readings, systems.select("system_id", "dc_capacity_kw"), how="left")
-        .groupBy(*month)
-        .agg(F.count("*").alias("reading_count"), *[F.count_if(doubt).alias(name) for name, doubt in doubts.items()])
+        .groupBy("system_id", month_start("measured_on").alias("period"), time_of_day("measured_on"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.bit_or(day_bit("measured_on")).alias("day_bits"),
+            *[F.count_if(doubt).alias(name) for name, doubt in doubts.items()],
+        )
+        .groupBy("system_id", *year_and_month("period"))
+        .agg(F.sum("readings").alias("reading_count"), repeats.alias("repeated_rows"), *totals)
     )
-    # Counted apart, so that the one shuffle that grows with the readings carries two columns and not ten.
-    times = readings.select(*READING_KEY).distinct().groupBy(*month).agg(F.count("*").alias("time_count"))
-    repeats = F.col("reading_count") - F.col("time_count")
-    return counts.join(times, MONTH_KEY).select(*MONTH_KEY, "reading_count", repeats.alias("repeated_rows"), *doubts)
 
 
 def reporting_cadence(readings: DataFrame, policy: CompliancePolicy = DEFAULT_POLICY) -> DataFrame:
     """Each system's most frequent step between readings, and by what factor the assumed cadence misstates energy."""
-    times = with_next(readings.select(*READING_KEY).distinct(), "system_id", "measured_on")
+    blocks = time_blocks(readings, ["system_id"], "measured_on")
+    times = with_next(readings.select(*READING_KEY).distinct(), "system_id", "measured_on", blocks)
     steps = times.groupBy("system_id", (F.col("next_measured_on") - F.col("measured_on")).alias("step")).agg(
         F.count("next_measured_on").alias("occurrences")
     )
@@ -97,7 +110,8 @@ def stuck_irradiance_runs(
         & (F.col("time_count") >= min_times)
         & (F.col("ended_at") - F.col("started_at") >= min_duration)
     )
-    return runs(points, "system_id", "measured_on", "stuck_value", keep=is_stuck).select(
+    blocks = time_blocks(readings, ["system_id"], "measured_on")
+    return runs(points, "system_id", "measured_on", blocks, "stuck_value", keep=is_stuck).select(
         "system_id", "started_at", "ended_at", "stuck_value", "time_count"
     )
 

@@ -7,13 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.jobs.dashboard import refresh_dashboard
+from sunledger.jobs.dashboard import export_heatmap, refresh_dashboard
 from sunledger.plans import heatmap, overview, sites, trends
 from sunledger.plans import incident_board as board
 from sunledger.plans.compliance import compliance_report
 from sunledger.plans.incident_board import Selection
 from sunledger.policy import SEVERITIES
-from sunledger.scratch import new_run_folder
+from sunledger.scratch import checkpoint, new_run_folder
 from sunledger.sources.warehouse import Warehouse
 
 
@@ -89,13 +89,13 @@ def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heatmap with a row per name and year and twelve month columns."""
-    return heatmap.yearly_matrix(_report(spark, data_dir))
+    """Store the heatmap in full and by year, and return the latter: a row per name and year, with twelve months."""
+    return export_heatmap(_report(spark, data_dir), new_run_folder(spark, "heatmap"))
 
 
 def risk_heatmap_full_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap as it is drawn: a row per name and a column per month present."""
-    return heatmap.full_matrix(_report(spark, data_dir))
+    return heatmap.full_matrix(checkpoint(risk_heatmap(spark, data_dir)))
 
 
 def system_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,28 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs a shuffle: one system may own a third of the rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small write into many folders costs per file, not per byte, so keep it spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streaming state has no watermark to trim it, so keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Task counts whose defaults suit a cluster; on one machine they follow the number of cores.
+_FOLLOW_LOCAL_CORES = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("sunledger").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        for key in _FOLLOW_LOCAL_CORES:
+            spark.conf.set(key, spark.conf.get(key, str(context.defaultParallelism)))
+    return spark

@@ -20,8 +20,8 @@ class Setting(NamedTuple):
 # The largest measured size at which a per-system table is broadcast.
 BROADCAST_LIMIT_BYTES = Setting("spark.sunledger.broadcastLimitBytes", 64 << 20)
 
-# The stretch of one system's readings that a single task sorts. Shorten it for very dense loggers.
-TIME_BLOCK_MINUTES = Setting("spark.sunledger.timeBlockMinutes", 24 * 60)
+# A time series with more rows than this on any day is sorted minute by minute instead of day by day.
+DENSE_DAY_ROWS = Setting("spark.sunledger.denseDayRows", 100_000)
 
 # Raw files larger than this are read in pieces by several tasks.
 FILE_PIECE_BYTES = Setting("spark.sunledger.filePieceBytes", 4 << 20)

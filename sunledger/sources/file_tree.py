@@ -83,7 +83,9 @@ def list_files(spark: SparkSession, root: str, fan_out: int = 2) -> FileSet:
     """
     folder = Location(spark, root).require("input folder")
     schema = from_arrow_schema(LISTING)
-    entries = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True), "id", "id").toDF(*schema.names)
+    # Spark estimates everything read from these files by the size of this one row. Coming from an RDD,
+    # its size is unknown, so nothing derived from it is broadcast before it has been measured.
+    entries = spark.createDataFrame(spark.sparkContext.parallelize([("", True, 0, 0)], 1), schema)
     for _ in range(fan_out):
         entries = entries.mapInArrow(partial(list_folders, folder.uri, False), schema)
         entries = entries.repartition(task_count(spark), "file_path")

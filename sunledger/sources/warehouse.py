@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger import schemas
+from sunledger.errors import SunledgerError
 from sunledger.functions.clock import month_start
 from sunledger.functions.readings import is_offline, status_label
+from sunledger.sources.location import Location
 from sunledger.sources.stored_table import StoredTable
 
 MONTH_FOLDER = "month_start"
@@ -49,6 +51,12 @@ class Warehouse:
     ) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}.parquet", schema, sort_by, split_by or {})
 
+    def apart_from(self, source: Warehouse) -> Warehouse:
+        """This warehouse, for a job that replaces a table with one derived from the same table of ``source``."""
+        if Location(self.spark, self.folder).path == Location(source.spark, source.folder).path:
+            raise SunledgerError(f"the output folder must differ from the input folder {source.folder}")
+        return self
+
     def records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The systems, contracts and incidents, in the order in which the report takes them."""
         return self.systems.read(), self.contracts.read(), self.incidents.read()

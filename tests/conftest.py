@@ -60,6 +60,6 @@ def as_if_huge(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure(settings.BROADCAST_LIMIT_BYTES.key, 0)
-    configure(settings.TIME_BLOCK_MINUTES.key, 50)
+    configure(settings.DENSE_DAY_ROWS.key, 30)
     configure(settings.FILE_PIECE_BYTES.key, 97)
     configure(settings.OVERLAP_TILE_SIZE.key, 2)

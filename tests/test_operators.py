@@ -17,16 +17,16 @@ from sunledger.operators.components import connected_components
 from sunledger.operators.lookup import lookup
 from sunledger.operators.numbering import with_row_number, with_running_totals
 from sunledger.operators.quantiles import exact_quantiles
-from sunledger.operators.sequences import runs, with_next
+from sunledger.operators.sequences import runs, time_blocks, with_next
 from sunledger.schemas import DOUBLE, LONG, TIMESTAMP, table_schema
 from tests.rows import at, frame, tuples
 
 POINTS = table_schema(key=LONG, time=TIMESTAMP, value=LONG)
 
 
-@pytest.fixture(params=[1, 170, 10**6], ids=["tiny blocks", "uneven blocks", "one block"])
+@pytest.fixture(params=[0, 50, 10**6], ids=["minutes", "minutes for the dominant key", "days"])
 def any_block_length(request, configure):
-    configure(settings.TIME_BLOCK_MINUTES.key, request.param)
+    configure(settings.DENSE_DAY_ROWS.key, request.param)
 
 
 def random_points(seed: int, count: int) -> list[tuple]:
@@ -49,10 +49,19 @@ def as_frame(spark, rows, schema=POINTS):
     return frame(spark, [dict(zip(schema.names, row)) for row in rows], schema).repartition(5)
 
 
+def test_only_a_dense_series_is_cut_into_minutes(spark, configure):
+    configure(settings.DENSE_DAY_ROWS.key, 1000)
+    burst = [(1, at("2024-03-10", seconds=second), 0) for second in range(3600)]
+    rows = as_frame(spark, burst + [(2, at("2024-03-10", hours=hour), 0) for hour in range(48)])
+    sizes = rows.groupBy("key", time_blocks(rows, ["key"], "time")).count()
+    assert Counter(tuples(sizes, "key", "count")) == {(1, 60): 60, (2, 24): 2}
+
+
 def test_with_next(spark, any_block_length):
     points = series(1)
     expected = [(*a, *(b[1:] if b[0] == a[0] else (None, None))) for a, b in zip(points, [*points[1:], (None,)])]
-    assert tuples(with_next(as_frame(spark, points), "key", "time", ["value"])) == expected
+    rows = as_frame(spark, points)
+    assert tuples(with_next(rows, "key", "time", time_blocks(rows, ["key"], "time"), ["value"])) == expected
 
 
 @pytest.mark.parametrize("min_length", [1, 4])
@@ -64,7 +73,9 @@ def test_runs(spark, any_block_length, min_length):
         for run, after in zip(groups, [*groups[1:], [(None,)]])
         if len(run) >= min_length
     ]
-    found = runs(as_frame(spark, points), "key", "time", "value", keep=F.col("time_count") >= min_length)
+    rows = as_frame(spark, points)
+    blocks = time_blocks(rows, ["key"], "time")
+    found = runs(rows, "key", "time", blocks, "value", keep=F.col("time_count") >= min_length)
     assert tuples(found, "key", "started_at", "ended_at", "next_at", "time_count", "value") == expected
 
 

@@ -129,11 +129,12 @@ def test_the_default_range_is_the_whole_report(report):
 
 
 def test_the_full_heatmap_is_ordered_both_ways_and_leaves_gaps_empty(report):
-    matrix = heatmap.full_matrix(report)
+    cells = heatmap.risk_heatmap(report)
+    matrix = heatmap.full_matrix(cells)
     assert matrix.columns == ["system_name", "2020-01", "2020-02", "2020-03"]
     rows = [("Alpha", 100, 70, 20), ("Beta", 85, None, None), ("Gamma", 100, 100, None)]
     assert [tuple(row) for row in matrix.collect()] == rows
-    assert tuples(heatmap.full_matrix(report, ["2020-02"])) == [("Alpha", 70), ("Beta", None), ("Gamma", 100)]
+    assert tuples(heatmap.full_matrix(cells, ["2020-02"])) == [("Alpha", 70), ("Beta", None), ("Gamma", 100)]
 
 
 def test_a_site_is_found_by_its_exact_name(report):
