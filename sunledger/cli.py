@@ -157,8 +157,8 @@ def _add_reporting(command: Callable[..., ArgumentParser]) -> None:
         return report.restate_report(late, a.warehouse, a.records or a.warehouse, a.warehouse, policy(a))
 
     def run_sql(spark: SparkSession, a: Namespace) -> DataFrame:
-        counts = publish.publish_warehouse(spark, a.warehouse, a.records or a.warehouse, a.database, policy(a))
-        return spark.sql(a.statement) if a.statement else counts
+        names = publish.publish_warehouse(spark, a.warehouse, a.records or a.warehouse, a.database, policy(a))
+        return spark.sql(a.statement) if a.statement else publish.audit_published(spark, names)
 
     build = command(
         "report",

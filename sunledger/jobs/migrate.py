@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.plans.quality import sensor_value_counts
 from sunledger.policy import OFFLINE
-from sunledger.schemas import STRING, TELEMETRY, table_schema
+from sunledger.schemas import READINGS
 from sunledger.sources.drifting import read_drifting_parquet
 from sunledger.sources.warehouse import Warehouse, with_status
 
@@ -17,7 +17,7 @@ def import_parquet(spark: SparkSession, input_folder: str, output_folder: str) -
     incidents are optional. Returns the stored readings' value counts, to check against the source.
     """
     source, store = Warehouse(spark, input_folder), Warehouse(spark, output_folder)
-    readings = read_drifting_parquet(spark, input_folder, table_schema(TELEMETRY, status=STRING), "system_id=")
+    readings = read_drifting_parquet(spark, input_folder, READINGS, "system_id=")
     # Such files keep a status instead of the flag. Without a code, only a blank one can have been offline.
     had_code_column = F.col("inverter_error_code").isNotNull() | F.col("status").eqNullSafe(OFFLINE)
     completed = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,6 @@ from sunledger.plans.compliance import compliance_summary, monthly_performance
 from sunledger.policy import DEFAULT_POLICY, CompliancePolicy
 from sunledger.sources.warehouse import Warehouse, with_status
 
-TABLES = ("systems", "contracts", "incidents", "performance")
 VIEWS = ("monthly_performance", "compliance_summary")
 
 
@@ -22,26 +21,34 @@ def publish_warehouse(
     records_folder: str,
     database: str | None = None,
     policy: CompliancePolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Register ``TABLES`` and ``VIEWS`` in the session, replacing earlier ones; returns their row counts, lazily.
+) -> dict[str, DataFrame]:
+    """Register four tables and the two ``VIEWS`` in the session, replacing earlier ones, and return them by name.
 
     The names point at the stored files, so nothing is copied. With a ``database``, the four tables
     are also saved in the session's catalog, where other sessions of a shared metastore find them.
     """
-    readings = Warehouse(spark, telemetry_folder).telemetry_by_system.read()
-    records = Warehouse(spark, records_folder)
-    tables = (records.systems.read(), records.contracts.read(), records.incidents.read(), with_status(readings))
-    for name, rows in zip(TABLES, tables):
-        if database:
-            rows.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    performance = with_status(Warehouse(spark, telemetry_folder).telemetry_by_system.read())
+    systems, contracts, incidents = Warehouse(spark, records_folder).records()
+    monthly = monthly_performance(performance, policy)
+    published = {
+        "systems": systems,
+        "contracts": contracts,
+        "incidents": incidents,
+        "performance": performance,
+        "monthly_performance": monthly,
+        "compliance_summary": compliance_summary(monthly, contracts, policy),
+    }
+    for name, rows in published.items():
         rows.createOrReplaceTempView(name)
+        if database and name not in VIEWS:
+            rows.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    return published
 
-    monthly_performance(spark.table("performance"), policy).createOrReplaceTempView("monthly_performance")
-    summary = compliance_summary(spark.table("monthly_performance"), spark.table("contracts"), policy)
-    summary.createOrReplaceTempView("compliance_summary")
 
-    counts = row_counts({name: spark.table(name) for name in TABLES + VIEWS}, "object_name")
-    kind = F.when(F.col("object_name").isin(*TABLES), "table").otherwise("view")
+def audit_published(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """The kind of each published object, and the number of rows that a query by its name finds."""
+    kind = F.when(F.col("object_name").isin(*VIEWS), "view").otherwise("table")
+    counts = row_counts({name: spark.table(name) for name in names}, "object_name")
     return counts.select("object_name", kind.alias("object_kind"), "row_count")
 
 

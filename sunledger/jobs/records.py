@@ -33,7 +33,7 @@ def refresh_catalog(spark: SparkSession, export_path: str, store_folder: str) ->
     export = _read_export(export_path, store)
     changes = checkpoint(catalog_changes(store.systems.read_for_update(), export))
     conflicts = changes.where(F.col("action") == CONFLICT)
-    store.conflicting_systems.replace(export.join(conflicts, "system_id", "semi").distinct())
+    store.conflicting_systems.replace(export.distinct().join(conflicts, "system_id", "semi"))
     store.systems.upsert(changes.where(F.col("action").isin(INSERTED, UPDATED)), ["system_id"])
     return changes
 

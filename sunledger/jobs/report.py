@@ -81,8 +81,8 @@ def run_from_raw_files(
         ingest_files(files, store)
         note.write_text(files.fingerprint())
 
-    publish_warehouse(spark, output_folder, records_folder, policy=policy)
-    return _store(score_months(spark.table("monthly_performance"), *records, policy), store)
+    published = publish_warehouse(spark, output_folder, records_folder, policy=policy)
+    return _store(score_months(published["monthly_performance"], *records, policy), store)
 
 
 def received_since(readings: DataFrame, moment: date) -> DataFrame:

@@ -31,7 +31,8 @@ def performance_change_points(
     threshold = F.greatest(min_change * F.greatest(before, after), noise_multiple * scatter)
     is_candidate = (F.col("days_compared") == 2 * window_days) & (F.abs(after - before) > threshold)
     rank = F.struct(-F.col("mean_step") * F.signum(after - before), "reading_date")
-    nearby = Window.partitionBy("system_id", "direction").orderBy("day_no").rangeBetween(1 - window_days, window_days - 1)
+    same_way = Window.partitionBy("system_id", "direction").orderBy("day_no")
+    nearby = same_way.rangeBetween(1 - window_days, window_days - 1)
     return (
         compared.withColumn("day_no", F.row_number().over(by_date))
         .where(is_candidate)

@@ -32,7 +32,7 @@ def daily_shapes(readings: DataFrame, systems: DataFrame) -> DataFrame:
 
 
 def daily_shape_clusters(readings: DataFrame, systems: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """The daily shapes with a k-means ``cluster_id``, numbered from the strongest mornings to the strongest afternoons."""
+    """The daily shapes with a k-means ``cluster_id``, numbered from strong mornings to strong afternoons."""
     shapes = checkpoint(daily_shapes(readings, systems))
     if shapes.isEmpty():
         return shapes.withColumn("cluster_id", F.lit(0))

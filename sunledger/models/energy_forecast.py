@@ -27,11 +27,12 @@ def forecast_daily_energy(
     def departure(kwh: str) -> Column:
         return F.log(clamp(F.try_divide(kwh, "level_kwh"), 0.4, 2.5))
 
+    look_back_days = {"previous_kwh": 1, "week_kwh": 7, "level_kwh": level_days}
     days = checkpoint(
         within_capacity(readings, systems)
         .groupBy("system_id", reading_date())
         .agg(F.sum(nominal_kwh()).alias("actual_kwh"))
-        .withColumns({"previous_kwh": mean_of_last(1), "week_kwh": mean_of_last(7), "level_kwh": mean_of_last(level_days)})
+        .withColumns({name: mean_of_last(days) for name, days in look_back_days.items()})
         .where(F.col("previous_kwh").isNotNull())
     )
     was_down = F.col("previous_kwh") < 0.05 * F.col("level_kwh")

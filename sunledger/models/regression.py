@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, ridge: float) -> Column:
-    """The least-squares prediction of ``label``, from one pass over ``training``; 0 if there is nothing to learn from."""
+    """The least-squares prediction of ``label``, fitted in one pass; 0 if ``training`` is empty."""
     examples = _examples(training, features, label)
     if examples.isEmpty():
         return F.lit(0.0)

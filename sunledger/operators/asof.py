@@ -94,4 +94,5 @@ def aggregate_between(
         *[or_zero(F.sum(F.col(name) * F.col("_sign"))).alias(name) for name in sums], F.min("_first").alias("_first")
     )
     matched = F.col("match_count") > 0
-    return inside.withColumns({f"first_{name}": F.when(matched, F.col("_first")[name]) for name in first}).drop("_first")
+    from_earliest = {f"first_{name}": F.when(matched, F.col("_first")[name]) for name in first}
+    return inside.withColumns(from_earliest).drop("_first")

@@ -39,7 +39,7 @@ def with_running_totals(rows: DataFrame, order: Sequence[ColumnOrName], **weight
     """Add, for each named whole-number weight, its sum over the row and all rows before it in ``order``."""
     ranges = checkpoint(_sorted_ranges(rows, order))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: _total_before_range(ranges, weight) + F.sum(weight).over(so_far) for name, weight in weights.items()}
+    totals = {name: _total_before_range(ranges, each) + F.sum(each).over(so_far) for name, each in weights.items()}
     return ranges.withColumns(totals).drop("_range")
 
 

@@ -30,10 +30,9 @@ def latest_delivered(readings: DataFrame) -> DataFrame:
 
 def delivery_effects(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """For each system and month, how many of the delivered keys are new to the store and how many it has."""
-    keys = delivered.select(*READING_KEY)
-    known = stored.select(*READING_KEY).join(keys, READING_KEY, "semi").distinct().withColumn("known", F.lit(True))
+    known = stored.select(*READING_KEY).distinct().withColumn("known", F.lit(True))
     return (
-        keys.join(known, READING_KEY, "left")
+        delivered.join(known, READING_KEY, "left")
         .groupBy("system_id", *year_and_month("measured_on"))
         .agg(F.count_if(F.col("known").isNull()).alias("inserted_keys"), F.count("known").alias("updated_keys"))
     )
@@ -57,9 +56,10 @@ def ticket_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
         ticket = F.struct(*INCIDENT_UPDATES.names)
         return tickets.select("ticket_id", ticket.alias(name), F.struct(*version).alias(f"{name}_version"))
 
+    concerned = stored.join(updates.select("ticket_id").distinct(), "ticket_id", "semi")
     return (
         as_struct(latest_per_key(updates, ["ticket_id"], version), "after")
-        .join(as_struct(stored.join(updates, "ticket_id", "semi"), "before"), "ticket_id", "left")
+        .join(as_struct(concerned, "before"), "ticket_id", "left")
         .where(F.col("before.update_id").isNull() | (F.col("after_version") > F.col("before_version")))
         .select("before", "after")
     )

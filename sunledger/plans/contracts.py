@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import date_of, day_bit, month_start, wall_clock, year_and_month
 from sunledger.functions.numeric import or_zero
-from sunledger.functions.readings import is_online, reading_date
-from sunledger.functions.verdicts import uptime_status
+from sunledger.functions.readings import is_offline, is_online, nominal_kwh, reading_date
+from sunledger.functions.verdicts import energy_status, uptime_status
 from sunledger.policy import AT_RISK, BREACH, COMPLIANT, DEFAULT_POLICY, DEFAULT_TERMS, CompliancePolicy, StandardTerms
+from sunledger.schemas import MONTH_KEY
 from sunledger.scratch import checkpoint
 
 # The uptime promises on offer, in percent.
@@ -103,3 +104,54 @@ def sla_what_if(
         .groupBy("system_id", "sla_percent")
         .agg(*[F.count_if(verdict == v).cast("int").alias(f"{v.lower()}_months") for v in (BREACH, AT_RISK, COMPLIANT)])
     )
+
+
+def month_outlook(readings: DataFrame, contracts: DataFrame, policy: CompliancePolicy = DEFAULT_POLICY) -> DataFrame:
+    """For each date with readings: where the month is heading if the rest of it goes like the days so far.
+
+    ``best_uptime_pct`` is what the month reaches if the system stays online from here on. Once that
+    is below the promise, ``breach_certain`` tells that no repair can save the month.
+    """
+    daily = readings.groupBy("system_id", reading_date()).agg(
+        F.count("*").alias("readings"),
+        F.count_if(is_offline()).alias("offline"),
+        F.sum(nominal_kwh(policy=policy)).alias("kwh"),
+    )
+    so_far = Window.partitionBy("system_id", month_start("reading_date")).orderBy("reading_date")
+    days_gone, days_in_month = F.dayofmonth("reading_date"), F.dayofmonth(F.last_day("reading_date"))
+    energy = F.sum("kwh").over(so_far)
+    projected = energy * days_in_month / days_gone
+    all_readings = F.sum("readings").over(so_far) * days_in_month
+    best_uptime = (all_readings - F.sum("offline").over(so_far) * days_gone) / all_readings
+    return daily.join(contracts, "system_id").select(
+        "system_id",
+        "reading_date",
+        energy.alias("energy_to_date_kwh"),
+        projected.alias("projected_kwh"),
+        energy_status(projected, F.col("min_monthly_kwh"), policy).alias("projected_energy_status"),
+        best_uptime.alias("best_uptime_pct"),
+        (best_uptime < F.col("uptime_sla_pct")).alias("breach_certain"),
+    )
+
+
+def energy_verdict_recheck(
+    energy: DataFrame, contracts: DataFrame, policy: CompliancePolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The months of ``time_weighted_energy`` whose verdict changes when energy is integrated over real time.
+
+    The report quarters an hourly logger's energy and triples a five-minute logger's, so these are the
+    verdicts that a customer or the service company could dispute.
+    """
+    minimum = F.col("min_monthly_kwh")
+    return (
+        energy.join(contracts, "system_id")
+        .select(
+            *MONTH_KEY,
+            minimum.alias("energy_expected_kwh"),
+            "nominal_kwh",
+            "integrated_kwh",
+            energy_status(F.col("nominal_kwh"), minimum, policy).alias("reported_status"),
+            energy_status(F.col("integrated_kwh"), minimum, policy).alias("integrated_status"),
+        )
+        .where(F.col("reported_status") != F.col("integrated_status"))
+    )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import year_and_month
 from sunledger.functions.numeric import to_one_decimal
 from sunledger.functions.tickets import DUTIES, is_open
 from sunledger.operators.numbering import with_row_number
@@ -35,8 +36,9 @@ DEFAULT_SELECTION = Selection()
 
 
 def with_durations(incidents: DataFrame) -> DataFrame:
-    """Add ``response_hrs`` and ``resolution_hrs``, null for what has not happened."""
-    return incidents.withColumns({f"{duty.name}_hrs": duty.hours_taken() for duty in DUTIES})
+    """Add ``response_hrs`` and ``resolution_hrs``, null for what has not happened, and the month of creation."""
+    hours = [duty.hours_taken().alias(f"{duty.name}_hrs") for duty in DUTIES]
+    return incidents.select("*", *hours, *year_and_month("created_at"))
 
 
 def incident_board(incidents: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:

@@ -125,7 +125,8 @@ def repeat_faults(incidents: DataFrame, within: timedelta = timedelta(days=7)) -
         *fault,
         # A fix counts once it is resolved, and only for tickets created strictly after its own.
         F.greatest("resolved_at", F.col("created_at") + TICK).alias("created_at"),
-        F.struct((wall_clock(datetime.max) - F.col("resolved_at")).alias("age"), "ticket_id", "resolved_at").alias("fix"),
+        # The least of these is the latest fix and, of equally late ones, the lowest id.
+        F.struct(wall_clock(datetime.max) - F.col("resolved_at"), "ticket_id", "resolved_at").alias("fix"),
     )
     probes = tickets.select("ticket_id", *fault, "created_at")
     return (

@@ -14,6 +14,7 @@ from sunledger.functions.clock import date_of
 from sunledger.functions.numeric import or_zero
 from sunledger.functions.readings import is_fault
 from sunledger.operators.components import connected_components
+from sunledger.operators.lookup import lookup
 from sunledger.scratch import checkpoint
 from sunledger.settings import OVERLAP_TILE_SIZE
 from sunledger.tasks.overlap import link_tiles
@@ -36,7 +37,8 @@ def shared_fault_groups(readings: DataFrame, systems: DataFrame, min_dates: int
     # Every system overlaps with itself, which is no link.
     link_counts = found.groupBy("node").agg((F.sum("overlaps") - 1).alias("link_count"))
     roots = connected_components(found, "node", "leader")
-    linked = classes.join(link_counts, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    linked = classes.join(link_counts, "node").join(roots, "node", "left")
+    linked = linked.withColumn("root", F.coalesce("root", "node"))
     sizes = linked.groupBy("root").agg(F.sum("weight").alias("group_size"))
     members = histories.join(linked.join(sizes, "root"), alike)
     return systems.join(members, "system_id", "left").select(
@@ -79,7 +81,7 @@ def _compare_tiles(classes: DataFrame, min_dates: int) -> DataFrame:
     tile_size = OVERLAP_TILE_SIZE.of(classes.sparkSession)
     tile_counts = classes.groupBy("site_location").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     attendance = (
-        classes.join(tile_counts, "site_location")
+        lookup(classes, tile_counts, "site_location")
         .withColumn("event", F.explode("events"))
         .groupBy(*_EVENT, F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
         .agg(F.collect_list(F.struct("node", "weight")).alias("members"))

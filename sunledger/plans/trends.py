@@ -49,7 +49,8 @@ def compliance_rates_in_range(report: DataFrame, start: date | None = None, end:
 def compliance_trend(report: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The monthly rates as percentages, a row per month and metric, ready to plot."""
     percentages = [(F.col(f"{metric}_compliant") * 100).alias(metric.title()) for metric in METRICS]
-    return filter_period(compliance_rates(report), start, end).unpivot("period", percentages, "metric", "compliance_rate")
+    rates = filter_period(compliance_rates(report), start, end)
+    return rates.unpivot("period", percentages, "metric", "compliance_rate")
 
 
 def breach_streaks(report: DataFrame) -> DataFrame:
@@ -73,6 +74,19 @@ def breach_streaks(report: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(report: DataFrame) -> DataFrame:
+    """How often each overall status is followed by each other one a month later: whether at risk really warns."""
+    history = Window.partitionBy("system_id").orderBy(month_number())
+    moves = (
+        report.withColumn("next_status", F.max("overall_status").over(history.rangeBetween(1, 1)))
+        .where(F.col("next_status").isNotNull())
+        .groupBy("overall_status", "next_status")
+        .agg(F.count("*").alias("month_count"))
+    )
+    from_same_status = F.sum("month_count").over(Window.partitionBy("overall_status"))
+    return moves.withColumn("share", F.col("month_count") / from_same_status)
+
+
 def score_breakdown(report: DataFrame, policy: CompliancePolicy = DEFAULT_POLICY) -> DataFrame:
     """Each system's mean score, the mean points lost to each cause, and the score's slope per month."""
     lost = penalties(policy)
@@ -92,7 +106,7 @@ def score_breakdown(report: DataFrame, policy: CompliancePolicy = DEFAULT_POLICY
 
 def fleet_rollup(report: DataFrame) -> DataFrame:
     """The report summed up by site and year, by site, and for the whole fleet. A null location is a site of its own."""
-    level = F.when(F.grouping("site_location") == 1, "fleet").when(F.grouping("year") == 1, "site").otherwise("site_year")
+    level = F.when(F.grouping_id() == 0, "site_year").when(F.grouping("site_location") == 0, "site").otherwise("fleet")
     totals = report.rollup("site_location", "year").agg(
         F.count_distinct("system_id").alias("system_count"),
         F.count("*").alias("system_months"),

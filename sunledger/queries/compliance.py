@@ -7,6 +7,7 @@ from sunledger.functions.numeric import or_zero
 from sunledger.jobs.report import build_report, restate_report, run_from_raw_files
 from sunledger.plans import compliance, contracts, reconciliation
 from sunledger.plans.changes import INSERTED, KEPT, missed_first_edition
+from sunledger.plans.energy import time_weighted_energy
 from sunledger.queries.ingest import unpack_deliveries
 from sunledger.schemas import MONTH_KEY
 from sunledger.scratch import checkpoint, new_run_folder
@@ -59,7 +60,8 @@ def refresh_report_late_readings(spark: SparkSession, data_dir: str) -> DataFram
     first = first_edition.select(
         *MONTH_KEY, F.col("overall_status").alias("first_status"), F.col("fleet_risk_score").alias("first_score")
     )
-    action = F.when(F.col("first_score").isNull(), INSERTED).when(F.col("late_readings") > 0, "restated").otherwise(KEPT)
+    is_new, got_late_readings = F.col("first_score").isNull(), F.col("late_readings") > 0
+    action = F.when(is_new, INSERTED).when(got_late_readings, "restated").otherwise(KEPT)
     return (
         store.report.read()
         .join(late, MONTH_KEY, "left")
@@ -105,3 +107,15 @@ def rolling_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 def sla_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each system's months would have been judged under each uptime promise on offer."""
     return contracts.sla_what_if(monthly_performance(spark, data_dir))
+
+
+def month_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the energy that each month is heading for and whether its uptime promise can still be kept."""
+    fleet = Warehouse(spark, data_dir)
+    return contracts.month_outlook(fleet.telemetry.read(), fleet.contracts.read())
+
+
+def energy_verdict_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months whose energy verdict rests on the assumed 15-minute cadence."""
+    fleet = Warehouse(spark, data_dir)
+    return contracts.energy_verdict_recheck(time_weighted_energy(fleet.telemetry.read()), fleet.contracts.read())

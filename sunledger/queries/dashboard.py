@@ -73,6 +73,11 @@ def breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.breach_streaks(_report(spark, data_dir))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each status is followed by each other one in the next month."""
+    return trends.status_transitions(_report(spark, data_dir))
+
+
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system's mean score explained by its four penalties, and its trend."""
     return trends.score_breakdown(_report(spark, data_dir))

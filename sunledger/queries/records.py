@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.jobs import records
-from sunledger.jobs.publish import publish_warehouse
+from sunledger.jobs.publish import audit_published, publish_warehouse
 from sunledger.plans.changes import INSERTED, KEPT, UPDATED
 from sunledger.policy import DEFAULT_TERMS, StandardTerms
 from sunledger.schemas import INCIDENTS
@@ -46,7 +46,7 @@ def merge_ticket_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four tables and two monthly views to SQL, and return their row counts."""
-    return publish_warehouse(spark, data_dir, data_dir)
+    return audit_published(spark, publish_warehouse(spark, data_dir, data_dir))
 
 
 def _unpack_export(spark: SparkSession, data_dir: str) -> str:

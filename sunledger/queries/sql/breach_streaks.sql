@@ -2,7 +2,8 @@
 WITH months AS (
     SELECT *, make_date(year, month, 1) AS period FROM compliance_report
 ), marked AS (
-    SELECT *, (lag(overall_status) OVER w = 'BREACH' AND lag(period) OVER w + INTERVAL 1 MONTH = period) IS TRUE AS goes_on,
+    SELECT *,
+           (lag(overall_status) OVER w = 'BREACH' AND lag(period) OVER w + INTERVAL 1 MONTH = period) IS TRUE AS goes_on,
            lead(period) OVER w IS NULL AS is_last
     FROM months WINDOW w AS (PARTITION BY system_id ORDER BY period)
 )

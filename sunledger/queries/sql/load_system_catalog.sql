@@ -8,7 +8,7 @@ WITH records AS (
 ), cells AS (
     SELECT file_path, record_no, column_no,
            nullif(CASE WHEN field ^@ '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '') AS cell
-    FROM (SELECT file_path, record_no, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS field FROM records)
+    FROM (SELECT *, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS field FROM records)
 ), named AS (
     SELECT file_path, c.record_no, lower(h.cell) AS name, c.cell,
            TRY_CAST(regexp_extract(c.cell, '^ *[+-]?\d+ *$') AS BIGINT) AS whole,

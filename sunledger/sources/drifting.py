@@ -27,7 +27,8 @@ def read_drifting_parquet(
     """The files below ``folder`` whose relative path starts with ``path_prefix``, in the given ``schema``.
 
     Columns are matched by name and are null where a file lacks them, unless its path gives a
-    value, as ``system_id=7/`` does. Only the schema's columns are read, so declare just those needed.
+    value, as ``system_id=7/`` does. Columns beyond the schema are not read, unless it has a map
+    column, such as ``other_sensors``, which then takes them as text.
     """
     wanted = F.col("file_path").rlike(_FINISHED_PARQUET) & F.col("file_path").startswith(path_prefix)
     files = list_files(spark, folder, fan_out=1).where(wanted).require(f"{path_prefix}*.parquet files")

@@ -58,7 +58,7 @@ def start_outage_alerts(
 
 
 def _bursts(offline: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Readings in one slot of ``max_gap`` always belong together, so a dense logger yields no more bursts than slots."""
+    """Readings in one slot of ``max_gap`` belong together, so even a dense logger has one burst per slot."""
     return (
         offline.groupBy("system_id", slot_number("measured_on", max_gap))
         .agg(

@@ -5,29 +5,47 @@ from __future__ import annotations
 import posixpath
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from sunledger.tasks.files import Batches, open_root
 
+# A step of a path that gives a column its value, as in system_id=7/ or system_id=7.parquet.
+_VALUE_IN_PATH = r"([^/=]+)=([^/]+?)(?:\.parquet)?(?=/|$)"
+
 
 def read_pieces_as(root_uri: str, schema: pa.Schema, batches: Batches) -> Batches:
     """The rows of the row groups that begin within each piece of a file, with columns matched by name."""
     filesystem, root = open_root(root_uri)
+    reads_all = any(pa.types.is_map(kind) for kind in schema.types)
     for batch in batches:
         for piece in batch.to_pylist():
-            in_path = dict(re.findall(r"([^/=]+)=([^/]+?)(?:\.parquet)?(?=/|$)", piece["file_path"]))
+            in_path = dict(re.findall(_VALUE_IN_PATH, piece["file_path"]))
             with pq.ParquetFile(posixpath.join(root, piece["file_path"]), filesystem=filesystem) as file:
                 starts = [file.metadata.row_group(i).column(0).data_page_offset for i in range(file.num_row_groups)]
                 groups = [i for i, start in enumerate(starts) if piece["piece_start"] <= start < piece["piece_end"]]
-                columns = [name for name in schema.names if name in file.schema_arrow.names]
+                columns = [name for name in file.schema_arrow.names if reads_all or name in schema.names]
                 for rows in file.iter_batches(row_groups=groups, columns=columns, use_threads=False):
-                    yield pa.record_batch([_column(rows, field, in_path) for field in schema], schema=schema)
+                    yield _conform(rows, schema, in_path)
 
 
-def _column(rows: pa.RecordBatch, field: pa.Field, in_path: dict[str, str]) -> pa.Array:
-    """The file's column, else the value that a ``name=value`` step of its path gives, else nulls."""
-    if field.name not in rows.schema.names:
+def _conform(rows: pa.RecordBatch, schema: pa.Schema, in_path: dict[str, str]) -> pa.RecordBatch:
+    def column(field: pa.Field) -> pa.Array:
+        if field.name in rows.schema.names:
+            # Nanoseconds and the last digits of a huge integer may go; a fraction in a whole-number column may not.
+            return rows[field.name].cast(field.type, safe=pa.types.is_integer(field.type))
+        if pa.types.is_map(field.type):
+            return _as_map(rows, [name for name in rows.schema.names if name not in schema.names])
         return pa.repeat(pa.scalar(in_path.get(field.name)).cast(field.type), rows.num_rows)
-    # Nanoseconds and the last digits of a huge integer may go; a fraction in a whole-number column may not.
-    return rows[field.name].cast(field.type, safe=pa.types.is_integer(field.type))
+
+    return pa.record_batch([column(field) for field in schema], schema=schema)
+
+
+def _as_map(rows: pa.RecordBatch, names: list[str]) -> pa.MapArray:
+    """For each row, the named columns as a map from name to text."""
+    row, column = np.indices((rows.num_rows, len(names))).reshape(2, rows.num_rows * len(names))
+    texts = pa.chunked_array([rows[name].cast(pa.string()) for name in names], pa.string()).combine_chunks()
+    offsets = np.arange(rows.num_rows + 1) * len(names)
+    keys, values = pa.array(names, pa.string()).take(column), texts.take(column * rows.num_rows + row)
+    return pa.MapArray.from_arrays(offsets, keys, values)

@@ -25,9 +25,11 @@ STEPS = [timedelta(minutes=minutes) for minutes in (0, 5, 15, 15, 15, 30, 60, 60
 ]
 LONG_STEPS = [timedelta(hours=24), timedelta(hours=24, microseconds=1)]
 
-NAMES = [None, "", "Barn", "Barn", "barn", "Barn ", "Éole", "Éole", "～", "\U0001f31e", 'The "Old"\r\nMill, 2']
+NAMES = [None, "", "Barn", "Barn", "barn", "Barn ", "Éole", "E\u0301ole", "\uff5e", "\U0001f31e", '"Old"\r\nMill, 2']
 TICKET_HOURS = [None, None, -1, 0, 0.25, 0.35, 4, 4 + 1 / 3.6e9, 8, 24, 48, 168, 500]
-NUMBER_TEXTS = ["0", "0", "0.0", "-0", "7", " 2.5 ", '"3.25"', "+.5", "4.", "1e2", "1e999", "", " ", "NaN", "inf", "1d", "0x1"]
+NUMBERS = ["0", "0", "0.0", "-0", "7", " 2.5 ", '"3.25"', "+.5", "4.", "1e2"]
+NUMBER_TEXTS = [*NUMBERS, "1e999", "", " ", "NaN", "inf", "1d", "0x1"]
+LOCATIONS = [None, "A", "A", "A", "A", "a"]
 BAD_TIMES = ["", "  ", "2024-02-30 10:00:00", "2024-03-10", "2024-03-10 24:00:00", "2024-03-10 10:00:00Z", "clock lost"]
 
 
@@ -36,7 +38,7 @@ def write_awkward_fleet(folder: Path, seed: int = 7) -> str:
     readings = [row for system_id in SYSTEM_IDS[:-1] for row in _readings(random, system_id)]
     readings.append(reading(99, "2024-03-10 02:30:00", code=3.0))
     systems = [
-        system(i, random.choice(NAMES), random.choice([None, "A", "A", "A", "A", "a"]), random.choice([None, 0, 8, 8, 50, 64]))
+        system(i, random.choice(NAMES), random.choice(LOCATIONS), random.choice([None, 0, 8, 8, 50, 64]))
         for i in SYSTEM_IDS[1:]
     ]
     tickets = [_ticket(random, f"T{number}", readings) for number in range(400)]
@@ -117,7 +119,7 @@ def _logger_file(random: Random, number: int, readings: list[dict]) -> dict:
     place = random.choice(["year=2024", "year=2024", "year=/month=3/day=10", "year=2023/late", "misc"])
     name = random.choice(["log {}.csv", "log{}.csv", "lög%20{}.csv", "a+{}.csv", "[{}].csv", "{}.csv.tmp", "{}.CSV"])
     columns = random.sample(
-        ["system_id", "ac_power__1", "ac_power", "AC_POWER", "inverter_error_code__22", "poa_irradiance", "x__1__2", "y__a"],
+        "system_id,ac_power__1,ac_power,AC_POWER,inverter_error_code__22,poa_irradiance,x__1__2,y__a".split(","),
         random.randrange(8),
     )
     columns += ['"note, free"', "measured_on" if random.random() < 0.95 else " measured_on"]
@@ -132,18 +134,19 @@ def _logger_file(random: Random, number: int, readings: list[dict]) -> dict:
         return random.choice(['"door ""B"", open"', '""', "5", ""] if "note" in column else NUMBER_TEXTS)
 
     lines = [",".join(cell(column, row) for column in columns) for row in near]
-    lines = [random.choice([line] * 8 + [line[: len(line) // 2], f"{line},9,9", "", ",".join(columns)]) for line in lines]
+    header = ",".join(columns)
+    lines = [random.choice([line] * 8 + [line[: len(line) // 2], f"{line},9,9", "", header]) for line in lines]
     ending = random.choice(["\n", "\r\n"])
-    text = ending.join([""] * random.choice([0, 0, 2]) + [",".join(columns), *lines]) + random.choice([ending, ""])
+    text = ending.join([""] * random.choice([0, 0, 2]) + [header, *lines]) + random.choice([ending, ""])
     return {
         "file_path": f"{random.choice([''] * 15 + ['backup/'])}{folder}/{place}/{name.format(number)}",
-        "file_text": random.choice(["", "﻿"]) + (text if random.random() < 0.9 else ""),
+        "file_text": random.choice(["", "\ufeff"]) + (text if random.random() < 0.9 else ""),
         "delivered_at": datetime(2025, 1, random.randrange(1, 5)),
     }
 
 
 def _catalog_file(random: Random, number: int, systems: list[dict]) -> dict:
-    columns = ["system_id", "System_Public_Name", "site_location", "dc_capacity_kW", "first_timestamp", "years", "qa_note"]
+    columns = "system_id,System_Public_Name,site_location,dc_capacity_kW,first_timestamp,years,qa_note".split(",")
     random.shuffle(columns)
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]))
@@ -157,4 +160,4 @@ def _catalog_file(random: Random, number: int, systems: list[dict]) -> dict:
         )
         record = known | {"qa_note": 'first line\n"second", line\\'} | change
         writer.writerows([[record.get(column.lower()) for column in columns]] * random.choice([1, 1, 2]) + [[]])
-    return {"file_path": f"catalog/operator {number}.csv", "file_text": random.choice(["", "﻿"]) + text.getvalue()}
+    return {"file_path": f"catalog/operator {number}.csv", "file_text": random.choice(["", "\ufeff"]) + text.getvalue()}

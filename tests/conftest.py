@@ -7,6 +7,16 @@ from sunledger import build_session, settings
 from tests.awkward_fleet import write_awkward_fleet
 from tests.rows import write_fleet
 
+# Small tables then take the paths meant for large ones: no broadcasts, and many blocks, pieces, tiles and ranges.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    settings.BROADCAST_LIMIT_BYTES.key: 0,
+    settings.DENSE_DAY_ROWS.key: 30,
+    settings.FILE_PIECE_BYTES.key: 97,
+    settings.OVERLAP_TILE_SIZE.key: 2,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +25,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -56,10 +67,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Make small tables take the paths meant for large ones: no broadcasts, many blocks, pieces, tiles and ranges."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure(settings.BROADCAST_LIMIT_BYTES.key, 0)
-    configure(settings.DENSE_DAY_ROWS.key, 30)
-    configure(settings.FILE_PIECE_BYTES.key, 97)
-    configure(settings.OVERLAP_TILE_SIZE.key, 2)
+    for key, value in AS_IF_HUGE.items():
+        configure(key, value)

@@ -28,7 +28,7 @@ def at(moment: str | datetime, **later: float) -> datetime:
     return (datetime.fromisoformat(moment) if isinstance(moment, str) else moment) + timedelta(**later)
 
 
-def reading(system_id: int, moment: str | datetime, power: float | None = 1.0, code: float | None = 0.0, **more) -> dict:
+def reading(system_id: int, moment: str | datetime, power: float | None = 1, code: float | None = 0, **more) -> dict:
     return {
         "system_id": system_id,
         "measured_on": at(moment),

@@ -20,7 +20,7 @@ def test_power_quantiles_are_within_half_a_percent_by_rank(spark, fleet):
     exact = run_sql("SELECT system_id, list(ac_power) AS power FROM telemetry WHERE ac_power > 0 GROUP BY ALL", fleet)
     power = {row["system_id"]: row["power"] for row in exact.to_pylist()}
     estimates = telemetry.approx_power_quantiles(spark, fleet).collect()
-    assert {row.system_id: row.reading_count for row in estimates} == {key: len(values) for key, values in power.items()}
+    assert {row.system_id: row.reading_count for row in estimates} == {key: len(kw) for key, kw in power.items()}
     for row in estimates:
         for share, estimate in [(0.5, row.p50_kw), (0.95, row.p95_kw), (0.99, row.p99_kw)]:
             assert sum(value < estimate for value in power[row.system_id]) <= (share + 0.005) * row.reading_count + 1
@@ -45,7 +45,8 @@ def test_fleet_activity_is_within_five_percent(spark, fleet):
 
 def test_frequent_faults_lists_all_common_pairs_and_no_rare_ones(spark, fleet):
     exact = run_sql(
-        "SELECT system_id, inverter_error_code AS code, count(*) FROM telemetry WHERE has_error_code AND code <> 0 GROUP BY ALL",
+        """SELECT system_id, inverter_error_code, count(*)
+           FROM telemetry WHERE has_error_code AND inverter_error_code <> 0 GROUP BY ALL""",
         fleet,
     )
     counts = {(system_id, code): count for system_id, code, count in zip(*exact.to_pydict().values())}
@@ -76,6 +77,6 @@ def test_fault_groups_at_a_crowded_site(spark, tmp_path, configure, tile_size):
             for hit, day, hour, code in events
             for system_id in hit
         ],
-        systems=[*map(system, range(303)), system(303, location="town"), *[system(i, location=None) for i in (400, 401)]],
+        systems=[*map(system, range(303)), system(303, "", "town"), system(400, "", None), system(401, "", None)],
     )
     assert_same_rows(telemetry.shared_fault_groups(spark, fleet), run_sql(definition("shared_fault_groups"), fleet))

@@ -27,7 +27,8 @@ def store(spark, tmp_path):
 @pytest.fixture
 def ingest(spark, tmp_path_factory, store):
     def run(files, **options):
-        return ingest_telemetry(spark, write_files(tmp_path_factory.mktemp("raw") / "a b", files), store.folder, **options)
+        raw = write_files(tmp_path_factory.mktemp("raw") / "a b", files)
+        return ingest_telemetry(spark, raw, store.folder, **options)
 
     return run
 
@@ -47,17 +48,18 @@ def test_a_blank_code_is_offline_but_a_file_without_codes_is_online(ingest, stor
 def test_columns_are_found_by_name_and_the_leftmost_wins_even_if_empty(ingest, store):
     ingest(
         {
-            "system_id=2/year=2020/c.csv": logger_file("poa_irradiance__5,ac_power__9,ac_power__3", "800,1,2", "801,,2"),
+            "system_id=2/year=2020/c.csv": logger_file("poa_irradiance,ac_power__9,ac_power__3", "800,1,2", "801,,2"),
             "system_id=2/year=2021/d.csv": logger_file("ac_power__9,poa_irradiance__5", "1.5,700", "NaN,NA"),
         }
     )
-    assert tuples(store.telemetry.read(), "poa_irradiance", "ac_power") == [(None, None), (700, 1.5), (800, 1), (801, None)]
+    stored = tuples(store.telemetry.read(), "poa_irradiance", "ac_power")
+    assert stored == [(None, None), (700, 1.5), (800, 1), (801, None)]
 
 
 def test_other_sensors_are_kept_by_name_and_null_where_absent(ingest, store):
     ingest(
         {
-            "system_id=3/year=2020/e.csv": logger_file("ac_power,x__1__2,y__a,Y__a,dc_power__4", '1,"a, ""b""",2,, 9.5'),
+            "system_id=3/year=2020/e.csv": logger_file("ac_power,x__1__2,y__a,Y__a,dc_power", '1,"a, ""b""",2,, 9.5'),
             "system_id=3/year=2020/f.csv": logger_file("dc_power,ac_power", "ERR,2"),
             "system_id=3/year=2020/g.csv": logger_file("ac_power,module_temp__8", "3,40"),
         }
@@ -80,8 +82,8 @@ def test_only_the_layout_decides_which_files_are_read(ingest, store):
 @pytest.mark.parametrize("piece_bytes", [1, 23, 1 << 20])
 def test_lines_keep_their_numbers_however_a_file_is_cut(ingest, store, configure, piece_bytes):
     configure(settings.FILE_PIECE_BYTES.key, piece_bytes)
-    lines = ["﻿", "system_id,measured_on,note", "5,2020-01-01T00:00:00.25,Lüfter", "", "5,2020-02-30 00:00:00,ü"]
-    lines += ["system_id,measured_on,note", "5, ", ",2020-01-01 00:00:00", "5,2020-01-01 00:15:00"]
+    lines = ["\ufeff", "system_id,measured_on,note", "5,2020-01-01T00:00:00.25,Lüfter", ""]
+    lines += ["5,2020-02-30 00:00:00,ü", lines[1], "5, ", ",2020-01-01 00:00:00", "5,2020-01-01 00:15:00"]
     ingest({"system_id=none/year=2020/a.csv": "\r\n".join(lines), "system_id=6/year=2020/b.csv": "time\n1\n"})
     assert tuples(store.telemetry.read(), "measured_on") == [(at("2020-01-01 00:00:00.25"),), (at("2020-01-01 00:15"),)]
     assert tuples(store.rejected_lines.read(), "line_no", "line_text", "reason") == [
@@ -124,7 +126,7 @@ def test_a_run_replaces_its_systems_only_also_after_a_stop(ingest, store, tmp_pa
 
 
 def test_a_merge_replaces_keys_keeps_other_months_and_can_be_repeated(spark, store, tmp_path):
-    history = [reading(1, "2020-01-01 00:00", 1)] * 2 + [reading(1, "2020-01-02", 2)] * 2 + [reading(1, "2019-05-01", 3)]
+    history = [reading(1, "2020-01-01", 1), reading(1, "2020-01-02", 2)] * 2 + [reading(1, "2019-05-01", 3)]
     copy_telemetry(spark, write_fleet(tmp_path / "fleet", telemetry=history), store.folder, "month")
     may = file_versions(tmp_path / "the store/telemetry.parquet/month_start=2019-05-01")
     raw = write_files(

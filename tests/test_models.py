@@ -38,8 +38,12 @@ def altered(sample_fleet, tmp_path):
     return copy
 
 
+def power_scaled_from(day: str, factor: float) -> str:
+    return f"SELECT * REPLACE (if(measured_on >= '{day}', {factor}, 1) * ac_power AS ac_power) FROM telemetry"
+
+
 def test_the_robust_slope_minimises_the_huber_loss(spark, fleet):
-    points = run_sql(f"SELECT system_id, poa_irradiance / 1000 AS x, ac_power / dc_capacity_kw AS y FROM {USABLE}", fleet)
+    points = run_sql(f"SELECT *, poa_irradiance / 1000 AS x, ac_power / dc_capacity_kw AS y FROM {USABLE}", fleet)
     by_system = dict(list(points.to_pandas().groupby("system_id")))
     fits = models.robust_efficiency_fit(spark, fleet).collect()
     assert {fit.system_id for fit in fits} == by_system.keys()
@@ -73,18 +77,20 @@ def test_expected_energy_beats_one_fleet_wide_factor(spark, sample_fleet):
     baseline = f"""
         WITH online AS (SELECT *, dc_capacity_kw * poa_irradiance AS sun FROM {USABLE} WHERE NOT offline)
         SELECT system_id, measured_on::DATE AS reading_date, count(*) AS reading_count, sum(ac_power) / 4 AS actual_kwh,
-               sum(sun) / 4 * (SELECT sum(ac_power) / sum(sun) FROM online WHERE day(measured_on) % 5 > 0) AS expected_kwh
+               sum(sun) / 4 * (SELECT sum(ac_power) / sum(sun) FROM online WHERE day(measured_on) % 5 > 0)
+                   AS expected_kwh
         FROM online WHERE day(measured_on) % 5 = 0 GROUP BY 1, 2 HAVING actual_kwh > 0"""
     model, plain = models.expected_energy_model(spark, sample_fleet).toArrow(), run_sql(baseline, sample_fleet)
     assert_same_rows(model.drop_columns("expected_kwh"), plain.drop_columns("expected_kwh"))
-    errors = [(days.expected_kwh / days.actual_kwh - 1).abs().median() for days in (model.to_pandas(), plain.to_pandas())]
+    errors = [np.median(abs(np.divide(days["expected_kwh"], days["actual_kwh"]) - 1)) for days in (model, plain)]
     assert errors[0] <= 0.5 * errors[1]
 
 
 def test_expected_energy_ignores_held_out_power(spark, sample_fleet, altered):
     halved = altered(
         "telemetry",
-        """SELECT t.* REPLACE (if(day(measured_on) % 5 = 0 AND ac_power <= dc_capacity_kw, 0.5, 1) * ac_power AS ac_power)
+        """SELECT t.* REPLACE (
+               if(day(measured_on) % 5 = 0 AND ac_power <= dc_capacity_kw, 0.5, 1) * ac_power AS ac_power)
            FROM telemetry AS t LEFT JOIN systems USING (system_id)""",
     )
     assert_same_rows(*(models.expected_energy_model(spark, data).drop("actual_kwh") for data in (sample_fleet, halved)))
@@ -97,13 +103,14 @@ def test_breach_probabilities_beat_the_base_rate(spark, sample_fleet):
     predicted = models.next_month_breach_model(spark, sample_fleet).toArrow()
     later = run_sql(f"FROM ({examples}) WHERE (year, month) >= (2024, 7)", sample_fleet)
     assert_same_rows(predicted.drop_columns("breach_probability"), later)
-    base_rate = run_sql(f"FROM ({examples}) WHERE (year, month) < (2024, 7)", sample_fleet)["breached"].to_numpy().mean()
+    earlier = run_sql(f"FROM ({examples}) WHERE (year, month) < (2024, 7)", sample_fleet)
+    base_rate = earlier["breached"].to_numpy().mean()
     outcome = predicted["breached"].to_numpy()
     assert ((predicted["breach_probability"].to_numpy() - outcome) ** 2).mean() < ((base_rate - outcome) ** 2).mean()
 
 
 def test_a_breach_probability_ignores_its_own_month(spark, sample_fleet, altered):
-    dark = altered("telemetry", "SELECT * REPLACE (if(measured_on >= '2024-08-01', 0, ac_power) AS ac_power) FROM telemetry")
+    dark = altered("telemetry", power_scaled_from("2024-08-01", 0))
     until_august = (models.next_month_breach_model(spark, data).where("month <= 8") for data in (sample_fleet, dark))
     assert_same_rows(*(rows.drop("breached") for rows in until_august))
 
@@ -116,7 +123,8 @@ def test_resolution_hours_beat_the_median(spark, sample_fleet):
     assert_same_rows(predicted.drop_columns("predicted_hrs"), run_sql(scored, sample_fleet))
     training = run_sql(f"FROM {tickets} WHERE resolution_hrs > 0 AND resolved_at < '2024-07-01'", sample_fleet)
     rows, median = predicted.to_pandas(), np.median(training["resolution_hrs"])
-    assert np.log(rows.predicted_hrs / rows.actual_hrs).abs().mean() <= 0.85 * np.log(median / rows.actual_hrs).abs().mean()
+    errors = [np.log(hours / rows.actual_hrs).abs().mean() for hours in (rows.predicted_hrs, median)]
+    assert errors[0] <= 0.85 * errors[1]
 
 
 def test_resolution_hours_ignore_what_became_of_scored_tickets(spark, sample_fleet, altered):
@@ -125,7 +133,8 @@ def test_resolution_hours_ignore_what_became_of_scored_tickets(spark, sample_fle
         """SELECT * REPLACE (if(created_at >= '2024-07-01', TIMESTAMP '2024-01-01', resolved_at) AS resolved_at,
                              'open' AS status) FROM incidents""",
     )
-    assert_same_rows(*(models.resolution_time_model(spark, data).drop("actual_hrs") for data in (sample_fleet, backdated)))
+    predictions = (models.resolution_time_model(spark, data) for data in (sample_fleet, backdated))
+    assert_same_rows(*(rows.drop("actual_hrs") for rows in predictions))
 
 
 def test_the_forecast_beats_repeating_yesterday(spark, sample_fleet):
@@ -139,12 +148,15 @@ def test_the_forecast_beats_repeating_yesterday(spark, sample_fleet):
     forecast = models.daily_energy_forecast(spark, sample_fleet).toArrow()
     assert_same_rows(forecast.drop_columns("forecast_kwh"), run_sql(days, sample_fleet))
     rows = forecast.to_pandas()
-    errors = [((kwh - rows.actual_kwh).abs() / (kwh + rows.actual_kwh)).fillna(0).mean() for kwh in (rows.forecast_kwh, rows.previous_kwh)]
+    errors = [
+        ((kwh - rows.actual_kwh).abs() / (kwh + rows.actual_kwh)).fillna(0).mean()
+        for kwh in (rows.forecast_kwh, rows.previous_kwh)
+    ]
     assert errors[0] <= 0.95 * errors[1]
 
 
 def test_a_forecast_ignores_its_own_day(spark, sample_fleet, altered):
-    dim = altered("telemetry", "SELECT * REPLACE (if(measured_on >= '2024-07-20', 0.5, 1) * ac_power AS ac_power) FROM telemetry")
+    dim = altered("telemetry", power_scaled_from("2024-07-20", 0.5))
     forecasts = (models.daily_energy_forecast(spark, data) for data in (sample_fleet, dim))
     assert_same_rows(*(rows.where("reading_date <= '2024-07-20'").drop("actual_kwh") for rows in forecasts))
 
@@ -163,7 +175,9 @@ def test_predictions_stay_in_range_on_awkward_data(spark, awkward_fleet, query,
     assert set(tuples(query(spark, awkward_fleet).selectExpr(valid))) == {(True,)}
 
 
-@pytest.mark.parametrize("query", [models.next_month_breach_model, models.resolution_time_model, models.daily_energy_forecast])
+@pytest.mark.parametrize(
+    "query", [models.next_month_breach_model, models.resolution_time_model, models.daily_energy_forecast]
+)
 def test_a_model_without_training_data_still_predicts(spark, awkward_fleet, query):
     predictions = [row[-1] for row in query(spark, awkward_fleet, date(2000, 1, 1)).collect()]
     assert predictions and all(math.isfinite(value) and value >= 0 for value in predictions)

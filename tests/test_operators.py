@@ -131,7 +131,8 @@ def test_exact_quantiles(spark):
     shares = {"lowest": 0.0, "median": 0.5, "p85": 0.85, "highest": 1.0}
     found = exact_quantiles(as_frame(spark, rows, table_schema(key=LONG, value=DOUBLE)), ["key"], "value", shares)
     assert {row[0]: list(row[1:]) for row in found.collect()} == {
-        key: approx([len(values), *np.quantile(values, list(shares.values()))], rel=1e-12) for key, values in groups.items()
+        key: approx([len(values), *np.quantile(values, list(shares.values()))], rel=1e-12)
+        for key, values in groups.items()
     }
 
 
@@ -142,7 +143,7 @@ def test_numbering_carries_on_across_ranges(spark, as_if_huge):
     assert numbered.rdd.getNumPartitions() == 8
     assert [tuple(row) for row in numbered.collect()] == [(n, *point) for n, point in enumerate(points, start=1)]
 
-    per_key = [(n, *point) for _, group in groupby(points, key=lambda p: p[0]) for n, point in enumerate(group, start=1)]
+    per_key = [(n, *point) for _, group in groupby(points, key=lambda p: p[0]) for n, point in enumerate(group, 1)]
     assert tuples(with_row_number(rows, order[1:], within=["key"])) == sorted(per_key)
 
     totals = with_running_totals(rows, order, so_far=F.col("value"))
@@ -159,17 +160,20 @@ def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_spreads_a_dominant_key_when_it_cannot_broadcast(spark, as_if_huge, how):
-    facts = spark.range(24_000, numPartitions=16).select(F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(7).alias("k"))
+    facts = spark.range(24_000, numPartitions=16).selectExpr("if(id % 2 = 0, id, 7) AS k")
     dimension = spark.range(20_000).select(F.col("id").alias("k"), F.col("id").cast("string").alias("label"))
     joined = lookup(facts, dimension, "k", how).withColumn("task", F.spark_partition_id()).collect()
-    assert Counter((row.k, row.label) for row in joined) == Counter(map(tuple, facts.join(dimension, "k", how).collect()))
+    assert Counter((row.k, row.label) for row in joined) == Counter(tuples(facts.join(dimension, "k", how)))
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 6
 
 
 def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
-    times = as_frame(spark, [(at("2024-03-10 01:30"), at("2024-03-10 02:44:59.5"))], table_schema(a=TIMESTAMP, b=TIMESTAMP))
+    across_the_skipped_hour = (at("2024-03-10 01:30"), at("2024-03-10 02:44:59.5"))
+    times = as_frame(spark, [across_the_skipped_hour], table_schema(a=TIMESTAMP, b=TIMESTAMP))
     quarter = timedelta(minutes=15)
     found = times.select(
-        clock.hours_between("a", "b"), clock.plus_hours("a", F.lit(1)), clock.slot_start(clock.slot_number("b", quarter), quarter)
+        clock.hours_between("a", "b"),
+        clock.plus_hours("a", F.lit(1)),
+        clock.slot_start(clock.slot_number("b", quarter), quarter),
     )
     assert tuples(found) == [(4499.5 / 3600, at("2024-03-10 02:30"), at("2024-03-10 02:30"))]

@@ -56,7 +56,8 @@ def test_no_step_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark,
 def test_parsed_lines_are_not_taken_for_small_enough_to_broadcast(spark, sample_fleet):
     files = logger_files.find_logger_files(spark, ingest.unpack_deliveries(spark, sample_fleet))
     delivered = logger_files.accepted_readings(logger_files.read_pieces(files))
-    assert "Broadcast" not in plan_of(Warehouse(spark, sample_fleet).telemetry.read().join(delivered, "system_id", "anti"))
+    stored = Warehouse(spark, sample_fleet).telemetry.read()
+    assert "Broadcast" not in plan_of(stored.join(delivered, "system_id", "anti"))
 
 
 def test_run_folders_lie_in_the_shared_folder(spark):

@@ -18,7 +18,8 @@ from tests.rows import at, contract, system, ticket, tuples, write_files, write_
 
 def test_each_catalog_file_is_read_by_its_own_header(spark, tmp_path):
     export = {
-        "a.csv": 'System_ID,note,system_public_name,dc_capacity_kW\r\n1,x,"Old\r\n""Mill"", 2",5.5\r\n\r\nnew,y,Lost,1\r\n',
+        "a.csv": "System_ID,note,system_public_name,dc_capacity_kW\r\n"
+        '1,x,"Old\r\n""Mill"", 2",5.5\r\n\r\nnew,y,Lost,1\r\n',
         "more/b.csv": "dc_capacity_kw,system_id,system_public_name\nNaN,2, Padded \n7,3\n",
     }
     store = Warehouse(spark, str(tmp_path / "store"))
@@ -46,8 +47,10 @@ def test_a_refresh_stores_changes_and_sets_conflicts_aside(spark, tmp_path):
     assert first == [(1, "updated"), (2, "conflict"), (3, "missing"), (4, "inserted"), (5, "conflict")]
     again = tuples(records.refresh_catalog(spark, export, store.folder), "system_id", "action")
     assert again == [(1, "unchanged"), (2, "conflict"), (3, "missing"), (4, "unchanged"), (5, "conflict")]
-    assert tuples(store.systems.read(), "system_id", "system_public_name") == [(1, "New"), (2, "Old"), (3, "Old"), (4, "Added")]
-    assert tuples(store.conflicting_systems.read(), "system_public_name") == [("Either",), ("Or",), ("That",), ("This",)]
+    stored = tuples(store.systems.read(), "system_id", "system_public_name")
+    assert stored == [(1, "New"), (2, "Old"), (3, "Old"), (4, "Added")]
+    set_aside = tuples(store.conflicting_systems.read(), "system_public_name")
+    assert set_aside == [("Either",), ("Or",), ("That",), ("This",)]
 
 
 def test_a_feed_can_be_repeated_and_an_older_one_changes_nothing(spark, tmp_path):
@@ -72,8 +75,10 @@ def test_a_feed_can_be_repeated_and_an_older_one_changes_nothing(spark, tmp_path
 
 def test_files_with_differing_columns_and_types_read_as_one_table(spark, tmp_path):
     (tmp_path / "system_id=2/_temporary").mkdir(parents=True)
-    pq.write_table(pa.table({"inverter_error_code": list(range(900))}), tmp_path / "system_id=1.parquet", row_group_size=50)
-    pq.write_table(pa.table({"ac_power": [2], "inverter_error_code": [0.5], "x": ["y"]}), tmp_path / "system_id=2/a.parquet")
+    whole_codes = pa.table({"inverter_error_code": list(range(900))})
+    pq.write_table(whole_codes, tmp_path / "system_id=1.parquet", row_group_size=50)
+    more_columns = pa.table({"ac_power": [2], "inverter_error_code": [0.5], "x": ["y"]})
+    pq.write_table(more_columns, tmp_path / "system_id=2/a.parquet")
     pq.write_table(pa.table({"ac_power": [-1.0]}), tmp_path / "system_id=2/_temporary/b.parquet")
     table = read_drifting_parquet(spark, str(tmp_path), TELEMETRY, piece_bytes=1000)
     expected = [(1, None, code) for code in range(900)] + [(2, 2, 0.5)]
@@ -82,12 +87,20 @@ def test_files_with_differing_columns_and_types_read_as_one_table(spark, tmp_pat
 
 def test_files_written_by_pandas_can_be_imported(spark, tmp_path):
     times = pd.to_datetime(["2020-01-01 00:00:00.123456789", "2020-01-01 00:15:00.0"])
-    readings = {"measured_on": times, "ac_power": [4, 8], "status": ["online", "offline"], "inverter_error_code": [None] * 2}
-    pd.DataFrame(readings).to_parquet(tmp_path / "system_id=4.parquet")
+    readings = pd.DataFrame({"measured_on": times, "ac_power": [4, 8], "status": ["online", "offline"]})
+    readings.assign(inverter_error_code=None, wind=[1.5, None], relay="on").to_parquet(tmp_path / "system_id=4.parquet")
+    readings.head(1).to_parquet(tmp_path / "system_id=5.parquet")
     pd.DataFrame([contract(4)]).to_parquet(tmp_path / "contracts.parquet")
     store = Warehouse(spark, str(tmp_path / "store"))
-    assert tuples(import_parquet(spark, str(tmp_path), store.folder), "system_id", "power_values") == [(4, 2)]
-    assert tuples(monthly_performance(store.telemetry.read()), "total_ac_energy_kwh", "uptime_pct") == [(3, 0.5)]
+
+    assert tuples(import_parquet(spark, str(tmp_path), store.folder), "system_id", "power_values") == [(4, 2), (5, 1)]
+    stored = store.telemetry_by_system.read()
+    assert tuples(monthly_performance(stored), "total_ac_energy_kwh", "uptime_pct") == [(1, 1), (3, 0.5)]
+    assert tuples(stored, "system_id", "ac_power", "other_sensors") == [
+        (4, 4, {"wind": "1.5", "relay": "on"}),
+        (4, 8, {"wind": None, "relay": "on"}),
+        (5, 4, {}),
+    ]
     assert tuples(store.contracts.read(), "system_id", "effective_date") == [(4, at("2015-01-01"))]
     with pytest.raises(MissingInputError, match=r"system_id=\*\.parquet"):
         import_parquet(spark, store.folder, str(tmp_path / "other"))

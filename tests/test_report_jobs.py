@@ -63,7 +63,8 @@ def test_restating_recomputes_only_months_with_late_readings_and_can_be_repeated
     for _ in range(2):
         arrived = report.received_since(after.telemetry.read(), at("2020-06-01"))
         report.restate_report(arrived, after.folder, after.folder, store.folder)
-        assert tuples(store.report.read(), "system_id", "month", "energy_actual_kwh") == [(1, 1, 3), (1, 3, 2), (2, 1, 1)]
+        restated = tuples(store.report.read(), "system_id", "month", "energy_actual_kwh")
+        assert restated == [(1, 1, 3), (1, 3, 2), (2, 1, 1)]
 
 
 def test_each_dashboard_data_set_holds_the_rows_of_its_query(spark, awkward_fleet, tmp_path):

@@ -1,4 +1,6 @@
-"""Every query with a fixed result equals its plain SQL definition."""
+"""Every query with a fixed result equals its plain SQL definition, and every query copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,30 +8,49 @@ from sunledger import MissingInputError
 from sunledger.queries import all_queries
 from sunledger.queries.sql import definition, has_definition
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import AS_IF_HUGE
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_definition(name)]
 NEED_FILES = {"ingest_telemetry", "ingest_replace_systems", "merge_telemetry_deliveries", "raw_files_to_report"}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_fleet(spark, sample_fleet, name):
-    assert_same_rows(QUERIES[name](spark, sample_fleet), run_sql(definition(name), sample_fleet))
+@pytest.fixture(scope="module")
+def folders(sample_fleet, awkward_fleet, empty_fleet):
+    return {"sample": sample_fleet, "awkward": awkward_fleet, "empty": empty_fleet}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Small Spark jobs leave most cores idle, so the selected cases run side by side, each in its own session."""
+
+    def run(fleet, name):
+        session = spark.newSession()
+        for key, value in (AS_IF_HUGE if fleet == "awkward" else {}).items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folders[fleet]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["fleet"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("fleet", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_fleet_on_the_paths_for_large_data(spark, awkward_fleet, as_if_huge, name):
-    expected = run_sql(definition(name), awkward_fleet)
-    assert expected.num_rows, "the awkward fleet should give every query something to find"
-    assert_same_rows(QUERIES[name](spark, awkward_fleet), expected)
+def test_a_query_equals_its_definition(results, folders, fleet, name):
+    expected = run_sql(definition(name), folders[fleet])
+    assert expected.num_rows, "the fleet should give every query something to find"
+    assert_same_rows(results[fleet, name].result(), expected)
 
 
+@pytest.mark.parametrize("fleet", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_fleet(spark, empty_fleet, name):
+def test_a_query_copes_with_empty_tables(results, folders, fleet, name):
     if name in NEED_FILES:
         with pytest.raises(MissingInputError, match="no file matching"):
-            QUERIES[name](spark, empty_fleet)
+            results[fleet, name].result()
     elif name in EXACT:
-        assert_same_rows(QUERIES[name](spark, empty_fleet), run_sql(definition(name), empty_fleet))
+        assert_same_rows(results[fleet, name].result(), run_sql(definition(name), folders[fleet]))
     else:
-        assert QUERIES[name](spark, empty_fleet).isEmpty()
+        assert results[fleet, name].result().num_rows == 0

@@ -50,7 +50,7 @@ def deliver(spark, tmp_path):
         ("stream_ticket_fault_match", "upsert", 1, True),
     ],
 )
-def test_a_stop_during_a_batch_neither_loses_nor_doubles_input(spark, awkward_fleet, monkeypatch, name, write, call, after):
+def test_a_stop_in_a_batch_neither_loses_nor_doubles_input(spark, awkward_fleet, monkeypatch, name, write, call, after):
     def backfill_with_a_stop(start_job, *replays):
         for number in range(DELIVERIES):
             for replay in replays:
@@ -77,7 +77,8 @@ def test_a_late_reading_merges_alerts_across_a_month_end(store, deliver):
 
 
 def test_a_moved_ticket_takes_its_month_along(spark, store, deliver, tmp_path):
-    source = write_fleet(tmp_path / "source", incidents=[ticket("T1", 1, "2024-01-05")], contracts=[contract(1), contract(2)])
+    contracts = [contract(1), contract(2)]
+    source = write_fleet(tmp_path / "source", incidents=[ticket("T1", 1, "2024-01-05")], contracts=contracts)
     copy_tickets(spark, source, store.folder)
     moved = {"update_id": 1, "updated_at": at("2025-01-01")} | ticket("T1", 2, "2024-02-05", 5, 6)
     updates = deliver("updates", [moved], INCIDENT_UPDATES)
@@ -98,7 +99,7 @@ def test_a_fault_matches_a_ticket_of_the_next_month_whichever_comes_first(store,
 
 
 def test_a_running_ingest_takes_new_headers_and_files_with_old_dates(store, tmp_path):
-    raw = write_files(tmp_path / "raw", {"system_id=1/year=2024/a.csv": "measured_on,ac_power\n2024-01-01 10:00:00,1\n"})
+    raw = write_files(tmp_path / "raw", {"system_id=1/year=2024/a.csv": "measured_on,ac_power\n2024-01-01 10:00:00,1"})
     query = ingest.start_file_ingest(raw, store, every="100 milliseconds")
     try:
         query.processAllAvailable()
