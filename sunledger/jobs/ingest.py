@@ -41,8 +41,9 @@ def require_logger_files(spark: SparkSession, raw_folder: str) -> FileSet:
 
 
 def ingest_files(files: FileSet, store: Warehouse, strict: bool = False) -> None:
+    """Tasks read the files in path order, and so system by system; no reading is shuffled on its way to the store."""
     with cleaned_readings(files, store, strict) as readings:
-        store.telemetry_by_system.replace_folders(readings)
+        store.telemetry_by_system.replace_folders(readings, gathered=True)
 
 
 @contextmanager

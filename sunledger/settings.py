@@ -24,7 +24,7 @@ BROADCAST_LIMIT_BYTES = Setting("spark.sunledger.broadcastLimitBytes", 64 << 20)
 DENSE_DAY_ROWS = Setting("spark.sunledger.denseDayRows", 100_000)
 
 # Raw files larger than this are read in pieces by several tasks.
-FILE_PIECE_BYTES = Setting("spark.sunledger.filePieceBytes", 4 << 20)
+FILE_PIECE_BYTES = Setting("spark.sunledger.filePieceBytes", 1 << 20)
 
 # How many systems of one site are compared with each other in one in-memory tile.
 OVERLAP_TILE_SIZE = Setting("spark.sunledger.overlapTileSize", 1024)

@@ -18,14 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sunledger.errors import MissingInputError
 from sunledger.functions.clock import from_epoch_micros
 from sunledger.functions.numeric import or_zero
+from sunledger.operators.numbering import with_running_totals
 from sunledger.scratch import checkpoint
 from sunledger.settings import FILE_PIECE_BYTES, task_count
 from sunledger.sources.location import Location
 from sunledger.tasks.files import LISTING, list_folders, write_text_files
 
 # A reading task gets about this many bytes, each file counting for a little more because it must be opened.
-_BYTES_PER_TASK = 128 << 20
-_OPEN_COST_BYTES = 32 << 10
+_BYTES_PER_TASK = 64 << 20
+_OPEN_COST_BYTES = 4 << 10
 
 
 @dataclass(frozen=True)
@@ -62,18 +63,26 @@ class FileSet:
         return FileSet(self.root, files.withColumn("delivered_at", F.coalesce("logged_at", "delivered_at")))
 
     def pieces(self, piece_bytes: int | None = None) -> DataFrame:
-        """The files cut into byte ranges and spread evenly over tasks, so that no file is too large for one."""
+        """The files cut into byte ranges, so that no file is too large for one task.
+
+        Each task gets an equal share of the work in path order. A small folder thus stays with
+        one task, and a large folder or file is spread over many.
+        """
         spark = self.root.spark
         piece_bytes = piece_bytes or FILE_PIECE_BYTES.of(spark)
-        work = self._totals.bytes + self._totals.files * _OPEN_COST_BYTES
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(piece_bytes))
-        return (
-            self.files.select("file_path", "delivered_at", "size_bytes", F.explode(starts).alias("piece_start"))
-            .withColumn("piece_end", F.least(F.col("piece_start") + piece_bytes, "size_bytes"))
-            .drop("size_bytes")
-            .repartition(max(task_count(spark), math.ceil(work / _BYTES_PER_TASK)), "file_path", "piece_start")
+        start, end = F.col("piece_start"), F.col("piece_end")
+        pieces = self.files.withColumn("piece_start", F.explode(starts)).select(
+            "file_path", "delivered_at", start, F.least(start + piece_bytes, "size_bytes").alias("piece_end")
         )
 
+        all_work = self._totals.bytes + self._totals.files * _OPEN_COST_BYTES
+        tasks = max(task_count(spark), math.ceil(all_work / _BYTES_PER_TASK))
+        work = end - start + F.when(start == 0, _OPEN_COST_BYTES).otherwise(0)
+        task = F.floor((F.col("work_so_far") - work) * (tasks / max(all_work, 1))).cast("int")
+        queued = with_running_totals(pieces, ["file_path", "piece_start"], work_so_far=work)
+        return queued.repartitionById(tasks, task).drop("work_so_far")
+
 
 def list_files(spark: SparkSession, root: str, fan_out: int = 2) -> FileSet:
     """Every file below ``root`` as of now, taken as delivered when it was last modified (UTC).

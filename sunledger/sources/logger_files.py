@@ -25,6 +25,9 @@ from sunledger.tasks.files import PIECE_TEXT, read_text_pieces
 LAYOUT = "system_id=*/year=*/**/*.csv"
 _LAYOUT_PATTERN = r"(?s)\Asystem_id=[^/]*/year=[^/]*/.*\.csv\z"
 
+# The columns that are parsed into their own types; all others are carried along as text.
+_DECLARED = READING_KEY + SENSORS
+
 # The columns that place a line among all lines, in the order in which they were written.
 LINE_ORDER = ["file_path", "piece_start", "line_index"]
 
@@ -64,13 +67,16 @@ def split_lines(pieces: DataFrame) -> DataFrame:
     The id in the line wins over the one in the path. Either of the two is null if it cannot be made out.
     """
     names = F.transform(csv_fields(F.col("header")), sensor_name)
-    layouts = pieces.select(
-        "file_path", "delivered_at", "piece_start", "text", computed_once(names=names, folder_id=folder_system_id())
+    other_names = F.array_except("names", F.lit(_DECLARED))
+    layout = computed_once(
+        **{f"{name}_at": _position(F.lit(name)) for name in _DECLARED},
+        other_names=other_names,
+        others_at=F.transform(other_names, _position),
+        folder_id=folder_system_id(),
     )
-    # Of columns with equal names array_position finds the leftmost, which is the one that counts.
-    positions = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in READING_KEY + SENSORS}
     return (
-        layouts.select("*", computed_once(**positions, others_at=column_positions(but=READING_KEY + SENSORS)))
+        pieces.select("file_path", "delivered_at", "piece_start", "text", computed_once(names=names))
+        .select("*", layout)
         .select("*", F.posexplode(F.split("text", "\n")).alias("line_index", "line_text"))
         .where(F.col("line_text") != "")
         .select("*", computed_once(fields=csv_fields(F.col("line_text"))))
@@ -85,12 +91,6 @@ def split_lines(pieces: DataFrame) -> DataFrame:
     )
 
 
-def column_positions(but: list[str]) -> Column:
-    """The positions in ``names`` of the leftmost column of each name, except the names in ``but``."""
-    wanted = F.array_except("names", F.lit(but))
-    return F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-
-
 def is_accepted() -> Column:
     """A line needs a time and a system. Bad sensor values never reject it."""
     return F.col("measured_on").isNotNull() & F.col("system_id").isNotNull()
@@ -98,11 +98,7 @@ def is_accepted() -> Column:
 
 def accepted_readings(pieces: DataFrame) -> DataFrame:
     """The cleaned readings, repeats included, each with the ``LINE_ORDER`` columns of its line."""
-
-    def others(array: str) -> Column:
-        return F.transform("others_at", lambda position: F.get(array, position))
-
-    other_values = F.transform(others("fields"), lambda text: F.nullif(F.trim(text), F.lit("")))
+    other_values = F.transform("others_at", lambda position: F.nullif(F.trim(F.get("fields", position)), F.lit("")))
     readings = (
         split_lines(pieces)
         .where(is_accepted())
@@ -111,7 +107,7 @@ def accepted_readings(pieces: DataFrame) -> DataFrame:
             *[parse_number(_field(name)).alias(name) for name in SENSORS],
             (F.col("inverter_error_code_at") >= 0).alias("has_error_code"),
             F.col("delivered_at").alias("received_at"),
-            F.map_from_arrays(others("names"), other_values).alias("other_sensors"),
+            F.map_from_arrays("other_names", other_values).alias("other_sensors"),
             *LINE_ORDER,
         )
     )
@@ -159,6 +155,11 @@ def _fetch(files: FileSet, pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(partial(read_text_pieces, files.root.uri), schema)
 
 
+def _position(name: Column) -> Column:
+    """Where the leftmost column of this name is, which is the one that counts; -1 if the file has none."""
+    return F.array_position("names", name).cast("int") - 1
+
+
 def _field(name: str) -> Column:
     """A line's text in the named column; null if the file lacks the column or the line is cut short."""
     return F.get("fields", F.col(f"{name}_at"))

@@ -80,10 +80,13 @@ class StoredTable:
             (change / _APPLIED).write_text("")
         self._writer(rows, "static").parquet(self.path)
 
-    def replace_folders(self, rows: DataFrame) -> None:
-        """Replace the folders for which there are ``rows``, and leave the files of all others untouched."""
+    def replace_folders(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace the folders for which there are ``rows``, and leave the files of all others untouched.
+
+        ``gathered`` says that a folder's rows already lie together, which saves shuffling them.
+        """
         self._prepare_for_change()
-        self._writer(rows, "dynamic").parquet(self.path)
+        self._writer(rows, "dynamic", gathered).parquet(self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
         """Replace the stored rows that share a ``key`` with ``rows``, and drop those that share one with ``removed``.
@@ -106,11 +109,11 @@ class StoredTable:
         outermost = next(iter(self.split_by.values()))
         return [row[0] for row in rows.select(outermost).distinct().collect()]
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        rows = conform(rows, self.schema)
+    def _writer(self, rows: DataFrame, overwrite_mode: str, gathered: bool = False) -> DataFrameWriter:
+        rows = conform(rows, self.schema).withColumns(dict(self.split_by))
         if self.split_by:
             # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
-            rows = rows.withColumns(dict(self.split_by)).hint("rebalance", *self.split_by)
+            rows = rows if gathered else rows.hint("rebalance", *self.split_by)
             rows = rows.sortWithinPartitions(*self.split_by, *self.sort_by)
         elif self.sort_by:
             rows = rows.orderBy(*self.sort_by)

@@ -55,7 +55,7 @@ def start_file_ingest(raw_folder: str, store: Warehouse, every: str | None = Non
         with cached(logger_files.read_pieces(FileSet(root, files))) as pieces:
             rejects, readings = logger_files.rejected_lines(pieces), logger_files.accepted_readings(pieces)
             rejected_table(store).replace_folders(rejects.withColumn("batch_id", F.lit(batch_id)))
-            ingested_table(store).replace_folders(readings.withColumn("batch_id", F.lit(batch_id)))
+            ingested_table(store).replace_folders(readings.withColumn("batch_id", F.lit(batch_id)), gathered=True)
 
     return start(new_files, ingested_table(store), write_batch, every)
 
