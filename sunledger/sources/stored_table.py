@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunledger.errors import SunledgerError
+from sunledger.errors import MissingInputError, SunledgerError
 from sunledger.sources.location import Location
 
 # Files in a staged change: the first says that it is complete, the second that the table has it.
@@ -52,11 +52,13 @@ class StoredTable:
         return Location(self.spark, self.path).exists()
 
     def require(self) -> StoredTable:
+        """This table, unless it was never written or the job that was replacing it has not finished."""
+        self._refuse_half_replaced()
         Location(self.spark, self.path).require(f"table '{self.name}'")
         return self
 
     def read(self) -> DataFrame:
-        """All rows. Raises ``MissingInputError`` if the table was never written."""
+        """All rows. Raises ``MissingInputError`` rather than return part of a table."""
         return self.spark.read.schema(self.schema).parquet(self.require().path).select(*self.schema.names)
 
     def read_for_update(self, where: Column | None = None) -> DataFrame:
@@ -75,10 +77,13 @@ class StoredTable:
         return F.col(next(iter(self.split_by))).isin(self._folders_of(rows))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. Spark clears it first, so a note warns other jobs off until it is whole."""
+        writer, note = self._writer(rows, "static"), self._beside("replacing")
+        note.write_text("")
         for change in self._interrupted_changes():
             (change / _APPLIED).write_text("")
-        self._writer(rows, "static").parquet(self.path)
+        writer.parquet(self.path)
+        note.remove()
 
     def replace_folders(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the folders for which there are ``rows``, and leave the files of all others untouched.
@@ -125,7 +130,7 @@ class StoredTable:
         A stop in the middle of an overwrite would lose the old rows, so the new ones are first
         staged beside the table, where the next writer finds them and finishes the change.
         """
-        change = self._staging() / uuid.uuid4().hex
+        change = self._beside("staged") / uuid.uuid4().hex
         rows.write.parquet(change.path)
         emptied = set(may_empty) - set(self._folders_of(self._staged_rows(change))) if may_empty else set()
         draft = change / f"{_READY}.draft"
@@ -143,22 +148,35 @@ class StoredTable:
             rows.limit(0).drop(level).write.mode("overwrite").parquet(f"{self.path}/{level}={value}")
 
     def _prepare_for_change(self) -> None:
-        """Refuse to mix two layouts in one folder, and finish a change that an earlier writer left undone."""
-        found = Location(self.spark, self.path).any_data_name()
-        level = next(iter(self.split_by), None)
-        if found and level and not found.startswith(f"{level}="):
-            raise SunledgerError(f"{self.path} must be split by {level} for this job, but holds {found}")
+        """Check that the table can be built on, and finish a change that an earlier writer left undone."""
+        self._refuse_half_replaced()
+        self._refuse_other_layout()
         for change in self._interrupted_changes():
             self._apply(change)
             (change / _APPLIED).write_text("")
 
+    def _refuse_half_replaced(self) -> None:
+        if self._beside("replacing").exists():
+            raise MissingInputError(f"table '{self.name}' is incomplete; the job that replaces it must finish first")
+
+    def _refuse_other_layout(self) -> None:
+        place = Location(self.spark, self.path)
+        for level in [*self.split_by, ""]:
+            found = place.any_data_name()
+            if found is None:
+                return
+            if found.rpartition("=")[0] != level:
+                wanted = ", then ".join(self.split_by) or "nothing"
+                raise SunledgerError(f"{self.path} must be split by {wanted} for this job, but holds {found}")
+            place = place / found
+
     def _interrupted_changes(self) -> list[Location]:
-        staging = self._staging()
+        staging = self._beside("staged")
         changes = [staging / name for name in staging.child_names()]
         return [change for change in changes if (change / _READY).exists() and not (change / _APPLIED).exists()]
 
-    def _staging(self) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}.staged")
+    def _beside(self, suffix: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}.{suffix}")
 
     def _staged_rows(self, change: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(change.path)

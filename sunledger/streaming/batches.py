@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -41,9 +42,9 @@ def start(
     """Run ``write_batch`` on each batch: ``every`` so often, as in ``"5 minutes"``, or, if None, until caught up."""
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 cannot write a plan that reads a cached, sorted batch twice. This coalesce moves
-        # no rows, but makes Spark forget any order that a join or aggregate left behind.
-        with cached(batch.coalesce(max(batch.rdd.getNumPartitions(), 1))) as rows:
+        # Spark 4.1 cannot write a plan that reads a cached, sorted batch twice. Packing and unpacking
+        # each row moves nothing, but makes Spark forget any order that a join or aggregate left behind.
+        with cached(batch.select(F.inline(F.array(F.struct("*"))))) as rows:
             write_batch(rows, batch_id)
 
     # Readers find an empty table, not a missing one, until the first batch arrives.

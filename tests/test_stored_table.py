@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sunledger import MissingInputError, Warehouse
 from sunledger.errors import SunledgerError
@@ -84,6 +85,19 @@ def test_two_layouts_are_never_mixed(spark, tmp_path, notes):
     store.table("flat", NOTES).replace(notes(*START))
     with pytest.raises(SunledgerError, match="must be split by month_start"):
         store.table("flat", NOTES, split_by=by_month("day")).upsert(notes((1, 1, "new")), ["id"])
+    store.table("split", NOTES, split_by=by_month("day")).replace(notes(*START))
+    with pytest.raises(SunledgerError, match="must be split by nothing"):
+        store.table("split", NOTES).upsert(notes((1, 1, "new")), ["id"])
+
+
+def test_a_half_replaced_table_is_neither_read_nor_built_on(table, notes):
+    with stopping(DataFrameWriter, "parquet"):
+        table.replace(notes((9, 1, "only")))
+    for use in (table.read, lambda: table.upsert(notes((1, 1, "new")), ["id"])):
+        with pytest.raises(MissingInputError, match="table 'notes' is incomplete"):
+            use()
+    table.replace(notes((9, 1, "only")))
+    assert tuples(table.read(), "id") == [(9,)]
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
