@@ -1,6 +1,6 @@
 """Sunledger checks a fleet of solar systems against its service contracts, on Spark."""
 
-from sunledger.errors import MissingInputError, RejectedLinesError
+from sunledger.errors import MissingInputError, RejectedLinesError, SunledgerError
 from sunledger.policy import CompliancePolicy, StandardTerms
 from sunledger.session import build_session
 from sunledger.sources.warehouse import Warehouse
@@ -10,6 +10,7 @@ __all__ = [
     "MissingInputError",
     "RejectedLinesError",
     "StandardTerms",
+    "SunledgerError",
     "Warehouse",
     "build_session",
 ]

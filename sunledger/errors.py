@@ -11,3 +11,7 @@ class MissingInputError(SunledgerError, FileNotFoundError):
 
 class RejectedLinesError(SunledgerError, ValueError):
     """Strict ingest met lines that it cannot accept."""
+
+
+class InvalidTermsError(SunledgerError, ValueError):
+    """Contract terms that no system could meet."""

@@ -74,8 +74,9 @@ def copy_telemetry(spark: SparkSession, input_folder: str, output_folder: str, s
 def merge_deliveries(
     spark: SparkSession, raw_folder: str, store_folder: str, delivery_log: DataFrame | None = None
 ) -> DataFrame:
-    """Upsert logger files into a store that is split by month, rewriting only the months they touch.
+    """Upsert logger files into the stored readings; none of a system's earlier files are needed.
 
+    A store split by month has only the touched months rewritten, and one split by system the touched systems.
     A delivered reading replaces all stored rows of its system and time. Among deliveries the latest
     wins, by ``delivery_log`` (``file_path``, ``delivered_at``) or else by the files' modification times.
 
@@ -87,8 +88,8 @@ def merge_deliveries(
         files = files.with_delivery_times(delivery_log)
     with cleaned_readings(files, store) as readings:
         delivered = checkpoint(latest_delivered(readings))
-    table = store.telemetry_by_month
-    effects = checkpoint(delivery_effects(delivered, table.read_for_update(table.same_folders_as(delivered))))
+    table = store.telemetry_by_month if store.telemetry_by_month.fits_stored_layout() else store.telemetry_by_system
+    effects = checkpoint(delivery_effects(delivered, table.folder_mates(delivered)))
     table.upsert(delivered, READING_KEY)
     return effects
 

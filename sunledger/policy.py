@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from sunledger.errors import InvalidTermsError
+
 # State of a system at one reading.
 ONLINE = "online"
 OFFLINE = "offline"
@@ -66,9 +68,9 @@ class StandardTerms:
 
     def __post_init__(self) -> None:
         if not 0 <= self.uptime_sla <= 1:
-            raise ValueError(f"uptime_sla is a fraction of 1, got {self.uptime_sla}")
+            raise InvalidTermsError(f"uptime_sla is a fraction of 1, got {self.uptime_sla}")
         if self.expiry_date < self.effective_date:
-            raise ValueError(f"the term ends ({self.expiry_date}) before it starts ({self.effective_date})")
+            raise InvalidTermsError(f"the term ends ({self.expiry_date}) before it starts ({self.effective_date})")
 
 
 DEFAULT_POLICY = CompliancePolicy()

@@ -94,7 +94,7 @@ def list_files(spark: SparkSession, root: str, fan_out: int = 2) -> FileSet:
     schema = from_arrow_schema(LISTING)
     # Spark estimates everything read from these files by the size of this one row. Unlike that of a range,
     # the size of a Python list is unknown to it, so nothing derived is broadcast before it has been measured.
-    entries = spark.createDataFrame([("", True, 0, 0)], schema).coalesce(1)
+    entries = spark.createDataFrame([("", True, 0, 0)], schema)
     for _ in range(fan_out):
         entries = entries.mapInArrow(partial(list_folders, folder.uri, False), schema)
         entries = entries.repartition(task_count(spark), "file_path")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.errors import MissingInputError, SunledgerError
+from sunledger.operators.lookup import lookup
 from sunledger.sources.location import Location
 
 # Files in a staged change: the first says that it is complete, the second that the table has it.
@@ -30,6 +31,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _in_even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each task an equal stretch of ``order``: a small folder gets one file, and a large one many writers.
+
+    Rows that tie are told apart by the partition they come from, so even copies of one row are spread.
+    """
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """Where a table lies and how it is laid out.
@@ -51,6 +60,16 @@ class StoredTable:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def fits_stored_layout(self) -> bool:
+        """Whether whatever is stored has the folders that ``split_by`` describes."""
+        place = Location(self.spark, self.path)
+        for level in [*self.split_by, ""]:
+            found = place.any_data_name()
+            if found is None or found.rpartition("=")[0] != level:
+                return found is None
+            place = place / found
+        return True
+
     def require(self) -> StoredTable:
         """This table, unless it was never written or the job that was replacing it has not finished."""
         self._refuse_half_replaced()
@@ -72,9 +91,15 @@ class StoredTable:
             stored = self.spark.read.schema(stored.schema).parquet(self.path)
         return (stored if where is None else stored.where(where)).select(*self.schema.names)
 
-    def same_folders_as(self, rows: DataFrame) -> Column:
-        """A condition for ``read_for_update`` that opens only the top-level folders that ``rows`` belong in."""
-        return F.col(next(iter(self.split_by))).isin(self._folders_of(rows))
+    def folder_mates(self, rows: DataFrame) -> DataFrame:
+        """``read_for_update``, for just the top-level folders that ``rows`` belong in."""
+        if not self.split_by:
+            return self.read_for_update()
+        level = next(iter(self.split_by))
+        if level in self.schema.names:
+            # Folders named after a column, such as the system, can be too many to list.
+            return lookup(self.read_for_update(), rows.select(level).distinct(), level)
+        return self.read_for_update(F.col(level).isin(self._folders_of(rows)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Spark clears it first, so a note warns other jobs off until it is whole."""
@@ -96,32 +121,24 @@ class StoredTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
         """Replace the stored rows that share a ``key`` with ``rows``, and drop those that share one with ``removed``.
 
-        Only the folders that these rows belong in are read and rewritten, so a row that moves to
-        another folder must be in ``removed`` with its old values. Both inputs are evaluated more
-        than once; cache costly ones.
+        Only the folders that these rows belong in are rewritten, so a row that moves to another
+        folder must be in ``removed`` with its old values. Both inputs are evaluated more than once;
+        cache costly ones.
         """
         changed = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
-        folders, in_folders = [], None
-        if self.split_by:
-            (level,) = self.split_by
-            folders = self._folders_of(changed)
-            in_folders = F.col(level).isin(folders)
-        kept = self.read_for_update(in_folders).join(changed.select(*key), list(key), "anti")
-        self._rewrite(kept.unionByName(conform(rows, self.schema)), may_empty=[] if removed is None else folders)
+        kept = self.folder_mates(changed).join(changed.select(*key), list(key), "anti")
+        may_empty = self._folders_of(removed) if self.split_by and removed is not None else []
+        self._rewrite(kept.unionByName(conform(rows, self.schema)), may_empty)
 
     def _folders_of(self, rows: DataFrame) -> list:
-        """The distinct top-level folder values. Upserted tables are split by month, so the calendar bounds them."""
+        """The distinct top-level folder values, for a table split by month, where the calendar bounds them."""
         outermost = next(iter(self.split_by.values()))
         return [row[0] for row in rows.select(outermost).distinct().collect()]
 
     def _writer(self, rows: DataFrame, overwrite_mode: str, gathered: bool = False) -> DataFrameWriter:
         rows = conform(rows, self.schema).withColumns(dict(self.split_by))
-        if self.split_by:
-            # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
-            rows = rows if gathered else rows.hint("rebalance", *self.split_by)
-            rows = rows.sortWithinPartitions(*self.split_by, *self.sort_by)
-        elif self.sort_by:
-            rows = rows.orderBy(*self.sort_by)
+        if order := [*self.split_by, *self.sort_by]:
+            rows = (rows if gathered else _in_even_ranges(rows, order)).sortWithinPartitions(*order)
         return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*self.split_by)
 
     def _rewrite(self, rows: DataFrame, may_empty: Sequence) -> None:
@@ -150,7 +167,9 @@ class StoredTable:
     def _prepare_for_change(self) -> None:
         """Check that the table can be built on, and finish a change that an earlier writer left undone."""
         self._refuse_half_replaced()
-        self._refuse_other_layout()
+        if not self.fits_stored_layout():
+            wanted = ", then ".join(self.split_by) or "nothing"
+            raise SunledgerError(f"{self.path} must be split by {wanted} for this job")
         for change in self._interrupted_changes():
             self._apply(change)
             (change / _APPLIED).write_text("")
@@ -159,17 +178,6 @@ class StoredTable:
         if self._beside("replacing").exists():
             raise MissingInputError(f"table '{self.name}' is incomplete; the job that replaces it must finish first")
 
-    def _refuse_other_layout(self) -> None:
-        place = Location(self.spark, self.path)
-        for level in [*self.split_by, ""]:
-            found = place.any_data_name()
-            if found is None:
-                return
-            if found.rpartition("=")[0] != level:
-                wanted = ", then ".join(self.split_by) or "nothing"
-                raise SunledgerError(f"{self.path} must be split by {wanted} for this job, but holds {found}")
-            place = place / found
-
     def _interrupted_changes(self) -> list[Location]:
         staging = self._beside("staged")
         changes = [staging / name for name in staging.child_names()]

@@ -5,6 +5,7 @@ Jobs write the same layout that queries read, so one job's output folder is the
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -49,7 +50,7 @@ class Warehouse:
     def table(
         self, name: str, schema: StructType, sort_by: Sequence[str] = (), split_by: Mapping[str, Column] | None = None
     ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}.parquet", schema, sort_by, split_by or {})
+        return StoredTable(self.spark, posixpath.join(self.folder, f"{name}.parquet"), schema, sort_by, split_by or {})
 
     def apart_from(self, source: Warehouse) -> Warehouse:
         """This warehouse, for a job that replaces a table with one derived from the same table of ``source``."""

@@ -19,7 +19,7 @@ from sunledger.schemas import LONG, READING_KEY, TIMESTAMP, table_schema
 from sunledger.scratch import cached
 from sunledger.sources.stored_table import StoredTable
 from sunledger.sources.warehouse import MONTH_FOLDER, Warehouse, by_month
-from sunledger.streaming.batches import start
+from sunledger.streaming.batches import start, with_cached_batch
 
 ALERTS = table_schema(system_id=LONG, first_offline_at=TIMESTAMP, last_offline_at=TIMESTAMP, offline_readings=LONG)
 _ALERT_KEY = ["system_id", "first_offline_at"]
@@ -36,6 +36,7 @@ def start_outage_alerts(
     """Keep the alerts current. Offline readings belong together while each is at most ``max_gap`` after the last."""
     table = alerts_table(store)
 
+    @with_cached_batch
     def write_batch(offline: DataFrame, batch_id: int) -> None:
         first_month = offline.agg(month_start(F.min("measured_on") - max_gap)).first()[0]
         stored = table.read_for_update(F.col(MONTH_FOLDER) >= F.lit(first_month))

@@ -13,6 +13,8 @@ from sunledger.scratch import cached
 from sunledger.sources.location import Location
 from sunledger.sources.stored_table import StoredTable
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below ``inbox``, as a stream with at most ``max_files`` per batch."""
@@ -33,20 +35,9 @@ def progress_of(table: StoredTable) -> Location:
 
 
 def start(
-    stream: DataFrame,
-    table: StoredTable,
-    write_batch: Callable[[DataFrame, int], None],
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, table: StoredTable, write_batch: BatchWriter, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Run ``write_batch`` on each batch: ``every`` so often, as in ``"5 minutes"``, or, if None, until caught up."""
-
-    def write_cached(batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 cannot write a plan that reads a cached, sorted batch twice. Packing and unpacking
-        # each row moves nothing, but makes Spark forget any order that a join or aggregate left behind.
-        with cached(batch.select(F.inline(F.array(F.struct("*"))))) as rows:
-            write_batch(rows, batch_id)
-
     # Readers find an empty table, not a missing one, until the first batch arrives.
     Location(table.spark, table.path).make_folder()
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -54,11 +45,23 @@ def start(
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress_of(table).path)
         .trigger(**trigger)
-        .foreachBatch(write_cached)
+        .foreachBatch(write_batch)
         .start()
     )
 
 
+def with_cached_batch(write_batch: BatchWriter) -> BatchWriter:
+    """Compute a batch once for a writer that reads it several times."""
+
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
+        # Spark 4.1 cannot write a plan that reads a cached, sorted batch twice. Packing and unpacking
+        # each row moves nothing, but makes Spark forget any order that a join or aggregate left behind.
+        with cached(batch.select(F.inline(F.array(F.struct("*"))))) as rows:
+            write_batch(rows, batch_id)
+
+    return write_cached
+
+
 def start_upserts(changed_rows: DataFrame, table: StoredTable, key: Sequence[str], every: str | None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes."""
-    return start(changed_rows, table, lambda batch, _: table.upsert(batch, key), every, "update")
+    return start(changed_rows, table, with_cached_batch(lambda batch, _: table.upsert(batch, key)), every, "update")

@@ -14,7 +14,7 @@ from sunledger.sources.file_tree import FileSet
 from sunledger.sources.location import Location
 from sunledger.sources.stored_table import StoredTable
 from sunledger.sources.warehouse import Warehouse, by_batch, by_month, by_system
-from sunledger.streaming.batches import keep_old_files, start
+from sunledger.streaming.batches import keep_old_files, start, with_cached_batch
 
 
 def ingested_table(store: Warehouse) -> StoredTable:
@@ -51,6 +51,7 @@ def start_file_ingest(raw_folder: str, store: Warehouse, every: str | None = Non
         .where(logger_files.is_logger_file())
     )
 
+    @with_cached_batch
     def write_batch(files: DataFrame, batch_id: int) -> None:
         with cached(logger_files.read_pieces(FileSet(root, files))) as pieces:
             rejects, readings = logger_files.rejected_lines(pieces), logger_files.accepted_readings(pieces)
@@ -69,7 +70,13 @@ def start_distinct_readings(readings: DataFrame, store: Warehouse, every: str |
     table = distinct_table(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = table.read_for_update(table.same_folders_as(batch) & (F.col("batch_id") < batch_id)).drop("batch_id")
-        table.replace_folders(batch.subtract(seen).withColumn("batch_id", F.lit(batch_id)))
+        first_sightings = (
+            table.folder_mates(batch)
+            .where(F.col("batch_id") < batch_id)
+            .unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+            .groupBy(*MEASUREMENTS.names)
+            .agg(F.min("batch_id").alias("batch_id"))
+        )
+        table.replace_folders(first_sightings.where(F.col("batch_id") == batch_id))
 
     return start(readings.select(*MEASUREMENTS.names), table, write_batch, every)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.scratch import new_run_folder
+from sunledger.settings import task_count
 from sunledger.sources.file_tree import unpack_archive
 from sunledger.sources.location import Location
 from sunledger.streaming.batches import read_inbox
 
 DELIVERIES = 3
+_MIN_ROWS_PER_FILE = 100_000
 
 
 class TableReplay:
@@ -25,7 +27,9 @@ class TableReplay:
         self.deliveries = deliveries
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         numbered = rows.withColumn("delivery", _delivery_number(rows, arrival, deliveries))
-        numbered.write.partitionBy("delivery").parquet(self._waiting.path)
+        # History is usually stored in order of arrival, so few tasks write a delivery; all should read it.
+        rows_per_file = max(rows.count() // (deliveries * task_count(spark)), _MIN_ROWS_PER_FILE)
+        numbered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery").parquet(self._waiting.path)
         self._inbox.make_folder()
         self.stream = read_inbox(spark, self._inbox.path, rows.schema)
 

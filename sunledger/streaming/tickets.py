@@ -18,7 +18,7 @@ from sunledger.schemas import LONG, MONTH_KEY, STRING, TICKET_METRICS, TIMESTAMP
 from sunledger.scratch import cached
 from sunledger.sources.stored_table import StoredTable
 from sunledger.sources.warehouse import Warehouse, by_batch, by_month
-from sunledger.streaming.batches import progress_of, start
+from sunledger.streaming.batches import progress_of, start, with_cached_batch
 
 
 def metrics_table(store: Warehouse) -> StoredTable:
@@ -49,7 +49,7 @@ def start_ticket_metrics(
             versions = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
             months = versions.select("system_id", *year_and_month("created_at")).distinct()
             neighbours = (
-                tickets.read_for_update(tickets.same_folders_as(versions))
+                tickets.folder_mates(versions)
                 .select("*", *year_and_month("created_at"))
                 .join(months, MONTH_KEY, "semi")
                 .join(changed, "ticket_id", "anti")
@@ -82,6 +82,7 @@ def start_fault_matches(
         readings.where(is_offline()).select("system_id", F.col("measured_on").alias("at")), allowMissingColumns=True
     )
 
+    @with_cached_batch
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log.replace_folders(batch.withColumn("batch_id", F.lit(batch_id)))
         at, slot, is_ticket = F.col("at"), slot_number("at", lookback), F.col("ticket_id").isNotNull()
@@ -89,7 +90,7 @@ def start_fault_matches(
         # An event concerns the tickets of its own slot and the next, and those look one slot back.
         concerned_slots = batch.select("system_id", F.explode(F.array(slot, slot + 1)).alias("slot")).distinct()
         days_in_reach = F.sequence((at - 2 * lookback).cast("date"), (at + 2 * lookback).cast("date"))
-        nearby = log.read_for_update(log.same_folders_as(batch.select(F.explode(days_in_reach).alias("at"))))
+        nearby = log.folder_mates(batch.select(F.explode(days_in_reach).alias("at")))
         concerned = (
             nearby.where(is_ticket)
             .select("ticket_id", "system_id", at.alias("created_at"), slot.alias("slot"))

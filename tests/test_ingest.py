@@ -146,6 +146,16 @@ def test_a_merge_replaces_keys_keeps_other_months_and_can_be_repeated(spark, sto
     assert file_versions(tmp_path / "the store/telemetry.parquet/month_start=2019-05-01") == may
 
 
+def test_a_merge_into_an_ingested_store_rewrites_only_the_delivered_systems(spark, ingest, store, tmp_path):
+    ingest({f"system_id={i}/year=2020/a.csv": logger_file("ac_power", "1", "2") for i in (1, 2)})
+    untouched = file_versions(tmp_path / "the store/telemetry.parquet/system_id=2")
+    delivery = {f"system_id={i}/year=2020/b.csv": logger_file("ac_power", "9") for i in (1, 3)}
+    raw = write_files(tmp_path / "raw", delivery)
+    assert tuples(merge_deliveries(spark, raw, store.folder)) == [(1, 2020, 1, 0, 1), (3, 2020, 1, 1, 0)]
+    assert tuples(store.telemetry.read(), "system_id", "ac_power") == [(1, 2), (1, 9), (2, 1), (2, 2), (3, 9)]
+    assert file_versions(tmp_path / "the store/telemetry.parquet/system_id=2") == untouched
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     archive = frame(spark, [{"file_path": "a/../../escaped.csv", "file_text": "x"}], CATALOG_FILES)
     with pytest.raises(Exception, match="leads out of the folder"):
