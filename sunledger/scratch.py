@@ -55,3 +55,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a shared table that is removed after the block, as a long-running job needs."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark) / f"rows-{uuid.uuid4().hex}"
+    try:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.functions.clock import month_start, slot_number
 from sunledger.functions.readings import is_offline
 from sunledger.schemas import LONG, READING_KEY, TIMESTAMP, table_schema
-from sunledger.scratch import cached
+from sunledger.scratch import written
 from sunledger.sources.stored_table import StoredTable
 from sunledger.sources.warehouse import MONTH_FOLDER, Warehouse, by_month
 from sunledger.streaming.batches import start, with_cached_batch
@@ -46,7 +46,7 @@ def start_outage_alerts(
         bursts = _bursts(offline, max_gap).withColumn("batch_id", F.lit(batch_id))
         grouped = _with_alert_number(stored.join(bursts, "system_id", "semi").unionByName(bursts), max_gap)
         newest_batch = F.max("batch_id").over(Window.partitionBy("system_id", "alert"))
-        with cached(grouped.withColumn("changed", newest_batch == batch_id).where("changed")) as parts:
+        with written(grouped.withColumn("changed", newest_batch == batch_id).where("changed")) as parts:
             merged = parts.groupBy("system_id", "alert").agg(
                 F.min("first_offline_at").alias("first_offline_at"),
                 F.max("last_offline_at").alias("last_offline_at"),

@@ -15,7 +15,7 @@ from sunledger.plans.changes import ticket_changes
 from sunledger.plans.compliance import ticket_metrics
 from sunledger.plans.ticket_evidence import FAULT_LOOKBACK, ticket_fault_match
 from sunledger.schemas import LONG, MONTH_KEY, STRING, TICKET_METRICS, TIMESTAMP, table_schema
-from sunledger.scratch import cached
+from sunledger.scratch import written
 from sunledger.sources.stored_table import StoredTable
 from sunledger.sources.warehouse import Warehouse, by_batch, by_month
 from sunledger.streaming.batches import progress_of, start, with_cached_batch
@@ -44,7 +44,7 @@ def start_ticket_metrics(
         metrics.replace(ticket_metrics(tickets.read_for_update(), contracts))
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        with cached(ticket_changes(tickets.read_for_update(), batch)) as changes:
+        with written(ticket_changes(tickets.read_for_update(), batch)) as changes:
             changed = changes.select("after.*")
             versions = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
             months = versions.select("system_id", *year_and_month("created_at")).distinct()
@@ -56,7 +56,7 @@ def start_ticket_metrics(
                 .drop("year", "month")
             )
             # The metrics go first: once the tickets are written, a repeated batch finds no changes.
-            with cached(ticket_metrics(neighbours.unionByName(changed), contracts)) as recounted:
+            with written(ticket_metrics(neighbours.unionByName(changed), contracts)) as recounted:
                 metrics.upsert(recounted, MONTH_KEY, removed=months)
             store_ticket_changes(store, changes)
 
@@ -97,7 +97,7 @@ def start_fault_matches(
             .join(concerned_slots, ["system_id", "slot"], "semi")
         )
         faults = nearby.where(~is_ticket).select("system_id", at.alias("measured_on"))
-        with cached(concerned), cached(ticket_fault_match(concerned, faults, lookback)) as recounted:
+        with written(concerned), written(ticket_fault_match(concerned, faults, lookback)) as recounted:
             matches.upsert(recounted, ["ticket_id"])
 
     return start(events, matches, write_batch, every)

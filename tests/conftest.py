@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
