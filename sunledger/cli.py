@@ -88,7 +88,7 @@ def _add_telemetry_jobs(command: Callable[..., ArgumentParser]) -> None:
     ).add_argument("--strict", action="store_true", help="stop at a rejected line instead of setting it aside")
     command(
         "merge-deliveries",
-        "upsert new logger files into readings that are split by month",
+        "upsert new logger files into the stored readings",
         "raw warehouse",
         lambda spark, a: ingest.merge_deliveries(spark, a.raw, a.warehouse),
     )
@@ -192,6 +192,12 @@ def _add_reporting(command: Callable[..., ArgumentParser]) -> None:
     for subparser in (build, chain, refresh, sql, tabs):
         subparser.add_argument("--records", help="folder of the systems, contracts and incidents, if not the warehouse")
 
+    command(
+        "heatmap",
+        "write the stored report's scores as matrices of system name by month",
+        "warehouse output",
+        lambda spark, a: dashboard.export_heatmap(Warehouse(spark, a.warehouse).report.read(), a.output),
+    )
     queries = all_queries()
     command(
         "query", "run a ready-made query", "warehouse", lambda spark, a: queries[a.name](spark, a.warehouse)

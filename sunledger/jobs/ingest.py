@@ -1,4 +1,4 @@
-"""Getting readings into a warehouse: a full ingest by system, and an upsert of new deliveries by month."""
+"""Getting readings into a warehouse: a full ingest by system, and an upsert of new deliveries."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def cleaned_readings(files: FileSet, store: Warehouse, strict: bool = False) ->
 
 
 def copy_telemetry(spark: SparkSession, input_folder: str, output_folder: str, split_by: str) -> None:
-    """Start a store from another's readings, split by ``system`` for ingest or by ``month`` for merges."""
+    """Start a store from another's readings, split by ``system`` or by ``month``."""
     source = Warehouse(spark, input_folder)
     target = Warehouse(spark, output_folder).apart_from(source)
     table = {"system": target.telemetry_by_system, "month": target.telemetry_by_month}[split_by]

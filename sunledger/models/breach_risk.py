@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import month_number, period
@@ -36,7 +36,7 @@ def predict_breaches(report: DataFrame, train_before: date, ridge: float = 0.05)
     )
 
 
-def _known_beforehand(history: Window) -> dict[str, Column]:
+def _known_beforehand(history: WindowSpec) -> dict[str, Column]:
     """Features of a month that use only the calendar, the contract and earlier months."""
 
     def last_month(figure: Column) -> Column:

@@ -74,7 +74,7 @@ class Warehouse:
 
     @property
     def telemetry_by_month(self) -> StoredTable:
-        """The readings as delivery merges keep them: a folder per month, so that other months stay untouched."""
+        """The readings with a folder per month, so that merging a delivery leaves other months untouched."""
         return self.table("telemetry", schemas.READINGS, schemas.READING_KEY, by_month("measured_on"))
 
     @property

@@ -98,6 +98,8 @@ def test_the_command_line_goes_from_csv_files_to_the_dashboard(spark, tmp_path,
         ["copy-tickets", desk, store],
         ["run", raw, store],
         ["dashboard", store, str(tmp_path / "tabs")],
+        ["heatmap", store, str(tmp_path / "tabs")],
+        ["restate", store, "--received-since", "2020-01-01"],
         ["stream-summary", str(tmp_path / "inbox"), store],
         ["--save", str(tmp_path / "kpis"), "query", store, "fleet_kpis"],
         ["sql", store, "SELECT 'judged ' || uptime_status FROM compliance_summary"],
@@ -106,6 +108,8 @@ def test_the_command_line_goes_from_csv_files_to_the_dashboard(spark, tmp_path,
     printed = capsys.readouterr().out
     assert "1. Roof (id 1): 75.0" in printed
     assert "judged AT_RISK" in printed
+    matrix = pq.read_table(tmp_path / "tabs/risk_heatmap_matrix.parquet")
+    assert matrix.to_pylist() == [{"system_name": "Roof", "2020-01": 75.0}]
     assert pq.read_table(tmp_path / "kpis")["avg_risk_score"] == pa.chunked_array([[75.0]])
     assert pq.read_table(tmp_path / "store/compliance_summary.parquet")["energy_status"].to_pylist() == ["BREACH"]
 
