@@ -33,6 +33,15 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], returns: st
     return rows.mapInArrow(work, returns)
 
 
+def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
+    """``applyInArrow`` for any callable. The caller has to bound the size of a group."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return work(group)
+
+    return rows.groupBy(key).applyInArrow(apply, returns)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., T], *plain_data: object) -> Callable[[], T]:
     """A getter for use in tasks, which calls ``build(*plain_data)`` once in each Python worker.
 

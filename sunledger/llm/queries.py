@@ -10,8 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import bpe_automaton
+from sunledger.llm.decontamination import find_contamination
 from sunledger.llm.exact_dedup import find_exact_duplicates
+from sunledger.llm.near_dedup import find_near_duplicates
 from sunledger.llm.personal_data import find_personal_data
+from sunledger.llm.quality import THRESHOLD, QualityModel, fit_quality_model, score_quality
+from sunledger.llm.substring_dedup import remove_repeated_passages
+from sunledger.llm.tiles import Similarity
 from sunledger.llm.token_stripes import token_manifest, write_token_stripes
 from sunledger.llm.tokenizer import tokenizer_path
 from sunledger.scratch import new_run_folder
@@ -80,3 +85,42 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of texts that differ at most in the case of A-Z; the largest id of each stays."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest", fold_case=True)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 80% of their four-word shingles; the smallest id of each stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, threshold=0.8))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100 bytes that occurred before are cut out, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), window=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which ones where."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "contaminated", F.size("matches").cast("long").alias("n_items"), "matches")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether it was held out of the fit."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """A model that trusts the documents labelled 1. It sees neither texts nor labels of the held-out quarter."""
+    trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_is_held_out())
+    return fit_quality_model(read_table(spark, data_dir, "documents").where(~_is_held_out()), trusted)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
