@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import TICK
 from sunledger.functions.numeric import or_zero
-from sunledger.operators.sequences import BLOCK, time_blocks
+from sunledger.operators.sequences import BLOCK, blocks_for, daily_rows, dense_series
+from sunledger.scratch import checkpoint
 
 # Column of the facts -> an aggregate that can be applied to its own results: F.sum, F.min or F.max.
 Aggregates = Mapping[str, Callable[[str], Column]]
@@ -44,14 +45,19 @@ def aggregate_as_of(
             .drop("_asks")
         )
 
-    blocks = time_blocks(facts.select(*keys, time).union(probes.select(*keys, time)), keys, time)
-    instants = probes.select(*keys, time).dropna().distinct().withColumn(BLOCK, blocks)
-    probed_blocks = instants.select(*keys, BLOCK).distinct()
-    facts = facts.where(F.col(time).isNotNull()).withColumn(BLOCK, blocks)
+    # One pass gives the daily totals and shows which series are dense. Only those need totals by the minute.
+    facts, instants = facts.where(F.col(time).isNotNull()), probes.select(*keys, time).dropna().distinct()
+    by_block = checkpoint(daily_rows(facts, keys, time, *totals))
+    dense = dense_series(by_block.unionByName(daily_rows(probes, keys, time), allowMissingColumns=True), keys)
+    blocks = blocks_for(dense, keys, time)
+    facts, instants = facts.withColumn(BLOCK, blocks), instants.withColumn(BLOCK, blocks)
+    if dense:
+        by_block = facts.groupBy(*keys, BLOCK).agg(*totals)
 
     # A block's totals are known from the adjacent block on.
     known_from = F.col(BLOCK) + (-1 if forward else 1)
-    block_totals = facts.groupBy(*keys, known_from.alias(BLOCK)).agg(*totals)
+    block_totals = by_block.select(*keys, known_from.alias(BLOCK), *aggregates)
+    probed_blocks = instants.select(*keys, BLOCK).distinct()
     carried_in = answer(probed_blocks, block_totals, list(keys), direction(BLOCK))
 
     # Only blocks that hold a probe are needed in detail. Carried-in totals have no time and sort first.

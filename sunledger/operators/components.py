@@ -7,6 +7,7 @@ It needs few passes even on long chains, and no pass adds edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.operators.lookup import spread_join
 from sunledger.scratch import checkpoint
 
 
@@ -14,7 +15,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root`` for every node that is not itself the root, the lowest node of its component."""
     links = checkpoint(_downward(edges, left, right))
     while not _is_star_forest(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = checkpoint(_small_star(checkpoint(_large_star(links))))
     return links
 
 
@@ -34,13 +35,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    joined = spread_join(links, lowest, "root", spread_by="node", how="left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = _lowest_neighbours(links)
-    handed_over = links.join(lowest, "node").select(F.col("root").alias("node"), "lowest")
+    handed_over = spread_join(links, lowest, "node", spread_by="root").select(F.col("root").alias("node"), "lowest")
     return _downward(handed_over.unionByName(lowest), "node", "lowest")
 
 

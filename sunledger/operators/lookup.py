@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.numeric import or_zero
-from sunledger.settings import BROADCAST_LIMIT_BYTES
+from sunledger.settings import BROADCAST_LIMIT_BYTES, task_count
 
 # A key with this share of the facts is too busy to be shuffled to one task.
 BUSY_KEY_SHARE = 0.001
+_SALTS_PER_TASK = 16
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str = "system_id", how: str = "inner") -> DataFrame:
@@ -28,6 +29,33 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str = "system_id", how:
     return busy.unionByName(facts.where(~is_busy).join(dimension, key, how))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, to be broadcast in a join only if their measured size is within the limit."""
+    return F.broadcast(rows) if measured_bytes(rows) <= BROADCAST_LIMIT_BYTES.of(rows.sparkSession) else rows
+
+
+def among(facts: DataFrame, wanted: DataFrame, *key: Column | str) -> DataFrame:
+    """The facts that agree with some wanted row in ``key``, which is made of numbers, dates or folder names.
+
+    As a ``lookup``, it shuffles no fact while few keys are wanted.
+    """
+    spelled = F.concat_ws("|", *key)
+    keys = wanted.select(spelled.alias("_key")).distinct()
+    return lookup(facts.withColumn("_key", spelled), keys, "_key").drop("_key")
+
+
+def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Inner or left join that spreads the rows of each key over tasks by a hash of ``spread_by``.
+
+    It broadcasts nothing, and suits joining an aggregate back, which Spark's own handling of skew passes over.
+    A key's row is copied only for the salts that occur with it. ``rows`` is evaluated twice.
+    """
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    per_salt = salted.select(key, "_salt").distinct().join(per_key, key)
+    return salted.join(per_salt, [key, "_salt"], how).drop("_salt")
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The in-memory size of a flat table: a word for each column, two for the row, and its text."""
     text_bytes = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]

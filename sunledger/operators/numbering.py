@@ -28,11 +28,15 @@ def with_row_number(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequ
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ranges = checkpoint(_sorted_ranges(rows, [*within, *order]).withColumn("_position", position))
-    numbered = ranges.withColumn("row_no", _total_before_range(ranges, F.lit(1)) + F.col("_position") + 1)
-    if within:
-        group_starts = numbered.groupBy(*within).agg(F.min("row_no").alias("_start"))
-        numbered = numbered.join(group_starts, list(within)).withColumn("row_no", F.col("row_no") - F.col("_start") + 1)
-    return numbered.select("row_no", *rows.columns)
+    if not within:
+        row_no = _total_before_range(ranges, F.lit(1)) + F.col("_position") + 1
+        return ranges.select(row_no.alias("row_no"), *rows.columns)
+
+    # Only the group that a range begins with can have rows in earlier ranges.
+    carried = _rows_carried_into_ranges(ranges, within)
+    in_range = F.row_number().over(Window.partitionBy("_range", *within).orderBy("_position"))
+    row_no = in_range + F.when(in_range == F.col("_position") + 1, _of_range(carried)).otherwise(0)
+    return ranges.repartitionById(len(carried), "_range").select(row_no.alias("row_no"), *rows.columns)
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[ColumnOrName], **weights: Column) -> DataFrame:
@@ -51,4 +55,23 @@ def _total_before_range(ranges: DataFrame, weight: Column) -> Column:
     """The summed weight of all earlier ranges. Only one number per partition leaves the executors."""
     totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
     offsets = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0))
-    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), F.col("_range"))
+    return _of_range(offsets)
+
+
+def _rows_carried_into_ranges(ranges: DataFrame, within: Sequence[str]) -> list[int]:
+    """For each range, how many rows its first group has in earlier ones. One row per partition is collected."""
+    groups = ranges.groupBy("_range", F.struct(*within).alias("group")).agg(
+        F.min("_position").alias("start"), F.count("*").alias("rows")
+    )
+    ends = groups.groupBy("_range").agg(
+        F.min_by("group", "start"), F.max_by("group", "start"), F.max_by("rows", "start")
+    )
+    carried, open_group, open_rows = {}, None, 0
+    for index, first_group, last_group, last_rows in sorted(ends.collect()):
+        carried[index] = open_rows if first_group == open_group else 0
+        open_group, open_rows = last_group, last_rows + (carried[index] if first_group == last_group else 0)
+    return [carried.get(index, 0) for index in range(max(carried, default=0) + 1)]
+
+
+def _of_range(numbers: list[int]) -> Column:
+    return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<bigint>"), F.col("_range"))

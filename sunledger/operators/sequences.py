@@ -28,11 +28,36 @@ def time_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
     Days keep the work at block borders small for ordinary series, and minutes keep the blocks small
     for a logger that reports many times a second. The choice never changes a result.
     """
-    series, day = F.xxhash64(*keys).alias("series"), F.unix_date(date_of(time))
-    crowded_days = rows.groupBy(series, day).count().where(F.col("count") > DENSE_DAY_ROWS.of(rows.sparkSession))
-    densest = crowded_days.groupBy("series").agg(F.max("count").alias("peak")).orderBy(F.desc("peak"))
-    is_dense = F.xxhash64(*keys).isin([row.series for row in densest.take(_MAX_DENSE_SERIES)])
-    return F.when(is_dense, slot_number(time, timedelta(minutes=1))).otherwise(day)
+    return blocks_for(dense_series(daily_rows(rows, keys, time), keys), keys, time)
+
+
+def daily_rows(rows: DataFrame, keys: Sequence[str], time: str, *totals: Column) -> DataFrame:
+    """The number of ``_rows`` and any further ``totals`` of each series and day, with the day as its block."""
+    return rows.groupBy(*keys, blocks_for([], keys, time).alias(BLOCK)).agg(F.count("*").alias("_rows"), *totals)
+
+
+def dense_series(days: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys of the series that have a crowded day in ``daily_rows``."""
+    crowded = days.where(F.col("_rows") > DENSE_DAY_ROWS.of(days.sparkSession))
+    densest = crowded.groupBy(F.xxhash64(*keys)).agg(F.max("_rows").alias("peak")).orderBy(F.desc("peak"))
+    return [series for series, _ in densest.take(_MAX_DENSE_SERIES)]
+
+
+def blocks_for(dense: list[int], keys: Sequence[str], time: str) -> Column:
+    day = F.unix_date(date_of(time)).cast("long")
+    minute = slot_number(time, timedelta(minutes=1))
+    return F.when(F.xxhash64(*keys).isin(dense), minute).otherwise(day) if dense else day
+
+
+def blocked_points(rows: DataFrame, key: str, time: str, *values: Column) -> DataFrame:
+    """One point per key and time with the aggregates ``values``, and its block in the column BLOCK.
+
+    The rows are shuffled once, by block, and work within blocks needs no further shuffle. Only if a series is dense,
+    perhaps with countless copies of one time, are they aggregated first and shuffled again.
+    """
+    dense = dense_series(daily_rows(rows, [key], time), [key])
+    blocked = rows.withColumn(BLOCK, blocks_for(dense, [key], time))
+    return (blocked if dense else blocked.repartition(key, BLOCK)).groupBy(key, BLOCK, time).agg(*values)
 
 
 def with_next(points: DataFrame, key: str, time: str, blocks: Column, values: Sequence[str] = ()) -> DataFrame:

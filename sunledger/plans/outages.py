@@ -7,7 +7,7 @@ from sunledger.functions.clock import in_hours
 from sunledger.functions.numeric import or_zero
 from sunledger.functions.readings import is_offline
 from sunledger.operators.numbering import with_running_totals
-from sunledger.operators.sequences import runs, time_blocks
+from sunledger.operators.sequences import BLOCK, blocked_points, runs
 from sunledger.schemas import READING_KEY
 
 
@@ -65,12 +65,10 @@ def error_code_ranking(readings: DataFrame) -> DataFrame:
 
 def _state_runs(readings: DataFrame, keep: Column | None = None) -> DataFrame:
     """Runs of online and of offline times. A time is offline if any of its rows is."""
-    times = readings.groupBy(*READING_KEY).agg(
-        F.bool_or(is_offline()).alias("offline"),
-        F.max(F.when(is_offline(), F.col("inverter_error_code"))).alias("first_code"),
-    )
-    blocks = time_blocks(readings, ["system_id"], "measured_on")
-    return runs(times, "system_id", "measured_on", blocks, "offline", opening=["first_code"], keep=keep)
+    offline = F.bool_or(is_offline()).alias("offline")
+    first_code = F.max(F.when(is_offline(), F.col("inverter_error_code"))).alias("first_code")
+    times = blocked_points(readings, *READING_KEY, offline, first_code)
+    return runs(times, *READING_KEY, F.col(BLOCK), "offline", opening=["first_code"], keep=keep)
 
 
 def _run_duration() -> Column:

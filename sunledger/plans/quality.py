@@ -15,22 +15,28 @@ from sunledger.functions.clock import (
     year_and_month,
 )
 from sunledger.operators.lookup import lookup
-from sunledger.operators.sequences import runs, time_blocks, with_next
+from sunledger.operators.sequences import BLOCK, blocked_points, runs, time_blocks, with_next
 from sunledger.policy import DEFAULT_POLICY, MAX_PLAUSIBLE_IRRADIANCE, CompliancePolicy
-from sunledger.schemas import MEASUREMENTS, READING_KEY, TELEMETRY
+from sunledger.schemas import MEASUREMENTS, READING_KEY
 
 
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
     """One whole row per system and time, the last received, with the number of ``copies`` it stands for.
 
     Rows received together are ranked by their values, null lowest, so the winner never depends on row order.
+    It keeps all its columns, further sensors included.
     """
-    values = [name for name in MEASUREMENTS.names if name not in READING_KEY]
+    rank = ["received_at", *(name for name in MEASUREMENTS.names if name not in READING_KEY)]
+    further = [name for name in readings.columns if name not in (*READING_KEY, *rank)]
+    # A map has no order, so it takes part in the ranking as the list of its entries.
+    maps = [name for name, kind in readings.dtypes if kind.startswith("map")]
     return (
-        readings.groupBy(*READING_KEY)
-        .agg(F.max(F.struct("received_at", *values)).alias("winner"), F.count("*").alias("copies"))
+        readings.withColumns({name: F.map_entries(name) for name in maps})
+        .groupBy(*READING_KEY)
+        .agg(F.max(F.struct(*rank, *further)).alias("winner"), F.count("*").alias("copies"))
         .select("*", "winner.*")
-        .select(*TELEMETRY.names, "copies")
+        .withColumns({name: F.map_from_entries(name) for name in maps})
+        .select(*readings.columns, "copies")
     )
 
 
@@ -100,18 +106,14 @@ def stuck_irradiance_runs(
     readings: DataFrame, min_times: int = 4, min_duration: timedelta = timedelta(hours=2)
 ) -> DataFrame:
     """Stretches in which an irradiance sensor repeats one positive value. Only another value ends one, not a gap."""
-    points = (
-        readings.where(F.col("poa_irradiance").isNotNull())
-        .groupBy(*READING_KEY)
-        .agg(F.max("poa_irradiance").alias("stuck_value"))
-    )
+    lit = readings.where(F.col("poa_irradiance").isNotNull())
+    points = blocked_points(lit, *READING_KEY, F.max("poa_irradiance").alias("stuck_value"))
     is_stuck = (
         (F.col("stuck_value") > 0)
         & (F.col("time_count") >= min_times)
         & (F.col("ended_at") - F.col("started_at") >= min_duration)
     )
-    blocks = time_blocks(readings, ["system_id"], "measured_on")
-    return runs(points, "system_id", "measured_on", blocks, "stuck_value", keep=is_stuck).select(
+    return runs(points, *READING_KEY, F.col(BLOCK), "stuck_value", keep=is_stuck).select(
         "system_id", "started_at", "ended_at", "stuck_value", "time_count"
     )
 

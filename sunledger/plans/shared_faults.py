@@ -14,7 +14,7 @@ from sunledger.functions.clock import date_of
 from sunledger.functions.numeric import or_zero
 from sunledger.functions.readings import is_fault
 from sunledger.operators.components import connected_components
-from sunledger.operators.lookup import lookup
+from sunledger.operators.lookup import lookup, spread_join
 from sunledger.scratch import checkpoint
 from sunledger.settings import OVERLAP_TILE_SIZE
 from sunledger.tasks.overlap import link_tiles
@@ -29,18 +29,20 @@ def shared_fault_groups(readings: DataFrame, systems: DataFrame, min_dates: int
     Two systems at one site are linked if they had the same fault in the same hour on at least
     ``min_dates`` dates. A group is named after its lowest id; an unlinked system is a group of one.
     """
-    histories = checkpoint(_shared_histories(readings, systems, min_dates))
-    alike = ["site_location", "events"]
-    classes = histories.groupBy(*alike).agg(F.min("system_id").alias("node"), F.count("*").alias("weight"))
-    found = checkpoint(_compare_tiles(classes, min_dates))
+    class_id = F.unhex(F.sha2(F.to_json(F.struct("site_location", "events")), 256))
+    histories = checkpoint(_shared_histories(readings, systems, min_dates).withColumn("class_id", class_id))
+    classes = histories.groupBy("class_id").agg(F.min("system_id").alias("node"), F.count("*").alias("weight"))
+    examples = histories.select(F.col("system_id").alias("node"), "site_location", "events")
+    found = checkpoint(_compare_tiles(classes.join(examples, "node"), min_dates))
 
     # Every system overlaps with itself, which is no link.
     link_counts = found.groupBy("node").agg((F.sum("overlaps") - 1).alias("link_count"))
     roots = connected_components(found, "node", "leader")
     linked = classes.join(link_counts, "node").join(roots, "node", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "node"))
+    linked = checkpoint(linked.withColumn("root", F.coalesce("root", "node")))
     sizes = linked.groupBy("root").agg(F.sum("weight").alias("group_size"))
-    members = histories.join(linked.join(sizes, "root"), alike)
+    sized = spread_join(linked, sizes, "root", spread_by="node")
+    members = spread_join(histories.select("system_id", "class_id"), sized, "class_id", spread_by="system_id")
     return systems.join(members, "system_id", "left").select(
         "system_id",
         F.coalesce("root", "system_id").alias("group_id"),

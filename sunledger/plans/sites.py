@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.operators.lookup import spread_join
 from sunledger.operators.numbering import with_row_number
 from sunledger.plans.overview import with_period
 
@@ -24,7 +25,8 @@ def system_directory(report: DataFrame) -> DataFrame:
         report.select("system_id", "system_name").distinct(), [F.asc_nulls_last("system_name"), "system_id"]
     )
     leads_to = listed.groupBy("system_name").agg(F.max("system_id").alias("resolved_system_id"))
-    return listed.join(leads_to, "system_name", "left").select(*listed.columns, "resolved_system_id")
+    resolved = spread_join(listed, leads_to, "system_name", spread_by="system_id", how="left")
+    return resolved.select(*listed.columns, "resolved_system_id")
 
 
 def resolve_system_name(report: DataFrame, name: str | None = None) -> int | None:
@@ -34,6 +36,20 @@ def resolve_system_name(report: DataFrame, name: str | None = None) -> int | Non
     return found.system_id if found else None
 
 
+def resolve_from_records(
+    readings: DataFrame, systems: DataFrame, contracts: DataFrame, name: str | None = None
+) -> int | None:
+    """``resolve_system_name`` without a report: among the systems under contract that have a reading.
+
+    The best candidate nearly always has one, which a scan filtered on its id shows. Only if not are all ids read.
+    """
+    candidates = systems.join(contracts, "system_id", "semi").withColumnRenamed("system_public_name", "system_name")
+    best = resolve_system_name(candidates, name)
+    if best is None or not readings.where(F.col("system_id") == best).isEmpty():
+        return best
+    return resolve_system_name(candidates.join(readings.select("system_id").distinct(), "system_id"), name)
+
+
 def site_profiles(report: DataFrame, system_id: int | None = None) -> DataFrame:
     """Location, capacity and service levels from the first report month of every system, or of just one."""
     if system_id is not None:

@@ -14,7 +14,7 @@ from sunledger import settings
 from sunledger.functions import clock
 from sunledger.operators.asof import aggregate_as_of, aggregate_between
 from sunledger.operators.components import connected_components
-from sunledger.operators.lookup import lookup
+from sunledger.operators.lookup import lookup, spread_join
 from sunledger.operators.numbering import with_row_number, with_running_totals
 from sunledger.operators.quantiles import exact_quantiles
 from sunledger.operators.sequences import runs, time_blocks, with_next
@@ -177,3 +177,29 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
         clock.slot_start(clock.slot_number("b", quarter), quarter),
     )
     assert tuples(found) == [(4499.5 / 3600, at("2024-03-10 02:30"), at("2024-03-10 02:30"))]
+
+
+@pytest.fixture
+def lopsided(spark, as_if_huge):
+    """A third of the rows have the key 0."""
+    return spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 5000).otherwise(0))
+
+
+def assert_evenly_spread(rows, column):
+    by_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("load"), F.max(column))
+    loads = [row.load for row in by_task.collect()]
+    assert len(loads) == 8 and max(loads) < 2 * np.mean(loads)
+
+
+def test_numbering_within_a_dominant_group_loads_no_task_twice_the_mean(lopsided):
+    numbered = with_row_number(lopsided, ["id"], within=["key"])
+    assert_evenly_spread(numbered, "row_no")
+    of_hot_key = [row_no for _, row_no in tuples(numbered.where("key = 0"), "id", "row_no")]
+    assert of_hot_key == list(range(1, len(of_hot_key) + 1))
+
+
+def test_an_aggregate_is_joined_back_without_gathering_a_dominant_key(lopsided):
+    sizes = lopsided.groupBy("key").count()
+    joined = spread_join(lopsided, sizes, "key", spread_by="id")
+    assert_evenly_spread(joined, "count")
+    assert tuples(joined, "id", "count") == tuples(lopsided.join(sizes, "key"), "id", "count")
