@@ -12,6 +12,7 @@ from sunledger.policy import (
     ONLINE,
     PANEL_WARMING_AT_RATED_IRRADIANCE,
     PLAUSIBLE_TEMPERATURES,
+    POWER_MARKER,
     RATED_IRRADIANCE,
     RATED_TEMPERATURE,
     TYPICAL_AIR_TEMPERATURE,
@@ -47,6 +48,12 @@ def nominal_kwh(power_kw: ColumnOrName = "ac_power", policy: CompliancePolicy =
     return as_column(power_kw) / policy.readings_per_hour
 
 
+def power_flaw() -> Column:
+    """Why a reading's power cannot be true, given its system's ``dc_capacity_kw``; null if it can."""
+    power, capacity = F.col("ac_power"), F.col("dc_capacity_kw")
+    return F.when(power == POWER_MARKER, "marker").when((capacity > 0) & (F.abs(power) > capacity), "beyond_capacity")
+
+
 def is_sunlit() -> Column:
     """Bright enough for a conversion ratio to mean something, and not a sensor error."""
     return F.col("poa_irradiance").between(MIN_USABLE_IRRADIANCE, MAX_PLAUSIBLE_IRRADIANCE)

@@ -1,14 +1,17 @@
 """Why a month fell short of its promised energy.
 
-Each cause's loss is estimated on its own, against the system's healthy efficiency and usual sunlight:
+Markers and other impossible negative power values take energy off a month that was never lost. That part is known
+exactly and is put down to bad_readings first. Each other cause's loss is estimated on its own, against the system's
+healthy efficiency and usual sunlight:
 
-- weather: less sunlight per day than the system usually gets, and hot panels;
+- season: less sunlight than over the whole year, as the fleet usually has it in that month of the year;
+- weather: less sunlight per day than the season would give the system, and hot panels;
 - degradation: even the month's best hours convert worse than in the system's best months;
 - shading: some hours of the day convert clearly worse than the month's best hours;
 - equipment: sunlight that fell while the inverter was offline;
 - missing_data: days without any usable reading, which the report counts as no energy.
 
-The shortfall is shared out in proportion to these losses; what they cannot cover stays unexplained.
+The rest is shared out in proportion to these losses; what they cannot cover stays unexplained.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,12 +19,15 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import day_bit, period, year_and_month
 from sunledger.functions.numeric import or_zero
-from sunledger.functions.readings import degrees_above_rating, is_offline, is_online, nominal_kwh, rated_kw
+from sunledger.functions.readings import degrees_above_rating, is_offline, is_online, nominal_kwh, power_flaw, rated_kw
+from sunledger.operators.lookup import lookup
 from sunledger.plans.compliance import compliance_summary, monthly_performance
 from sunledger.plans.efficiency import usable_readings
 from sunledger.schemas import MONTH_KEY
+from sunledger.scratch import checkpoint
 
-CAUSES = ("weather", "degradation", "shading", "equipment", "missing_data")
+ESTIMATED_CAUSES = ("season", "weather", "degradation", "shading", "equipment", "missing_data")
+CAUSES = ("bad_readings", *ESTIMATED_CAUSES)
 
 # Ticket categories that corroborate an equipment failure.
 EQUIPMENT_CATEGORIES = ("inverter_fault", "grid_fault")
@@ -32,6 +38,9 @@ POWER_CHANGE_PER_DEGREE = -0.004
 # An hour of the day counts as shaded below this fraction of the month's best hours.
 SHADED_BELOW = 0.9
 
+# A system needs this many months of readings to show how sunlight changes over the year.
+SEASON_WITNESS_MONTHS = 9
+
 
 def production_loss_causes(
     readings: DataFrame, systems: DataFrame, contracts: DataFrame, incidents: DataFrame
@@ -47,12 +56,21 @@ def production_loss_causes(
         .groupBy("system_id", *year_and_month("created_at"))
         .agg(F.count("*").alias("equipment_tickets"))
     )
-    all_losses = sum(F.col(cause) for cause in CAUSES)
-    scale = shortfall / F.greatest(shortfall, all_losses)
-    parts = {cause: F.col(cause) * scale for cause in CAUSES} | {"unexplained": _positive(shortfall - all_losses)}
+    phantom_losses = (
+        lookup(readings.where(F.col("ac_power") < 0), systems.select("system_id", "dc_capacity_kw"), how="left")
+        .where(power_flaw().isNotNull())
+        .groupBy("system_id", *year_and_month("measured_on"))
+        .agg(F.sum(-nominal_kwh()).alias("bad_readings"))
+    )
+    bad_readings, estimated = F.least("bad_readings", shortfall), sum(F.col(cause) for cause in ESTIMATED_CAUSES)
+    rest = shortfall - bad_readings
+    scale = or_zero(F.try_divide(rest, F.greatest(rest, estimated)))
+    parts = {"bad_readings": bad_readings} | {cause: F.col(cause) * scale for cause in ESTIMATED_CAUSES}
+    parts["unexplained"] = _positive(rest - estimated)
     largest = F.greatest(*[F.struct(kwh.alias("kwh"), F.lit(cause).alias("cause")) for cause, kwh in parts.items()])
     return (
         short_months.join(monthly_losses(readings, systems), MONTH_KEY, "left")
+        .join(phantom_losses, MONTH_KEY, "left")
         .join(tickets, MONTH_KEY, "left")
         .fillna(0, [*CAUSES, "equipment_tickets"])
         .select(
@@ -72,7 +90,7 @@ def monthly_losses(readings: DataFrame, systems: DataFrame) -> DataFrame:
     hour_efficiency = F.try_divide("online_kwh", "online_sun")
     clear = F.col("clear_efficiency")
     shade = F.when(hour_efficiency < SHADED_BELOW * clear, (clear - hour_efficiency) * F.col("online_sun"))
-    months = (
+    months = checkpoint(
         _hours_of_day(readings, systems)
         .repartition("system_id")
         .withColumn("clear_efficiency", F.percentile(hour_efficiency, 0.75).over(Window.partitionBy(*MONTH_KEY)))
@@ -86,17 +104,28 @@ def monthly_losses(readings: DataFrame, systems: DataFrame) -> DataFrame:
 
     lifetime = Window.partitionBy("system_id")
     healthy = F.percentile(clear, 0.75).over(lifetime)
-    usual_daily_sun = F.sum("sun").over(lifetime) / F.sum("days").over(lifetime)
+    season = F.coalesce("season_factor", F.lit(1.0))
+    usual_sun = F.col("days") * F.sum("sun").over(lifetime) / F.sum(F.col("days") * season).over(lifetime)
     effective_sun = F.col("online_sun") + F.col("offline_sun")
     silent_days = F.dayofmonth(F.last_day(period())) - F.col("days")
     losses = {
-        "weather": healthy * (usual_daily_sun * F.col("days") - effective_sun),
+        "season": healthy * usual_sun * (1 - season),
+        "weather": healthy * (usual_sun * season - effective_sun),
         "degradation": (healthy - clear) * F.col("online_sun"),
         "shading": F.col("shading"),
         "equipment": healthy * F.col("offline_sun") - F.col("offline_kwh"),
         "missing_data": healthy * effective_sun / F.col("days") * silent_days,
     }
-    return months.select(*MONTH_KEY, *[_positive(kwh).alias(cause) for cause, kwh in losses.items()])
+    with_seasons = months.join(F.broadcast(_season_factors(months)), "month", "left")
+    return with_seasons.select(*MONTH_KEY, *[_positive(kwh).alias(cause) for cause, kwh in losses.items()])
+
+
+def _season_factors(months: DataFrame) -> DataFrame:
+    """At most twelve rows: the median of a month's daily sunlight over its system's mean, by month of the year."""
+    lifetime = Window.partitionBy("system_id")
+    relative_sun = F.col("sun") / F.col("days") * F.sum("days").over(lifetime) / F.sum("sun").over(lifetime)
+    witnessed = months.withColumn("seen", F.when(F.count("*").over(lifetime) >= SEASON_WITNESS_MONTHS, relative_sun))
+    return witnessed.groupBy("month").agg(F.percentile_approx("seen", 0.5).alias("season_factor"))
 
 
 def _hours_of_day(readings: DataFrame, systems: DataFrame) -> DataFrame:

@@ -109,8 +109,9 @@ def sla_what_if(
 def month_outlook(readings: DataFrame, contracts: DataFrame, policy: CompliancePolicy = DEFAULT_POLICY) -> DataFrame:
     """For each date with readings: where the month is heading if the rest of it goes like the days so far.
 
-    ``best_uptime_pct`` is what the month reaches if the system stays online from here on. Once that
-    is below the promise, ``breach_certain`` tells that no repair can save the month.
+    ``projected_uptime_pct`` is what the month reaches if the system stays online from here on and keeps sending as
+    many readings a day; ``projected_uptime_breach`` tells that even this misses the promise. Neither is a bound,
+    since a logger may send more or fewer. A system's first month counts from its first reading.
     """
     daily = readings.groupBy("system_id", reading_date()).agg(
         F.count("*").alias("readings"),
@@ -118,19 +119,21 @@ def month_outlook(readings: DataFrame, contracts: DataFrame, policy: ComplianceP
         F.sum(nominal_kwh(policy=policy)).alias("kwh"),
     )
     so_far = Window.partitionBy("system_id", month_start("reading_date")).orderBy("reading_date")
-    days_gone, days_in_month = F.dayofmonth("reading_date"), F.dayofmonth(F.last_day("reading_date"))
+    first_date = F.greatest(month_start("reading_date"), F.min("reading_date").over(Window.partitionBy("system_id")))
+    days_gone = F.date_diff("reading_date", first_date) + 1
+    days_in_month = F.date_diff(F.last_day("reading_date"), first_date) + 1
     energy = F.sum("kwh").over(so_far)
     projected = energy * days_in_month / days_gone
     all_readings = F.sum("readings").over(so_far) * days_in_month
-    best_uptime = (all_readings - F.sum("offline").over(so_far) * days_gone) / all_readings
+    uptime = (all_readings - F.sum("offline").over(so_far) * days_gone) / all_readings
     return daily.join(contracts, "system_id").select(
         "system_id",
         "reading_date",
         energy.alias("energy_to_date_kwh"),
         projected.alias("projected_kwh"),
         energy_status(projected, F.col("min_monthly_kwh"), policy).alias("projected_energy_status"),
-        best_uptime.alias("best_uptime_pct"),
-        (best_uptime < F.col("uptime_sla_pct")).alias("breach_certain"),
+        uptime.alias("projected_uptime_pct"),
+        (uptime < F.col("uptime_sla_pct")).alias("projected_uptime_breach"),
     )
 
 

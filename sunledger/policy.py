@@ -23,6 +23,9 @@ CATEGORIES = ("inverter_fault", "communication_loss", "degraded_output", "sensor
 OPEN = "open"
 RESOLVED = "resolved"
 
+# What loggers report as power when they have no value.
+POWER_MARKER = -9999.0
+
 # Irradiance in W/m²: the level at which panels are rated, the least at which a conversion
 # ratio means anything, and the most that a sound sensor reports.
 RATED_IRRADIANCE = 1000.0

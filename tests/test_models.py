@@ -248,6 +248,30 @@ def test_each_planted_loss_is_put_down_to_its_cause(spark, tmp_path):
     assert all(row[f"{row.main_cause}_kwh"] > 0.95 * row.shortfall_kwh for row in months)
 
 
+def test_markers_and_an_ordinary_winter_are_not_taken_for_bad_weather(spark, tmp_path):
+    def usual_sun(moment):
+        return 400.0 if moment.month == 12 else 800.0
+
+    year = range(366)
+    readings = [
+        *sunny_days(1, year, sun=lambda moment: 400.0 if moment.month == 6 else usual_sun(moment)),
+        *sunny_days(2, year, sun=usual_sun),
+        *sunny_days(3, year, sun=usual_sun),
+        reading(3, "2024-04-10 12:30", -9999.0),
+    ]
+    ids = (1, 2, 3)
+    fleet = write_fleet(
+        tmp_path, telemetry=readings, systems=[*map(system, ids)], contracts=[contract(i, kwh=360.0) for i in ids]
+    )
+    assert tuples(models.production_loss_causes(spark, fleet), "system_id", "month", "main_cause") == [
+        (1, 6, "weather"),
+        (1, 12, "season"),
+        (2, 12, "season"),
+        (3, 4, "bad_readings"),
+        (3, 12, "season"),
+    ]
+
+
 def test_loss_causes_add_up_to_every_shortfall(spark, fleet):
     result = models.production_loss_causes(spark, fleet).toArrow()
     short = f"""SELECT system_id, year, month, energy_expected_kwh - energy_actual_kwh AS shortfall_kwh
