@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from functools import partial
 
-from sunledger.functions.parsing import CATALOG_TIME, computed_once, parse_integer, parse_number, parse_time
-from sunledger.schemas import DOUBLE, LONG, STRING, SYSTEMS, TIMESTAMP, table_schema
-from sunledger.sources.location import Location
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Records end in LF; the CR of a CRLF is cut off afterwards, so that line breaks in quotes stay as written.
-_CSV_OPTIONS = {"multiLine": True, "escape": '"', "lineSep": "\n", "recursiveFileLookup": True}
+from sunledger.functions.parsing import CATALOG_TIME, parse_integer, parse_number, parse_time
+from sunledger.schemas import CATALOG_RECORDS, DOUBLE, LONG, STRING, SYSTEMS, TIMESTAMP
+from sunledger.settings import task_count
+from sunledger.sources.file_tree import list_files
+from sunledger.tasks.files import read_named_fields
 
 _PARSERS = {
     LONG: parse_integer,
@@ -20,26 +21,16 @@ _PARSERS = {
 }
 
 
-def read_catalog_records(spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
+def read_catalog_records(spark: SparkSession, path: str) -> DataFrame:
     """The export's records as text: ``file_path`` and the eight columns of ``systems``; empty fields are null.
 
-    Spark would apply one file's header to all files by position. Operators order their columns
-    differently, so fields are read by position and then picked by each file's own header, whatever
-    its case. A header with more than ``max_columns`` is an error.
+    Every file at or below ``path`` is read, whatever its name and however many columns it has. Operators order
+    their columns differently, so fields are picked by each file's own header, whatever its case. Only empty lines
+    are skipped. Quoted line breaks make a file unsplittable, so a task streams through each.
     """
-    records = _read_by_position(spark, Location(spark, path).require("catalog export").path, max_columns + 1)
-    in_file = Window.partitionBy("file_path").orderBy("place")
-    too_wide = F.raise_error(F.concat("file_path", F.lit(f" has more than {max_columns} columns")))
-    names = F.when(F.get("header", max_columns).isNotNull(), too_wide).otherwise(F.transform("header", F.lower))
-    return (
-        records.withColumns({"header": F.first("fields").over(in_file), "record_no": F.row_number().over(in_file)})
-        .where(F.col("record_no") > 1)
-        .select("file_path", "fields", computed_once(names=names))
-        .select(
-            "file_path",
-            *[F.get("fields", F.array_position("names", name).cast("int") - 1).alias(name) for name in SYSTEMS.names],
-        )
-    )
+    export = list_files(spark, path, fan_out=1, what="catalog export")
+    paths = export.files.select("file_path").repartition(task_count(spark))
+    return paths.mapInArrow(partial(read_named_fields, export.root.uri, SYSTEMS.names), CATALOG_RECORDS)
 
 
 def has_system_id() -> Column:
@@ -49,16 +40,3 @@ def has_system_id() -> Column:
 def typed_systems(records: DataFrame) -> DataFrame:
     """The records that have an integer id, repeats included, in the types of ``systems``. Text stays as written."""
     return records.where(has_system_id()).select(*[_PARSERS[f.dataType](F.col(f.name)).alias(f.name) for f in SYSTEMS])
-
-
-def _read_by_position(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Every record that is not blank, headers too, as an array of ``fields`` with its ``place`` in reading order."""
-    schema = table_schema(**{f"field_{index}": STRING for index in range(width)})
-    fields = F.transform(F.array(*schema.names), lambda text: F.nullif(F.regexp_replace(text, r"\r\z", ""), F.lit("")))
-    return (
-        spark.read.options(**_CSV_OPTIONS)
-        .schema(schema)
-        .csv(path)
-        .select("_metadata.file_path", F.monotonically_increasing_id().alias("place"), fields.alias("fields"))
-        .where(F.exists("fields", F.isnotnull))
-    )

@@ -1,36 +1,86 @@
 """Parquet written by separate loads or other tools, read as one table.
 
 Such files leave out columns and disagree on types: a code is a 64-bit integer here and a double there,
-or times have nanoseconds. Spark's schema merging refuses both, so tasks cast each file's Arrow
-batches to the declared schema.
+or times have nanoseconds. Spark's schema merging refuses both. So tasks look at the footers only, and
+Spark scans the files once for each distinct schema, with its usual pruning and pushdown.
 """
 
+import json
+import re
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, IntegralType, MapType, StructField, StructType
 
+from sunledger.functions.clock import from_epoch_micros
+from sunledger.settings import task_count
 from sunledger.sources.file_tree import list_files
-from sunledger.tasks.parquet import read_pieces_as
-
-_PIECE_BYTES = 128 << 20
+from sunledger.sources.location import Location
+from sunledger.tasks.parquet import NANOSECONDS, read_footers
 
 # Any Parquet file, except in the folders where writers keep unfinished work.
 _FINISHED_PARQUET = r"\A(?!(?:.*/)?[_.]).*\.parquet\z"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def read_drifting_parquet(
-    spark: SparkSession, folder: str, schema: StructType, path_prefix: str = "", piece_bytes: int = _PIECE_BYTES
-) -> DataFrame:
+def read_drifting_parquet(spark: SparkSession, folder: str, schema: StructType, path_prefix: str = "") -> DataFrame:
     """The files below ``folder`` whose relative path starts with ``path_prefix``, in the given ``schema``.
 
     Columns are matched by name and are null where a file lacks them, unless its path gives a
     value, as ``system_id=7/`` does. Columns beyond the schema are not read, unless it has a map
-    column, such as ``other_sensors``, which then takes them as text.
+    column, such as ``other_sensors``, which then takes them as text. If a file has nanosecond
+    times, the session is told to read those as numbers instead of refusing them.
     """
     wanted = F.col("file_path").rlike(_FINISHED_PARQUET) & F.col("file_path").startswith(path_prefix)
-    files = list_files(spark, folder, fan_out=1).where(wanted).require(f"{path_prefix}*.parquet files")
-    pieces = files.pieces(piece_bytes).drop("delivered_at")
-    return pieces.mapInArrow(partial(read_pieces_as, files.root.uri, to_arrow_schema(schema)), schema)
+    listing = list_files(spark, folder, fan_out=1).where(wanted).require(f"{path_prefix}*.parquet files")
+    names = None if any(isinstance(field.dataType, MapType) for field in schema) else schema.names
+    paths = listing.files.select("file_path").repartition(task_count(spark))
+    footers = paths.mapInArrow(partial(read_footers, listing.root.uri, names), "file_path string, columns string")
+    # Spark plans a scan from the list of its files, so the paths have to come here as for any file source.
+    alike = footers.groupBy("columns").agg(F.collect_list("file_path")).collect()
+    scans = [_scan(listing.root, files, StructType.fromJson(json.loads(found)), schema) for found, files in alike]
+    return _union(scans)
+
+
+def _scan(root: Location, files: list[str], found: StructType, schema: StructType) -> DataFrame:
+    if any(field.metadata == NANOSECONDS for field in found):
+        root.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+
+    def column(field: StructField) -> Column:
+        if field.name in found.names:
+            return _without_lost_fraction(found[field.name], field)
+        if isinstance(field.dataType, MapType):
+            others = [other for other in found if other.name not in schema.names]
+            entries = [(F.lit(other.name), _value(other).cast("string")) for other in others]
+            return F.create_map(*(part for entry in entries for part in entry))
+        return _value_in_path(root, field.name) if any(f"{field.name}=" in file for file in files) else F.lit(None)
+
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{root.path}/{file}") for file in files]
+    stored = root.spark.read.schema(found).parquet(*paths)
+    return stored.select(*(column(field).cast(field.dataType).alias(field.name) for field in schema))
+
+
+def _value(field: StructField) -> Column:
+    value = F.col("`{}`".format(field.name.replace("`", "``")))
+    return from_epoch_micros(F.call_function("div", value, F.lit(1000))) if field.metadata == NANOSECONDS else value
+
+
+def _without_lost_fraction(found: StructField, wanted: StructField) -> Column:
+    """Nanoseconds and the last digits of a huge integer may go; a fraction in a whole-number column may not."""
+    value = _value(found)
+    if isinstance(found.dataType, FractionalType) and isinstance(wanted.dataType, IntegralType):
+        return F.when(value % 1 != 0, F.raise_error(f"{wanted.name} must hold whole numbers")).otherwise(value)
+    return value
+
+
+def _value_in_path(root: Location, name: str) -> Column:
+    """From a step below the root such as ``system_id=7/`` or ``system_id=7.parquet``."""
+    below_root = F.substr("_metadata.file_path", F.lit(len(root.path) + 1))
+    return F.nullif(F.regexp_extract(below_root, rf".*/{name}=([^/]+?)(?:\.parquet)?(?:/|\z)", 1), F.lit(""))
+
+
+def _union(scans: list[DataFrame]) -> DataFrame:
+    """As a balanced tree, so that planning stays quick for many schemas."""
+    middle = len(scans) // 2
+    return _union(scans[:middle]).unionByName(_union(scans[middle:])) if middle else scans[0]

@@ -62,14 +62,14 @@ class FileSet:
         files = self.files.join(logged, "file_path", "left")
         return FileSet(self.root, files.withColumn("delivered_at", F.coalesce("logged_at", "delivered_at")))
 
-    def pieces(self, piece_bytes: int | None = None) -> DataFrame:
+    def pieces(self) -> DataFrame:
         """The files cut into byte ranges, so that no file is too large for one task.
 
         Each task gets an equal share of the work in path order. A small folder thus stays with
         one task, and a large folder or file is spread over many.
         """
         spark = self.root.spark
-        piece_bytes = piece_bytes or FILE_PIECE_BYTES.of(spark)
+        piece_bytes = FILE_PIECE_BYTES.of(spark)
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(piece_bytes))
         start, end = F.col("piece_start"), F.col("piece_end")
         pieces = self.files.withColumn("piece_start", F.explode(starts)).select(
@@ -84,17 +84,19 @@ class FileSet:
         return queued.repartitionById(tasks, task).drop("work_so_far")
 
 
-def list_files(spark: SparkSession, root: str, fan_out: int = 2) -> FileSet:
-    """Every file below ``root`` as of now, taken as delivered when it was last modified (UTC).
+def list_files(spark: SparkSession, root: str, fan_out: int = 2, what: str = "input folder") -> FileSet:
+    """Every file at or below ``root`` as of now, taken as delivered when it was last modified (UTC).
 
     The folders of the first ``fan_out`` levels are dealt out to tasks anew, so a large branch is
     not walked by one task. The listing is checkpointed: all later steps see the same files.
     """
-    folder = Location(spark, root).require("input folder")
+    folder, first_entry = Location(spark, root).require(what), ("", True, 0, 0)
+    if folder.is_file():
+        folder, first_entry = folder.parent, (folder.name, False, folder.size_bytes(), folder.modified_micros())
     schema = from_arrow_schema(LISTING)
     # Spark estimates everything read from these files by the size of this one row. Unlike that of a range,
     # the size of a Python list is unknown to it, so nothing derived is broadcast before it has been measured.
-    entries = spark.createDataFrame([("", True, 0, 0)], schema)
+    entries = spark.createDataFrame([first_entry], schema)
     for _ in range(fan_out):
         entries = entries.mapInArrow(partial(list_folders, folder.uri, False), schema)
         entries = entries.repartition(task_count(spark), "file_path")

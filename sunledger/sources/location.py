@@ -25,6 +25,24 @@ class Location:
         """The path in escaped form."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._path.getParent().toString())
+
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def size_bytes(self) -> int:
+        """Of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def modified_micros(self) -> int:
+        return 1000 * self._fs.getFileStatus(self._path).getModificationTime()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -68,6 +86,22 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def move_data_files_into(self, target: Location, depth: int) -> None:
+        """Move the files that lie ``depth`` folders down to the same places below ``target``, beside any there."""
+        target.make_folder()
+        self._merge(self._path, target._path, depth)
+
+    def _merge(self, source: object, target: object, depth: int) -> None:
+        for entry in self._fs.listStatus(source):
+            old = entry.getPath()
+            if (name := old.getName()).startswith(("_", ".")):
+                continue
+            new = target.suffix(f"/{name}")
+            if depth and self._fs.exists(new):
+                self._merge(old, new, depth - 1)
+            elif not self._fs.rename(old, new):
+                raise OSError(f"could not move {old.toString()} to {new.toString()}")
+
     def remove(self) -> None:
         """Remove a file or folder that the caller made in this run."""
         self._fs.delete(self._path, True)

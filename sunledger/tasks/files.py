@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import codecs
+import csv
 import io
 import posixpath
 import re
+import sys
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # How much text is handed to Spark at a time.
 _BATCH_BYTES = 8 << 20
+_BATCH_RECORDS = 10_000
 
 LISTING = pa.schema(
     {"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_micros": pa.int64()}
@@ -82,6 +86,25 @@ def _read_piece(file: io.BufferedReader, start: int, end: int) -> dict:
     }
 
 
+def read_named_fields(root_uri: str, names: list[str], batches: Batches) -> Batches:
+    """``file_path`` and the named fields of every record of each CSV file; null where empty or absent."""
+    filesystem, root = open_root(root_uri)
+    csv.field_size_limit(sys.maxsize)
+
+    def records_of(path: str) -> Iterator[tuple]:
+        with filesystem.open_input_file(posixpath.join(root, path)) as raw:
+            records = filter(None, csv.reader(io.TextIOWrapper(raw, "utf-8-sig", errors="replace", newline="")))
+            header = [name.lower() for name in next(records, [])]
+            places = [header.index(name) if name in header else sys.maxsize for name in names]
+            for fields in records:
+                yield path, *(fields[place] or None if place < len(fields) else None for place in places)
+
+    kind = pa.struct(dict.fromkeys(["file_path", *names], pa.string()))
+    rows = (row for batch in batches for path in batch["file_path"].to_pylist() for row in records_of(path))
+    while some := list(islice(rows, _BATCH_RECORDS)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, kind))
+
+
 def write_text_files(root_uri: str, batches: Batches) -> Batches:
     """Write each ``file_text`` to its ``file_path``. A file appears whole, so a task can safely run twice."""
     filesystem, root = open_root(root_uri)

@@ -1,51 +1,43 @@
-"""Reading Parquet files whose types disagree with each other into one declared schema."""
+"""Looking at the footers of Parquet files, to learn as which types Spark can read their columns."""
 
 from __future__ import annotations
 
 import posixpath
-import re
+from collections.abc import Collection
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType, TimestampNTZType
 
 from sunledger.tasks.files import Batches, open_root
 
-# A step of a path that gives a column its value, as in system_id=7/ or system_id=7.parquet.
-_VALUE_IN_PATH = r"([^/=]+)=([^/]+?)(?:\.parquet)?(?=/|$)"
+# The metadata of a column of times that Spark can only read as a count of nanoseconds.
+NANOSECONDS = {"unit": "ns"}
 
 
-def read_pieces_as(root_uri: str, schema: pa.Schema, batches: Batches) -> Batches:
-    """The rows of the row groups that begin within each piece of a file, with columns matched by name."""
+def read_footers(root_uri: str, wanted: Collection[str] | None, batches: Batches) -> Batches:
+    """Add to each ``file_path`` the ``columns`` that it has of the ``wanted`` ones, or all, as a schema in JSON."""
     filesystem, root = open_root(root_uri)
-    reads_all = any(pa.types.is_map(kind) for kind in schema.types)
+
+    def columns_of(path: str) -> str:
+        place = posixpath.join(root, path)
+        with pq.ParquetFile(place, filesystem=filesystem, coerce_int96_timestamp_unit="us") as file:
+            found = [field for field in file.schema_arrow if wanted is None or field.name in wanted]
+        typed = sorted((field for field in found if not pa.types.is_null(field.type)), key=lambda field: field.name)
+        return StructType([_as_read_by_spark(field.name, field.type) for field in typed]).json()
+
     for batch in batches:
-        for piece in batch.to_pylist():
-            in_path = dict(re.findall(_VALUE_IN_PATH, piece["file_path"]))
-            with pq.ParquetFile(posixpath.join(root, piece["file_path"]), filesystem=filesystem) as file:
-                starts = [file.metadata.row_group(i).column(0).data_page_offset for i in range(file.num_row_groups)]
-                groups = [i for i, start in enumerate(starts) if piece["piece_start"] <= start < piece["piece_end"]]
-                columns = [name for name in file.schema_arrow.names if reads_all or name in schema.names]
-                for rows in file.iter_batches(row_groups=groups, columns=columns, use_threads=False):
-                    yield _conform(rows, schema, in_path)
-
-
-def _conform(rows: pa.RecordBatch, schema: pa.Schema, in_path: dict[str, str]) -> pa.RecordBatch:
-    def column(field: pa.Field) -> pa.Array:
-        if field.name in rows.schema.names:
-            # Nanoseconds and the last digits of a huge integer may go; a fraction in a whole-number column may not.
-            return rows[field.name].cast(field.type, safe=pa.types.is_integer(field.type))
-        if pa.types.is_map(field.type):
-            return _as_map(rows, [name for name in rows.schema.names if name not in schema.names])
-        return pa.repeat(pa.scalar(in_path.get(field.name)).cast(field.type), rows.num_rows)
-
-    return pa.record_batch([column(field) for field in schema], schema=schema)
-
-
-def _as_map(rows: pa.RecordBatch, names: list[str]) -> pa.MapArray:
-    """For each row, the named columns as a map from name to text."""
-    row, column = np.indices((rows.num_rows, len(names))).reshape(2, rows.num_rows * len(names))
-    texts = pa.chunked_array([rows[name].cast(pa.string()) for name in names], pa.string()).combine_chunks()
-    offsets = np.arange(rows.num_rows + 1) * len(names)
-    keys, values = pa.array(names, pa.string()).take(column), texts.take(column * rows.num_rows + row)
-    return pa.MapArray.from_arrays(offsets, keys, values)
+        yield batch.append_column("columns", pa.array(map(columns_of, batch["file_path"].to_pylist()), pa.string()))
+
+
+def _as_read_by_spark(name: str, kind: pa.DataType) -> StructField:
+    if pa.types.is_dictionary(kind):
+        return _as_read_by_spark(name, kind.value_type)
+    if pa.types.is_timestamp(kind) and kind.unit == "ns":
+        return StructField(name, LongType(), metadata=NANOSECONDS)
+    if pa.types.is_timestamp(kind):
+        return StructField(name, TimestampNTZType())
+    if pa.types.is_unsigned_integer(kind):
+        return StructField(name, DecimalType(20) if kind.bit_width == 64 else LongType())
+    return StructField(name, from_arrow_type(kind))

@@ -33,10 +33,20 @@ def test_each_catalog_file_is_read_by_its_own_header(spark, tmp_path):
     assert tuples(records.load_catalog(spark, str(tmp_path / "export/a.csv"), store.folder), "system_id") == [(1,)]
 
 
-def test_a_header_too_wide_to_read_is_an_error(spark, tmp_path):
-    text = ",".join([*map(str, range(80)), "system_id"]) + "\n" + ",".join(["1"] * 81)
-    with pytest.raises(Exception, match="has more than 64 columns"):
-        records.load_catalog(spark, write_files(tmp_path / "export", {"a.csv": text}), str(tmp_path / "store"))
+def test_no_catalog_file_column_or_character_is_dropped(spark, tmp_path):
+    header = "system_id,system_public_name,years\n"
+    export = {
+        "_b.csv": header + '1,"x\r"\r\n,,\n',
+        ".c.csv": "\ufeff" + header + '2,5" panel',
+        "_d/e.csv": "\n" + header + "3," + "long" * 100_000,
+        "wide.csv": "," * 198 + "system_public_name,system_id\n" + "0," * 198 + "Wide,4",
+        "empty.csv": "",
+    }
+    store = Warehouse(spark, str(tmp_path / "store"))
+    stored = records.load_catalog(spark, write_files(tmp_path / "export", export), store.folder)
+    names = [(1, "x\r"), (2, '5" panel'), (3, "long" * 100_000), (4, "Wide")]
+    assert tuples(stored, "system_id", "system_public_name") == names
+    assert tuples(store.rejected_systems.read(), "file_path", "system_id") == [("_b.csv", None)]
 
 
 def test_a_refresh_stores_changes_and_sets_conflicts_aside(spark, tmp_path):
@@ -78,12 +88,16 @@ def test_files_with_differing_columns_and_types_read_as_one_table(spark, tmp_pat
     whole_codes = pa.table({"inverter_error_code": list(range(900))})
     pq.write_table(whole_codes, tmp_path / "system_id=1.parquet", row_group_size=50)
     more_columns = pa.table({"ac_power": [2], "inverter_error_code": [0.5], "x": ["y"]})
-    pq.write_table(more_columns, tmp_path / "system_id=2/a.parquet")
+    pq.write_table(more_columns, tmp_path / "system_id=2/a [1].parquet")
     pq.write_table(pa.table({"ac_power": [-1.0]}), tmp_path / "system_id=2/_temporary/b.parquet")
-    table = read_drifting_parquet(spark, str(tmp_path), TELEMETRY, piece_bytes=1000)
+    table = read_drifting_parquet(spark, str(tmp_path), TELEMETRY)
     expected = [(1, None, code) for code in range(900)] + [(2, 2, 0.5)]
     assert tuples(table, "system_id", "ac_power", "inverter_error_code") == expected
 
+    plan = table.where("inverter_error_code = 0.5")._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "EqualTo(inverter_error_code,0.5)" in plan
+    assert "Arrow" not in plan and "Python" not in plan
+
 
 def test_files_written_by_pandas_can_be_imported(spark, tmp_path):
     times = pd.to_datetime(["2020-01-01 00:00:00.123456789", "2020-01-01 00:15:00.0"])
