@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.errors import SunledgerError
-from sunledger.jobs import dashboard, ingest, migrate, publish, records, report
-from sunledger.policy import DEFAULT_POLICY, DEFAULT_TERMS, CompliancePolicy, StandardTerms
+from sunledger.jobs import dashboard, ingest, migrate, nightly, publish, records, report, upkeep
+from sunledger.plans.incident_board import Selection
+from sunledger.policy import DEFAULT_POLICY, DEFAULT_TERMS, SEVERITIES, CompliancePolicy, StandardTerms
 from sunledger.queries import all_queries
 from sunledger.schemas import INCIDENT_UPDATES, INCIDENTS, TELEMETRY
 from sunledger.session import build_session
@@ -27,6 +28,7 @@ FOLDER_HELP = {
     "raw": "folder tree of logger CSV files",
     "export": "catalog CSV file, or a folder of them",
     "source": "folder to read from",
+    "feed": "folder with the table incident_updates",
     "warehouse": "folder of stored tables",
     "output": "folder to write to",
     "readings": "inbox in which Parquet files of readings appear",
@@ -104,6 +106,18 @@ def _add_telemetry_jobs(command: Callable[..., ArgumentParser]) -> None:
         "source output",
         lambda spark, a: ingest.compact_readings(spark, a.source, a.output),
     )
+    command(
+        "merge-files",
+        "merge the small files that streams and deliveries leave, in place, changing no row",
+        "warehouse",
+        lambda spark, a: upkeep.merge_small_files(spark, a.warehouse),
+    )
+    command(
+        "curate",
+        "write a copy of the readings with impossible and stuck values quarantined",
+        "source output",
+        lambda spark, a: upkeep.curate_readings(spark, a.source, a.output),
+    )
     command(
         "import-parquet",
         "convert per-system Parquet files of differing schemas, with any contracts and incidents",
@@ -160,6 +174,10 @@ def _add_reporting(command: Callable[..., ArgumentParser]) -> None:
         names = publish.publish_warehouse(spark, a.warehouse, a.records or a.warehouse, a.database, policy(a))
         return spark.sql(a.statement) if a.statement else publish.audit_published(spark, names)
 
+    def show_view(spark: SparkSession, a: Namespace) -> DataFrame:
+        choices = dashboard.Choices(a.site, a.start, a.end, Selection(a.severities, a.systems))
+        return dashboard.Dashboard.open(spark, a.warehouse, a.records or a.warehouse, choices).view(a.name)
+
     build = command(
         "report",
         "rebuild the compliance report and print a summary",
@@ -175,12 +193,18 @@ def _add_reporting(command: Callable[..., ArgumentParser]) -> None:
         "raw warehouse",
         lambda spark, a: report.run_from_raw_files(spark, a.raw, a.records or a.warehouse, a.warehouse, policy(a)),
     )
+    night = command(
+        "nightly",
+        "apply new logger files, ticket changes and a catalog export, and restate the report",
+        "raw feed export warehouse",
+        lambda spark, a: nightly.update_fleet(spark, a.warehouse, a.raw, a.feed, a.export, policy=policy(a)),
+    )
     refresh = command("restate", "recompute the report months that got late readings", "warehouse", restate)
     refresh.add_argument("--received-since", type=date.fromisoformat, required=True, metavar="DATE")
     sql = command("sql", "run SQL over the tables and monthly views, or list their row counts", "warehouse", run_sql)
     sql.add_argument("statement", nargs="?")
-    sql.add_argument("--database", help="also save the tables in this catalog database")
-    for subparser in (build, chain, refresh, sql):
+    sql.add_argument("--database", help="also save the tables and views in this catalog database")
+    for subparser in (build, chain, night, refresh, sql):
         subparser.add_argument("--readings-per-hour", type=float, default=DEFAULT_POLICY.readings_per_hour)
 
     tabs = command(
@@ -189,7 +213,14 @@ def _add_reporting(command: Callable[..., ArgumentParser]) -> None:
         "warehouse output",
         lambda spark, a: dashboard.refresh_dashboard(spark, a.warehouse, a.records or a.warehouse, a.output),
     )
-    for subparser in (build, chain, refresh, sql, tabs):
+    view = command("view", "answer one dashboard view from the stored report and tickets", "warehouse", show_view)
+    view.add_argument("name", choices=dashboard.VIEWS, metavar="VIEW", help=", ".join(dashboard.VIEWS))
+    view.add_argument("--site", metavar="NAME", help="a system's exact name")
+    view.add_argument("--start", type=date.fromisoformat, metavar="DATE", help="by default the report's first month")
+    view.add_argument("--end", type=date.fromisoformat, metavar="DATE", help="by default the report's last month")
+    view.add_argument("--severities", nargs="*", default=SEVERITIES, metavar="LEVEL", help="none for all tickets")
+    view.add_argument("--systems", nargs="*", type=int, default=(), metavar="ID", help="by default all")
+    for subparser in (build, chain, refresh, sql, tabs, view):
         subparser.add_argument("--records", help="folder of the systems, contracts and incidents, if not the warehouse")
 
     command(

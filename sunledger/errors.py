@@ -15,3 +15,7 @@ class RejectedLinesError(SunledgerError, ValueError):
 
 class InvalidTermsError(SunledgerError, ValueError):
     """Contract terms that no system could meet."""
+
+
+class RepeatedKeyError(SunledgerError, ValueError):
+    """A table repeats a key that has to be unique."""

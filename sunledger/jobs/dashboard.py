@@ -1,6 +1,11 @@
-"""Writing the data sets behind the five dashboard tabs."""
+"""The five dashboard tabs, from the stored report and tickets alone: one view on request, or all as data sets."""
 
+from __future__ import annotations
+
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +13,82 @@ from pyspark.sql import functions as F
 
 from sunledger.jobs.publish import row_counts
 from sunledger.plans import heatmap, incident_board, overview, sites, trends
+from sunledger.plans.incident_board import Selection
 from sunledger.scratch import checkpoint
 from sunledger.sources.warehouse import Warehouse
 
-# Data set -> its tab, the stored table that it is made from, and its plan.
+
+@dataclass(frozen=True)
+class Choices:
+    """What a user has picked. Each view heeds the choices that apply to it; None means no restriction."""
+
+    site: str | None = None
+    start: date | None = None
+    end: date | None = None
+    tickets: Selection = field(default_factory=Selection)
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """The stored report and tickets, as seen under one user's choices."""
+
+    report: DataFrame
+    incidents: DataFrame
+    choices: Choices
+
+    @classmethod
+    def open(cls, spark: SparkSession, report_folder: str, records_folder: str, choices: Choices) -> Dashboard:
+        """Stops if either table is missing or half written."""
+        report, incidents = Warehouse(spark, report_folder).report, Warehouse(spark, records_folder).incidents
+        return cls(report.read(), incidents.read(), choices)
+
+    def view(self, name: str) -> DataFrame:
+        return VIEWS[name](self)
+
+    def of_site(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen site, none if no system has that name, or all if no site is chosen."""
+        if self.choices.site is None:
+            return rows
+        return rows.where(F.col("system_id") == F.lit(sites.resolve_system_name(self.report, self.choices.site)))
+
+
+VIEWS: dict[str, Callable[[Dashboard], DataFrame]] = {
+    "status_share": lambda d: overview.status_share(d.report),
+    "worst_systems": lambda d: overview.worst_systems(d.report),
+    "latest_snapshot": lambda d: overview.latest_snapshot(d.report),
+    "fleet_kpis": lambda d: overview.fleet_kpis(d.report),
+    "fleet_status_counts": lambda d: overview.fleet_status_counts(d.report),
+    "system_status_table": lambda d: overview.system_status_table(d.report),
+    "compliance_trend": lambda d: trends.compliance_trend(d.report, d.choices.start, d.choices.end),
+    "compliance_rates_in_range": lambda d: trends.compliance_rates_in_range(d.report, d.choices.start, d.choices.end),
+    "breach_streaks": lambda d: trends.breach_streaks(d.report),
+    "status_transitions": lambda d: trends.status_transitions(d.report),
+    "score_breakdown": lambda d: trends.score_breakdown(d.report),
+    "fleet_rollup": lambda d: trends.fleet_rollup(d.report),
+    "risk_heatmap": lambda d: heatmap.risk_heatmap(d.report),
+    "risk_heatmap_matrix": lambda d: heatmap.yearly_matrix(d.view("risk_heatmap")),
+    "risk_heatmap_full_matrix": lambda d: heatmap.full_matrix(d.view("risk_heatmap")),
+    "system_directory": lambda d: sites.system_directory(d.report),
+    "site_profiles": lambda d: sites.site_profiles(d.of_site(d.report)),
+    "site_drilldown": lambda d: sites.site_drilldown(d.report, d.choices.site),
+    "site_incident_history": lambda d: incident_board.site_incident_history(d.of_site(d.incidents)),
+    "incident_board": lambda d: incident_board.incident_board(d.incidents, d.choices.tickets),
+    "incident_kpis": lambda d: incident_board.incident_kpis(d.incidents, {"chosen": d.choices.tickets}),
+    "incident_kpis_by_system": lambda d: incident_board.incident_kpis_by_system(
+        d.incidents, d.choices.tickets.severities
+    ),
+}
+
+# The views that are written as data sets, and their tabs.
 DATA_SETS = {
-    "fleet_kpis": ("overview", "report", overview.fleet_kpis),
-    "fleet_status_counts": ("overview", "report", overview.fleet_status_counts),
-    "system_status_table": ("overview", "report", overview.system_status_table),
-    "compliance_trend": ("trends", "report", trends.compliance_trend),
-    "site_profiles": ("drilldown", "report", sites.site_profiles),
-    "site_incident_history": ("drilldown", "incidents", incident_board.site_incident_history),
-    "incident_board": ("incidents", "incidents", incident_board.incident_board),
-    "risk_heatmap": ("heatmap", "report", heatmap.risk_heatmap),
+    "fleet_kpis": "overview",
+    "fleet_status_counts": "overview",
+    "system_status_table": "overview",
+    "compliance_trend": "trends",
+    "site_profiles": "drilldown",
+    "site_incident_history": "drilldown",
+    "incident_board": "incidents",
+    "risk_heatmap": "heatmap",
 }
 
 
@@ -29,19 +97,15 @@ def refresh_dashboard(spark: SparkSession, report_folder: str, records_folder: s
 
     The data sets do not depend on each other, so their Spark jobs run side by side.
     """
-    inputs = {
-        "report": Warehouse(spark, report_folder).report.read(),
-        "incidents": Warehouse(spark, records_folder).incidents.read(),
-    }
+    dashboard = Dashboard.open(spark, report_folder, records_folder, Choices())
 
     def write(name: str) -> DataFrame:
-        _, source, plan = DATA_SETS[name]
-        return _write(Warehouse(spark, output_folder), name, plan(inputs[source]))
+        return _write(Warehouse(spark, output_folder), name, dashboard.view(name))
 
     with ThreadPoolExecutor(len(DATA_SETS)) as pool:
         pending = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in DATA_SETS}
     counts = row_counts({name: written.result() for name, written in pending.items()}, "data_set")
-    tab = F.coalesce(*[F.when(F.col("data_set") == name, tab) for name, (tab, _, _) in DATA_SETS.items()])
+    tab = F.coalesce(*[F.when(F.col("data_set") == name, tab) for name, tab in DATA_SETS.items()])
     return counts.select("data_set", tab.alias("tab"), "row_count")
 
 

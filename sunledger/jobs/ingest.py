@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.errors import RejectedLinesError
-from sunledger.plans.changes import delivery_effects, latest_delivered
+from sunledger.operators.lookup import lookup
+from sunledger.plans.changes import delivery_effects, latest_delivered, with_known
 from sunledger.plans.quality import deduplicate_readings
-from sunledger.schemas import LONG, READING_KEY, TELEMETRY, table_schema
-from sunledger.scratch import cached, checkpoint
+from sunledger.schemas import LONG, READING_KEY, READINGS, table_schema
+from sunledger.scratch import checkpoint, written
 from sunledger.sources import logger_files
 from sunledger.sources.file_tree import FileSet
+from sunledger.sources.stored_table import as_they_lie
 from sunledger.sources.warehouse import Warehouse, by_system, with_status
 
 
@@ -25,42 +27,38 @@ def ingest_telemetry(spark: SparkSession, raw_folder: str, output_folder: str, s
     system's files; other systems are not touched. Lines without a time or an id go to the table
     ``rejected_lines`` or, if ``strict``, stop the job before anything is written.
 
-    Returns the files and rows loaded for each system, which are counted only if asked for.
+    Returns the files and rows loaded for each system.
     """
-    files = require_logger_files(spark, raw_folder)
-    ingest_files(files, Warehouse(spark, output_folder), strict)
-    return (
-        logger_files.accepted_readings(logger_files.read_pieces(files))
-        .groupBy("system_id")
-        .agg(F.count_distinct("file_path").alias("file_count"), F.count("*").alias("row_count"))
-    )
+    return ingest_files(require_logger_files(spark, raw_folder), Warehouse(spark, output_folder), strict)
 
 
 def require_logger_files(spark: SparkSession, raw_folder: str) -> FileSet:
     return logger_files.find_logger_files(spark, raw_folder).require(f"file matching {logger_files.LAYOUT}")
 
 
-def ingest_files(files: FileSet, store: Warehouse, strict: bool = False) -> None:
+def ingest_files(files: FileSet, store: Warehouse, strict: bool = False) -> DataFrame:
     """Tasks read the files in path order, and so system by system; no reading is shuffled on its way to the store."""
     with cleaned_readings(files, store, strict) as readings:
-        store.telemetry_by_system.replace_folders(readings, gathered=True)
+        store.telemetry_by_system.replace_folders(readings, as_they_lie)
+        counts = F.count_distinct("file_path").alias("file_count"), F.count("*").alias("row_count")
+        return checkpoint(readings.groupBy("system_id").agg(*counts))
 
 
 @contextmanager
 def cleaned_readings(files: FileSet, store: Warehouse, strict: bool = False) -> Iterator[DataFrame]:
-    """Set the files' rejected lines aside and yield their readings, fetching each file only once.
+    """Set the files' rejected lines aside and yield their readings, fetching and parsing each file once.
 
     A file that was repaired since an earlier run loses its old entries in the quarantine.
     """
-    with cached(logger_files.read_pieces(files)) as pieces:
-        rejects = logger_files.rejected_lines(pieces)
+    with logger_files.parsed_once(files) as lines:
+        rejects = logger_files.rejected_lines(lines)
         if strict and (bad := rejects.orderBy("file_path", "line_no").first()):
             raise RejectedLinesError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}: {bad.line_text!r}")
-        if store.rejected_lines.exists():
+        if store.rejected_lines.recover().exists():
             store.rejected_lines.upsert(rejects, ["file_path"], removed=files.files.select("file_path"))
         else:
-            store.rejected_lines.replace(rejects)
-        yield logger_files.accepted_readings(pieces)
+            store.rejected_lines.append(rejects)
+        yield logger_files.accepted_readings(lines)
 
 
 def copy_telemetry(spark: SparkSession, input_folder: str, output_folder: str, split_by: str) -> None:
@@ -76,28 +74,36 @@ def merge_deliveries(
 ) -> DataFrame:
     """Upsert logger files into the stored readings; none of a system's earlier files are needed.
 
-    A store split by month has only the touched months rewritten, and one split by system the touched systems.
     A delivered reading replaces all stored rows of its system and time. Among deliveries the latest
     wins, by ``delivery_log`` (``file_path``, ``delivered_at``) or else by the files' modification times.
 
+    New readings are added as new files. Only a folder in which a stored reading is corrected gets rewritten:
+    a month of one bucket of systems or, in a store split by system, that system.
+
     Returns the numbers of inserted and updated keys for each system and month.
     """
-    store = Warehouse(spark, store_folder)
-    files = require_logger_files(spark, raw_folder)
+    return merge_files(require_logger_files(spark, raw_folder), Warehouse(spark, store_folder), delivery_log)
+
+
+def merge_files(files: FileSet, store: Warehouse, delivery_log: DataFrame | None = None) -> DataFrame:
+    """``merge_deliveries`` for files that are already listed, which may be none."""
     if delivery_log is not None:
         files = files.with_delivery_times(delivery_log)
+    table = store.telemetry_as_stored
     with cleaned_readings(files, store) as readings:
-        delivered = checkpoint(latest_delivered(readings))
-    table = store.telemetry_by_month if store.telemetry_by_month.fits_stored_layout() else store.telemetry_by_system
-    effects = checkpoint(delivery_effects(delivered, table.folder_mates(delivered)))
-    table.upsert(delivered, READING_KEY)
-    return effects
+        judged = with_known(latest_delivered(readings), table.folder_mates(readings))
+        with written(judged.withColumn("folder", table.folder_name())) as delivered:
+            corrected_folders = delivered.groupBy("folder").agg(F.bool_or("known").alias("corrects"))
+            routed = lookup(delivered, checkpoint(corrected_folders), "folder")
+            table.upsert(routed.where("corrects"), READING_KEY)
+            table.append(routed.where(~F.col("corrects")))
+            return checkpoint(delivery_effects(delivered))
 
 
 def compact_readings(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Store one reading per system and time, the last received, split by system; returns the stored rows."""
+    """Store one whole reading per system and time, the last received, split by system; returns the stored rows."""
     source = Warehouse(spark, input_folder)
     target = Warehouse(spark, output_folder).apart_from(source)
-    table = target.table("telemetry", table_schema(TELEMETRY, copies=LONG), ["measured_on"], by_system())
-    table.replace(deduplicate_readings(source.telemetry.read()))
+    table = target.table("telemetry", table_schema(READINGS, copies=LONG), ["measured_on"], by_system())
+    table.replace(with_status(deduplicate_readings(source.telemetry_by_system.read().drop("status"))))
     return table.read()

@@ -14,6 +14,35 @@ from sunledger.sources.warehouse import Warehouse, with_status
 
 VIEWS = ("monthly_performance", "compliance_summary")
 
+# A catalog keeps a view as SQL text, so these restate the two plans of the same names.
+MONTHLY_PERFORMANCE_VIEW = """
+SELECT *, online_intervals / total_intervals AS uptime_pct
+FROM (
+    SELECT system_id, year(measured_on) AS year, month(measured_on) AS month,
+        sum(ac_power / {policy.readings_per_hour}D) AS total_ac_energy_kwh, avg(poa_irradiance) AS avg_irradiance,
+        count(*) AS total_intervals, count_if(status = 'online') AS online_intervals
+    FROM {home}.performance
+    GROUP BY system_id, year(measured_on), month(measured_on)
+)
+"""
+COMPLIANCE_SUMMARY_VIEW = """
+SELECT *,
+    CASE WHEN 'BREACH' IN (uptime_status, energy_status) THEN 'BREACH'
+        WHEN 'AT_RISK' IN (uptime_status, energy_status) THEN 'AT_RISK'
+        ELSE 'COMPLIANT' END AS overall_status
+FROM (
+    SELECT system_id, year, month, uptime_pct,
+        CASE WHEN uptime_pct < uptime_sla_pct THEN 'BREACH'
+            WHEN uptime_pct < uptime_sla_pct + {policy.uptime_margin}D THEN 'AT_RISK'
+            ELSE 'COMPLIANT' END AS uptime_status,
+        total_ac_energy_kwh AS energy_actual_kwh, min_monthly_kwh AS energy_expected_kwh,
+        CASE WHEN total_ac_energy_kwh < min_monthly_kwh THEN 'BREACH'
+            WHEN total_ac_energy_kwh < min_monthly_kwh * {policy.energy_headroom}D THEN 'AT_RISK'
+            ELSE 'COMPLIANT' END AS energy_status
+    FROM {home}.monthly_performance JOIN {home}.contracts USING (system_id)
+)
+"""
+
 
 def publish_warehouse(
     spark: SparkSession,
@@ -25,7 +54,7 @@ def publish_warehouse(
     """Register four tables and the two ``VIEWS`` in the session, replacing earlier ones, and return them by name.
 
     The names point at the stored files, so nothing is copied. With a ``database``, the four tables
-    are also saved in the session's catalog, where other sessions of a shared metastore find them.
+    and the definitions of both views are also saved in the catalog, where other sessions that share it find them.
     """
     performance = with_status(Warehouse(spark, telemetry_folder).telemetry_by_system.read())
     systems, contracts, incidents = Warehouse(spark, records_folder).records()
@@ -40,11 +69,29 @@ def publish_warehouse(
     }
     for name, rows in published.items():
         rows.createOrReplaceTempView(name)
-        if database and name not in VIEWS:
-            rows.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    if database:
+        save_in_database(database, performance, systems, contracts, incidents, policy)
     return published
 
 
+def save_in_database(
+    database: str,
+    performance: DataFrame,
+    systems: DataFrame,
+    contracts: DataFrame,
+    incidents: DataFrame,
+    policy: CompliancePolicy = DEFAULT_POLICY,
+) -> None:
+    """Store the four tables and define both ``VIEWS`` on them, replacing earlier ones. The views follow the tables."""
+    spark, home = performance.sparkSession, "`{}`".format(database.replace("`", "``"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {home}")
+    tables = {"performance": performance, "systems": systems, "contracts": contracts, "incidents": incidents}
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").saveAsTable(f"{home}.{name}", "parquet")
+    for name, statement in zip(VIEWS, (MONTHLY_PERFORMANCE_VIEW, COMPLIANCE_SUMMARY_VIEW)):
+        spark.sql(f"CREATE OR REPLACE VIEW {home}.{name} AS {statement.format(home=home, policy=policy)}")
+
+
 def audit_published(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """The kind of each published object, and the number of rows that a query by its name finds."""
     kind = F.when(F.col("object_name").isin(*VIEWS), "view").otherwise("table")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sunledger.plans.changes import CONFLICT, INSERTED, UPDATED, catalog_changes, ticket_changes
 from sunledger.plans.contracts import standard_contracts
 from sunledger.policy import DEFAULT_TERMS, StandardTerms
-from sunledger.scratch import checkpoint
+from sunledger.scratch import checkpoint, written
 from sunledger.sources.catalog import has_system_id, read_catalog_records, typed_systems
-from sunledger.sources.warehouse import Warehouse
+from sunledger.sources.warehouse import Warehouse, require_unique_systems
 
 
 def load_catalog(spark: SparkSession, export_path: str, store_folder: str) -> DataFrame:
@@ -41,29 +41,28 @@ def refresh_catalog(spark: SparkSession, export_path: str, store_folder: str) ->
 def issue_contracts(
     spark: SparkSession, input_folder: str, output_folder: str, terms: StandardTerms = DEFAULT_TERMS
 ) -> DataFrame:
-    """Replace the contracts with a standard one for each registered system; returns the stored rows."""
-    table = Warehouse(spark, output_folder).contracts
-    table.replace(standard_contracts(Warehouse(spark, input_folder).systems.read(), terms))
+    """Replace the contracts with a standard one for each registered system; returns the stored rows.
+
+    Stops if a system is registered twice, since it would get two contracts.
+    """
+    systems, table = Warehouse(spark, input_folder).systems.read(), Warehouse(spark, output_folder).contracts
+    require_unique_systems(systems=systems)
+    table.replace(standard_contracts(systems, terms))
     return table.read()
 
 
 def copy_tickets(spark: SparkSession, input_folder: str, output_folder: str) -> None:
-    """Start a ticket store that can take updates: split by month of creation, with room for each ticket's version."""
+    """Start a ticket store that can take updates: in buckets by ticket id, with room for each ticket's version."""
     source = Warehouse(spark, input_folder)
     Warehouse(spark, output_folder).apart_from(source).versioned_incidents.replace(source.versioned_incidents.read())
 
 
 def merge_ticket_updates(spark: SparkSession, feed_folder: str, store_folder: str) -> None:
     """Upsert the table ``incident_updates`` into a ticket store. Applying a feed twice changes nothing."""
-    store = Warehouse(spark, store_folder)
+    tickets = Warehouse(spark, store_folder).versioned_incidents
     feed = Warehouse(spark, feed_folder).incident_updates.read()
-    store_ticket_changes(store, checkpoint(ticket_changes(store.versioned_incidents.read_for_update(), feed)))
-
-
-def store_ticket_changes(store: Warehouse, changes: DataFrame) -> None:
-    """Write rows of ``ticket_changes``. The old version is named too, in case an update corrects the creation time."""
-    replaced = changes.where(F.col("before").isNotNull()).select("before.*")
-    store.versioned_incidents.upsert(changes.select("after.*"), ["ticket_id"], removed=replaced)
+    with written(ticket_changes(tickets.folder_mates(feed), feed).select("after.*")) as changed:
+        tickets.upsert(changed, ["ticket_id"])
 
 
 def _read_export(export_path: str, store: Warehouse) -> DataFrame:

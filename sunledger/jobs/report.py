@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import period, wall_clock, year_and_month
+from sunledger.functions.clock import month_start, period, wall_clock, year_and_month
 from sunledger.jobs.ingest import ingest_files, require_logger_files
 from sunledger.jobs.publish import publish_warehouse
+from sunledger.operators.lookup import among
 from sunledger.plans.compliance import compliance_report, monthly_performance, score_months
 from sunledger.plans.overview import status_share, worst_systems
 from sunledger.policy import DEFAULT_POLICY, CompliancePolicy
 from sunledger.schemas import MONTH_KEY
-from sunledger.scratch import checkpoint
+from sunledger.scratch import checkpoint, written
 from sunledger.sources.location import Location
 from sunledger.sources.warehouse import Warehouse
 
@@ -53,7 +54,7 @@ def build_report(
     ``records_folder`` holds the systems, contracts and incidents. The three folders may be the same.
     """
     readings = Warehouse(spark, telemetry_folder).telemetry.read()
-    report = compliance_report(readings, *Warehouse(spark, records_folder).records(), policy)
+    report = compliance_report(readings, *Warehouse(spark, records_folder).checked_records(), policy)
     return _store(report, Warehouse(spark, output_folder))
 
 
@@ -70,7 +71,7 @@ def run_from_raw_files(
     its files, so a run that resumes after a stop repeats that costly stage only if they changed.
     """
     store = Warehouse(spark, output_folder)
-    records = Warehouse(spark, records_folder).records()
+    records = Warehouse(spark, records_folder).checked_records()
     files = require_logger_files(spark, raw_folder)
 
     note = Location(spark, output_folder) / "_ingested"
@@ -107,16 +108,22 @@ def restate_report(
     months = checkpoint(
         late_readings.groupBy("system_id", *year_and_month("measured_on")).agg(F.count("*").alias("late_readings"))
     )
-    start, end = months.agg(F.min(period()), F.add_months(F.max(period()), 1)).first()
-    if start is not None:
-        in_span = (F.col("measured_on") >= wall_clock(start)) & (F.col("measured_on") < wall_clock(end))
-        readings = Warehouse(spark, telemetry_folder).telemetry.read().where(in_span)
-        monthly = monthly_performance(readings, policy).join(months, MONTH_KEY).drop("late_readings")
-        restated = score_months(monthly, *Warehouse(spark, records_folder).records(), policy)
-        table.upsert(checkpoint(restated), MONTH_KEY)
+    monthly = recount_months(Warehouse(spark, telemetry_folder), months, policy)
+    with written(score_months(monthly, *Warehouse(spark, records_folder).checked_records(), policy)) as restated:
+        table.upsert(restated, MONTH_KEY)
     return months
 
 
+def recount_months(store: Warehouse, months: DataFrame, policy: CompliancePolicy = DEFAULT_POLICY) -> DataFrame:
+    """``monthly_performance`` for the named systems' months. Other folders stay shut, and other rows unaggregated."""
+    wanted = months.select("system_id", period().cast("timestamp_ntz").alias("measured_on"))
+    span = months.agg(F.min(period()), F.add_months(F.max(period()), 1)).first()
+    start, end = (moment or date.min for moment in span)
+    in_span = (F.col("measured_on") >= wall_clock(start)) & (F.col("measured_on") < wall_clock(end))
+    nearby = store.telemetry_as_stored.read(near=wanted).where(in_span)
+    return monthly_performance(among(nearby, wanted, "system_id", F.unix_date(month_start("measured_on"))), policy)
+
+
 def _store(report: DataFrame, store: Warehouse) -> ReportRun:
     store.report.replace(report)
     stored = store.report.read()

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import month_start, year_and_month
+from sunledger.functions.clock import date_of, month_start, year_and_month
+from sunledger.operators.lookup import among, broadcast_if_small
 from sunledger.schemas import INCIDENT_UPDATES, READING_KEY, READINGS, SYSTEMS
 from sunledger.sources.logger_files import LINE_ORDER
 
@@ -28,13 +29,17 @@ def latest_delivered(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, READING_KEY, ["received_at", *LINE_ORDER]).select(*READINGS.names)
 
 
-def delivery_effects(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each system and month, how many of the delivered keys are new to the store and how many it has."""
-    known = stored.select(*READING_KEY).distinct().withColumn("known", F.lit(True))
-    return (
-        delivered.join(known, READING_KEY, "left")
-        .groupBy("system_id", *year_and_month("measured_on"))
-        .agg(F.count_if(F.col("known").isNull()).alias("inserted_keys"), F.count("known").alias("updated_keys"))
+def with_known(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add whether each delivered key is ``known`` to the store. Only the delivered days of the store are shuffled."""
+    same_days = among(stored.select(*READING_KEY), delivered, "system_id", F.unix_date(date_of("measured_on")))
+    known = same_days.distinct().withColumn("known", F.lit(True))
+    return delivered.join(known, READING_KEY, "left").fillna(False, ["known"])
+
+
+def delivery_effects(delivered: DataFrame) -> DataFrame:
+    """For each system and month, how many of the keys of ``with_known`` are new to the store and how many it has."""
+    return delivered.groupBy("system_id", *year_and_month("measured_on")).agg(
+        F.count_if(~F.col("known")).alias("inserted_keys"), F.count_if("known").alias("updated_keys")
     )
 
 
@@ -56,7 +61,7 @@ def ticket_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
         ticket = F.struct(*INCIDENT_UPDATES.names)
         return tickets.select("ticket_id", ticket.alias(name), F.struct(*version).alias(f"{name}_version"))
 
-    concerned = stored.join(updates.select("ticket_id").distinct(), "ticket_id", "semi")
+    concerned = stored.join(broadcast_if_small(updates.select("ticket_id").distinct()), "ticket_id", "semi")
     return (
         as_struct(latest_per_key(updates, ["ticket_id"], version), "after")
         .join(as_struct(concerned, "before"), "ticket_id", "left")

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import year_and_month
 from sunledger.functions.numeric import or_zero
+from sunledger.jobs.ingest import copy_telemetry
+from sunledger.jobs.nightly import update_fleet
+from sunledger.jobs.records import copy_tickets
 from sunledger.jobs.report import build_report, restate_report, run_from_raw_files
+from sunledger.jobs.upkeep import curate_readings
 from sunledger.plans import compliance, contracts, reconciliation
 from sunledger.plans.changes import INSERTED, KEPT, missed_first_edition
 from sunledger.plans.energy import time_weighted_energy
 from sunledger.queries.ingest import unpack_deliveries
+from sunledger.queries.records import unpack_export
 from sunledger.schemas import MONTH_KEY
 from sunledger.scratch import checkpoint, new_run_folder
 from sunledger.sources.warehouse import Warehouse
@@ -80,6 +86,46 @@ def refresh_report_late_readings(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def nightly_fleet_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all three feeds to a copy of the warehouse, and return its report beside each row's earlier verdict."""
+    fleet, store = Warehouse(spark, data_dir), Warehouse(spark, new_run_folder(spark, "nightly"))
+    copy_telemetry(spark, data_dir, store.folder, split_by="month")
+    copy_tickets(spark, data_dir, store.folder)
+    store.systems.replace(fleet.systems.read())
+    store.contracts.replace(fleet.contracts.read())
+    verdicts = F.col("overall_status").alias("previous_status"), F.col("fleet_risk_score").alias("previous_score")
+    previous = checkpoint(build_report(spark, data_dir, data_dir, store.folder).report.select(*MONTH_KEY, *verdicts))
+
+    raw_folder, export = unpack_deliveries(spark, data_dir), unpack_export(spark, data_dir)
+    report = update_fleet(spark, store.folder, raw_folder, data_dir, export, fleet.telemetry_files.read())
+    return report.join(previous, MONTH_KEY, "left")
+
+
+def curate_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings without bad values, and set each month's figures and verdict against the raw ones."""
+    fleet, store = Warehouse(spark, data_dir), Warehouse(spark, new_run_folder(spark, "curated"))
+    curate_readings(spark, data_dir, store.folder)
+
+    def judged(readings: DataFrame, edition: str, *figures: str) -> DataFrame:
+        monthly = checkpoint(compliance.monthly_performance(readings))
+        verdicts = compliance.compliance_summary(monthly, fleet.contracts.read())
+        status = verdicts.select(*MONTH_KEY, F.col("overall_status").alias(f"{edition}_status"))
+        counted = monthly.select(*MONTH_KEY, F.col("total_intervals").alias(f"{edition}_rows"), *figures)
+        return counted.join(status, MONTH_KEY, "left")
+
+    figures = "total_ac_energy_kwh", "avg_irradiance", "uptime_pct"
+    bad = {"bad_power": "ac_power", "bad_irradiance": "poa_irradiance"}
+    quarantined = store.quarantined_values.read().groupBy("system_id", *year_and_month("measured_on"))
+    bad_counts = quarantined.agg(*[F.count_if(F.col("sensor") == sensor).alias(name) for name, sensor in bad.items()])
+    return (
+        judged(fleet.telemetry.read(), "raw")
+        .join(judged(store.telemetry.read(), "curated", *figures), MONTH_KEY)
+        .join(bad_counts, MONTH_KEY, "left")
+        .fillna(0, list(bad))
+        .select(*MONTH_KEY, "raw_rows", "curated_rows", *bad, *figures, "raw_status", "curated_status")
+    )
+
+
 def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The systems that get no report row, and what each one lacks."""
     fleet = Warehouse(spark, data_dir)
@@ -110,7 +156,7 @@ def sla_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the energy that each month is heading for and whether its uptime promise can still be kept."""
+    """Day by day, the energy that each month is heading for, and its uptime if no further fault comes."""
     fleet = Warehouse(spark, data_dir)
     return contracts.month_outlook(fleet.telemetry.read(), fleet.contracts.read())
 

@@ -1,18 +1,24 @@
-"""The dashboard's views of the report and the tickets. The report is computed afresh from the readings."""
+"""The dashboard's views of the report and the tickets.
+
+They read the warehouse's stored report. Only if it has none is the report computed from the readings.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sunledger.jobs.dashboard import export_heatmap, refresh_dashboard
+from sunledger.jobs.dashboard import Choices, Dashboard, export_heatmap, refresh_dashboard
+from sunledger.jobs.report import build_report
 from sunledger.plans import heatmap, overview, sites, trends
 from sunledger.plans import incident_board as board
 from sunledger.plans.compliance import compliance_report
 from sunledger.plans.incident_board import Selection
-from sunledger.policy import SEVERITIES
+from sunledger.policy import SEVERITIES, CompliancePolicy
 from sunledger.scratch import checkpoint, new_run_folder
 from sunledger.sources.warehouse import Warehouse
 
@@ -24,6 +30,30 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(spark, store.folder, data_dir, store.folder)
 
 
+def serve_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    readings_per_hour: float = 2,
+    start: date = date(2024, 2, 15),
+    end: date = date(2024, 11, 1),
+    severities: Sequence[str] = ("P1", "P2"),
+) -> DataFrame:
+    """Store a report and the tickets, and list the figures of five views by default and under one set of choices.
+
+    Besides the given dates and severities, those are the last site by name and the systems with the worst scores.
+    """
+    store = Warehouse(spark, new_run_folder(spark, "dashboard"))
+    run = build_report(spark, data_dir, data_dir, store.folder, CompliancePolicy(readings_per_hour))
+    store.incidents.replace(Warehouse(spark, data_dir).incidents.read())
+    last_site = run.report.agg(F.max("system_name")).first()[0]
+    chosen = Choices(last_site, start, end, Selection(severities, [row.system_id for row in run.worst_systems]))
+    figures = [
+        _figures(Dashboard.open(spark, store.folder, store.folder, choices)).select(F.lit(name).alias("selection"), "*")
+        for name, choices in (("default", Choices()), ("chosen", chosen))
+    ]
+    return reduce(DataFrame.unionByName, figures)
+
+
 def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of all judged months is compliant, at risk or in breach."""
     return overview.status_share(_report(spark, data_dir))
@@ -62,12 +92,17 @@ def compliance_trend(
 
 
 def compliance_rates_in_range(
-    spark: SparkSession, data_dir: str, start: date | None = date(2023, 3, 15), end: date | None = date(2024, 10, 1)
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Monthly compliance shares in a date range; None stands for the report's first or last month."""
     return trends.compliance_rates_in_range(_report(spark, data_dir), start, end)
 
 
+def compliance_rates_in_example_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A worked example of a range. Only a month's first day is tested, so March 2023 is out and October 2024 in."""
+    return compliance_rates_in_range(spark, data_dir, date(2023, 3, 15), date(2024, 10, 1))
+
+
 def breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive months in breach."""
     return trends.breach_streaks(_report(spark, data_dir))
@@ -115,7 +150,11 @@ def site_profiles(spark: SparkSession, data_dir: str, system_id: int | None = No
 
 def site_drilldown(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """One site's monthly uptime and energy against its contract; by default the first site by name."""
-    return sites.site_drilldown(_report(spark, data_dir), name)
+    fleet, report = Warehouse(spark, data_dir), _report(spark, data_dir)
+    if fleet.report.exists():
+        return sites.site_drilldown(report, name)
+    system_id = sites.resolve_from_records(fleet.telemetry.read(), fleet.systems.read(), fleet.contracts.read(), name)
+    return sites.site_series(report, system_id)
 
 
 def site_incident_history(spark: SparkSession, data_dir: str, system_id: int | None = None) -> DataFrame:
@@ -150,4 +189,25 @@ def incident_kpis_by_system(spark: SparkSession, data_dir: str, severities: Sequ
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Warehouse(spark, data_dir)
+    if fleet.report.exists() or fleet.report.is_half_written():
+        return fleet.report.read()
     return compliance_report(fleet.telemetry.read(), *fleet.records())
+
+
+def _figures(dashboard: Dashboard) -> DataFrame:
+    """A row for each number that five of the views show."""
+    shown = {
+        "fleet_kpis": (F.lit("fleet"), "total_systems pct_compliant active_breaches avg_risk_score"),
+        "worst_systems": (F.col("system_id"), "mean_score"),
+        "compliance_rates_in_range": (F.col("period"), "overall_compliant uptime_compliant energy_compliant"),
+        "site_drilldown": (F.col("period"), "uptime_percent sla_percent energy_actual_kwh energy_expected_kwh"),
+        "incident_board": (F.col("ticket_id"), "response_hrs resolution_hrs"),
+    }
+
+    def listed(name: str, item: Column, metrics: list[str]) -> DataFrame:
+        labels = F.lit(name).alias("view_name"), item.cast("string").alias("item")
+        numbers = dashboard.view(name).select(*labels, *(F.col(metric).cast("double") for metric in metrics))
+        return numbers.unpivot(["view_name", "item"], metrics, "metric", "metric_value")
+
+    views = [listed(name, item, metrics.split()) for name, (item, metrics) in shown.items()]
+    return reduce(DataFrame.unionByName, views)

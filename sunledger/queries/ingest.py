@@ -7,8 +7,8 @@ from sunledger.functions.readings import is_online
 from sunledger.jobs import ingest
 from sunledger.plans import ingest_profile
 from sunledger.plans.compliance import monthly_performance
-from sunledger.schemas import MONTH_KEY, READING_KEY
-from sunledger.scratch import cached, new_run_folder
+from sunledger.schemas import MONTH_KEY, READING_KEY, TELEMETRY
+from sunledger.scratch import new_run_folder
 from sunledger.sources import logger_files
 from sunledger.sources.file_tree import FileSet, unpack_archive
 from sunledger.sources.warehouse import Warehouse
@@ -44,8 +44,8 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that ingest cannot accept, and return them with their place and the reason."""
     quarantine = Warehouse(spark, new_run_folder(spark, "quarantine")).rejected_lines
-    with cached(logger_files.read_pieces(_delivered_files(spark, data_dir))) as pieces:
-        quarantine.replace(logger_files.rejected_lines(pieces))
+    with logger_files.parsed_once(_delivered_files(spark, data_dir)) as lines:
+        quarantine.replace(logger_files.rejected_lines(lines))
     return quarantine.read()
 
 
@@ -92,8 +92,9 @@ def merge_telemetry_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the stored readings to one per system and time, and return the compacted table."""
-    return ingest.compact_readings(spark, data_dir, new_run_folder(spark, "compacted"))
+    """Compact the stored readings to one per system and time, and return the compacted table's main columns."""
+    compacted = ingest.compact_readings(spark, data_dir, new_run_folder(spark, "compacted"))
+    return compacted.select(*TELEMETRY.names, "copies")
 
 
 def _delivered_files(spark: SparkSession, data_dir: str) -> FileSet:

@@ -1,28 +1,30 @@
 """The fleet's records: the system catalog, contracts and tickets, and access to them by name."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.jobs import records
-from sunledger.jobs.publish import audit_published, publish_warehouse
-from sunledger.plans.changes import INSERTED, KEPT, UPDATED
+from sunledger.jobs.publish import audit_published, publish_warehouse, save_in_database
+from sunledger.plans.changes import INSERTED, KEPT, UPDATED, missed_first_edition
 from sunledger.policy import DEFAULT_TERMS, StandardTerms
-from sunledger.schemas import INCIDENTS
-from sunledger.scratch import new_run_folder
+from sunledger.schemas import INCIDENTS, MONTH_KEY
+from sunledger.scratch import checkpoint, new_run_folder
 from sunledger.sources.file_tree import unpack_archive
-from sunledger.sources.warehouse import Warehouse
+from sunledger.sources.warehouse import Warehouse, with_status
 
 
 def load_system_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived catalog export into a new systems table, and return it."""
-    return records.load_catalog(spark, _unpack_export(spark, data_dir), new_run_folder(spark, "catalog"))
+    return records.load_catalog(spark, unpack_export(spark, data_dir), new_run_folder(spark, "catalog"))
 
 
 def refresh_system_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export into a copy of the systems, and tell what is new, changed, missing or contradictory."""
     store = Warehouse(spark, new_run_folder(spark, "catalog"))
     store.systems.replace(Warehouse(spark, data_dir).systems.read())
-    return records.refresh_catalog(spark, _unpack_export(spark, data_dir), store.folder)
+    return records.refresh_catalog(spark, unpack_export(spark, data_dir), store.folder)
 
 
 def issue_contracts(spark: SparkSession, data_dir: str, terms: StandardTerms = DEFAULT_TERMS) -> DataFrame:
@@ -49,5 +51,44 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_published(spark, publish_warehouse(spark, data_dir, data_dir))
 
 
-def _unpack_export(spark: SparkSession, data_dir: str) -> str:
+def reopen_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the warehouse without its late readings, then add them from a new session that knows only the names.
+
+    Returns what that session's views show. Without a ``database``, one is made for the run and dropped after it.
+    """
+    fleet, trial = Warehouse(spark, data_dir), Warehouse(spark, new_run_folder(spark, "reopen"))
+    if database:
+        return _reopened(fleet, trial, database)
+    own = f"sunledger_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {own} LOCATION {{folder}}", folder=f"{trial.folder}/database")
+    try:
+        return _reopened(fleet, trial, own)
+    finally:
+        spark.sql(f"DROP DATABASE {own} CASCADE")
+
+
+def _reopened(fleet: Warehouse, trial: Warehouse, database: str) -> DataFrame:
+    on_time = with_status(fleet.telemetry_by_system.read()).where(~missed_first_edition())
+    save_in_database(database, on_time, *fleet.records())
+
+    later = fleet.spark.newSession()
+    later.catalog.setCurrentDatabase(database)
+    counted = later.table("monthly_performance").select(*MONTH_KEY, F.col("total_intervals").alias("intervals_before"))
+    before = checkpoint(counted)
+    readings = with_status(Warehouse(later, fleet.folder).telemetry_by_system.read())
+    readings.where(missed_first_edition()).write.insertInto("performance")
+    after = (
+        later.table("monthly_performance")
+        .join(later.table("compliance_summary").select(*MONTH_KEY, "overall_status"), MONTH_KEY, "left")
+        .join(before, MONTH_KEY, "left")
+        .fillna(0, ["intervals_before"])
+        .select(*before.columns, "total_intervals", "total_ac_energy_kwh", "uptime_pct", "overall_status")
+    )
+    shown = trial.table("shown", after.schema)
+    shown.replace(after)
+    return shown.read()
+
+
+def unpack_export(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived catalog export as a folder, and return its path."""
     return unpack_archive(Warehouse(spark, data_dir).catalog_files.read(), new_run_folder(spark, "export"))

@@ -1,4 +1,3 @@
 -- uses: compliance_rates
 SELECT *, min(period) OVER () AS first_period, max(period) OVER () AS last_period
 FROM compliance_rates
-QUALIFY period BETWEEN DATE '2023-03-15' AND DATE '2024-10-01'

@@ -1,12 +1,11 @@
 -- uses: monthly_performance
--- A grade counts the thresholds that a figure is below: none, only the comfortable level, or the promise too.
-WITH graded AS (
-    SELECT *, ['COMPLIANT', 'AT_RISK', 'BREACH'] AS verdicts,
-           len([t FOR t IN [uptime_sla_pct, uptime_sla_pct + 0.02] IF uptime_pct < t]) AS uptime_grade,
-           len([t FOR t IN [min_monthly_kwh, min_monthly_kwh * 1.05] IF total_ac_energy_kwh < t]) AS energy_grade
-    FROM monthly_performance JOIN contracts USING (system_id)
-)
-SELECT system_id, year, month, uptime_pct, verdicts[uptime_grade + 1] AS uptime_status,
+SELECT system_id, year, month, uptime_pct,
+       CASE WHEN uptime_pct < uptime_sla_pct THEN 'BREACH'
+            WHEN uptime_pct < uptime_sla_pct + 0.02 THEN 'AT_RISK' ELSE 'COMPLIANT' END AS uptime_status,
        total_ac_energy_kwh AS energy_actual_kwh, min_monthly_kwh AS energy_expected_kwh,
-       verdicts[energy_grade + 1] AS energy_status, verdicts[greatest(uptime_grade, energy_grade) + 1] AS overall_status
-FROM graded
+       CASE WHEN total_ac_energy_kwh < min_monthly_kwh THEN 'BREACH'
+            WHEN total_ac_energy_kwh < min_monthly_kwh * 1.05 THEN 'AT_RISK' ELSE 'COMPLIANT' END AS energy_status,
+       CASE WHEN uptime_status = 'BREACH' OR energy_status = 'BREACH' THEN 'BREACH'
+            WHEN uptime_status = 'AT_RISK' OR energy_status = 'AT_RISK' THEN 'AT_RISK'
+            ELSE 'COMPLIANT' END AS overall_status
+FROM monthly_performance JOIN contracts USING (system_id)

@@ -1,11 +1,15 @@
 """The streaming jobs, each backfilled from the warehouse's history; the query returns the table it ends with."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import year_and_month
+from sunledger.functions.parsing import parse_number
 from sunledger.functions.readings import is_online, nominal_kwh, reading_date
 from sunledger.jobs.records import copy_tickets
-from sunledger.scratch import new_run_folder
+from sunledger.jobs.upkeep import merge_small_files
+from sunledger.schemas import MONTH_KEY, SENSORS, TICKET_METRICS
+from sunledger.scratch import checkpoint, new_run_folder
 from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming import alerts, ingest, status, tickets
 from sunledger.streaming.replay import FileReplay, TableReplay, backfill
@@ -13,25 +17,29 @@ from sunledger.streaming.replay import FileReplay, TableReplay, backfill
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the logger files as they were delivered, and return the stored rows and energy by system and date."""
-    files, store = FileReplay(Warehouse(spark, data_dir).telemetry_files.read()), _new_store(spark)
-    backfill(lambda: ingest.start_file_ingest(files.raw_folder, store), files)
-    return (
-        ingest.ingested_table(store)
-        .read()
-        .groupBy("system_id", reading_date())
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_online()).alias("online_rows"),
-            F.sum(nominal_kwh()).alias("energy_kwh"),
-        )
-    )
+    return _streamed_store(spark, data_dir).telemetry.read().groupBy("system_id", reading_date()).agg(*_totals())
+
+
+def compact_streamed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of a streamed store, and return each month's figures and its files before and after."""
+    store = _streamed_store(spark, data_dir)
+
+    def by_month() -> GroupedData:
+        return store.telemetry_as_stored.read_with_files().groupBy("system_id", *year_and_month("measured_on"))
+
+    before = checkpoint(by_month().agg(F.count_distinct("data_file").alias("files_before")))
+    merge_small_files(spark, store.folder)
+    values = F.concat(F.array(*SENSORS), F.transform(F.map_values("other_sensors"), parse_number))
+    numeric_values = F.sum(F.size(F.array_compact(values))).alias("numeric_values")
+    after = by_month().agg(*_totals(), numeric_values, F.count_distinct("data_file").alias("files_after"))
+    return after.join(before, MONTH_KEY).select(*after.columns[:-1], "files_before", "files_after")
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once, although loggers send some again."""
     readings, store = _replayed_readings(spark, data_dir), _new_store(spark)
     backfill(lambda: ingest.start_distinct_readings(readings.stream, store), readings)
-    return ingest.distinct_table(store).read().drop("batch_id")
+    return ingest.distinct_table(store).read()
 
 
 def stream_compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +55,7 @@ def stream_uptime_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, store = _replayed_readings(spark, data_dir), _new_store(spark)
     contracts = Warehouse(spark, data_dir).contracts.read()
     backfill(lambda: status.start_uptime_windows(readings.stream, contracts, store), readings)
-    return status.windows_table(store).read()
+    return status.windows_table(store).read().select(*status.UPTIME_WINDOWS.names)
 
 
 def stream_system_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +78,7 @@ def stream_ticket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     copy_tickets(spark, data_dir, store.folder)
     updates = TableReplay(fleet.incident_updates.read(), "update_id")
     backfill(lambda: tickets.start_ticket_metrics(updates.stream, fleet.contracts.read(), store), updates)
-    return tickets.metrics_table(store).read()
+    return tickets.metrics_table(store).read().select(*TICKET_METRICS.names)
 
 
 def stream_ticket_fault_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +89,20 @@ def stream_ticket_fault_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.matches_table(store).read().drop("created_at")
 
 
+def _streamed_store(spark: SparkSession, data_dir: str) -> Warehouse:
+    files, store = FileReplay(Warehouse(spark, data_dir).telemetry_files.read()), _new_store(spark)
+    backfill(lambda: ingest.start_file_ingest(files.raw_folder, store), files)
+    return store
+
+
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.count_if(is_online()).alias("online_rows"),
+        F.sum(nominal_kwh()).alias("energy_kwh"),
+    ]
+
+
 def _replayed_readings(spark: SparkSession, data_dir: str) -> TableReplay:
     return TableReplay(Warehouse(spark, data_dir).telemetry.read(), "received_at")
 

@@ -39,6 +39,8 @@ READINGS = table_schema(TELEMETRY, status=STRING, other_sensors=T.MapType(STRING
 
 REJECTED_LINES = table_schema(file_path=STRING, line_no=LONG, line_text=STRING, reason=STRING)
 
+QUARANTINED_VALUES = table_schema(system_id=LONG, measured_on=TIMESTAMP, sensor=STRING, value=DOUBLE, reason=STRING)
+
 CATALOG_FILES = table_schema(file_path=STRING, file_text=STRING)
 
 TELEMETRY_FILES = table_schema(CATALOG_FILES, delivered_at=TIMESTAMP)

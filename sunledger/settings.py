@@ -26,6 +26,10 @@ DENSE_DAY_ROWS = Setting("spark.sunledger.denseDayRows", 100_000)
 # Raw files larger than this are read in pieces by several tasks.
 FILE_PIECE_BYTES = Setting("spark.sunledger.filePieceBytes", 1 << 20)
 
+# Into how many buckets of systems or tickets a new table is split, so that a change rewrites only its own.
+# A stored table keeps the number it began with. Choose it so that a bucket of one month is a few files.
+BUCKETS = Setting("spark.sunledger.buckets", 8)
+
 # How many systems of one site are compared with each other in one in-memory tile.
 OVERLAP_TILE_SIZE = Setting("spark.sunledger.overlapTileSize", 1024)
 

@@ -8,6 +8,7 @@ headers, and no line is shuffled to be parsed.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sunledger.functions.numeric import or_zero
 from sunledger.functions.parsing import computed_once, csv_fields, parse_integer, parse_number, parse_time, sensor_name
 from sunledger.schemas import READING_KEY, SENSORS, table_schema
+from sunledger.scratch import written
 from sunledger.sources.file_tree import FileSet, list_files
 from sunledger.sources.warehouse import with_status
 from sunledger.tasks.files import PIECE_TEXT, read_text_pieces
@@ -66,6 +68,10 @@ def split_lines(pieces: DataFrame) -> DataFrame:
 
     The id in the line wins over the one in the path. Either of the two is null if it cannot be made out.
     """
+    return _all_lines(pieces).where(F.col("line_text") != "")
+
+
+def _all_lines(pieces: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(F.col("header")), sensor_name)
     other_names = F.array_except("names", F.lit(_DECLARED))
     layout = computed_once(
@@ -75,10 +81,9 @@ def split_lines(pieces: DataFrame) -> DataFrame:
         folder_id=folder_system_id(),
     )
     return (
-        pieces.select("file_path", "delivered_at", "piece_start", "text", computed_once(names=names))
+        pieces.select("*", computed_once(names=names))
         .select("*", layout)
         .select("*", F.posexplode(F.split("text", "\n")).alias("line_index", "line_text"))
-        .where(F.col("line_text") != "")
         .select("*", computed_once(fields=csv_fields(F.col("line_text"))))
         .select(
             "*",
@@ -87,7 +92,7 @@ def split_lines(pieces: DataFrame) -> DataFrame:
                 system_id=F.coalesce(parse_integer(_field("system_id")), "folder_id"),
             ),
         )
-        .drop("text")
+        .drop("text", "header", "piece_end")
     )
 
 
@@ -96,48 +101,51 @@ def is_accepted() -> Column:
     return F.col("measured_on").isNotNull() & F.col("system_id").isNotNull()
 
 
-def accepted_readings(pieces: DataFrame) -> DataFrame:
-    """The cleaned readings, repeats included, each with the ``LINE_ORDER`` columns of its line."""
-    other_values = F.transform("others_at", lambda position: F.nullif(F.trim(F.get("fields", position)), F.lit("")))
-    readings = (
-        split_lines(pieces)
-        .where(is_accepted())
-        .select(
-            *READING_KEY,
-            *[parse_number(_field(name)).alias(name) for name in SENSORS],
-            (F.col("inverter_error_code_at") >= 0).alias("has_error_code"),
-            F.col("delivered_at").alias("received_at"),
-            F.map_from_arrays("other_names", other_values).alias("other_sensors"),
-            *LINE_ORDER,
-        )
-    )
-    return with_status(readings)
-
-
-def rejected_lines(pieces: DataFrame) -> DataFrame:
-    """The lines without a usable time or system, with their line number and the reason.
+def parse_lines(pieces: DataFrame) -> DataFrame:
+    """Every line, parsed once, with its ``LINE_ORDER`` columns: a reading, or else its text and a ``reason``.
 
-    ``pieces`` is read twice, for the lines and for their numbers, so cache it.
+    Blank lines have neither. They stay, so that every piece has a first line to carry its count of lines.
     """
+    other_values = F.transform("others_at", lambda position: F.nullif(F.trim(F.get("fields", position)), F.lit("")))
     reason = (
-        F.when(F.col("measured_on_at") < 0, "no_time_column")
+        F.when(is_accepted() | (F.col("line_text") == ""), None)
+        .when(F.col("measured_on_at") < 0, "no_time_column")
         .when(or_zero(F.length(F.trim(_field("measured_on")))) == 0, "missing_time")
         .when(F.col("measured_on").isNull(), "bad_time")
         .otherwise("no_system_id")
     )
+    return _all_lines(pieces).select(
+        *READING_KEY,
+        *[parse_number(_field(name)).alias(name) for name in SENSORS],
+        (F.col("inverter_error_code_at") >= 0).alias("has_error_code"),
+        F.col("delivered_at").alias("received_at"),
+        F.map_from_arrays("other_names", other_values).alias("other_sensors"),
+        *LINE_ORDER,
+        reason.alias("reason"),
+        F.when(~is_accepted(), F.col("line_text")).alias("line_text"),
+        "header_lines",
+        "lines",
+    )
+
+
+def parsed_once(files: FileSet) -> AbstractContextManager[DataFrame]:
+    """The files' ``parse_lines`` as a staged table, from which readings, rejects and counts can all be taken."""
+    return written(parse_lines(read_pieces(files)))
+
+
+def accepted_readings(lines: DataFrame) -> DataFrame:
+    """The cleaned readings among ``parse_lines``, repeats included, each with its ``LINE_ORDER`` columns."""
+    return with_status(lines.where(is_accepted()).drop("reason", "line_text", "header_lines", "lines"))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Those of ``parse_lines`` without a usable time or system, with their line number and the reason."""
     earlier_pieces = Window.partitionBy("file_path").orderBy("piece_start").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.col("header_lines") + or_zero(F.sum("lines").over(earlier_pieces))
-    return (
-        split_lines(pieces)
-        .where(~is_accepted())
-        .join(pieces.select("file_path", "piece_start", lines_before.alias("lines_before")), LINE_ORDER[:2])
-        .select(
-            "file_path",
-            (F.col("lines_before") + F.col("line_index") + 1).alias("line_no"),
-            "line_text",
-            reason.alias("reason"),
-        )
-    )
+    pieces = lines.where(F.col("line_index") == 0).select(*LINE_ORDER[:2], lines_before.alias("lines_before"))
+    line_no = F.col("lines_before") + F.col("line_index") + 1
+    rejects = lines.where(F.col("reason").isNotNull()).join(pieces, LINE_ORDER[:2])
+    return rejects.select("file_path", line_no.alias("line_no"), "line_text", "reason")
 
 
 def with_sensor_columns(readings: DataFrame, **types: str) -> DataFrame:

@@ -1,13 +1,14 @@
-"""A plain Parquet table with a declared schema, and the three ways in which jobs change one.
+"""A plain Parquet table with a declared schema, and the ways in which jobs change one.
 
-A table has one writer at a time. Any Parquet reader can read it.
+A table has one writer at a time. Any Parquet reader can read it. Notes beside the table tell when a change was
+cut short, and until it is finished ``read`` refuses the table rather than return part of it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,13 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.errors import MissingInputError, SunledgerError
-from sunledger.operators.lookup import lookup
+from sunledger.operators.lookup import broadcast_if_small, lookup
 from sunledger.sources.location import Location
 
+# Deals rows out to the tasks that write them.
+Arrangement = Callable[[DataFrame], DataFrame]
+
 # Files in a staged change: the first says that it is complete, the second that the table has it.
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
+# Notes beside the table: an overwrite is under way, and the name of the last batch that was appended.
+_REPLACING = "replacing"
+_REPLACING_FOLDERS = "replacing_folders"
+_LAST_BATCH = "last_batch"
+
+# One task rewrites this much sooner than it could be shuffled to several.
+_ONE_WRITER_BYTES = 32 << 20
+_ONE_WRITER_FOLDERS = 8
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; absent ones are null."""
@@ -31,12 +44,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _in_even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give each task an equal stretch of ``order``: a small folder gets one file, and a large one many writers.
-
-    Rows that tie are told apart by the partition they come from, so even copies of one row are spread.
-    """
-    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+def as_they_lie(rows: DataFrame) -> DataFrame:
+    """The arrangement for rows that are already gathered by folder, which saves shuffling them."""
+    return rows
 
 
 @dataclass(frozen=True)
@@ -60,63 +70,81 @@ class StoredTable:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def stored_levels(self) -> list[str] | None:
+        """The levels of folders that the stored rows lie in, or None if nothing is stored."""
+        place, levels = Location(self.spark, self.path), []
+        while (found := place.any_data_name()) and "=" in found:
+            place, levels = place / found, [*levels, found.partition("=")[0]]
+        return levels if found else None
+
     def fits_stored_layout(self) -> bool:
-        """Whether whatever is stored has the folders that ``split_by`` describes."""
-        place = Location(self.spark, self.path)
-        for level in [*self.split_by, ""]:
-            found = place.any_data_name()
-            if found is None or found.rpartition("=")[0] != level:
-                return found is None
-            place = place / found
-        return True
+        return self.stored_levels() in (None, list(self.split_by))
+
+    def is_half_written(self) -> bool:
+        return self._has_note(_REPLACING) or self._has_note(_REPLACING_FOLDERS) or bool(self._interrupted_changes())
 
     def require(self) -> StoredTable:
-        """This table, unless it was never written or the job that was replacing it has not finished."""
-        self._refuse_half_replaced()
+        """This table, unless it was never written or a job that was changing it has not finished."""
+        if self.is_half_written():
+            raise self._incomplete()
         Location(self.spark, self.path).require(f"table '{self.name}'")
         return self
 
-    def read(self) -> DataFrame:
-        """All rows. Raises ``MissingInputError`` rather than return part of a table."""
-        return self.spark.read.schema(self.schema).parquet(self.require().path).select(*self.schema.names)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those in the folders that the rows ``near`` belong in; no other folder is opened.
+
+        Raises ``MissingInputError`` rather than return part of a table.
+        """
+        return self.require()._scan_near(near) if near is not None else self.require()._scan()
+
+    def read_with_files(self) -> DataFrame:
+        """``read``, with the ``data_file`` that holds each row."""
+        stored = self.spark.read.schema(self.schema).parquet(self.require().path)
+        return stored.select(*self.schema.names, F.col("_metadata.file_path").alias("data_file"))
 
     def read_for_update(self, where: Column | None = None) -> DataFrame:
         """The rows that a writer builds on: none before the first write, and never half a change.
 
         ``where`` may name the folder columns, in which case other folders are not opened.
         """
-        self._prepare_for_change()
-        stored = self.spark.createDataFrame([], self.schema).limit(0).withColumns(dict(self.split_by))
-        if self.exists():
-            stored = self.spark.read.schema(stored.schema).parquet(self.path)
-        return (stored if where is None else stored.where(where)).select(*self.schema.names)
+        return self.recover()._scan(where)
 
     def folder_mates(self, rows: DataFrame) -> DataFrame:
-        """``read_for_update``, for just the top-level folders that ``rows`` belong in."""
-        if not self.split_by:
-            return self.read_for_update()
-        level = next(iter(self.split_by))
-        if level in self.schema.names:
-            # Folders named after a column, such as the system, can be too many to list.
-            return lookup(self.read_for_update(), rows.select(level).distinct(), level)
-        return self.read_for_update(F.col(level).isin(self._folders_of(rows)))
+        """``read_for_update``, for just the folders that ``rows`` belong in."""
+        return self.recover()._scan_near(rows)
+
+    def recover(self) -> StoredTable:
+        """This table, ready for a writer: a staged change that an earlier one left undone is finished."""
+        if self._has_note(_REPLACING_FOLDERS):
+            raise self._incomplete()
+        self._finish_staged_changes()
+        return self
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Spark clears it first, so a note warns other jobs off until it is whole."""
-        writer, note = self._writer(rows, "static"), self._beside("replacing")
+        writer, note = self._writer(rows, "static"), self._beside(_REPLACING)
         note.write_text("")
         for change in self._interrupted_changes():
             (change / _APPLIED).write_text("")
-        writer.parquet(self.path)
+        self._overwrite(writer)
         note.remove()
 
-    def replace_folders(self, rows: DataFrame, gathered: bool = False) -> None:
+    def replace_folders(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Replace the folders for which there are ``rows``, and leave the files of all others untouched.
 
-        ``gathered`` says that a folder's rows already lie together, which saves shuffling them.
+        After a stop the table is refused until this is done again.
         """
-        self._prepare_for_change()
-        self._writer(rows, "dynamic", gathered).parquet(self.path)
+        self._finish_staged_changes()
+        self._overwrite(self._writer(rows, "dynamic", arrange))
+
+    def append(self, rows: DataFrame, batch: str | None = None, arrange: Arrangement | None = None) -> None:
+        """Add ``rows`` as new files, all or none. Nothing happens if ``batch`` names the last batch appended."""
+        self.recover()
+        if batch and self._has_note(_LAST_BATCH) and self._beside(_LAST_BATCH).read_text() == batch:
+            return
+        change = self._new_change()
+        self._writer(rows, "static", arrange).parquet(change.path)
+        self._commit(change, {"appends": True, "batch": batch})
 
     def upsert(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
         """Replace the stored rows that share a ``key`` with ``rows``, and drop those that share one with ``removed``.
@@ -125,48 +153,107 @@ class StoredTable:
         folder must be in ``removed`` with its old values. Both inputs are evaluated more than once;
         cache costly ones.
         """
+        self.recover()
         changed = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
-        kept = self.folder_mates(changed).join(changed.select(*key), list(key), "anti")
-        may_empty = self._folders_of(removed) if self.split_by and removed is not None else []
-        self._rewrite(kept.unionByName(conform(rows, self.schema)), may_empty)
-
-    def _folders_of(self, rows: DataFrame) -> list:
-        """The distinct top-level folder values, for a table split by month, where the calendar bounds them."""
-        outermost = next(iter(self.split_by.values()))
-        return [row[0] for row in rows.select(outermost).distinct().collect()]
+        folders = self._folders_of(changed) if self._has_listable_folders() else None
+        stored = self._scan_near(changed) if folders is None else self._scan(self._is_in(folders))
+        kept = stored.join(broadcast_if_small(changed.select(*key)), list(key), "anti")
+        change = self._stage(kept.unionByName(conform(rows, self.schema)))
+
+        may_empty = folders and removed is not None
+        emptied = sorted(set(folders) - set(self._folders_of(self._staged_rows(change)))) if may_empty else []
+        few_folders = not self.split_by or (folders is not None and len(folders) <= _ONE_WRITER_FOLDERS)
+        one_writer = few_folders and change.size_bytes() <= _ONE_WRITER_BYTES
+        self._commit(change, {"emptied": emptied}, (lambda staged: staged.coalesce(1)) if one_writer else None)
+
+    def rewrite_folders(self, rows: DataFrame, arrange: Arrangement) -> None:
+        """``replace_folders`` for rows that were derived from the table, so that a stop must not lose them."""
+        self.recover()._commit(self._stage(rows), {"emptied": []}, arrange)
+
+    def folder_name(self) -> Column:
+        """The folder that a row belongs in, relative to the table."""
+        return _folder_name(self.split_by)
+
+    def _has_listable_folders(self) -> bool:
+        """Months and buckets are bounded. Folders named after a column, such as the system, can be too many."""
+        return bool(self.split_by) and not set(self.split_by) & set(self.schema.names)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self.folder_name()).distinct().collect()]
+
+    def _is_in(self, folders: list[str]) -> Column:
+        return _folder_name({level: F.col(level) for level in self.split_by}).isin(folders)
+
+    def _scan(self, where: Column | None = None) -> DataFrame:
+        if not self.exists():
+            return conform(self.spark.range(0).drop("id"), self.schema)
+        if where is None:
+            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        with_folders = conform(self.spark.range(0).drop("id"), self.schema).withColumns(dict(self.split_by)).schema
+        return self.spark.read.schema(with_folders).parquet(self.path).where(where).select(*self.schema.names)
+
+    def _scan_near(self, rows: DataFrame) -> DataFrame:
+        if not self.split_by:
+            return self._scan()
+        if self._has_listable_folders():
+            return self._scan(self._is_in(self._folders_of(rows)))
+        (level,) = self.split_by
+        return lookup(self._scan(), rows.select(level).distinct(), level)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str, gathered: bool = False) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, overwrite_mode: str, arrange: Arrangement | None = None) -> DataFrameWriter:
         rows = conform(rows, self.schema).withColumns(dict(self.split_by))
+        rows = (arrange or self._in_even_ranges)(rows)
         if order := [*self.split_by, *self.sort_by]:
-            rows = (rows if gathered else _in_even_ranges(rows, order)).sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*order)
         return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*self.split_by)
 
-    def _rewrite(self, rows: DataFrame, may_empty: Sequence) -> None:
-        """Overwrite part of the table with rows that were derived from it.
+    def _in_even_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give each task an equal stretch of the order: a small folder gets one file, and a large one many writers.
 
-        A stop in the middle of an overwrite would lose the old rows, so the new ones are first
-        staged beside the table, where the next writer finds them and finishes the change.
+        Rows that tie are told apart by the partition they come from, so even copies of one row are spread.
         """
-        change = self._beside("staged") / uuid.uuid4().hex
+        if not (order := [*self.split_by, *self.sort_by]):
+            return rows
+        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+
+    def _overwrite(self, writer: DataFrameWriter) -> None:
+        note = self._beside(_REPLACING_FOLDERS)
+        note.write_text("")
+        writer.parquet(self.path)
+        note.remove()
+
+    def _new_change(self) -> Location:
+        return self._beside("staged") / uuid.uuid4().hex
+
+    def _stage(self, rows: DataFrame) -> Location:
+        change = self._new_change()
         rows.write.parquet(change.path)
-        emptied = set(may_empty) - set(self._folders_of(self._staged_rows(change))) if may_empty else set()
+        return change
+
+    def _commit(self, change: Location, steps: dict, arrange: Arrangement | None = None) -> None:
+        """Declare a staged change complete and apply it. After a stop, the next writer finds it and goes on."""
         draft = change / f"{_READY}.draft"
-        draft.write_text(json.dumps(sorted(map(str, emptied))))
+        draft.write_text(json.dumps(steps))
         draft.move_to(change / _READY)
-        self._apply(change)
+        self._apply(change, arrange)
         (change / _READY).remove()
         change.remove()
 
-    def _apply(self, change: Location) -> None:
+    def _apply(self, change: Location, arrange: Arrangement | None = None) -> None:
+        steps = json.loads((change / _READY).read_text())
+        if steps.get("appends"):
+            change.move_data_files_into(Location(self.spark, self.path), depth=len(self.split_by))
+            if steps["batch"]:
+                self._beside(_LAST_BATCH).write_text(steps["batch"])
+            return
         rows = self._staged_rows(change)
-        self._writer(rows, "dynamic").parquet(self.path)
-        for value in json.loads((change / _READY).read_text()):
-            (level,) = self.split_by
-            rows.limit(0).drop(level).write.mode("overwrite").parquet(f"{self.path}/{level}={value}")
-
-    def _prepare_for_change(self) -> None:
-        """Check that the table can be built on, and finish a change that an earlier writer left undone."""
-        self._refuse_half_replaced()
+        self._writer(rows, "dynamic", arrange).parquet(self.path)
+        for folder in steps["emptied"]:
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _finish_staged_changes(self) -> None:
+        if self._has_note(_REPLACING):
+            raise self._incomplete()
         if not self.fits_stored_layout():
             wanted = ", then ".join(self.split_by) or "nothing"
             raise SunledgerError(f"{self.path} must be split by {wanted} for this job")
@@ -174,17 +261,25 @@ class StoredTable:
             self._apply(change)
             (change / _APPLIED).write_text("")
 
-    def _refuse_half_replaced(self) -> None:
-        if self._beside("replacing").exists():
-            raise MissingInputError(f"table '{self.name}' is incomplete; the job that replaces it must finish first")
+    def _incomplete(self) -> MissingInputError:
+        return MissingInputError(f"table '{self.name}' is incomplete; the job that was writing it must finish first")
 
     def _interrupted_changes(self) -> list[Location]:
         staging = self._beside("staged")
         changes = [staging / name for name in staging.child_names()]
         return [change for change in changes if (change / _READY).exists() and not (change / _APPLIED).exists()]
 
+    def _has_note(self, suffix: str) -> bool:
+        return self._beside(suffix).exists()
+
     def _beside(self, suffix: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.{suffix}")
 
     def _staged_rows(self, change: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(change.path)
+
+
+def _folder_name(levels: Mapping[str, Column]) -> Column:
+    """As Spark spells it, with its own word for a null."""
+    values = (F.coalesce(value.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) for value in levels.values())
+    return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), value) for level, value in zip(levels, values)))

@@ -6,21 +6,25 @@ Jobs write the same layout that queries read, so one job's output folder is the
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger import schemas
-from sunledger.errors import SunledgerError
+from sunledger.errors import RepeatedKeyError, SunledgerError
 from sunledger.functions.clock import month_start
 from sunledger.functions.readings import is_offline, status_label
+from sunledger.settings import BUCKETS
 from sunledger.sources.location import Location
 from sunledger.sources.stored_table import StoredTable
 
 MONTH_FOLDER = "month_start"
+_NAMED_IDS = 5
 
 
 def by_system() -> dict[str, Column]:
@@ -31,8 +35,20 @@ def by_month(moment: Column | str) -> dict[str, Column]:
     return {MONTH_FOLDER: month_start(moment)}
 
 
-def by_batch() -> dict[str, Column]:
-    return {"batch_id": F.col("batch_id")}
+def in_buckets(table: StoredTable, column: str) -> StoredTable:
+    """Add a last level of folders by a hash of ``column``. The level's name holds the number of buckets."""
+    stored = re.search(r"bucket_of_(\d+)", "/".join(table.stored_levels() or []))
+    count = int(stored[1]) if stored else BUCKETS.of(table.spark)
+    return replace(table, split_by={**table.split_by, f"bucket_of_{count}": F.pmod(F.xxhash64(column), F.lit(count))})
+
+
+def require_unique_systems(**tables: DataFrame) -> None:
+    """Stop if a table repeats a ``system_id``, which would multiply the rows of whatever is joined to it."""
+    ids = [rows.select(F.lit(name).alias("table"), "system_id") for name, rows in tables.items()]
+    repeated = reduce(DataFrame.union, ids).groupBy("table", "system_id").count().where(F.col("count") > 1)
+    if found := repeated.orderBy(F.desc("table"), "system_id").take(_NAMED_IDS):
+        named = ", ".join(str(row.system_id) for row in found if row.table == found[0].table)
+        raise RepeatedKeyError(f"table '{found[0].table}' repeats system ids, such as {named}")
 
 
 def with_status(telemetry: DataFrame) -> DataFrame:
@@ -62,6 +78,12 @@ class Warehouse:
         """The systems, contracts and incidents, in the order in which the report takes them."""
         return self.systems.read(), self.contracts.read(), self.incidents.read()
 
+    def checked_records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """``records``, for a job that stores a report: no system may be registered or under contract twice."""
+        systems, contracts, incidents = self.records()
+        require_unique_systems(systems=systems, contracts=contracts)
+        return systems, contracts, incidents
+
     @property
     def telemetry(self) -> StoredTable:
         """The readings with the columns that every source of them has."""
@@ -74,13 +96,24 @@ class Warehouse:
 
     @property
     def telemetry_by_month(self) -> StoredTable:
-        """The readings with a folder per month, so that merging a delivery leaves other months untouched."""
-        return self.table("telemetry", schemas.READINGS, schemas.READING_KEY, by_month("measured_on"))
+        """The readings by month and bucket of systems, so that a correction rewrites just one such folder."""
+        by_months = self.table("telemetry", schemas.READINGS, schemas.READING_KEY, by_month("measured_on"))
+        return in_buckets(by_months, "system_id")
+
+    @property
+    def telemetry_as_stored(self) -> StoredTable:
+        """The readings in whichever of the two layouts they have."""
+        by_months = self.telemetry_by_month
+        return by_months if by_months.stored_levels() and by_months.fits_stored_layout() else self.telemetry_by_system
 
     @property
     def rejected_lines(self) -> StoredTable:
         return self.table("rejected_lines", schemas.REJECTED_LINES)
 
+    @property
+    def quarantined_values(self) -> StoredTable:
+        return self.table("quarantined_values", schemas.QUARANTINED_VALUES)
+
     @property
     def systems(self) -> StoredTable:
         return self.table("systems", schemas.SYSTEMS)
@@ -104,7 +137,7 @@ class Warehouse:
     @property
     def versioned_incidents(self) -> StoredTable:
         """The tickets with the id and time of the last update applied to each, null if there was none."""
-        return self.table("incidents", schemas.INCIDENT_UPDATES, split_by=by_month("created_at"))
+        return in_buckets(self.table("incidents", schemas.INCIDENT_UPDATES, ["ticket_id"]), "ticket_id")
 
     @property
     def incident_updates(self) -> StoredTable:

@@ -2,7 +2,7 @@
 
 Readings arrive days or weeks late and must still count, so no job sets a watermark. Where the state
 is no larger than the result, it lives in Spark's state store. Where it would grow with every
-reading, the job's own stored table is the state, and a batch opens only the months it concerns.
+reading, the job's own stored table is the state, and a batch opens only the folders it concerns.
 
 Every job writes a batch in a way that can be repeated, so it resumes after a stop without losing or
 doubling input. Its progress is kept in the warehouse beside its tables; keep or discard the two together.

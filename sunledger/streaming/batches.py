@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sunledger.scratch import cached
+from sunledger.operators.lookup import broadcast_if_small
+from sunledger.scratch import cached, written
 from sunledger.sources.location import Location
 from sunledger.sources.stored_table import StoredTable
 
@@ -18,15 +19,11 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below ``inbox``, as a stream with at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default a file source passes over a new file whose modification time is a week behind the newest.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return keep_old_files(reader).parquet(Location(spark, inbox).require("inbox").path)
-
-
-def keep_old_files(reader: DataStreamReader) -> DataStreamReader:
-    """By default a file source passes over a new file whose modification time is a week behind the newest."""
-    return reader.option("maxFileAge", "36500d")
+    return reader.parquet(Location(spark, inbox).require("inbox").path)
 
 
 def progress_of(table: StoredTable) -> Location:
@@ -34,6 +31,11 @@ def progress_of(table: StoredTable) -> Location:
     return Location(table.spark, f"{table.path}.progress")
 
 
+def batch_name(table: StoredTable, batch_id: int) -> str:
+    """Names a batch of the job that maintains ``table``. A job that starts afresh gives other names."""
+    return f"{(progress_of(table) / 'metadata').read_text().strip()} {batch_id}"
+
+
 def start(
     stream: DataFrame, table: StoredTable, write_batch: BatchWriter, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -65,3 +67,24 @@ def with_cached_batch(write_batch: BatchWriter) -> BatchWriter:
 def start_upserts(changed_rows: DataFrame, table: StoredTable, key: Sequence[str], every: str | None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes."""
     return start(changed_rows, table, with_cached_batch(lambda batch, _: table.upsert(batch, key)), every, "update")
+
+
+def add_to_counts(
+    table: StoredTable, changes: DataFrame, key: Sequence[str], batch_id: int, finish: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add a batch's ``changes``, a key and then whole numbers, to the stored counts of the same names.
+
+    ``finish`` derives the table's other columns from the counts. A row whose first count falls to 0 is removed.
+    Each row keeps the ``batch_id`` that last changed it, so a repeated batch adds nothing. ``changes`` is evaluated
+    more than once.
+    """
+    counts = [name for name in changes.columns if name not in key]
+    stored = table.folder_mates(changes).join(broadcast_if_small(changes.select(*key)), list(key), "semi")
+    sums = (
+        stored.unionByName(changes, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*[F.sum(name).alias(name) for name in counts], F.max("batch_id").alias("batch_id"))
+    )
+    with written(sums.where(~F.col("batch_id").eqNullSafe(batch_id)).withColumn("batch_id", F.lit(batch_id))) as totals:
+        is_left = F.col(counts[0]) > 0
+        table.upsert(finish(totals.where(is_left)), key, removed=totals.where(~is_left))

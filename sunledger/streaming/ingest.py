@@ -2,81 +2,76 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.functions.clock import from_epoch_micros
-from sunledger.schemas import LONG, MEASUREMENTS, READING_KEY, READINGS, REJECTED_LINES, table_schema
-from sunledger.scratch import cached
+from sunledger.functions.clock import date_of
+from sunledger.operators.lookup import among
+from sunledger.schemas import LONG, MEASUREMENTS, READING_KEY, STRING, TIMESTAMP, table_schema
+from sunledger.scratch import written
 from sunledger.sources import logger_files
 from sunledger.sources.file_tree import FileSet
 from sunledger.sources.location import Location
-from sunledger.sources.stored_table import StoredTable
-from sunledger.sources.warehouse import Warehouse, by_batch, by_month, by_system
-from sunledger.streaming.batches import keep_old_files, start, with_cached_batch
-
-
-def ingested_table(store: Warehouse) -> StoredTable:
-    return store.table("telemetry", table_schema(READINGS, batch_id=LONG), ["measured_on"], by_system() | by_batch())
+from sunledger.sources.stored_table import StoredTable, as_they_lie
+from sunledger.sources.warehouse import Warehouse, by_month
+from sunledger.streaming.batches import batch_name, progress_of, read_inbox, start, with_cached_batch
 
-
-def rejected_table(store: Warehouse) -> StoredTable:
-    return store.table("rejected_lines", table_schema(REJECTED_LINES, batch_id=LONG), split_by=by_batch())
+_MANIFEST = table_schema(file_path=STRING, size_bytes=LONG, delivered_at=TIMESTAMP)
 
 
 def distinct_table(store: Warehouse) -> StoredTable:
-    schema = table_schema(MEASUREMENTS, batch_id=LONG)
-    return store.table("distinct_readings", schema, READING_KEY, by_month("measured_on") | by_batch())
+    return store.table("distinct_readings", MEASUREMENTS, READING_KEY, by_month("measured_on"))
 
 
 def start_file_ingest(raw_folder: str, store: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the readings of each logger file that appears below ``raw_folder``, once, and set bad lines aside.
 
-    The stream only discovers files; they are read and cleaned as in a batch ingest. A batch has its
-    own folder under each system, so a repeated batch replaces itself. Files must appear complete,
-    for instance by being renamed from ``.tmp``. Spark's file stream takes a name that begins with
-    ``_`` or ``.`` for an unfinished upload, so unlike batch ingest it waits for such a file to be renamed.
+    Files are found, read and cleaned as in a batch ingest, and go to the same tables. The executors list the tree
+    and add the new paths to a manifest, which is what the stream reads. Files must appear complete, for instance
+    by being renamed from ``.tmp``. A running stream lists again after each batch, for the next one.
     """
     root = Location(store.spark, raw_folder).require("raw folder")
-    reader = keep_old_files(store.spark.readStream.format("binaryFile")).option("recursiveFileLookup", True)
-    new_files = (
-        reader.schema("path string, modificationTime timestamp, length long, content binary")
-        .load(root.path, pathGlobFilter="*.csv")
-        .select(
-            F.substr("path", F.lit(len(root.path) + 2)).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            from_epoch_micros(F.unix_micros("modificationTime")).alias("delivered_at"),
-        )
-        .where(logger_files.is_logger_file())
-    )
+    table = store.telemetry_as_stored
+    manifest = progress_of(table) / "manifest"
+    _announce_new_files(root, manifest)
 
     @with_cached_batch
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        with cached(logger_files.read_pieces(FileSet(root, files))) as pieces:
-            rejects, readings = logger_files.rejected_lines(pieces), logger_files.accepted_readings(pieces)
-            rejected_table(store).replace_folders(rejects.withColumn("batch_id", F.lit(batch_id)))
-            ingested_table(store).replace_folders(readings.withColumn("batch_id", F.lit(batch_id)), gathered=True)
+        batch = batch_name(table, batch_id)
+        if not files.isEmpty():
+            with logger_files.parsed_once(FileSet(root, files)) as lines:
+                store.rejected_lines.append(logger_files.rejected_lines(lines), batch)
+                table.append(logger_files.accepted_readings(lines), batch, as_they_lie)
+        if every:
+            _announce_new_files(root, manifest)
+
+    return start(read_inbox(store.spark, manifest.path, _MANIFEST), table, write_batch, every)
+
 
-    return start(new_files, ingested_table(store), write_batch, every)
+def _announce_new_files(root: Location, manifest: Location) -> None:
+    """Add a page with the files that no earlier page has. Even an empty page wakes a running stream."""
+    manifest.make_folder()
+    announced = root.spark.read.schema(_MANIFEST).option("recursiveFileLookup", True).parquet(manifest.path)
+    new_files = logger_files.find_logger_files(root.spark, root.path).files.join(announced, "file_path", "anti")
+    page = uuid.uuid4().hex
+    new_files.write.parquet((manifest / f"_{page}").path)
+    (manifest / f"_{page}").move_to(manifest / page)
 
 
 def start_distinct_readings(readings: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each reading once, however much later a logger sends it again. A changed value is a new reading.
 
-    ``dropDuplicates`` would keep every reading ever seen in the state store. The stored table already
-    has them, so a batch is checked against the earlier batches of just its own months.
+    ``dropDuplicates`` would keep every reading ever seen in the state store. The stored table already has them,
+    so a batch is checked against just its own systems and days there. That also makes a repeated batch harmless.
     """
     table = distinct_table(store)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first_sightings = (
-            table.folder_mates(batch)
-            .where(F.col("batch_id") < batch_id)
-            .unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
-            .groupBy(*MEASUREMENTS.names)
-            .agg(F.min("batch_id").alias("batch_id"))
-        )
-        table.replace_folders(first_sightings.where(F.col("batch_id") == batch_id))
+    def write_batch(batch: DataFrame, _: int) -> None:
+        same_days = among(table.folder_mates(batch), batch, "system_id", F.unix_date(date_of("measured_on")))
+        with written(batch.subtract(same_days)) as unseen:
+            table.append(unseen)
 
     return start(readings.select(*MEASUREMENTS.names), table, write_batch, every)

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import hours_between, period
-from sunledger.functions.numeric import share_where
 from sunledger.functions.readings import is_offline, is_online, status_label
+from sunledger.operators.lookup import lookup
 from sunledger.plans.compliance import compliance_summary, monthly_performance
 from sunledger.policy import DEFAULT_POLICY, CompliancePolicy
 from sunledger.schemas import BOOLEAN, COMPLIANCE_SUMMARY, DOUBLE, LONG, MONTH_KEY, TIMESTAMP, table_schema
+from sunledger.scratch import written
 from sunledger.sources.stored_table import StoredTable
-from sunledger.sources.warehouse import Warehouse, by_month
-from sunledger.streaming.batches import start_upserts
+from sunledger.sources.warehouse import Warehouse, by_month, in_buckets
+from sunledger.streaming.batches import add_to_counts, start, start_upserts
+
+UPTIME_WINDOWS = table_schema(
+    system_id=LONG, window_start=TIMESTAMP, reading_count=LONG, uptime_pct=DOUBLE, below_sla=BOOLEAN
+)
+_WINDOW_KEY = ["system_id", "window_start"]
 
 
 def summary_table(store: Warehouse) -> StoredTable:
@@ -22,10 +28,8 @@ def summary_table(store: Warehouse) -> StoredTable:
 
 
 def windows_table(store: Warehouse) -> StoredTable:
-    schema = table_schema(
-        system_id=LONG, window_start=TIMESTAMP, reading_count=LONG, uptime_pct=DOUBLE, below_sla=BOOLEAN
-    )
-    return store.table("uptime_windows", schema, ["system_id", "window_start"], by_month("window_start"))
+    schema = table_schema(UPTIME_WINDOWS, online_count=LONG, batch_id=LONG)
+    return in_buckets(store.table("uptime_windows", schema, _WINDOW_KEY, by_month("window_start")), "system_id")
 
 
 def last_readings_table(store: Warehouse) -> StoredTable:
@@ -52,20 +56,24 @@ def start_uptime_windows(
     length: str = "24 hours",
     slide: str = "6 hours",
 ) -> StreamingQuery:
-    """Keep the uptime of each sliding window current, flagged where it is below the contract's promise."""
-    windows = (
-        readings.groupBy("system_id", F.window("measured_on", length, slide))
-        .agg(F.count("*").alias("reading_count"), share_where(is_online()).alias("uptime_pct"))
-        .join(contracts, "system_id")
-        .select(
-            "system_id",
-            F.col("window.start").alias("window_start"),
-            "reading_count",
-            "uptime_pct",
-            (F.col("uptime_pct") < F.col("uptime_sla_pct")).alias("below_sla"),
-        )
-    )
-    return start_upserts(windows, windows_table(store), ["system_id", "window_start"], every)
+    """Keep the uptime of each sliding window current, flagged where it is below the contract's promise.
+
+    Any window can still get a late reading, so the counts live in the stored table and not in Spark's state.
+    """
+    table, promises = windows_table(store), contracts.select("system_id", "uptime_sla_pct")
+
+    def judged(counts: DataFrame) -> DataFrame:
+        uptime = F.col("online_count") / F.col("reading_count")
+        below_sla = uptime < F.col("uptime_sla_pct")
+        return lookup(counts, promises).withColumns({"uptime_pct": uptime, "below_sla": below_sla})
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.groupBy("system_id", F.window("measured_on", length, slide)["start"].alias("window_start"))
+        counts = windows.agg(F.count("*").alias("reading_count"), F.count_if(is_online()).alias("online_count"))
+        with written(counts) as new:
+            add_to_counts(table, new, _WINDOW_KEY, batch_id, judged)
+
+    return start(readings, table, write_batch, every)
 
 
 def start_last_readings(readings: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:

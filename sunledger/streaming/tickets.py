@@ -10,59 +10,67 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import period, slot_number, year_and_month
 from sunledger.functions.readings import is_offline
-from sunledger.jobs.records import store_ticket_changes
+from sunledger.functions.tickets import DUTIES, is_open
+from sunledger.operators.lookup import among
 from sunledger.plans.changes import ticket_changes
-from sunledger.plans.compliance import ticket_metrics
+from sunledger.plans.compliance import with_time_limits
 from sunledger.plans.ticket_evidence import FAULT_LOOKBACK, ticket_fault_match
 from sunledger.schemas import LONG, MONTH_KEY, STRING, TICKET_METRICS, TIMESTAMP, table_schema
 from sunledger.scratch import written
 from sunledger.sources.stored_table import StoredTable
-from sunledger.sources.warehouse import Warehouse, by_batch, by_month
-from sunledger.streaming.batches import progress_of, start, with_cached_batch
+from sunledger.sources.warehouse import Warehouse, by_month, in_buckets
+from sunledger.streaming.batches import add_to_counts, batch_name, progress_of, start, with_cached_batch
 
 
 def metrics_table(store: Warehouse) -> StoredTable:
-    return store.table("ticket_metrics", TICKET_METRICS, ["system_id"], by_month(period()))
+    schema = table_schema(TICKET_METRICS, response_breaches=LONG, resolution_breaches=LONG, batch_id=LONG)
+    return store.table("ticket_metrics", schema, ["system_id"], by_month(period()))
 
 
 def matches_table(store: Warehouse) -> StoredTable:
     schema = table_schema(
         ticket_id=STRING, system_id=LONG, created_at=TIMESTAMP, offline_readings=LONG, first_offline_at=TIMESTAMP
     )
-    return store.table("ticket_fault_matches", schema, split_by=by_month("created_at"))
+    return in_buckets(store.table("ticket_fault_matches", schema, split_by=by_month("created_at")), "system_id")
 
 
 def start_ticket_metrics(
     updates: DataFrame, contracts: DataFrame, store: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Apply a change feed to the store's tickets, and recount the months that each change leaves or enters.
+    """Apply a change feed to the store's tickets, and move each changed ticket from its old counts to its new ones.
 
-    The store's tickets come from ``copy_tickets``. On the first start the metrics are counted from them.
+    The store's tickets come from ``copy_tickets``. On the first start the metrics are counted from them; from
+    then on this job has to be the only one that changes them.
     """
-    tickets, metrics = store.versioned_incidents.require(), metrics_table(store)
+    tickets, metrics = store.versioned_incidents.recover().require(), metrics_table(store)
     if not progress_of(metrics).exists():
-        metrics.replace(ticket_metrics(tickets.read_for_update(), contracts))
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        with written(ticket_changes(tickets.read_for_update(), batch)) as changes:
-            changed = changes.select("after.*")
-            versions = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
-            months = versions.select("system_id", *year_and_month("created_at")).distinct()
-            neighbours = (
-                tickets.folder_mates(versions)
-                .select("*", *year_and_month("created_at"))
-                .join(months, MONTH_KEY, "semi")
-                .join(changed, "ticket_id", "anti")
-                .drop("year", "month")
-            )
+        metrics.replace(_with_rates(_signed_counts(tickets.read().withColumn("sign", F.lit(1)), contracts)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with written(ticket_changes(tickets.folder_mates(batch), batch)) as changes:
+            old = changes.where(F.col("before").isNotNull()).select("before.*", F.lit(-1).alias("sign"))
+            new = changes.select("after.*", F.lit(1).alias("sign"))
             # The metrics go first: once the tickets are written, a repeated batch finds no changes.
-            with written(ticket_metrics(neighbours.unionByName(changed), contracts)) as recounted:
-                metrics.upsert(recounted, MONTH_KEY, removed=months)
-            store_ticket_changes(store, changes)
+            with written(_signed_counts(old.unionByName(new), contracts)) as differences:
+                add_to_counts(metrics, differences, MONTH_KEY, batch_id, _with_rates)
+            tickets.upsert(new, ["ticket_id"])
 
     return start(updates, metrics, write_batch, every)
 
 
+def _signed_counts(tickets: DataFrame, contracts: DataFrame) -> DataFrame:
+    """What tickets add to their months' counts or, with a ``sign`` of -1, take from them."""
+    counted = {"total_incidents": F.lit(True), "open_incidents": is_open()}
+    counted |= {f"{duty.name}_breaches": duty.breached() for duty in DUTIES}
+    sums = [F.sum(F.when(applies, F.col("sign")).otherwise(0)).alias(name) for name, applies in counted.items()]
+    return with_time_limits(tickets, contracts).groupBy("system_id", *year_and_month("created_at")).agg(*sums)
+
+
+def _with_rates(counts: DataFrame) -> DataFrame:
+    total = F.col("total_incidents")
+    return counts.withColumns({f"{duty.name}_breach_rate": F.col(f"{duty.name}_breaches") / total for duty in DUTIES})
+
+
 def start_fault_matches(
     tickets: DataFrame,
     readings: DataFrame,
@@ -75,8 +83,8 @@ def start_fault_matches(
     A stream-stream join would emit every pair and, without a watermark, hold both streams in its
     state for ever. Both go to one stored log instead, and a batch recounts only the tickets near its events.
     """
-    schema = table_schema(system_id=LONG, at=TIMESTAMP, ticket_id=STRING, batch_id=LONG)
-    log = store.table("ticket_fault_log", schema, ["system_id", "at"], by_month("at") | by_batch())
+    schema = table_schema(system_id=LONG, at=TIMESTAMP, ticket_id=STRING)
+    log = store.table("ticket_fault_log", schema, ["system_id", "at"], by_month("at"))
     matches = matches_table(store)
     events = tickets.select("system_id", F.col("created_at").alias("at"), "ticket_id").unionByName(
         readings.where(is_offline()).select("system_id", F.col("measured_on").alias("at")), allowMissingColumns=True
@@ -84,20 +92,20 @@ def start_fault_matches(
 
     @with_cached_batch
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.replace_folders(batch.withColumn("batch_id", F.lit(batch_id)))
+        log.append(batch, batch_name(matches, batch_id))
         at, slot, is_ticket = F.col("at"), slot_number("at", lookback), F.col("ticket_id").isNotNull()
 
+        def in_slots(logged: DataFrame, first: int) -> DataFrame:
+            slots = batch.select("system_id", F.explode(F.sequence(slot + first, slot + 1)).alias("slot"))
+            return among(logged, slots, "system_id", "slot")
+
         # An event concerns the tickets of its own slot and the next, and those look one slot back.
-        concerned_slots = batch.select("system_id", F.explode(F.array(slot, slot + 1)).alias("slot")).distinct()
         days_in_reach = F.sequence((at - 2 * lookback).cast("date"), (at + 2 * lookback).cast("date"))
-        nearby = log.folder_mates(batch.select(F.explode(days_in_reach).alias("at")))
-        concerned = (
-            nearby.where(is_ticket)
-            .select("ticket_id", "system_id", at.alias("created_at"), slot.alias("slot"))
-            .join(concerned_slots, ["system_id", "slot"], "semi")
-        )
-        faults = nearby.where(~is_ticket).select("system_id", at.alias("measured_on"))
-        with written(concerned), written(ticket_fault_match(concerned, faults, lookback)) as recounted:
-            matches.upsert(recounted, ["ticket_id"])
+        same_months = log.folder_mates(batch.select(F.explode(days_in_reach).alias("at"))).withColumn("slot", slot)
+        with written(in_slots(same_months, first=-1)) as nearby:
+            concerned = in_slots(nearby.where(is_ticket), first=0).withColumnRenamed("at", "created_at")
+            faults = nearby.where(~is_ticket).select("system_id", at.alias("measured_on"))
+            with written(ticket_fault_match(concerned, faults, lookback)) as recounted:
+                matches.upsert(recounted, ["ticket_id"])
 
     return start(events, matches, write_batch, every)

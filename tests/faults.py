@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,11 +14,15 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping(owner: object, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+def stopping(
+    owner: object, method: str, call: int = 1, after: bool = False, only_if: Callable[..., bool] | None = None
+) -> Iterator[None]:
     """Expect the block to be cut short just before, or just ``after``, the given call of a method."""
     original, calls = getattr(owner, method), []
 
     def interrupted(*args, **kwargs):
+        if only_if and not only_if(*args):
+            return original(*args, **kwargs)
         calls.append(method)
         if len(calls) != call:
             return original(*args, **kwargs)

@@ -5,8 +5,9 @@ import os
 import pytest
 
 from sunledger import MissingInputError, RejectedLinesError, Warehouse, settings
-from sunledger.jobs.ingest import copy_telemetry, ingest_telemetry, merge_deliveries
+from sunledger.jobs.ingest import compact_readings, copy_telemetry, ingest_telemetry, merge_deliveries
 from sunledger.schemas import CATALOG_FILES
+from sunledger.sources import logger_files
 from sunledger.sources.file_tree import unpack_archive
 from sunledger.sources.logger_files import with_sensor_columns
 from sunledger.sources.stored_table import StoredTable
@@ -156,6 +157,42 @@ def test_a_merge_into_an_ingested_store_rewrites_only_the_delivered_systems(spar
     assert file_versions(tmp_path / "the store/telemetry.parquet/system_id=2") == untouched
 
 
+def test_correcting_one_system_in_every_month_leaves_most_files_untouched(spark, store, tmp_path):
+    days = [f"{year}-{month:02d}-10 12:00:00" for year in (2023, 2024) for month in range(1, 13)]
+    history = [reading(system_id, day, 1) for system_id in range(12) for day in days]
+    copy_telemetry(spark, write_fleet(tmp_path / "fleet", telemetry=history), store.folder, "month")
+    before = file_versions(tmp_path / "the store/telemetry.parquet")
+    corrections = "\n".join(["measured_on,ac_power", *(f"{day},2" for day in days)])
+    additions = corrections.replace("-10 ", "-11 ")
+    delivery = {"system_id=3/year=0/a.csv": corrections, "system_id=4/year=0/a.csv": additions}
+    raw = write_files(tmp_path / "raw", delivery)
+
+    merge_deliveries(spark, raw, store.folder)
+    rewritten = before.items() - file_versions(tmp_path / "the store/telemetry.parquet").items()
+    assert len({path.parent for path, _ in rewritten}) == len(days) and len(rewritten) < len(before) / 4
+    assert tuples(store.telemetry.read().groupBy("ac_power").count()) == [(1, 11 * 24), (2, 2 * 24)]
+
+
+def test_each_file_is_fetched_once_for_readings_rejects_and_counts(spark, ingest, monkeypatch):
+    fetched, fetch = spark.sparkContext.accumulator(0), logger_files.read_text_pieces
+
+    def counting_fetch(root_uri, batches):
+        for batch in fetch(root_uri, batches):
+            fetched.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(logger_files, "read_text_pieces", counting_fetch)
+    loaded = ingest({f"system_id={i}/year=2020/a.csv": logger_file("ac_power", "1") + "\nnoon,2" for i in (1, 2)})
+    assert tuples(loaded) == [(1, 1, 1), (2, 1, 1)]
+    assert fetched.value == 2
+
+
+def test_compacting_keeps_every_sensor_of_the_winning_row(spark, ingest, store, tmp_path):
+    ingest({f"system_id=1/year=2020/{kw}.csv": logger_file("ac_power,wind", f"{kw},w{kw}") for kw in (1, 2)})
+    compacted = compact_readings(spark, store.folder, str(tmp_path / "compacted"))
+    assert tuples(compacted, "ac_power", "status", "copies", "other_sensors") == [(2, "online", 2, {"wind": "w2"})]
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     archive = frame(spark, [{"file_path": "a/../../escaped.csv", "file_text": "x"}], CATALOG_FILES)
     with pytest.raises(Exception, match="leads out of the folder"):

@@ -43,6 +43,12 @@ def test_the_drilldown_pushes_its_system_into_the_telemetry_scan(spark, sample_f
     assert "EqualTo(system_id," in scan
 
 
+def test_outages_shuffle_the_readings_once(spark, sample_fleet):
+    plan = plan_of(telemetry.outage_episodes(spark, sample_fleet))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert [re.sub(r"#\w+", "", keys) for keys in shuffles] == ["system_id, _lane", "system_id, _block"]
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_step_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark, awkward_fleet, monkeypatch, name):
     plans, checkpoint = [], DataFrame.checkpoint
@@ -55,7 +61,7 @@ def test_no_step_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark,
 
 def test_parsed_lines_are_not_taken_for_small_enough_to_broadcast(spark, sample_fleet):
     files = logger_files.find_logger_files(spark, ingest.unpack_deliveries(spark, sample_fleet))
-    delivered = logger_files.accepted_readings(logger_files.read_pieces(files))
+    delivered = logger_files.accepted_readings(logger_files.parse_lines(logger_files.read_pieces(files)))
     stored = Warehouse(spark, sample_fleet).telemetry.read()
     assert "Broadcast" not in plan_of(stored.join(delivered, "system_id", "anti"))
 

@@ -1,16 +1,20 @@
 """The jobs that write and publish the report, and the command line. File contents are made up for the tests."""
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sunledger import MissingInputError, Warehouse
+from sunledger import CompliancePolicy, MissingInputError, Warehouse
 from sunledger.cli import main
 from sunledger.jobs import report
-from sunledger.jobs.dashboard import DATA_SETS, refresh_dashboard
+from sunledger.jobs.dashboard import DATA_SETS, VIEWS, Choices, Dashboard, refresh_dashboard
 from sunledger.jobs.publish import publish_warehouse
+from sunledger.queries import dashboard
 from sunledger.queries.sql import definition
 from sunledger.schemas import MONTH_KEY, TELEMETRY
+from sunledger.sources.stored_table import StoredTable
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import file_versions, stopping
 from tests.rows import at, contract, reading, system, ticket, tuples, write_files, write_fleet, write_rows
@@ -117,3 +121,77 @@ def test_the_command_line_goes_from_csv_files_to_the_dashboard(spark, tmp_path,
 def test_the_command_line_reports_missing_input_in_one_line(spark, tmp_path, capsys):
     assert main(["report", str(tmp_path)]) == 1
     assert capsys.readouterr().err.startswith("sunledger: table 'telemetry' not found")
+
+
+def test_a_later_session_finds_both_views_with_the_policy_they_were_saved_with(spark, awkward_fleet):
+    policy = CompliancePolicy(readings_per_hour=12, uptime_margin=0.001, energy_headroom=3)
+    published = publish_warehouse(spark, awkward_fleet, awkward_fleet, "fleet", policy)
+    for name in ("monthly_performance", "compliance_summary"):
+        assert_same_rows(spark.newSession().table(f"fleet.{name}"), published[name])
+
+
+def test_repeated_system_ids_stop_the_jobs_that_would_multiply_rows(spark, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    write_fleet(tmp_path / "store", telemetry=[reading(7, "2020-01-01")], contracts=[contract(7)])
+    assert main(["load-catalog", write_files(tmp_path / "export", {"a.csv": "system_id\n7\n7\n8\n9\n9"}), store]) == 0
+    for command in (["issue-contracts", store], ["report", store], ["run", write_files(tmp_path / "raw", RAW), store]):
+        assert main(command) == 1
+        assert "table 'systems' repeats system ids, such as 7, 9" in capsys.readouterr().err
+
+
+def test_views_heed_their_choices_and_need_no_readings(spark, tmp_path):
+    fleet = write_fleet(
+        tmp_path / "fleet",
+        telemetry=[reading(i, f"2025-0{month}-10", 12 * i) for i in (1, 2) for month in (1, 2, 3)],
+        systems=[system(1, "Barn"), system(2, "Mill")],
+        contracts=[contract(1), contract(2)],
+        incidents=[ticket(f"T{i}{level}", i, "2025-01-05", severity=level) for i in (1, 2) for level in ("P1", "P3")],
+    )
+    store = str(tmp_path / "store")
+    assert main(["report", fleet, "--output", store, "--readings-per-hour", "12"]) == 0
+    assert main(["view", store, "fleet_kpis"]) == 1
+    assert main(["copy-tickets", fleet, store]) == 0
+
+    def shown(column, *arguments):
+        saved = tmp_path / "shown" / "_".join(arguments)
+        assert main(["--save", str(saved), arguments[0], store, *arguments[1:]]) == 0
+        return sorted(map(str, pq.read_table(saved)[column].to_pylist()))
+
+    assert shown("energy_actual_kwh", "view", "site_drilldown", "--site", "Mill") == ["2.0"] * 3
+    assert shown("energy_actual_kwh", "query", "site_drilldown") == ["1.0"] * 3
+    assert len(shown("period", "query", "compliance_rates_in_range")) == 3
+    in_february = ["--start", "2025-01-15", "--end", "2025-02-01"]
+    assert shown("period", "view", "compliance_rates_in_range", *in_february) == ["2025-02-01"]
+    assert shown("ticket_id", "view", "incident_board", "--severities", "P1", "--systems", "2") == ["T2P1"]
+    assert shown("ticket_id", "view", "site_incident_history", "--site", "Barn") == ["T1P1", "T1P3"]
+
+    opened = Dashboard.open(spark, store, store, Choices())
+    for name in VIEWS.keys() - {"incident_kpis"}:
+        assert_same_rows(opened.view(name), getattr(dashboard, name)(spark, store))
+
+
+@pytest.mark.parametrize("stopped_table", ["telemetry", "incidents", "compliance_report"])
+def test_a_nightly_update_is_finished_by_running_it_again(spark, tmp_path, stopped_table):
+    moved = {"update_id": 1, "updated_at": at("2025-01-01")} | ticket("T1", 2, "2019-05-02")
+    fleet = write_fleet(
+        tmp_path / "fleet",
+        telemetry=[reading(1, "2019-05-01", 4), reading(2, "2019-05-01", 8), reading(1, "2020-01-01 12:00", 4)],
+        incidents=[ticket("T1", 1, "2019-05-02")],
+        incident_updates=[moved],
+    )
+    store = Warehouse(spark, str(tmp_path / "store"))
+    write_rows(tmp_path / "store/systems.parquet/a.parquet", [system(1, "Old")], store.systems.schema)
+    write_rows(tmp_path / "store/contracts.parquet", [contract(1), contract(2)], store.contracts.schema)
+    for command in (["copy-telemetry", fleet], ["copy-tickets", fleet], ["report"]):
+        assert main([*command, store.folder]) == 0
+    export = write_files(tmp_path / "export", {"a.csv": "system_id,system_public_name\n1,Renamed\n2,New"})
+    night = partial(main, ["nightly", write_files(tmp_path / "raw", RAW), fleet, export, store.folder])
+
+    with stopping(StoredTable, "_apply", only_if=lambda table, *_: table.name == stopped_table):
+        night()
+    assert night() == 0
+    assert tuples(store.report.read(), "system_id", "year", "system_name", "energy_actual_kwh", "total_incidents") == [
+        (1, 2019, "Renamed", 1, 0),
+        (1, 2020, "Renamed", 200, 0),
+        (2, 2019, "New", 2, 1),
+    ]

@@ -5,12 +5,12 @@ import shutil
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from sunledger import MissingInputError, Warehouse
+from sunledger import MissingInputError, Warehouse, settings
 from sunledger.errors import SunledgerError
 from sunledger.schemas import LONG, STRING, TIMESTAMP, table_schema
 from sunledger.sources.location import Location
 from sunledger.sources.stored_table import StoredTable
-from sunledger.sources.warehouse import by_month
+from sunledger.sources.warehouse import by_month, in_buckets
 from tests.faults import file_versions, stopping
 from tests.rows import at, frame, tuples
 
@@ -100,6 +100,50 @@ def test_a_half_replaced_table_is_neither_read_nor_built_on(table, notes):
     assert tuples(table.read(), "id") == [(9,)]
 
 
+@pytest.mark.parametrize("has_folders", [True, False])
+@pytest.mark.parametrize("change, failing_write", [("upsert", 2), ("replace_folders", 1)])
+def test_a_table_is_refused_between_a_failed_write_and_its_repair(
+    spark, tmp_path, notes, has_folders, change, failing_write
+):
+    table = Warehouse(spark, str(tmp_path)).table("notes", NOTES, split_by=by_month("day") if has_folders else None)
+    table.replace(notes(*START))
+    renewed = notes(*[(i, month, "new") for i, month, _ in START])
+
+    def write():
+        table.upsert(renewed, ["id"]) if change == "upsert" else table.replace_folders(renewed)
+
+    with stopping(DataFrameWriter, "parquet", failing_write):
+        write()
+    with pytest.raises(MissingInputError, match="table 'notes' is incomplete"):
+        table.read()
+    write()
+    assert tuples(table.read()) == tuples(renewed)
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_named_batch_is_appended_once_and_rewrites_nothing(table, notes, tmp_path, after):
+    earlier, batch = file_versions(tmp_path / "notes.parquet"), [(1, 1, "again"), (5, 4, "new")]
+    with stopping(Location, "move_data_files_into", after=after):
+        table.append(notes(*batch), "first")
+    with pytest.raises(MissingInputError, match="is incomplete"):
+        table.read()
+    for name in ("first", "first", "second"):
+        table.append(notes(*batch), name)
+    assert tuples(table.read()) == tuples(notes(*START, *batch, *batch))
+    assert earlier.items() <= file_versions(tmp_path / "notes.parquet").items()
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path, notes, configure):
+    def opened():
+        return in_buckets(Warehouse(spark, str(tmp_path)).table("notes", NOTES, split_by=by_month("day")), "id")
+
+    opened().replace(notes(*START))
+    configure(settings.BUCKETS.key, 3)
+    opened().upsert(notes((1, 1, "new")), ["id"], removed=notes((3, 2, "old")))
+    assert opened().stored_levels() == ["month_start", "bucket_of_8"]
+    assert tuples(opened().read(), "id", "text") == [(1, "new"), (2, "old"), (4, "old")]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="table 'contracts' not found"):
         Warehouse(spark, str(tmp_path)).contracts.read()

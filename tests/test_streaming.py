@@ -1,20 +1,24 @@
 """The streaming jobs under stops and late data."""
 
 import os
+import time
 
 import pytest
 
-from sunledger import Warehouse
+from sunledger import MissingInputError, Warehouse
+from sunledger.jobs.ingest import ingest_telemetry, merge_deliveries
 from sunledger.jobs.records import copy_tickets
+from sunledger.jobs.upkeep import merge_small_files
 from sunledger.queries import streams
 from sunledger.queries.sql import definition
 from sunledger.schemas import INCIDENT_UPDATES, INCIDENTS, TELEMETRY
 from sunledger.sources.stored_table import StoredTable
-from sunledger.streaming import alerts, ingest, tickets
+from sunledger.streaming import alerts, ingest, status, tickets
 from sunledger.streaming.batches import read_inbox
 from sunledger.streaming.replay import DELIVERIES
 from tests.compare import assert_same_rows, run_sql
-from tests.faults import stopping
+from tests.costs import shuffled_bytes
+from tests.faults import file_versions, stopping
 from tests.rows import at, contract, reading, ticket, tuples, write_files, write_fleet, write_rows
 
 
@@ -38,8 +42,9 @@ def deliver(spark, tmp_path):
 @pytest.mark.parametrize(
     "name, write, call, after",
     [
-        ("stream_ingest_files", "replace_folders", 2, True),
-        ("stream_distinct_readings", "replace_folders", 1, True),
+        ("stream_ingest_files", "append", 2, True),
+        ("stream_ingest_files", "_apply", 2, False),
+        ("stream_distinct_readings", "append", 1, True),
         ("stream_compliance_summary", "_apply", 1, True),
         ("stream_uptime_windows", "_apply", 1, False),
         ("stream_system_state", "_apply", 1, True),
@@ -101,14 +106,86 @@ def test_a_fault_matches_a_ticket_of_the_next_month_whichever_comes_first(store,
 def test_a_running_ingest_takes_new_headers_and_files_with_old_dates(store, tmp_path):
     raw = write_files(tmp_path / "raw", {"system_id=1/year=2024/a.csv": "measured_on,ac_power\n2024-01-01 10:00:00,1"})
     query = ingest.start_file_ingest(raw, store, every="100 milliseconds")
+
+    def wait_for_files(count):
+        deadline = time.monotonic() + 120
+        while sum(progress.numInputRows for progress in query.recentProgress) < count:
+            assert not query.awaitTermination(0.1) and time.monotonic() < deadline
+
     try:
-        query.processAllAvailable()
+        wait_for_files(1)
         # The line without a time is made up for the test.
         write_files(tmp_path, {"b.csv": "ac_power__7,measured_on\n2,2023-01-01 10:00:00\n3,\n"})
         os.utime(tmp_path / "b.csv", (1e9, 1e9))
         (tmp_path / "b.csv").rename(tmp_path / "raw/system_id=1/year=2024/b.csv")
-        query.processAllAvailable()
+        wait_for_files(2)
     finally:
         query.stop()
     assert tuples(store.telemetry.read(), "ac_power") == [(1,), (2,)]
     assert tuples(store.rejected_lines.read()) == [("system_id=1/year=2024/b.csv", 3, "3,", "missing_time")]
+
+
+def test_stream_and_batch_ingest_read_the_same_files(spark, store, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_d/e.csv", "f.csv.tmp"]
+    line = "measured_on,ac_power\n2024-01-01 10:00:00,"
+    files = {f"system_id=1/year=2024/{name}": f"{line}{power}" for power, name in enumerate(names)}
+    raw, batch_store = write_files(tmp_path / "raw", files), Warehouse(spark, str(tmp_path / "batch"))
+    ingest.start_file_ingest(raw, store).awaitTermination()
+    ingest_telemetry(spark, raw, batch_store.folder)
+    assert tuples(store.telemetry.read(), "ac_power") == [(0,), (1,), (2,), (3,)]
+    assert tuples(store.telemetry_by_system.read()) == tuples(batch_store.telemetry_by_system.read())
+
+
+def test_a_streamed_store_is_compacted_in_place_and_goes_on(spark, store, tmp_path):
+    def day_file(folder, day, power):
+        text = f"measured_on,ac_power,wind\n2024-01-0{day} 10:00:00,{power},calm"
+        return write_files(tmp_path / folder, {f"system_id=1/year=2024/{day}.csv": text})
+
+    for day in (1, 2):
+        ingest.start_file_ingest(day_file("raw", day, day), store).awaitTermination()
+    with stopping(StoredTable, "_apply"):
+        merge_small_files(spark, store.folder)
+    with pytest.raises(MissingInputError, match="is incomplete"):
+        store.telemetry.read()
+    merge_small_files(spark, store.folder)
+    compacted = file_versions(tmp_path / "store/telemetry.parquet")
+    merge_small_files(spark, store.folder)
+    assert len(compacted) == 1 and file_versions(tmp_path / "store/telemetry.parquet") == compacted
+
+    ingest.start_file_ingest(day_file("raw", 3, 3), store).awaitTermination()
+    merge_deliveries(spark, day_file("correction", 1, 9), store.folder)
+    stored = tuples(store.telemetry_by_system.read(), "ac_power", "other_sensors")
+    assert stored == [(power, {"wind": "calm"}) for power in (2, 3, 9)]
+
+
+def test_compaction_keeps_every_figure_and_leaves_a_file_for_each_month(spark, sample_fleet):
+    result = streams.compact_streamed_store(spark, sample_fleet).toArrow()
+    assert_same_rows(result.select(result.schema.names[:-2]), run_sql(definition("ingested_months"), sample_fleet))
+    assert set(result["files_after"].to_pylist()) == {1} and max(result["files_before"].to_pylist()) > 1
+
+
+@pytest.mark.parametrize("job", ["distinct", "windows", "metrics", "matches"])
+def test_a_one_row_batch_shuffles_no_more_against_a_store_ten_times_larger(spark, deliver, tmp_path, configure, job):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def cost(systems: int) -> int:
+        times = [(i, at("2024-01-01", hours=hour)) for i in range(systems) for hour in range(100)]
+        faults = [reading(i, moment, code=5.0) for i, moment in times]
+        raised = [ticket(f"T{i} {moment}", i, moment) for i, moment in times]
+        source = write_fleet(tmp_path / f"in{systems}", incidents=raised, contracts=[*map(contract, range(systems))])
+        store, contracts = Warehouse(spark, str(tmp_path / f"out{systems}")), Warehouse(spark, source).contracts.read()
+        copy_tickets(spark, source, store.folder)
+        readings, new_tickets = deliver(f"r{systems}", faults, TELEMETRY), deliver(f"t{systems}", raised, INCIDENTS)
+        updates = deliver(f"u{systems}", [], INCIDENT_UPDATES)
+        start = {
+            "distinct": lambda: ingest.start_distinct_readings(readings, store),
+            "windows": lambda: status.start_uptime_windows(readings, contracts, store),
+            "metrics": lambda: tickets.start_ticket_metrics(updates, contracts, store),
+            "matches": lambda: tickets.start_fault_matches(new_tickets, readings, store),
+        }[job]
+        start().awaitTermination()
+        deliver(f"r{systems}", [reading(1, "2024-01-02 10:30", code=5.0)], TELEMETRY)
+        deliver(f"u{systems}", [raised[0] | {"update_id": 1, "updated_at": at("2025-01-01")}], INCIDENT_UPDATES)
+        return shuffled_bytes(spark, lambda: start().awaitTermination())
+
+    assert 0 < cost(systems=200) < 1.5 * cost(systems=20)
