@@ -73,7 +73,8 @@ def _first_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
         labels = space.store(_with_component(nodes.select("digest", "node"), forest).drop("node"))
         labelled = space.store(rows.select("row_key", "digest", "n_shingles").join(labels, "digest").drop("digest"))
         firsts = space.store(labelled.groupBy("component").agg(F.min("row_key").alias("first_row")))
-        wordless = rows.where(F.col("n_shingles") == 0).select("row_key", "n_shingles", F.col("row_key").alias("first_row"))
+        alone = F.col("row_key").alias("first_row")
+        wordless = rows.where(F.col("n_shingles") == 0).select("row_key", "n_shingles", alone)
         return space.result(labelled.join(firsts, "component").drop("component").unionByName(wordless))
 
 

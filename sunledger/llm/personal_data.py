@@ -88,7 +88,8 @@ def _is_ipv6(text: str) -> bool:
     return True
 
 
-def _is_social_security_number(text: str) -> bool:
+def _is_ssn(text: str) -> bool:
+    """Whether a US social security number could have been issued."""
     area, group, serial = map(int, text.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
@@ -99,7 +100,7 @@ _ADDRESS_WORDS = frozenset({"address", "adresse", "client", "dirección", "host"
 _CARD_WORDS = frozenset({"amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa"})
 _PHONE_WORDS = frozenset({"call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone"})
 _BANK_WORDS = frozenset({"account", "bank", "compte", "cuenta", "iban", "konto", "transfer"})
-_SOCIAL_SECURITY_WORDS = frozenset({"security", "social", "ssn", "taxpayer"})
+_SSN_WORDS = frozenset({"security", "social", "ssn", "taxpayer"})
 _VERSION_WORDS = frozenset({"build", "firmware", "release", "section", "version"})
 _ARTICLE_WORDS = frozenset({"invoice", "isbn", "order", "part", "serial", "sku", "tracking"})
 
@@ -113,7 +114,7 @@ _ISSUED_CARD = r"(?<![0-9])(?:[2456][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|
 _AREA_CODE_PHONE = r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 _LOCAL_PHONE = r"(?<![0-9.-])(?:[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|0[0-9]{1,4}(?:[ /-][0-9]{2,8}){1,4})(?![0-9])"
 _IPV6 = r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"
-_SOCIAL_SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+_SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 # The first four reach MIN_SCORE in any context, and those scored 0.3 only with a supporting word.
 # A card or phone number next to other digits fails as one long match; the fallbacks for its exact shape find it.
@@ -127,9 +128,7 @@ RECOGNIZERS = (
     Recognizer("area_phone", regex.compile(_AREA_CODE_PHONE), _is_phone, 0.6, _PHONE_WORDS, _ARTICLE_WORDS, True),
     Recognizer("local_phone", regex.compile(_LOCAL_PHONE), _is_phone, 0.3, _PHONE_WORDS, _ARTICLE_WORDS, True),
     Recognizer("ipv6", regex.compile(_IPV6), _is_ipv6, 0.6, _ADDRESS_WORDS, _VERSION_WORDS, True),
-    Recognizer(
-        "ssn", regex.compile(_SOCIAL_SECURITY), _is_social_security_number, 0.3, _SOCIAL_SECURITY_WORDS, is_fallback=True
-    ),
+    Recognizer("ssn", regex.compile(_SSN), _is_ssn, 0.3, _SSN_WORDS, _ARTICLE_WORDS, True),
 )
 
 

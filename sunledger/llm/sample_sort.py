@@ -178,7 +178,8 @@ def _send(
         for number, members in enumerate(np.split(groups.first, np.searchsorted(groups.smaller, of_splitters))):
             if len(members):
                 payloads[number] = pack(tuples.take(members, axis=1))
-        yield pa.record_batch({"range": list(payloads), "block": [block] * len(payloads), "payload": [*payloads.values()]})
+        addresses = {"range": list(payloads), "block": [block] * len(payloads)}
+        yield pa.record_batch(addresses | {"payload": list(payloads.values())})
 
 
 def _answer(question: Question, count_smaller: Callable, messages: pa.Table) -> pa.Table:

@@ -40,3 +40,11 @@ def assert_whole_rows(filtered: DataFrame, expected: Iterable[tuple]) -> None:
     """A filter kept exactly these ids and texts, and left the extra columns as they were."""
     assert filtered.columns == ["doc_id", "text", *CLASHING]
     assert Counter(map(tuple, filtered.collect())) == Counter((*row, *CLASHING) for row in expected)
+
+
+def awkward_texts() -> list[str | None]:
+    """Texts that stress a tokenizer: all sorts of white space, contractions, special tokens and endless words."""
+    fragments = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\0'.,!<|é€日😀́ a7", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+    chance = random.Random(0)
+    mixed = ["".join(chance.choices(fragments, k=chance.randrange(14))) for _ in range(3000)]
+    return [None, "", " ", "a" * 30_001, "\n" * 999, "".join(words(1, 5000)), prose(2, 30_000), *mixed]

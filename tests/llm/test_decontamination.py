@@ -38,7 +38,8 @@ def test_the_sample_corpus_is_flagged_where_it_quotes_an_item(spark, sample_corp
 
 @pytest.mark.parametrize("shard_bytes", [1024, 1 << 20])
 def test_awkward_rows_with_the_benchmark_in_one_shard_or_several(spark, shard_bytes):
-    found = find_contamination(corpus(spark, LEAKED + CLEAN), benchmark(spark, ITEMS), Matching(shard_bytes=shard_bytes))
+    matching = Matching(shard_bytes=shard_bytes)
+    found = find_contamination(corpus(spark, LEAKED + CLEAN), benchmark(spark, ITEMS), matching)
     rows = found.collect()
     assert len(rows) == len(LEAKED + CLEAN) and sum(row.contaminated for row in rows) == len(LEAKED)
     matches = {row.doc_id: list(map(tuple, row.matches)) for row in rows if row.contaminated}

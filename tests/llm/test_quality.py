@@ -20,7 +20,8 @@ def test_accuracy_on_held_out_labels(spark, sample_corpus, sample_texts):
     for doc_id, row in scores.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
-    labels = [row for row in queries.read_table(spark, sample_corpus, "labels").collect() if scores[row.doc_id].held_out]
+    all_labels = queries.read_table(spark, sample_corpus, "labels").collect()
+    labels = [row for row in all_labels if scores[row.doc_id].held_out]
     for quality, least in ((1, 0.97), (0, 0.75)):
         assert np.mean([scores[row.doc_id].predicted == quality for row in labels if row.quality == quality]) >= least
 
@@ -57,7 +58,8 @@ def test_the_prior_and_the_classes_of_a_known_mixture_are_recovered(prior):
     chance = np.random.default_rng(0)
 
     def draw(is_positive: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(is_positive)), chance.normal(4.0 * is_positive, size=(2, len(is_positive))).T])
+        points = chance.normal(4.0 * is_positive, size=(2, len(is_positive)))
+        return np.column_stack([np.ones(len(is_positive)), *points])
 
     truth = chance.random(8000) < prior
     unlabelled = draw(truth)

@@ -56,7 +56,8 @@ def test_awkward_texts_in_many_small_blocks(spark):
 def test_random_texts_over_two_letters(spark, window):
     chance = random.Random(window)
     texts = {doc_id: "".join(chance.choices("ab", k=chance.randrange(300))) for doc_id in range(30)}
-    assert dict(outcomes(corpus(spark, texts.items()), window=window, block_bytes=600)) == without_repeats(texts, window)
+    found = outcomes(corpus(spark, texts.items()), window=window, block_bytes=600)
+    assert dict(found) == without_repeats(texts, window)
 
 
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
@@ -73,7 +74,7 @@ def test_nothing_to_sort(spark, rows):
 
 def test_the_suffix_sort_finds_all_repeats_without_the_candidate_filter(spark):
     strings = np.random.default_rng(0).choice(3, (6, 500), p=[0.01, 0.9, 0.09])
-    blocks = spark.createDataFrame([(n, pack(symbols)) for n, symbols in enumerate(strings)], "block long, values binary")
+    blocks = spark.createDataFrame(list(enumerate(map(pack, strings))), "block long, values binary")
     with Workspace(spark, "test") as space:
         flags = dict(flag_repeated_prefixes(Sorter(space, 200), blocks, alphabet=3, depth=20).collect())
     seen = set()
