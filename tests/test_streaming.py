@@ -11,7 +11,7 @@ from sunledger.jobs.records import copy_tickets
 from sunledger.jobs.upkeep import merge_small_files
 from sunledger.queries import streams
 from sunledger.queries.sql import definition
-from sunledger.schemas import INCIDENT_UPDATES, INCIDENTS, TELEMETRY
+from sunledger.schemas import INCIDENT_UPDATES, INCIDENTS, TELEMETRY, TICKET_METRICS
 from sunledger.sources.stored_table import StoredTable
 from sunledger.streaming import alerts, ingest, status, tickets
 from sunledger.streaming.batches import read_inbox
@@ -88,7 +88,7 @@ def test_a_moved_ticket_takes_its_month_along(spark, store, deliver, tmp_path):
     moved = {"update_id": 1, "updated_at": at("2025-01-01")} | ticket("T1", 2, "2024-02-05", 5, 6)
     updates = deliver("updates", [moved], INCIDENT_UPDATES)
     tickets.start_ticket_metrics(updates, Warehouse(spark, source).contracts.read(), store).awaitTermination()
-    assert tuples(tickets.metrics_table(store).read()) == [(2, 2024, 2, 1, 0, 1, 0)]
+    assert tuples(tickets.metrics_table(store).read(), *TICKET_METRICS.names) == [(2, 2024, 2, 1, 0, 1, 0)]
 
 
 def test_a_fault_matches_a_ticket_of_the_next_month_whichever_comes_first(store, deliver):
