@@ -1,4 +1,4 @@
-"""Starting a Spark session. The library itself runs in any session and changes none of its SQL settings."""
+"""Starting a Spark session. The library itself runs in any session; these settings only make it faster."""
 
 from __future__ import annotations
 
