@@ -13,7 +13,7 @@ import numpy as np
 
 _STEPS = 300
 _LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-4
+_WEIGHT_DECAY = 3e-3
 # Keeps a feature that hardly varies from being scaled up into noise.
 _LEAST_SCALE = 0.05
 _CONFIDENCE = 0.9
