@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.arrays import GOLDEN_GAMMA, MIX_FIRST, changes, flat_bytes, list_array, mix, ranges
+from sunledger.llm.arrays import GOLDEN_GAMMA, MIX_FIRST, changes, flat_bytes, list_array, mix, ranges, true_runs
 from sunledger.llm.batches import Batches, map_batches
 from sunledger.llm.corpus import ROW_KEY, once_each
 from sunledger.llm.sample_sort import Items, Sorter, count_smaller_tuples, pack, unpack
@@ -41,6 +41,15 @@ def candidate_chunks(sorter: Sorter, texts: DataFrame, window: int) -> DataFrame
     return candidates
 
 
+def blank_unique_windows(sorter: Sorter, blocks: DataFrame, window: int) -> DataFrame:
+    """Blocks of byte symbols, with the separator 0 in place of each symbol that lies in no window that may repeat."""
+    shared = sorter.ask("elsewhere", blocks, partial(_minimisers_of_symbols, window), count_smaller_tuples)
+    flagged = blocks.join(shared.withColumnRenamed("values", "shared"), "block")
+    blanked = sorter.space.store(map_batches(flagged, partial(_blank, window), "block bigint, values binary"))
+    sorter.space.release(shared)
+    return blanked
+
+
 def run_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return list_array(pa.StructArray.from_arrays([pa.array(starts), pa.array(ends)], ["start", "end"]), offsets)
 
@@ -53,17 +62,9 @@ def _minimiser_blocks(window: int, batches: Batches) -> Batches:
     """For each batch, the hash of every run of windows with one minimiser, and the layout of those runs."""
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
-        last_starts = offsets[1:] - window
-        if not (last_starts >= offsets[:-1]).any():
+        rows, starts, ends, hashes = _runs_in_texts(data, offsets[:-1], offsets[1:], window)
+        if not len(rows):
             continue
-        run_starts, run_hashes = _minimiser_runs(data, window)
-        # Runs were found over all texts at once, so each text takes those that its own windows fall into.
-        rows = np.flatnonzero(last_starts >= offsets[:-1])
-        first_run, last_run = (np.searchsorted(run_starts, at[rows], "right") - 1 for at in (offsets, last_starts))
-        runs, rows = ranges(first_run, last_run - first_run + 1), np.repeat(rows, last_run - first_run + 1)
-        starts = np.maximum(run_starts[runs], offsets[rows])
-        ends = np.minimum(np.append(run_starts, len(data))[runs + 1], last_starts[rows] + 1)
-        hashes = (mix(run_hashes[runs]) >> 8).view(np.int64)
         begins_chunk = changes(rows) | changes((starts - offsets[rows]) // _LONGEST_CHUNK)
         begins_chunk |= (hashes % _MINIMISERS_PER_CHUNK == 0) & changes(hashes)
         layout = np.stack([rows, ends - starts, begins_chunk])
@@ -71,6 +72,39 @@ def _minimiser_blocks(window: int, batches: Batches) -> Batches:
         yield pa.record_batch({"values": [pack(hashes)], "layout": [pack(layout)], "row_keys": row_keys})
 
 
+def _runs_in_symbols(symbols: np.ndarray, window: int) -> np.ndarray:
+    return _runs_in_texts(symbols.astype(np.uint8), *true_runs(symbols > 0), window)
+
+
+def _minimisers_of_symbols(window: int, symbols: np.ndarray) -> Items:
+    return _each_value(_runs_in_symbols(symbols, window)[-1])
+
+
+def _blank(window: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for row in batch.to_pylist():
+            symbols = unpack(row["values"])[0]
+            _, starts, ends, _ = _runs_in_symbols(symbols, window)[:, unpack(row["shared"])[0] > 0]
+            reach = np.zeros_like(symbols)
+            reach[starts] = ends + window - 1
+            is_needed = np.maximum.accumulate(reach) > np.arange(len(symbols))
+            yield pa.record_batch({"block": [row["block"]], "values": [pack(symbols * is_needed)]})
+
+
+def _runs_in_texts(data: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray, window: int) -> np.ndarray:
+    """The text, first window, end and hash of each run. Runs are found over all bytes at once, then dealt to texts."""
+    last_starts = text_ends - window
+    rows = np.flatnonzero(last_starts >= text_starts)
+    if not len(rows):
+        return np.zeros((4, 0), np.int64)
+    run_starts, run_hashes = _minimiser_runs(data, window)
+    first_run, last_run = (np.searchsorted(run_starts, at[rows], "right") - 1 for at in (text_starts, last_starts))
+    runs, rows = ranges(first_run, last_run - first_run + 1), np.repeat(rows, last_run - first_run + 1)
+    starts = np.maximum(run_starts[runs], text_starts[rows])
+    ends = np.minimum(np.append(run_starts, len(data))[runs + 1], last_starts[rows] + 1)
+    return np.stack([rows, starts, ends, (mix(run_hashes[runs]) >> 8).view(np.int64)])
+
+
 def _minimiser_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The first window of each run that shares one minimiser, and that minimiser's hash."""
     gram = 1 << (max(1, 2 * window // 3).bit_length() - 1)

@@ -1,9 +1,8 @@
 """Removing passages that have occurred before, found with a distributed suffix sort.
 
 Sorting a suffix costs about a hundred shuffled bytes, so the sort is spared what cannot change its outcome: text
-that is provably unique, and all but the first of chunks that are equal byte for byte. Every window that repeats
-still has its first occurrence among the rest, and the sort finds exactly those first occurrences. The other
-candidate windows are the repeats.
+that is provably unique, and all but the first of chunks that are equal byte for byte. The sort flags every repeat
+among the distinct chunks. Their other windows are first occurrences, and all further candidate windows are repeats.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from sunledger.llm.arrays import (
 from sunledger.llm.batches import Batches, column_function, map_batches
 from sunledger.llm.corpus import ROW_KEY, keyed_texts, once_each
 from sunledger.llm.difference_cover import flag_repeated_prefixes, whole_prefix_starts
-from sunledger.llm.repeat_candidates import RUNS, candidate_chunks, run_lists
+from sunledger.llm.repeat_candidates import RUNS, blank_unique_windows, candidate_chunks, run_lists
 from sunledger.llm.sample_sort import Sorter, pack, unpack
 from sunledger.llm.workspace import Workspace
 
@@ -57,7 +56,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 100, block_byte
         sorter = Sorter(space, range_items=max(1, block_bytes // 2))
         candidates = candidate_chunks(sorter, texts, window)
         blocks = _distinct_chunks_in_blocks(space, texts, candidates, window, block_bytes)
-        repeated = flag_repeated_prefixes(sorter, blocks.select("block", "values"), _ALPHABET, window)
+        # Once the equal chunks are folded, much of what remains has become unique in its turn.
+        undecided = blank_unique_windows(sorter, blocks.select("block", "values"), window)
+        repeated = flag_repeated_prefixes(sorter, undecided, _ALPHABET, window)
         flagged = blocks.join(repeated.withColumnRenamed("values", "repeated"), "block")
         firsts = map_batches(flagged, partial(_first_occurrences, window), f"row_key {ROW_KEY}, start long, end long")
         by_text = firsts.groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
