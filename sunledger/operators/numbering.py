@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import ColumnOrName
 from sunledger.scratch import checkpoint
+from sunledger.settings import task_count
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -36,7 +37,8 @@ def with_row_number(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequ
     carried = _rows_carried_into_ranges(ranges, within)
     in_range = F.row_number().over(Window.partitionBy("_range", *within).orderBy("_position"))
     row_no = in_range + F.when(in_range == F.col("_position") + 1, _of_range(carried)).otherwise(0)
-    return ranges.repartitionById(len(carried), "_range").select(row_no.alias("row_no"), *rows.columns)
+    tasks = max(len(carried), task_count(rows.sparkSession))
+    return ranges.repartitionById(tasks, "_range").select(row_no.alias("row_no"), *rows.columns)
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[ColumnOrName], **weights: Column) -> DataFrame:
