@@ -141,7 +141,8 @@ def _first_occurrences(window: int, batches: Batches) -> Batches:
             separators = np.flatnonzero(symbols == 0)
             stretch = np.searchsorted(separators, starts)
             shift = (text_starts.values.to_numpy() - np.append(0, separators[:-1] + 1))[stretch]
-            yield pa.record_batch({"row_key": row_keys.values.take(stretch), "start": starts + shift, "end": ends + shift})
+            places = {"start": starts + shift, "end": ends + shift}
+            yield pa.record_batch({"row_key": row_keys.values.take(stretch)} | places)
 
 
 def _cut(window: int, texts: pa.Array, chunks: pa.ListArray, firsts: pa.ListArray) -> pa.Array:
