@@ -90,7 +90,8 @@ def _merge_tree(ledger: DataFrame, keep: Keep) -> DataFrame:
     )
     while last_node:
         runs, last_node = _merge_step(runs, keep), last_node // FAN_IN
-    return runs.select(F.inline("run"))
+    # A plain inline would add a filter for empty runs, into which Spark copies the merge once for every entry.
+    return runs.select(F.inline_outer("run"))
 
 
 def _merge_step(runs: DataFrame, keep: Keep) -> DataFrame:
