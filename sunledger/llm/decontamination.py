@@ -5,7 +5,7 @@ radius of an item's are candidates, and their weighted Jaccard similarity to the
 much as their words are long, so that the short words which all texts share count for little.
 
 A literal copy is always found. An edited one is found if some window on it stays within the radius, which at the
-defaults is nearly certain from a similarity of 0.75 on, and likely down to the threshold.
+defaults is nearly certain from a similarity of 0.8 on, and likely down to the threshold.
 
 The benchmark is broadcast in shards of bounded size, with one pass over the corpus for each.
 """

@@ -49,22 +49,21 @@ def fit_quality_model(
     """Learn to tell documents like those whose ``doc_id`` is in ``trusted_ids`` from the rest of ``documents``.
 
     All documents serve as unlabelled text. Of the trusted ones, a sample of at most ``max_trusted`` chosen by hash
-    serves as positives. Texts without words take no part. Null, repeated and unknown trusted ids add nothing. With
-    fewer than MIN_TRUSTED positives, as with empty tables, the model accepts everything that has words.
+    serves as positives. Texts without words take no part, and repeated rows count once. Null, repeated and unknown
+    trusted ids add nothing. With fewer than MIN_TRUSTED positives, as with empty tables, the model accepts
+    everything that has words.
     """
     spark = documents.sparkSession
     signals = column_function(spark, _signal_lists, "array<float>")
     with Workspace(spark, "quality") as space:
-        described = space.store(documents.select("doc_id", signals(whole_text()).alias("signals")))
+        described = space.store(documents.select("doc_id", signals(whole_text()).alias("signals")).distinct())
         examples = described.where(F.col("signals")[0] > 0).withColumn("draw", F.xxhash64("doc_id", "signals"))
         trusted = examples.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
         positives = trusted.orderBy("draw").limit(max_trusted).toArrow()
         if positives.num_rows < MIN_TRUSTED:
             return QualityModel()
 
-        # The split that a row was read from spreads a row that is repeated all over the corpus.
-        shards = math.ceil(examples.count() / shard_rows)
-        shard = F.pmod(F.xxhash64("draw", F.spark_partition_id()), F.lit(shards)).alias("shard")
+        shard = F.pmod("draw", F.lit(math.ceil(examples.count() / shard_rows))).alias("shard")
         fit = partial(_fit_shard, _signal_matrix(positives))
         fits = map_groups(examples.select(shard, "draw", "signals"), "shard", fit, "number long, value double")
         *weights, prior = (mean for _, mean in sorted(fits.groupBy("number").avg("value").collect()))
@@ -74,7 +73,8 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The same rows with a ``score`` from 0 to 1, in place of any column of that name.
 
-    It depends on the whole text and nothing else. A null or empty text, or one without words, scores 0.
+    It depends on the whole text and nothing else. A null or empty text, or one without words, scores 0. Null ids,
+    repeated rows and other columns pass through, and an empty corpus gives no rows.
     """
     return documents.withColumn("score", column_function(documents.sparkSession, model.scores, "double")(whole_text()))
 
