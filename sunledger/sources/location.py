@@ -56,13 +56,15 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def any_data_name(self) -> str | None:
-        """The name of some entry that is not hidden, without going through a long folder."""
+    def any_data_file(self) -> list[str] | None:
+        """The steps from here to some file that is not hidden, without going through a long folder."""
         entries = self._fs.listStatusIterator(self._path) if self.exists() else None
         while entries and entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            entry = entries.next()
+            if (name := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            if (below := [] if entry.isFile() else (self / name).any_data_file()) is not None:
+                return [name, *below]
         return None
 
     def make_folder(self) -> None:

@@ -72,10 +72,8 @@ class StoredTable:
 
     def stored_levels(self) -> list[str] | None:
         """The levels of folders that the stored rows lie in, or None if nothing is stored."""
-        place, levels = Location(self.spark, self.path), []
-        while (found := place.any_data_name()) and "=" in found:
-            place, levels = place / found, [*levels, found.partition("=")[0]]
-        return levels if found else None
+        steps = Location(self.spark, self.path).any_data_file()
+        return steps and [folder.partition("=")[0] for folder in steps[:-1]]
 
     def fits_stored_layout(self) -> bool:
         return self.stored_levels() in (None, list(self.split_by))

@@ -139,6 +139,8 @@ def test_a_table_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path,
 
     opened().replace(notes(*START))
     configure(settings.BUCKETS.key, 3)
+    for year in range(1990, 2020):
+        (tmp_path / f"notes.parquet/month_start={year}-01-01").mkdir()
     opened().upsert(notes((1, 1, "new")), ["id"], removed=notes((3, 2, "old")))
     assert opened().stored_levels() == ["month_start", "bucket_of_8"]
     assert tuples(opened().read(), "id", "text") == [(1, "new"), (2, "old"), (4, "old")]
