@@ -70,8 +70,9 @@ def start_distinct_readings(readings: DataFrame, store: Warehouse, every: str |
     table = distinct_table(store)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        same_days = among(table.folder_mates(batch), batch, "system_id", F.unix_date(date_of("measured_on")))
-        with written(batch.subtract(same_days)) as unseen:
-            table.append(unseen)
+        midnight = date_of("measured_on").cast("timestamp_ntz").alias("measured_on")
+        with written(batch.select("system_id", midnight).distinct()) as days:
+            same_days = among(table.folder_mates(days), days, "system_id", F.unix_date(date_of("measured_on")))
+            table.append(batch.subtract(same_days))
 
     return start(readings.select(*MEASUREMENTS.names), table, write_batch, every)
