@@ -29,19 +29,27 @@ def ingest_telemetry(spark: SparkSession, raw_folder: str, output_folder: str, s
 
     Returns the files and rows loaded for each system.
     """
-    return ingest_files(require_logger_files(spark, raw_folder), Warehouse(spark, output_folder), strict)
+    with _ingested(require_logger_files(spark, raw_folder), Warehouse(spark, output_folder), strict) as readings:
+        counts = F.count_distinct("file_path").alias("file_count"), F.count("*").alias("row_count")
+        return checkpoint(readings.groupBy("system_id").agg(*counts))
 
 
 def require_logger_files(spark: SparkSession, raw_folder: str) -> FileSet:
     return logger_files.find_logger_files(spark, raw_folder).require(f"file matching {logger_files.LAYOUT}")
 
 
-def ingest_files(files: FileSet, store: Warehouse, strict: bool = False) -> DataFrame:
+def ingest_files(files: FileSet, store: Warehouse) -> None:
+    """``ingest_telemetry`` for files that are already listed, without the counts."""
+    with _ingested(files, store, strict=False):
+        pass
+
+
+@contextmanager
+def _ingested(files: FileSet, store: Warehouse, strict: bool) -> Iterator[DataFrame]:
     """Tasks read the files in path order, and so system by system; no reading is shuffled on its way to the store."""
     with cleaned_readings(files, store, strict) as readings:
         store.telemetry_by_system.replace_folders(readings, as_they_lie)
-        counts = F.count_distinct("file_path").alias("file_count"), F.count("*").alias("row_count")
-        return checkpoint(readings.groupBy("system_id").agg(*counts))
+        yield readings
 
 
 @contextmanager

@@ -52,7 +52,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered files into a new store, and return the stored readings' main columns."""
     store = Warehouse(spark, new_run_folder(spark, "ingest"))
-    ingest.ingest_telemetry(spark, unpack_deliveries(spark, data_dir), store.folder)
+    ingest.ingest_files(ingest.require_logger_files(spark, unpack_deliveries(spark, data_dir)), store)
     stored = store.telemetry_by_system.read()
     return stored.select(*READING_KEY, "ac_power", "poa_irradiance", "inverter_error_code", "status")
 
