@@ -28,10 +28,10 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(row_key().alias("row_key"), whole_text().alias("text"))
 
 
-def once_each(rows: DataFrame, key: str) -> DataFrame:
+def once_each(rows: DataFrame, key: str, first_by: str | None = None) -> DataFrame:
     """One row for each value of ``key``. Repeats are dropped within each partition before the shuffle."""
     number = _unused_name()
-    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(first_by or key)))
     return numbered.where(F.col(number) == 1).drop(number)
 
 

@@ -5,6 +5,7 @@
 3. Each node is compared with the first node of each of its buckets. That is linear work, and it connects almost
    all of any group of near copies, however large.
 4. In buckets that still hold several components, all pairs between components are compared, so no link is lost.
+   In a crowded bucket, as shared boilerplate makes one, an exact bound first rules out most pairs unseen.
 
 A comparison estimates the similarity by likelihood and confirms what is plausible on the full shingle sets.
 """
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.arrays import binary_array
+from sunledger.llm.arrays import binary_array, list_array
 from sunledger.llm.batches import column_function
 from sunledger.llm.corpus import keep_rows, keyed_texts, once_each
 from sunledger.llm.setsketch import sketch
@@ -66,16 +67,15 @@ def _first_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
             sketched("text").alias("sketch"),
         )
         rows = space.store(described.select("row_key", "digest", "n_bytes", "sketch.*"))
-        distinct = once_each(rows.where(F.col("n_shingles") > 0), "digest")
+        # Nodes are numbered in the order of their first rows, so that the root of a component is the one to keep.
+        distinct = once_each(rows.where(F.col("n_shingles") > 0), "digest", first_by="row_key").orderBy("row_key")
         nodes = space.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        forest = _link_nodes(space, nodes, texts, similarity)
-        labels = space.store(_with_component(nodes.select("digest", "node"), forest).drop("node"))
-        labelled = space.store(rows.select("row_key", "digest", "n_shingles").join(labels, "digest").drop("digest"))
-        firsts = space.store(labelled.groupBy("component").agg(F.min("row_key").alias("first_row")))
-        alone = F.col("row_key").alias("first_row")
-        wordless = rows.where(F.col("n_shingles") == 0).select("row_key", "n_shingles", alone)
-        return space.result(labelled.join(firsts, "component").drop("component").unionByName(wordless))
+        labels = _with_component(nodes.select("digest", "node"), _link_nodes(space, nodes, texts, similarity))
+        roots = nodes.select(F.col("node").alias("component"), F.col("row_key").alias("first_row"))
+        firsts = space.store(labels.join(roots, "component").select("digest", "first_row"))
+        first_row = F.coalesce("first_row", "row_key").alias("first_row")
+        return space.result(rows.join(firsts, "digest", "left").select("row_key", "n_shingles", first_row))
 
 
 def _sketch_texts(similarity: Similarity, texts: pa.Array) -> pa.Array:
@@ -88,11 +88,11 @@ def _sketch_texts(similarity: Similarity, texts: pa.Array) -> pa.Array:
 def _link_nodes(space: Workspace, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for the nodes that are linked to a lower one."""
     members = _bucket_members(space, nodes, similarity.bands)
-    crowded = nodes.join(members.select("node").distinct(), "node")
-    compared = space.store(once_each(texts, "row_key").join(crowded, "row_key").drop("row_key", "digest"))
+    sharing = nodes.join(members.select("node").distinct(), "node")
+    compared = space.store(once_each(texts, "row_key").join(sharing, "row_key").drop("row_key", "digest"))
 
     forest = connected_components(verified_links(space, _stars(members), compared, similarity), "left", "right")
-    remaining = verified_links(space, _unsettled(space, members, forest), compared, similarity)
+    remaining = verified_links(space, _unsettled(space, members, forest, compared, similarity), compared, similarity)
     if remaining.isEmpty():
         return forest
     return connected_components(forest.toDF("left", "right").union(remaining), "left", "right")
@@ -114,13 +114,62 @@ def _stars(members: DataFrame) -> DataFrame:
     return stars.withColumns({"component": F.col("node"), "band": F.lit(0), "probing": F.col("node") == F.col("group")})
 
 
-def _unsettled(space: Workspace, members: DataFrame, forest: DataFrame) -> DataFrame:
+def _unsettled(
+    space: Workspace, members: DataFrame, forest: DataFrame, nodes: DataFrame, similarity: Similarity
+) -> DataFrame:
     """A group for each bucket with several components, in which all but the largest component probe."""
     labelled = space.store(_with_component(members.select(F.col("bucket").alias("group"), "node", "band"), forest))
     shares = labelled.groupBy("group", "component").count()
-    mixed = shares.groupBy("group").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("parts"))
-    largest = space.store(mixed.where(F.col("parts") > 1).drop("parts"))
-    return labelled.join(largest, "group").withColumn("probing", F.col("component") != F.col("largest")).drop("largest")
+    buckets = shares.groupBy("group").agg(
+        F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("probes")
+    )
+    mixed = space.store(buckets.where(F.col("probes") > 0))
+
+    def members_of(groups: DataFrame) -> DataFrame:
+        probing = (F.col("component") != F.col("largest")).alias("probing")
+        return labelled.join(groups, "group").select(*labelled.columns, probing)
+
+    is_crowded = F.col("probes") > similarity.block_members
+    if mixed.where(is_crowded).isEmpty():
+        return members_of(mixed)
+    thinned = _thinned(space, members_of(mixed.where(is_crowded)), nodes, similarity)
+    return members_of(mixed.where(~is_crowded)).unionByName(thinned)
+
+
+def _thinned(space: Workspace, members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Spare crowded groups the comparisons that the members' own shingles rule out.
+
+    A shingle that no other member has is in every union and in no intersection. A member that cannot reach the
+    threshold even with the best partner its group could hold is dropped. Weak members, which could not reach it
+    with their own kind, need not probe; they take the largest component's place where they outnumber it.
+    """
+    shingles = column_function(space.spark, partial(_shingle_lists, similarity.shingle_words), "array<bigint>")
+    texts = nodes.join(members.select("node").distinct(), "node")
+    occurrences = texts.select("node", F.explode(shingles("text")).alias("shingle"))
+    owners = occurrences.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("node").alias("node"))
+    own_counts = owners.where(F.col("nodes") == 1).groupBy("node").agg(F.count("*").alias("own"))
+    sizes = nodes.select("node", "n_shingles").join(own_counts, "node", "left").fillna(0, ["own"])
+
+    sized = space.store(members.join(sizes, "node"))
+    size, own = F.col("n_shingles"), F.col("own")
+    is_weak = ~similarity.reached_by(size - own, size + own)
+    bounds = sized.groupBy("group").agg(
+        F.min(own).alias("fewest_own"),
+        F.min(size).alias("smallest"),
+        (F.count_if(is_weak) > F.count_if(~F.col("probing"))).alias("mostly_weak"),
+    )
+    smallest_union = F.greatest(size + F.col("fewest_own"), own + F.col("smallest"))
+    return (
+        sized.join(space.store(bounds), "group")
+        .where(similarity.reached_by(size - own, smallest_union))
+        .withColumn("probing", F.when(F.col("mostly_weak"), ~is_weak).otherwise(F.col("probing")))
+        .select(members.columns)
+    )
+
+
+def _shingle_lists(shingle_words: int, texts: pa.Array) -> pa.Array:
+    sets = shingle_hashes(Words(texts).hashes(), shingle_words).distinct()
+    return list_array(sets.values.view(np.int64), sets.offsets)
 
 
 def _with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:

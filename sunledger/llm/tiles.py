@@ -10,11 +10,11 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import changes, flat_bytes, offsets_of, owners, ranges, row_sums
@@ -23,6 +23,8 @@ from sunledger.llm.setsketch import REGISTER, JointLikelihood
 from sunledger.llm.words import Words, shingle_numbers
 from sunledger.llm.workspace import Workspace
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
 BAND_REGISTERS = 4
 BAND_BYTES = BAND_REGISTERS * REGISTER.itemsize
 
@@ -46,7 +48,12 @@ class Similarity(NamedTuple):
         band_differs = max(1 - self.threshold**BAND_REGISTERS, self.miss_probability)
         return math.ceil(math.log(self.miss_probability) / math.log(band_differs))
 
-    def reached_by(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
+    @property
+    def block_members(self) -> int:
+        """The most texts that a block is meant to hold."""
+        return max(1, self.block_bytes // _LEAST_TEXT_BYTES)
+
+    def reached_by(self, shared: Numbers, total: Numbers) -> Numbers:
         """Whether ``shared / total`` is at least the threshold, in whole numbers."""
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         return shared * threshold.denominator >= total * threshold.numerator

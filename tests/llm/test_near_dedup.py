@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from sunledger.llm import queries
+from sunledger.llm import near_dedup, queries
 from sunledger.llm.arrays import mix, offsets_of
 from sunledger.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from sunledger.llm.setsketch import JointLikelihood, merge, sketch
@@ -54,6 +54,21 @@ def test_borderline_groups_in_many_small_tiles(spark, as_if_huge):
     assert_as_brute_force(result, numbered, 5)
 
 
+def test_shared_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, verified_links = [], near_dedup.verified_links
+
+    def counting(space, members, *rest):
+        compared.append(members.groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
+        return verified_links(space, members, *rest)
+
+    monkeypatch.setattr(near_dedup, "verified_links", counting)
+    texts = [f"{prose(0, 150)} {prose(seed, 25)}" for seed in range(1, 1001)]
+    documents = corpus(spark, enumerate([*texts, f"{texts[500]} more"]))
+    rows = find_near_duplicates(documents, Similarity(block_bytes=80_000))
+    assert bag(rows.where("NOT kept"), "doc_id", "component_id") == {(1000, 500): 1}
+    assert compared[0] > 500 and compared[1] <= 20
+
+
 def test_null_ids_and_repeated_rows(spark):
     text, other = prose(1, 100), prose(2, 50)
     rows = [(None, text), (5, f"{text} more"), (5, f"{text} more"), (6, text), (None, other), (8, None), (9, None)]
