@@ -12,12 +12,13 @@ import json
 import re
 from array import array
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sunledger.llm.arrays import binary_array, flat_bytes, flat_values
@@ -59,9 +60,8 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     A null or empty text has no ids. The string of a special token becomes its id, and none is added. Rows are
     independent, so null ids, repeated rows and other columns pass through. The time is linear in a text's length.
     """
-    spark, vocabulary = documents.sparkSession, read_vocabulary(tokenizer_file)
-    encoder = per_worker(spark, _encoder, tuple(vocabulary), tuple(compile_automaton(vocabulary)))
-    ids = column_function(spark, lambda texts: encoder()(texts), "array<int>")
+    spark = documents.sparkSession
+    ids = column_function(spark, _encoding(spark, read_vocabulary(tokenizer_file)), "array<int>")
     return documents.withColumn("ids", ids(whole_text()))
 
 
@@ -72,8 +72,33 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     that are not UTF-8 become U+FFFD.
     """
     spark = encoded.sparkSession
-    labels = per_worker(spark, _label_bytes, tuple(read_vocabulary(tokenizer_file)))
-    return encoded.withColumn("text", column_function(spark, lambda ids: _emit_labels(labels(), ids), "string")("ids"))
+    text = column_function(spark, _decoding(spark, read_vocabulary(tokenizer_file)), "string")
+    return encoded.withColumn("text", text("ids"))
+
+
+def round_trip(spark: SparkSession, tokenizer_file: str) -> Column:
+    """A struct of the ``ids`` of ``text`` and the text ``decoded`` from them.
+
+    It gives what ``encode`` and then ``decode`` would, with one Python worker for each task instead of two.
+    """
+    vocabulary = read_vocabulary(tokenizer_file)
+    to_ids, to_text = _encoding(spark, vocabulary), _decoding(spark, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_text(ids)], ["ids", "decoded"])
+
+    return column_function(spark, there_and_back, "ids array<int>, decoded string")(whole_text())
+
+
+def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    encoder = per_worker(spark, _encoder, tuple(vocabulary), tuple(compile_automaton(vocabulary)))
+    return lambda texts: encoder()(texts)
+
+
+def _decoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    labels = per_worker(spark, _label_bytes, tuple(vocabulary))
+    return lambda ids: _emit_labels(labels(), ids)
 
 
 def read_vocabulary(tokenizer_file: str) -> Vocabulary:

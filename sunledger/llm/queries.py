@@ -72,13 +72,13 @@ def token_stripes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    tokenizer_file = tokenizer_path(TOKENIZER, tokenizer_dir)
-    encoded = bpe_automaton.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file)
-    return bpe_automaton.decode(encoded, tokenizer_file).select(
+    both = bpe_automaton.round_trip(spark, tokenizer_path(TOKENIZER, tokenizer_dir)).alias("both")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", both).select("doc_id", "both.*")
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
