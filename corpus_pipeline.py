@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import bpe_automaton
+from sunledger.llm.corpus import whole_text
 from sunledger.llm.decontamination import drop_contaminated
 from sunledger.llm.exact_dedup import drop_exact_duplicates
 from sunledger.llm.near_dedup import drop_near_duplicates
@@ -42,13 +43,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids``, and whether the ids decode to the text, for every row. Null is empty."""
-    tokenizer_file, text_sha256 = tokenizer_path(TOKENIZER), F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = bpe_automaton.encode(docs.select("doc_id", "text", text_sha256.alias("source_sha256")), tokenizer_file)
-    return bpe_automaton.decode(encoded, tokenizer_file).select(
+    both = bpe_automaton.round_trip(spark, tokenizer_path(TOKENIZER)).alias("both")
+    return docs.select("doc_id", "text", both).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (text_sha256 == F.col("source_sha256")).alias("decodes_to_text"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        "both.ids",
+        (F.col("both.decoded") == whole_text()).alias("decodes_to_text"),
     )
 
 
