@@ -28,13 +28,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def token_ids(spark: SparkSession, tokenizer_file: str, special_tokens_as_text: bool = False) -> Column:
-    """The ids of the whole ``text``, with nothing added, cut off or padded. A null text has none.
+def token_ids(spark: SparkSession, tokenizer_file: str) -> Column:
+    """The ids of the whole ``text``, with nothing added, cut off or padded. A null text has none."""
+    return column_function(spark, text_encoder(spark, tokenizer_file), "array<int>")(whole_text())
+
+
+def text_encoder(
+    spark: SparkSession, tokenizer_file: str, special_tokens_as_text: bool = False
+) -> Callable[[pa.Array], pa.Array]:
+    """A function for use in tasks, from texts to lists of ids.
 
     The file is read where the job is submitted. With ``special_tokens_as_text``, no text can yield a special id.
     """
     encoder = per_worker(spark, _encoder, Path(tokenizer_file).read_text("utf-8"), special_tokens_as_text)
-    return column_function(spark, lambda texts: encoder()(texts), "array<int>")(whole_text())
+    return lambda texts: encoder()(texts)
 
 
 def _encoder(definition: str, special_tokens_as_text: bool) -> Callable[[pa.Array], pa.Array]:
