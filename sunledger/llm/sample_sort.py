@@ -3,32 +3,41 @@
 A suffix sort has an item for every byte, far too many for a Spark row each. Items therefore travel as packed
 arrays. A block sorts its own items, folds equal ones, and sends each range between two splitters to a task. That
 task merges what it gets and answers in the same order. An item that is everywhere thus arrives once per block.
+
+A block sends to a bounded number of ranges. Where that leaves them too large for a task, the messages for each
+range are gathered into bundles, which act as blocks in their turn and send on to finer ranges. So neither a task,
+a message list nor a sample grows with the input; only the number of steps does, with its logarithm.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import changes
 from sunledger.llm.batches import Batches, map_batches, map_groups
 from sunledger.llm.workspace import Workspace
+from sunledger.operators.lookup import spread_join
 
 # "name": a positive number in the order of the items, which only equal items share.
 # "earlier": 1 if an equal item is in a lower block, or before it in its own. "elsewhere": 1 if one is anywhere.
 Question = Literal["name", "earlier", "elsewhere"]
 
-# The splitters come from a sample of at most 64 MB. Beyond that many ranges, the ranges grow instead.
 _SAMPLES_PER_RANGE = 32
-_MOST_SAMPLES = 1 << 19
 
 _MESSAGES = "range bigint, block bigint, payload binary"
+# ``senders`` has the block and the number of items of each message in the bundle.
+_BUNDLES = "range bigint, size bigint, senders binary, payload binary"
 
 
 class Items(NamedTuple):
@@ -40,10 +49,11 @@ class Items(NamedTuple):
 
 
 class Sorter(NamedTuple):
-    """Runs sorts whose tasks each merge about ``range_items`` items."""
+    """Runs sorts whose tasks each merge about ``range_items`` items, and whose blocks send to ``fan_out`` at most."""
 
     space: Workspace
     range_items: int
+    fan_out: int = 4096
 
     def ask(
         self,
@@ -56,19 +66,59 @@ class Sorter(NamedTuple):
 
         ``items_of`` gets the unpacked columns that follow ``block``. ``count_smaller`` defines the order.
         """
-        splitters = self._splitters(blocks, items_of, count_smaller)
+        sample = self._sample(blocks, items_of)
+        splitters = _splitters(count_smaller, self.fan_out, sample) if sample.size else sample
         sent = map_batches(blocks, partial(_send, question, items_of, count_smaller, splitters), _MESSAGES)
-        answered = map_groups(sent, "range", partial(_answer, question, count_smaller), _MESSAGES)
-        return self.space.store(map_groups(answered, "block", _receive, "block bigint, values binary"))
-
-    def _splitters(self, blocks: DataFrame, items_of: Callable[..., Items], count_smaller: Callable) -> np.ndarray:
-        draw = partial(_draw, items_of, min(1.0, _SAMPLES_PER_RANGE / self.range_items))
-        sample = map_batches(blocks, draw, "lot double, item array<bigint>").orderBy("lot").limit(_MOST_SAMPLES)
-        items = sample.toArrow()["item"].combine_chunks()
-        if not len(items):
-            return np.zeros(0, np.int64)
-        tuples = items.flatten().to_numpy().reshape(len(items), -1).T
-        return tuples[:, _Groups(count_smaller(tuples)).first[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
+        if sample.shape[1] < _SAMPLES_PER_RANGE * self.fan_out:
+            return self._settle(question, count_smaller, sent)
+        return self._relay(question, count_smaller, sent)
+
+    def _sample(self, blocks: DataFrame, items_of: Callable[..., Items]) -> np.ndarray:
+        """Enough tuples to cut ranges of the wanted size, but no more than it takes for ``fan_out`` ranges."""
+        draw = partial(_draw, items_of, _SAMPLES_PER_RANGE / self.range_items)
+        drawn = map_batches(blocks, draw, "lot double, item array<bigint>")
+        items = drawn.orderBy("lot").limit(_SAMPLES_PER_RANGE * self.fan_out).toArrow()["item"].combine_chunks()
+        return items.flatten().to_numpy().reshape(len(items), -1).T if len(items) else np.zeros((0, 0), np.int64)
+
+    def _settle(self, question: Question, count_smaller: Callable, sent: DataFrame) -> DataFrame:
+        """The senders' values, with each range answered by one task."""
+        return self._deliver(map_groups(sent, "range", partial(_answer, question, count_smaller), _MESSAGES))
+
+    def _relay(
+        self, question: Question, count_smaller: Callable, sent: DataFrame, largest_before: float = math.inf
+    ) -> DataFrame:
+        """The senders' values, with each range cut into finer ones by splitters that stay on the executors."""
+        notes, bundles = self._bundles(sent)
+        largest = bundles.groupBy("range").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0]
+        pieces = min(self.fan_out, math.ceil(largest / self.range_items))
+        samples = map_batches(bundles, partial(_draw_from_bundles, _SAMPLES_PER_RANGE * pieces / largest), _MESSAGES)
+        choose = partial(_splitters_of_range, count_smaller, pieces)
+        splitters = self.space.store(map_groups(samples, "range", choose, "range bigint, splitters binary"))
+
+        routed = spread_join(bundles.drop("senders"), splitters, "range", spread_by="block")
+        sent_on = map_batches(routed, partial(_send_on, question, count_smaller, pieces), _MESSAGES)
+        if pieces * self.range_items < largest < largest_before:
+            values = self._relay(question, count_smaller, sent_on, largest)
+        else:
+            values = self._settle(question, count_smaller, sent_on)
+
+        answers = map_batches(bundles.drop("payload").join(values, "block"), _hand_back, _MESSAGES)
+        delivered = self._deliver(answers.unionByName(notes))
+        self.space.release(notes, bundles, splitters, values)
+        return delivered
+
+    def _bundles(self, sent: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The senders' notes, and their other messages in bundles whose ``block`` keeps the senders' order."""
+        sent, is_note = self.space.store(sent), F.col("range") < 0
+        in_order = sent.where(~is_note).repartitionByRange("range", "block").sortWithinPartitions("range", "block")
+        bundled = map_batches(in_order, partial(_bundle, self.range_items), _BUNDLES)
+        bundles = self.space.store(bundled.withColumn("block", F.monotonically_increasing_id()))
+        notes = self.space.store(sent.where(is_note))
+        self.space.release(sent)
+        return notes, bundles
+
+    def _deliver(self, answers: DataFrame) -> DataFrame:
+        return self.space.store(map_groups(answers, "block", _receive, "block bigint, values binary"))
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -148,38 +198,106 @@ class _Groups:
         return flags
 
 
+def _each_row(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def _each_block(batches: Batches, items_of: Callable[..., Items]) -> Iterator[tuple[int, Items]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            block, *packed = row.values()
-            yield block, items_of(*(unpack(values)[0] for values in packed))
+    for row in _each_row(batches):
+        block, *packed = row.values()
+        yield block, items_of(*(unpack(values)[0] for values in packed))
+
+
+def _items_of_bundle(bundle: dict) -> Items:
+    return Items(bundle["size"], np.arange(bundle["size"]), partial(unpack(bundle["payload"]).take, axis=1))
+
+
+def _some_tuples(items: Items, rate: float, random: np.random.Generator) -> np.ndarray:
+    return items.tuples_at(random.choice(items.positions, random.binomial(len(items.positions), min(1.0, rate))))
 
 
 def _draw(items_of: Callable[..., Items], rate: float, batches: Batches) -> Batches:
     for block, items in _each_block(batches, items_of):
         random = np.random.default_rng(block)
-        chosen = random.choice(items.positions, random.binomial(len(items.positions), rate))
-        tuples = pa.array(items.tuples_at(chosen).T.tolist(), pa.list_(pa.int64()))
-        yield pa.record_batch({"lot": random.random(len(chosen)), "item": tuples})
+        tuples = pa.array(_some_tuples(items, rate, random).T.tolist(), pa.list_(pa.int64()))
+        yield pa.record_batch({"lot": random.random(len(tuples)), "item": tuples})
+
+
+def _draw_from_bundles(rate: float, batches: Batches) -> Batches:
+    for bundle in _each_row(batches):
+        tuples = _some_tuples(_items_of_bundle(bundle), rate, np.random.default_rng(bundle["block"]))
+        yield pa.record_batch({"range": [bundle["range"]], "block": [bundle["block"]], "payload": [pack(tuples)]})
+
+
+def _splitters(count_smaller: Callable, most_ranges: int, sample: np.ndarray) -> np.ndarray:
+    ascending = _Groups(count_smaller(sample)).first
+    step = max(_SAMPLES_PER_RANGE, math.ceil(len(ascending) / most_ranges))
+    return sample[:, ascending[step::step]]
+
+
+def _splitters_of_range(count_smaller: Callable, pieces: int, samples: pa.Table) -> pa.Table:
+    sample = np.hstack([unpack(payload) for payload in samples["payload"].to_pylist()])
+    return pa.table({"range": samples["range"][:1], "splitters": [pack(_splitters(count_smaller, pieces, sample))]})
 
 
 def _send(
     question: Question, items_of: Callable[..., Items], count_smaller: Callable, splitters: np.ndarray, batches: Batches
 ) -> Batches:
-    """A block's distinct items by range, and under a negative range a note to itself on where each belongs."""
     for block, items in _each_block(batches, items_of):
-        tuples = items.tuples_at(items.positions)
-        tuples = np.hstack([tuples, splitters.reshape(len(tuples), -1)])
-        own, of_splitters = np.split(count_smaller(tuples), [len(items.positions)])
-        groups = _Groups(own)
-        note = np.zeros((2, items.size), np.int64)
-        note[0, items.positions], note[1, items.positions] = groups.of_item + 1, groups.has_equal(question)
-        payloads = {-1 - block: pack(note)}
-        for number, members in enumerate(np.split(groups.first, np.searchsorted(groups.smaller, of_splitters))):
-            if len(members):
-                payloads[number] = pack(tuples.take(members, axis=1))
-        addresses = {"range": list(payloads), "block": [block] * len(payloads)}
-        yield pa.record_batch(addresses | {"payload": list(payloads.values())})
+        yield _messages(question, count_smaller, block, items, splitters, first_range=0)
+
+
+def _send_on(question: Question, count_smaller: Callable, pieces: int, batches: Batches) -> Batches:
+    for bundle in _each_row(batches):
+        items, splitters = _items_of_bundle(bundle), unpack(bundle["splitters"])
+        yield _messages(question, count_smaller, bundle["block"], items, splitters, bundle["range"] * pieces)
+
+
+def _messages(
+    question: Question, count_smaller: Callable, block: int, items: Items, splitters: np.ndarray, first_range: int
+) -> pa.RecordBatch:
+    """A block's distinct items by range, and under a negative range a note to itself on where each belongs."""
+    tuples = items.tuples_at(items.positions)
+    tuples = np.hstack([tuples, splitters.reshape(len(tuples), -1)])
+    own, of_splitters = np.split(count_smaller(tuples), [len(items.positions)])
+    groups = _Groups(own)
+    note = np.zeros((2, items.size), np.int64)
+    note[0, items.positions], note[1, items.positions] = groups.of_item + 1, groups.has_equal(question)
+    payloads = {-1 - block: pack(note)}
+    for number, members in enumerate(np.split(groups.first, np.searchsorted(groups.smaller, of_splitters))):
+        if len(members):
+            payloads[first_range + number] = pack(tuples.take(members, axis=1))
+    addresses = {"range": list(payloads), "block": [block] * len(payloads)}
+    return pa.record_batch(addresses | {"payload": list(payloads.values())})
+
+
+def _bundle(size: int, batches: Batches) -> Batches:
+    """Join consecutive messages for one range until they hold ``size`` items."""
+    for number, messages in groupby(_each_row(batches), itemgetter("range")):
+        runs, held = {}, 0
+        for message in messages:
+            runs[message["block"]] = run = unpack(message["payload"])
+            held += run.shape[1]
+            if held >= size:
+                yield _bundle_of(number, runs)
+                runs, held = {}, 0
+        if runs:
+            yield _bundle_of(number, runs)
+
+
+def _bundle_of(number: int, runs: dict[int, np.ndarray]) -> pa.RecordBatch:
+    tuples = np.hstack(list(runs.values()))
+    senders = np.array([list(runs), [run.shape[1] for run in runs.values()]])
+    packed = {"senders": [pack(senders)], "payload": [pack(tuples)]}
+    return pa.record_batch({"range": [number], "size": [tuples.shape[1]]} | packed)
+
+
+def _hand_back(batches: Batches) -> Batches:
+    """Cut a bundle's values into the answers to the messages that it was made of."""
+    for bundle in _each_row(batches):
+        blocks, sizes = unpack(bundle["senders"])
+        answers = [pack(part) for part in np.split(unpack(bundle["values"])[0], np.cumsum(sizes[:-1]))]
+        yield pa.record_batch({"range": [bundle["range"]] * len(blocks), "block": blocks, "payload": answers})
 
 
 def _answer(question: Question, count_smaller: Callable, messages: pa.Table) -> pa.Table:

@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from sunledger.llm import queries
 from sunledger.llm.difference_cover import flag_repeated_prefixes
-from sunledger.llm.sample_sort import Sorter, count_smaller_tuples, pack, unpack
+from sunledger.llm.sample_sort import Items, Sorter, count_smaller_tuples, pack, unpack
 from sunledger.llm.substring_dedup import remove_repeated_passages
 from sunledger.llm.workspace import Workspace
 from tests.llm.brute_force import without_repeats
@@ -72,11 +73,12 @@ def test_nothing_to_sort(spark, rows):
     assert outcomes(corpus(spark, rows), window=5) == [(doc_id, ([], text.encode())) for doc_id, text in rows]
 
 
-def test_the_suffix_sort_finds_all_repeats_without_the_candidate_filter(spark):
+@pytest.mark.parametrize("fan_out", [6, 4096])
+def test_the_suffix_sort_finds_all_repeats_without_the_candidate_filter(spark, fan_out):
     strings = np.random.default_rng(0).choice(3, (6, 500), p=[0.01, 0.9, 0.09])
     blocks = spark.createDataFrame(list(enumerate(map(pack, strings))), "block long, values binary")
     with Workspace(spark, "test") as space:
-        flags = dict(flag_repeated_prefixes(Sorter(space, 200), blocks, alphabet=3, depth=20).collect())
+        flags = dict(flag_repeated_prefixes(Sorter(space, 200, fan_out), blocks, alphabet=3, depth=20).collect())
     seen = set()
     for block, symbols in enumerate(strings.tolist()):
         for start, flag in enumerate(unpack(flags[block])[0]):
@@ -85,6 +87,33 @@ def test_the_suffix_sort_finds_all_repeats_without_the_candidate_filter(spark):
             seen.add(prefix)
 
 
+@pytest.mark.parametrize(("question", "fan_out"), [("name", 5), ("earlier", 5), ("elsewhere", 12)])
+def test_a_sort_in_several_steps_is_exact_and_keeps_its_ranges_small(spark, monkeypatch, question, fan_out):
+    range_sizes, settle = Counter(), Sorter._settle
+
+    def measuring(sorter, question, count_smaller, sent):
+        for message in sent.where("range >= 0").collect():
+            range_sizes[message.range] += unpack(message.payload).shape[1]
+        return settle(sorter, question, count_smaller, sent)
+
+    def each_number(numbers):
+        return Items(len(numbers), np.arange(len(numbers)), lambda at: numbers[None, at])
+
+    monkeypatch.setattr(Sorter, "_settle", measuring)
+    numbers = np.random.default_rng(0).integers(30_000, size=(40, 300))
+    numbers[:, ::3] = 15_000
+    blocks = spark.createDataFrame(list(enumerate(map(pack, numbers))), "block long, values binary")
+    with Workspace(spark, "test") as space:
+        answered = Sorter(space, 200, fan_out).ask(question, blocks, each_number, count_smaller_tuples)
+        answers = np.concatenate([unpack(values)[0] for _, values in sorted(answered.collect())])
+
+    _, firsts, ranks, counts = np.unique_all(numbers.ravel())
+    expected = {"name": ranks, "earlier": firsts[ranks] < np.arange(numbers.size), "elsewhere": counts[ranks] > 1}
+    found = np.unique_inverse(answers).inverse_indices if question == "name" else answers
+    assert (found == expected[question]).all()
+    assert max(range_sizes.values()) < 2 * 200
+
+
 @pytest.mark.parametrize("count", [0, 1, 500])
 def test_wide_tuples_are_packed_and_sorted(count):
     tuples = np.random.default_rng(count).choice([0, 1, 1 << 33, (1 << 62) + 5], (4, count))
