@@ -104,12 +104,26 @@ _SSN_WORDS = frozenset({"security", "social", "ssn", "taxpayer"})
 _VERSION_WORDS = frozenset({"build", "firmware", "release", "section", "version"})
 _ARTICLE_WORDS = frozenset({"invoice", "isbn", "order", "part", "serial", "sku", "tracking"})
 
+# The countries whose account numbers end with a full group of four, by the number of groups after the first.
+# Only that length tells such a number from a word after it, as in "... 7034 EUR".
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+
 # The look-behinds that go with \G change no match. They keep a long run from being tried at each of its characters.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IPV4 = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[ -]?[0-9])+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_IBAN = r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b"
+_IBAN_SHAPES = (
+    *(rf"(?:{countries})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{groups}}}" for groups, countries in _FULL_IBAN_GROUPS.items()),
+    r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+)
+_IBAN = rf"\b(?:{'|'.join(_IBAN_SHAPES)})\b"
 _ISSUED_CARD = r"(?<![0-9])(?:[2456][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{13})(?![0-9])"
 _AREA_CODE_PHONE = r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 _LOCAL_PHONE = r"(?<![0-9.-])(?:[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|0[0-9]{1,4}(?:[ /-][0-9]{2,8}){1,4})(?![0-9])"

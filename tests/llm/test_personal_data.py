@@ -103,3 +103,11 @@ def test_awkward_rows_are_searched_and_redacted(spark):
     redacted = [*rows[:2], (None, "😀 <EMAIL>"), (3, "<EMAIL>!"), (3, "<EMAIL>!"), (4, f"{long} <IP>")]
     assert_whole_rows(redact_personal_data(corpus(spark, rows)), redacted)
     assert find_personal_data(corpus(spark, [])).collect() == []
+
+
+# Made-up account numbers with valid check digits.
+@pytest.mark.parametrize("account", ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201"])
+@pytest.mark.parametrize("after", ["", " EUR", " BIC X", " 2024", " 50 euros"])
+def test_an_account_number_ends_before_a_word_that_looks_like_a_group(account, after):
+    text = f"pay {account}{after}"
+    assert [text[span.start : span.end] for span in spans_in(text) if span.kind == "iban"] == [account]
