@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -24,12 +24,16 @@ ESCAPE = "\\"
 # Turns without a number form the last section.
 _LAST_SECTION = (1 << 63) - 1
 
-_PARTS = "conv_id bigint, section bigint, part bigint, text string, loss_mask array<struct<start: bigint, end: bigint>>"
+_PARTS = (
+    "conv_id bigint, section bigint, part bigint, whole boolean, "
+    "text string, loss_mask array<struct<start: bigint, end: bigint>>"
+)
 _PART = pa.schema(
     {
         "conv_id": pa.int64(),
         "section": pa.int64(),
         "part": pa.int64(),
+        "whole": pa.bool_(),
         "text": pa.string(),
         "loss_mask": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -128,10 +132,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Gives ``conv_id``, ``section``, ``part``, ``text`` and ``loss_mask``, the code-point ranges of ``text`` that
-    hold the trained role's content. An ordinary conversation is one row. A huge one is spread over tasks in
-    sections of ``section_turns`` turn numbers, and cut between turns after ``part_chars`` characters; its texts
-    joined in the order of ``section`` and ``part`` are the whole conversation.
+    Gives ``conv_id``, ``section``, ``part``, ``whole``, ``text`` and ``loss_mask``, the code-point ranges of
+    ``text`` that hold the trained role's content. An ordinary conversation, with turn numbers below
+    ``section_turns`` and fewer than ``part_chars`` characters, is one row marked ``whole``. Any other is spread over
+    tasks in sections of that many turn numbers, and cut between turns after that many characters; its texts joined
+    in the order of ``section`` and ``part`` are the conversation.
 
     A null role or text counts as empty, and rows without a ``conv_id`` are one conversation. Null turn numbers
     come last, ties are ordered by role and text, and repeated rows stay. No turn is ever cut. Other columns are
@@ -144,7 +149,10 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in Turn._fields),
     )
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
+    # A notice has no turn or role. It sorts first in section 0, and tells it that the conversation has others.
+    notices = rows.where(F.col("section") != 0).select("conv_id").distinct().withColumn("section", F.lit(0))
+    sections = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "section")
+    ordered = sections.sortWithinPartitions(*rows.columns)
     return map_batches(ordered, partial(_format_sections, template, part_chars), _PARTS)
 
 
@@ -152,9 +160,12 @@ def _format_sections(template: ChatTemplate, part_chars: int, batches: Batches)
     rows = (row for batch in batches for row in batch.to_pylist())
     finished, chars = [], 0
     for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
-        turns = (Turn(row["role"], row["text"]) for row in members)
+        first = next(members)
+        is_only_section = section == 0 and first["role"] is not None
+        turns = (Turn(row["role"], row["text"]) for row in chain([first], members) if row["role"] is not None)
         for part, (text, mask) in enumerate(_parts(template, turns, part_chars)):
-            finished.append({"conv_id": conv_id, "section": section, "part": part, "text": text, "loss_mask": mask})
+            whole = is_only_section and part == 0 and len(text) < part_chars
+            finished.append(dict(zip(_PART.names, (conv_id, section, part, whole, text, mask))))
             chars += len(text)
             if chars >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(finished, _PART)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sunledger.llm.batches import Batches, map_batches
+from sunledger.llm.batches import Batches, column_function, map_batches
 from sunledger.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate
 
 _ROWS_PER_BATCH = 10_000
@@ -47,20 +48,39 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCTI
     """Parse the output of ``format_conversations`` and give a row for each conversation.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the loss mask. SHA-256 cannot be computed in pieces, so the parts of one
-    conversation stream through one task in order, though never more than a batch of them is held.
+    cover the unescaped text under the loss mask. A ``whole`` row is digested where it lies, so its text is not
+    shuffled. SHA-256 cannot be computed in pieces, so the parts of any other conversation stream through one task
+    in order, though never more than a batch of them is held.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    whole, place = F.col("whole"), ["conv_id", "whole", "section", "part"]
+    audit = column_function(formatted.sparkSession, partial(_audit_whole_rows, template), _AUDITS)
+    pending = formatted.select(
+        *place,
+        audit(F.when(whole, F.struct("conv_id", "text", "loss_mask"))).alias("audit"),
+        *(F.when(~whole, F.col(name)).alias(name) for name in ("text", "loss_mask")),
+    )
+    ordered = pending.repartition("conv_id").sortWithinPartitions(*place)
     return map_batches(ordered, partial(_audit_batches, template), _AUDITS)
 
 
+def _audit_whole_rows(template: ChatTemplate, rows: pa.Array) -> pa.Array:
+    return pa.array([row and _audit(template, row["conv_id"], [row]) for row in rows.to_pylist()], _AUDIT)
+
+
 def _audit_batches(template: ChatTemplate, batches: Batches) -> Batches:
-    parts = (part for batch in batches for part in batch.to_pylist())
-    audits = (_audit(template, conv_id, own) for conv_id, own in groupby(parts, itemgetter("conv_id")))
+    audits = _audits(template, (part for batch in batches for part in batch.to_pylist()))
     while some := list(islice(audits, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, _AUDIT))
 
 
+def _audits(template: ChatTemplate, parts: Iterable[dict]) -> Iterator[tuple]:
+    for (conv_id, whole), own in groupby(parts, itemgetter("conv_id", "whole")):
+        if whole:
+            yield from (tuple(row["audit"].values()) for row in own)
+        else:
+            yield _audit(template, conv_id, own)
+
+
 def _audit(template: ChatTemplate, conv_id: int | None, parts: Iterable[dict]) -> tuple:
     spoken, trained = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0

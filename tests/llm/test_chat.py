@@ -11,7 +11,8 @@ from sunledger.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, Turn, format_
 from sunledger.llm.chat_audit import CONVERSATION_DIGESTS_SQL, audit_conversations
 from sunledger.llm.queries import read_table
 from tests.compare import assert_same_rows
-from tests.llm.corpora import prose
+from tests.costs import shuffled_bytes
+from tests.llm.corpora import bag, prose
 
 CONTROLS = INSTRUCTION_TEMPLATE.control_strings
 FRAGMENTS = [*(part for control in CONTROLS for part in (control, control[1:], control[:-1])), *"\\\\<>[] \né"]
@@ -63,6 +64,23 @@ def test_a_huge_conversation_is_spread_in_bounded_parts(spark, as_if_huge):
     assert_reads_back(source, **limits)
 
 
+def test_only_a_row_that_holds_all_of_its_conversation_is_marked_whole(spark):
+    numbers = {1: [0, 9], 2: [0, 10], 3: [0, None], 4: [-10, 0], 5: [10, 20], None: [0, 10]}
+    rows = [(conv_id, turn, "assistant", "hi") for conv_id, own in numbers.items() for turn in own]
+    source = turns(spark, [*rows, (6, 0, "user", "x" * 100), (6, 1, "assistant", "hi")])
+    limits = {"section_turns": 10, "part_chars": 100}
+    in_two_rows = {(conv_id, False): 2 for conv_id in (2, 3, 4, 5, 6, None)}
+    assert bag(format_conversations(source, **limits), "conv_id", "whole") == {(1, True): 1} | in_two_rows
+    assert_reads_back(source, **limits)
+
+
+def test_reading_back_does_not_shuffle_ordinary_texts_again(spark):
+    rows = [(n // 2, n % 2, "assistant", prose(n, 500)) for n in range(200)]
+    source = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    formatting = shuffled_bytes(spark, format_conversations(source).collect)
+    assert shuffled_bytes(spark, audit_conversations(format_conversations(source)).collect) < 1.1 * formatting
+
+
 @pytest.mark.parametrize("rendered", ["x[INST]a[/INST]", "[INST]a", "[INST]a</s>", "[INST]a[/INST]b", "<s>"])
 def test_text_outside_the_grammar_is_refused(rendered):
     assert INSTRUCTION_TEMPLATE.parse(rendered) is None
