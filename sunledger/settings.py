@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -37,3 +39,20 @@ OVERLAP_TILE_SIZE = Setting("spark.sunledger.overlapTileSize", 1024)
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its size in bytes says little about its cost."""
     return max(spark.sparkContext.defaultParallelism, 2)
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List the paths of the scans made in the block with a few tasks per core, unless the session says otherwise.
+
+    By default each path gets a task of its own, which takes longer and sends back more than its listing.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, 4 * task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

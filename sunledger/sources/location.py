@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunledger.errors import MissingInputError
+from sunledger.settings import task_count
+from sunledger.tasks.files import LISTING, list_folders, move_data_files
 
 
 class Location:
@@ -33,6 +39,10 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._path.getParent().toString())
 
+    def is_mounted(self) -> bool:
+        """Whether the operating system has this path, so that Arrow reaches it just as Hadoop does."""
+        return self.path.startswith("file:")
+
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
@@ -88,10 +98,25 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def move_data_files_into(self, target: Location, depth: int) -> None:
-        """Move the files that lie ``depth`` folders down to the same places below ``target``, beside any there."""
+    def move_data_files_into(self, target: Location, depth: int, in_tasks: bool = False) -> None:
+        """Move the files that lie ``depth`` folders down to the same places below ``target``, beside any there.
+
+        ``in_tasks`` has the executors do it, for a single level of very many mounted folders.
+        """
         target.make_folder()
-        self._merge(self._path, target._path, depth)
+        if in_tasks:
+            self._merge_in_tasks(target)
+        else:
+            self._merge(self._path, target._path, depth)
+
+    def _merge_in_tasks(self, target: Location) -> None:
+        schema = from_arrow_schema(LISTING)
+        top = self.spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True), "id", "id").toDF(*schema.names)
+        entries = top.mapInArrow(partial(list_folders, self.uri, False), schema)
+        folders = entries.where(F.col("is_folder") & ~F.col("file_path").rlike(r"\A[_.]"))
+        dealt = folders.repartition(task_count(self.spark), "file_path")
+        moved = dealt.mapInArrow(partial(move_data_files, self.uri, target.uri), schema)
+        moved.write.format("noop").mode("append").save()
 
     def _merge(self, source: object, target: object, depth: int) -> None:
         for entry in self._fs.listStatus(source):

@@ -10,14 +10,17 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, MapType, StructType
 
 from sunledger.errors import MissingInputError, SunledgerError
 from sunledger.operators.lookup import broadcast_if_small, lookup
+from sunledger.settings import few_listing_tasks
 from sunledger.sources.location import Location
+from sunledger.tasks.parquet import NULL_FOLDER, write_folders
 
 # Deals rows out to the tasks that write them.
 Arrangement = Callable[[DataFrame], DataFrame]
@@ -97,7 +100,7 @@ class StoredTable:
 
     def read_with_files(self) -> DataFrame:
         """``read``, with the ``data_file`` that holds each row."""
-        stored = self.spark.read.schema(self.schema).parquet(self.require().path)
+        stored = self.require()._open(self.schema)
         return stored.select(*self.schema.names, F.col("_metadata.file_path").alias("data_file"))
 
     def read_for_update(self, where: Column | None = None) -> DataFrame:
@@ -141,7 +144,10 @@ class StoredTable:
         if batch and self._has_note(_LAST_BATCH) and self._beside(_LAST_BATCH).read_text() == batch:
             return
         change = self._new_change()
-        self._writer(rows, "static", arrange).parquet(change.path)
+        if self._has_mounted_folder_per_id():
+            self._write_in_tasks(self._arranged(rows, arrange), change)
+        else:
+            self._writer(rows, "static", arrange).parquet(change.path)
         self._commit(change, {"appends": True, "batch": batch})
 
     def upsert(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
@@ -176,6 +182,11 @@ class StoredTable:
         """Months and buckets are bounded. Folders named after a column, such as the system, can be too many."""
         return bool(self.split_by) and not set(self.split_by) & set(self.schema.names)
 
+    def _has_mounted_folder_per_id(self) -> bool:
+        """Where Spark's writer is slowest: it may start a process for each file, and commits the folders one by one."""
+        ids = [[f.name] for f in self.schema if isinstance(f.dataType, IntegralType)]
+        return list(self.split_by) in ids and Location(self.spark, self.path).is_mounted()
+
     def _folders_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self.folder_name()).distinct().collect()]
 
@@ -186,9 +197,13 @@ class StoredTable:
         if not self.exists():
             return conform(self.spark.range(0).drop("id"), self.schema)
         if where is None:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+            return self._open(self.schema).select(*self.schema.names)
         with_folders = conform(self.spark.range(0).drop("id"), self.schema).withColumns(dict(self.split_by)).schema
-        return self.spark.read.schema(with_folders).parquet(self.path).where(where).select(*self.schema.names)
+        return self._open(with_folders).where(where).select(*self.schema.names)
+
+    def _open(self, schema: StructType) -> DataFrame:
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(schema).parquet(self.path)
 
     def _scan_near(self, rows: DataFrame) -> DataFrame:
         if not self.split_by:
@@ -198,13 +213,25 @@ class StoredTable:
         (level,) = self.split_by
         return lookup(self._scan(), rows.select(level).distinct(), level)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str, arrange: Arrangement | None = None) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
         rows = conform(rows, self.schema).withColumns(dict(self.split_by))
         rows = (arrange or self._in_even_ranges)(rows)
-        if order := [*self.split_by, *self.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
+        order = [*self.split_by, *self.sort_by]
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _writer(self, rows: DataFrame, overwrite_mode: str, arrange: Arrangement | None = None) -> DataFrameWriter:
+        rows = self._arranged(rows, arrange)
         return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*self.split_by)
 
+    def _write_in_tasks(self, arranged: DataFrame, folder: Location) -> None:
+        (level,) = self.split_by
+        # Spark takes quadratic time to hand a run of null maps to Arrow, so they travel as empty ones with a flag.
+        maps = {f.name: F.create_map().cast(f.dataType) for f in self.schema if isinstance(f.dataType, MapType)}
+        flagged = arranged.withColumns({f"{name} is null": F.col(name).isNull() for name in maps})
+        rows = flagged.withColumns({name: F.coalesce(name, empty) for name, empty in maps.items()})
+        written = rows.mapInArrow(partial(write_folders, folder.uri, level, list(maps), uuid.uuid4().hex), "files long")
+        written.write.format("noop").mode("append").save()
+
     def _in_even_ranges(self, rows: DataFrame) -> DataFrame:
         """Give each task an equal stretch of the order: a small folder gets one file, and a large one many writers.
 
@@ -240,7 +267,8 @@ class StoredTable:
     def _apply(self, change: Location, arrange: Arrangement | None = None) -> None:
         steps = json.loads((change / _READY).read_text())
         if steps.get("appends"):
-            change.move_data_files_into(Location(self.spark, self.path), depth=len(self.split_by))
+            target = Location(self.spark, self.path)
+            change.move_data_files_into(target, len(self.split_by), in_tasks=self._has_mounted_folder_per_id())
             if steps["batch"]:
                 self._beside(_LAST_BATCH).write_text(steps["batch"])
             return
@@ -279,5 +307,5 @@ class StoredTable:
 
 def _folder_name(levels: Mapping[str, Column]) -> Column:
     """As Spark spells it, with its own word for a null."""
-    values = (F.coalesce(value.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) for value in levels.values())
+    values = (F.coalesce(value.cast("string"), F.lit(NULL_FOLDER)) for value in levels.values())
     return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), value) for level, value in zip(levels, values)))

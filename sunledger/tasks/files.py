@@ -119,3 +119,15 @@ def write_text_files(root_uri: str, batches: Batches) -> Batches:
                 out.write(text.as_buffer())
             filesystem.move(draft, target)
         yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
+
+
+def move_data_files(source_uri: str, target_uri: str, batches: Batches) -> Batches:
+    """Move the files of each listed folder to the same folder below the target. A second run moves what is left."""
+    (filesystem, source), (_, target) = open_root(source_uri), open_root(target_uri)
+    for batch in batches:
+        for folder in batch["file_path"].to_pylist():
+            filesystem.create_dir(posixpath.join(target, folder))
+            for file in filesystem.get_file_info(fs.FileSelector(posixpath.join(source, folder))):
+                if not file.base_name.startswith(("_", ".")):
+                    filesystem.move(file.path, posixpath.join(target, folder, file.base_name))
+        yield batch

@@ -1,12 +1,18 @@
-"""Looking at the footers of Parquet files, to learn as which types Spark can read their columns."""
+"""Very many small Parquet files: learning from their footers as which types Spark can read them, and writing them."""
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType, TimestampNTZType
 
@@ -15,6 +21,12 @@ from sunledger.tasks.files import Batches, open_root
 # The metadata of a column of times that Spark can only read as a count of nanoseconds.
 NANOSECONDS = {"unit": "ns"}
 
+# Spark's word for a null in the name of a folder.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+_BATCHES_PER_ROW_GROUP = 20
+_AS_SPARK_WRITES = {"store_schema": False, "write_page_checksum": True}
+
 
 def read_footers(root_uri: str, wanted: Collection[str] | None, batches: Batches) -> Batches:
     """Add to each ``file_path`` the ``columns`` that it has of the ``wanted`` ones, or all, as a schema in JSON."""
@@ -41,3 +53,42 @@ def _as_read_by_spark(name: str, kind: pa.DataType) -> StructField:
     if pa.types.is_unsigned_integer(kind):
         return StructField(name, DecimalType(20) if kind.bit_width == 64 else LongType())
     return StructField(name, from_arrow_type(kind))
+
+
+def write_folders(root_uri: str, level: str, maps: list[str], write_id: str, batches: Batches) -> Batches:
+    """Write rows sorted by the whole number ``level`` as one file in each folder ``<level>=<value>``.
+
+    A file appears whole and is named after its task's partition, so a task can safely run twice.
+    Each of the columns ``maps`` comes with a column ``<name> is null``.
+    """
+    filesystem, root = open_root(root_uri)
+    name = f"part-{TaskContext.get().partitionId():05d}-{write_id}.parquet"
+    for value, stretches in groupby(_stretches(_with_null_maps(batches, maps), level), itemgetter(0)):
+        folder = posixpath.join(root, f"{level}={NULL_FOLDER if value is None else value}")
+        draft, rows = f"{folder}/.{uuid.uuid4().hex}.part", map(itemgetter(1), stretches)
+        filesystem.create_dir(folder)
+        some = list(islice(rows, _BATCHES_PER_ROW_GROUP))
+        with pq.ParquetWriter(draft, some[0].schema, filesystem=filesystem, **_AS_SPARK_WRITES) as file:
+            while some:
+                file.write_table(pa.Table.from_batches(some))
+                some = list(islice(rows, _BATCHES_PER_ROW_GROUP))
+        filesystem.move(draft, f"{folder}/{name}")
+    yield from ()
+
+
+def _with_null_maps(batches: Batches, maps: list[str]) -> Batches:
+    for batch in batches:
+        columns = dict(zip(batch.schema.names, batch.columns))
+        for name in maps:
+            is_null = columns.pop(f"{name} is null").to_numpy(zero_copy_only=False)
+            columns[name] = columns[name].take(pa.array(np.arange(batch.num_rows), mask=is_null))
+        yield pa.record_batch(columns)
+
+
+def _stretches(batches: Batches, level: str) -> Iterator[tuple[int | None, pa.RecordBatch]]:
+    """Each value of a sorted column, with the other columns of its rows in one batch."""
+    for batch in batches:
+        values, others = pc.run_end_encode(batch[level]), [name for name in batch.schema.names if name != level]
+        ends, rows = values.run_ends.to_pylist(), batch.select(others)
+        for value, start, end in zip(values.values.to_pylist(), [0, *ends], ends):
+            yield value, rows.slice(start, end - start)

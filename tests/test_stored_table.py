@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from sunledger import MissingInputError, Warehouse, settings
 from sunledger.errors import SunledgerError
@@ -149,3 +150,27 @@ def test_a_table_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path,
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="table 'contracts' not found"):
         Warehouse(spark, str(tmp_path)).contracts.read()
+
+
+@pytest.fixture
+def by_id(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "a b%20")).table("notes", NOTES, ["day"], {"id": F.col("id")})
+
+
+def test_an_append_to_folders_by_id_leaves_writing_and_moving_to_the_tasks(by_id, notes, monkeypatch):
+    monkeypatch.delattr(Location, "_merge")
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    batch = [(i, 1, "new") for i in (None, -1, *range(40))]
+    for rows in (START, [], batch):
+        by_id.append(notes(*rows))
+    assert tuples(by_id.read()) == tuples(notes(*START, *batch))
+
+
+def test_an_append_to_folders_by_id_goes_on_after_half_its_moves(by_id, notes, tmp_path):
+    by_id.append(notes(*START), "first")
+    with stopping(Location, "move_data_files_into"):
+        by_id.append(notes(*START), "second")
+    (staged,) = tmp_path.glob("*/notes.parquet.staged/*/id=1/part-*")
+    staged.rename(f"{by_id.path}/id=1/{staged.name}")
+    by_id.append(notes(*START), "second")
+    assert tuples(by_id.read()) == tuples(notes(*START, *START))
