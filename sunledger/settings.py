@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Setting(NamedTuple):
@@ -25,6 +26,9 @@ BROADCAST_LIMIT_BYTES = Setting("spark.sunledger.broadcastLimitBytes", 64 << 20)
 # A time series with more rows than this on any day is sorted minute by minute instead of day by day.
 DENSE_DAY_ROWS = Setting("spark.sunledger.denseDayRows", 100_000)
 
+# How many readings one task sorts or aggregates. More readings get more tasks, not larger ones.
+ROWS_PER_TASK = Setting("spark.sunledger.rowsPerTask", 1_000_000)
+
 # Raw files larger than this are read in pieces by several tasks.
 FILE_PIECE_BYTES = Setting("spark.sunledger.filePieceBytes", 1 << 20)
 
@@ -41,6 +45,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, 2)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks keep each one's share of ``rows`` in memory, whatever the session's shuffle partitions are."""
+    spark = rows.sparkSession
+    return max(task_count(spark), math.ceil(rows.count() / ROWS_PER_TASK.of(spark)))
+
+
 @contextmanager
 def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """List the paths of the scans made in the block with a few tasks per core, unless the session says otherwise.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, MapType, StructField, StructType
 
 from sunledger.functions.clock import from_epoch_micros
-from sunledger.settings import task_count
+from sunledger.settings import few_listing_tasks, task_count
 from sunledger.sources.file_tree import list_files
 from sunledger.sources.location import Location
 from sunledger.tasks.parquet import NANOSECONDS, read_footers
@@ -57,7 +57,8 @@ def _scan(root: Location, files: list[str], found: StructType, schema: StructTyp
         return _value_in_path(root, field.name) if any(f"{field.name}=" in file for file in files) else F.lit(None)
 
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{root.path}/{file}") for file in files]
-    stored = root.spark.read.schema(found).parquet(*paths)
+    with few_listing_tasks(root.spark):
+        stored = root.spark.read.schema(found).parquet(*paths)
     return stored.select(*(column(field).cast(field.dataType).alias(field.name) for field in schema))
 
 

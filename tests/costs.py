@@ -1,7 +1,8 @@
-"""Measuring how much data a block of code shuffles."""
+"""Measuring how much data a block of code shuffles, and what its stages cost."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -18,3 +19,17 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def stage_sizes(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """How many tasks each stage of ``work`` has."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
