@@ -7,17 +7,19 @@ calendar, however dense the readings are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import date_of, slot_number
-from sunledger.settings import DENSE_DAY_ROWS
+from sunledger.settings import DENSE_DAY_ROWS, tasks_for
 
 BLOCK = "_block"
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Any series beyond this many denser ones has less than a thousandth of all rows in a day.
 _MAX_DENSE_SERIES = 1000
 
@@ -52,12 +54,32 @@ def blocks_for(dense: list[int], keys: Sequence[str], time: str) -> Column:
 def blocked_points(rows: DataFrame, key: str, time: str, *values: Column) -> DataFrame:
     """One point per key and time with the aggregates ``values``, and its block in the column BLOCK.
 
-    The rows are shuffled once, by block, and work within blocks needs no further shuffle. Only if a series is dense,
-    perhaps with countless copies of one time, are they aggregated first and shuffled again.
+    The rows are shuffled once, by block, to as many tasks as their number calls for, and work within blocks
+    needs no further shuffle.
     """
-    dense = dense_series(daily_rows(rows, [key], time), [key])
-    blocked = rows.withColumn(BLOCK, blocks_for(dense, [key], time))
-    return (blocked if dense else blocked.repartition(key, BLOCK)).groupBy(key, BLOCK, time).agg(*values)
+    dense, tasks = dense_series(daily_rows(rows, [key], time), [key]), tasks_for(rows)
+    return _dealt_and_aggregated(
+        rows.withColumn(BLOCK, blocks_for(dense, [key], time)),
+        _is_crowded(rows, key, time, dense),
+        lambda some: some.repartition(tasks, key, BLOCK),
+        lambda some: some.groupBy(key, BLOCK, time).agg(*values),
+    )
+
+
+def _is_crowded(rows: DataFrame, key: str, time: str, dense: list[int]) -> Column | None:
+    """Whether a row's series is dense even within a minute, as with countless copies of one time; None if none is."""
+    if not dense:
+        return None
+    minutes = rows.where(F.xxhash64(key).isin(dense)).groupBy(key, blocks_for(dense, [key], time).alias(BLOCK))
+    crowded = dense_series(minutes.agg(F.count("*").alias("_rows")), [key])
+    return F.xxhash64(key).isin(crowded) if crowded else None
+
+
+def _dealt_and_aggregated(rows: DataFrame, is_crowded: Column | None, deal: Step, aggregate: Step) -> DataFrame:
+    """Aggregate the rows where ``deal`` sends them. Crowded ones would swamp a task, so they are aggregated first."""
+    if is_crowded is None:
+        return aggregate(deal(rows))
+    return deal(aggregate(deal(rows.where(~is_crowded))).unionByName(aggregate(rows.where(is_crowded))))
 
 
 def with_next(points: DataFrame, key: str, time: str, blocks: Column, values: Sequence[str] = ()) -> DataFrame:

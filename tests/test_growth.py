@@ -1,9 +1,17 @@
 """What jobs cost as the fleet grows: tasks, shuffles and broadcasts. All readings and files are made up."""
 
+import pytest
+
+from sunledger import settings
+from sunledger.queries import all_queries
+from sunledger.queries.sql import definition
 from sunledger.schemas import LONG, table_schema
 from sunledger.sources.drifting import read_drifting_parquet
+from tests.compare import assert_same_rows, run_sql
 from tests.costs import stage_sizes
-from tests.rows import write_rows
+from tests.rows import at, reading, ticket, write_fleet, write_rows
+
+RUN_FINDERS = ["outage_episodes"]
 
 
 def test_drifting_files_are_not_listed_by_a_task_each(spark, tmp_path):
@@ -13,3 +21,16 @@ def test_drifting_files_are_not_listed_by_a_task_each(spark, tmp_path):
         write_rows(tmp_path / f"{i}.parquet", [{"id": i}], schema)
     assert max(stage_sizes(spark, lambda: read_drifting_parquet(session, str(tmp_path), schema))) <= files / 5
     assert session.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
+@pytest.mark.parametrize("dense_day_rows", [100_000, 10, 1])
+@pytest.mark.parametrize("name", RUN_FINDERS)
+def test_more_readings_get_more_tasks_not_larger_ones(spark, tmp_path, configure, name, dense_day_rows):
+    tasks = 3 * max(settings.task_count(spark), 8)
+    times = [at("2024-01-01", hours=hour) for hour in range(5 * tasks)]
+    readings = [reading(1, time, code=i // 7 % 2, poa_irradiance=i // 7) for i, time in enumerate(times)] * 2
+    fleet = write_fleet(tmp_path, telemetry=readings, incidents=[ticket("T1", 1, "2024-01-02")])
+    configure(settings.ROWS_PER_TASK.key, 10)
+    configure(settings.DENSE_DAY_ROWS.key, dense_day_rows)
+    expected = run_sql(definition(name), fleet)
+    assert tasks in stage_sizes(spark, lambda: assert_same_rows(all_queries()[name](spark, fleet), expected))
