@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import month_start
 from sunledger.operators.lookup import lookup
+from sunledger.operators.sequences import aggregate_in_ranges
 from sunledger.plans.curation import flawed_values, with_flaws, without_flawed_values
 from sunledger.plans.quality import deduplicate_readings, stuck_irradiance_runs
+from sunledger.schemas import READING_KEY
 from sunledger.scratch import checkpoint, written
+from sunledger.sources.stored_table import as_they_lie
 from sunledger.sources.warehouse import Warehouse, require_unique_systems, with_status
 
+# Few enough that a task can sort all the staged files that it reads in memory.
+_STAGED_ROWS_PER_FILE = 125_000
+
 
 def merge_small_files(spark: SparkSession, store_folder: str, rows_per_file: int = 1_000_000) -> None:
     """Rewrite, in place, the folders of readings that have more files than their rows need. No row changes.
@@ -50,9 +58,11 @@ def curate_readings(spark: SparkSession, input_folder: str, output_folder: str)
     target = Warehouse(spark, output_folder).apart_from(source)
     readings, systems = source.telemetry_by_system.read().drop("status"), source.systems.read()
     require_unique_systems(systems=systems)
-    with (
-        written(deduplicate_readings(readings)) as distinct,
-        written(with_flaws(distinct, systems, checkpoint(stuck_irradiance_runs(readings)))) as judged,
-    ):
+    table = target.telemetry_by_month
+    levels = list(table.split_by)
+    # Flaws follow from a row's own values, so all rows are judged where they lie, before their one shuffle.
+    placed = with_flaws(readings, systems, checkpoint(stuck_irradiance_runs(readings))).withColumns(table.split_by)
+    winners = aggregate_in_ranges(placed, *READING_KEY, partial(deduplicate_readings, within=levels), levels)
+    with written(winners.drop(*levels, "copies"), _STAGED_ROWS_PER_FILE) as judged:
         target.quarantined_values.replace(flawed_values(judged))
-        target.telemetry_by_month.replace(with_status(without_flawed_values(judged)))
+        table.replace(with_status(without_flawed_values(judged)), as_they_lie)

@@ -57,7 +57,9 @@ def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, h
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The in-memory size of a flat table: a word for each column, two for the row, and its text."""
+    """The in-memory size of a table: a word for each column, two for the row, and its text. Lists count as text."""
     text_bytes = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    text_bytes += [or_zero(F.octet_length(F.col(name).cast("string"))) for name in lists]
     row_bytes = sum(text_bytes, F.lit(8 * (len(rows.columns) + 2)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0

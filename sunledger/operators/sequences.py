@@ -66,6 +66,21 @@ def blocked_points(rows: DataFrame, key: str, time: str, *values: Column) -> Dat
     )
 
 
+def aggregate_in_ranges(rows: DataFrame, key: str, time: str, aggregate: Step, first: Sequence[str] = ()) -> DataFrame:
+    """``aggregate(rows)`` with an even stretch of the order by ``first``, ``key`` and ``time`` in each task.
+
+    ``aggregate`` groups by at least those columns, so one shuffle serves both it and an ordered write.
+    ``rows`` is evaluated more than once.
+    """
+    dense, tasks = dense_series(daily_rows(rows, [key], time), [key]), tasks_for(rows)
+    return _dealt_and_aggregated(
+        rows,
+        _is_crowded(rows, key, time, dense),
+        lambda some: some.repartitionByRange(tasks, *first, key, time),
+        aggregate,
+    )
+
+
 def _is_crowded(rows: DataFrame, key: str, time: str, dense: list[int]) -> Column | None:
     """Whether a row's series is dense even within a minute, as with countless copies of one time; None if none is."""
     if not dense:

@@ -1,23 +1,22 @@
 """Telling which sensor values cannot be true."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import month_start
 from sunledger.functions.readings import power_flaw
-from sunledger.operators.asof import aggregate_as_of
 from sunledger.operators.lookup import lookup
 from sunledger.policy import MAX_PLAUSIBLE_IRRADIANCE
 from sunledger.schemas import READING_KEY
-from sunledger.scratch import checkpoint
 
 # Each judged sensor, and the column that says what is wrong with its value.
 FLAWS = {"ac_power": "power_flaw", "poa_irradiance": "irradiance_flaw"}
 
 
 def with_flaws(readings: DataFrame, systems: DataFrame, stuck_runs: DataFrame) -> DataFrame:
-    """Add the ``FLAWS`` columns to one reading per system and time; they are null for a sound or absent value."""
+    """Add the ``FLAWS`` columns to each reading; they are null for a sound or absent value."""
     capacities = systems.select("system_id", "dc_capacity_kw")
-    marked = lookup(readings, capacities, how="left").join(_stuck_times(readings, stuck_runs), READING_KEY, "left")
+    marked = _with_is_stuck(lookup(readings, capacities, how="left"), stuck_runs)
     is_impossible = ~F.col("poa_irradiance").between(0, MAX_PLAUSIBLE_IRRADIANCE)
     irradiance_flaw = F.when(is_impossible, "out_of_range").when(F.col("is_stuck"), "stuck")
     return marked.select(*readings.columns, power_flaw().alias("power_flaw"), irradiance_flaw.alias("irradiance_flaw"))
@@ -38,12 +37,25 @@ def without_flawed_values(judged: DataFrame) -> DataFrame:
     return judged.withColumns(sound).drop(*FLAWS.values())
 
 
-def _stuck_times(readings: DataFrame, stuck_runs: DataFrame) -> DataFrame:
-    """The readings within a run of their own value: the last such run that began by then has not yet ended."""
-    series = ["system_id", "poa_irradiance"]
-    runs = stuck_runs.withColumnsRenamed({"stuck_value": "poa_irradiance", "started_at": "measured_on"})
-    series_hash = F.xxhash64(*series).alias("series")
-    stuck_series = runs.select(series_hash).distinct()
-    suspects = lookup(readings.select(*series, "measured_on", series_hash), stuck_series, "series")
-    latest = aggregate_as_of(checkpoint(suspects), runs, series, "measured_on", {"ended_at": F.max})
-    return latest.where(F.col("measured_on") <= F.col("ended_at")).select(*READING_KEY, F.lit(True).alias("is_stuck"))
+def _with_is_stuck(readings: DataFrame, stuck_runs: DataFrame) -> DataFrame:
+    """Whether each reading lies within a run of its own value.
+
+    A reading looks up the runs of its system, value and month. Runs last hours and do not overlap, so those are few.
+    """
+
+    def place(value: str, month: Column) -> Column:
+        return F.xxhash64("system_id", F.col(value).cast("double"), month).alias("_place")
+
+    def spans_reading(run: Column) -> Column:
+        is_own = (run.system_id == F.col("system_id")) & (run.stuck_value == F.col("poa_irradiance"))
+        return is_own & F.col("measured_on").between(run.started_at, run.ended_at)
+
+    first_month = month_start("started_at")
+    further_months = F.round(F.months_between(month_start("ended_at"), first_month)).cast("int")
+    runs = (
+        stuck_runs.withColumn("_step", F.explode(F.sequence(F.lit(0), further_months)))
+        .groupBy(place("stuck_value", F.add_months(first_month, "_step")))
+        .agg(F.collect_list(F.struct("system_id", "stuck_value", "started_at", "ended_at")).alias("_runs"))
+    )
+    placed = readings.select("*", place("poa_irradiance", month_start("measured_on")))
+    return lookup(placed, runs, "_place", "left").withColumn("is_stuck", F.exists("_runs", spans_reading))

@@ -1,5 +1,6 @@
 """How far the readings can be trusted: repeats, doubtful values, cadence, silences and stuck sensors."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -20,19 +21,20 @@ from sunledger.policy import DEFAULT_POLICY, MAX_PLAUSIBLE_IRRADIANCE, Complianc
 from sunledger.schemas import MEASUREMENTS, READING_KEY
 
 
-def deduplicate_readings(readings: DataFrame) -> DataFrame:
+def deduplicate_readings(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One whole row per system and time, the last received, with the number of ``copies`` it stands for.
 
     Rows received together are ranked by their values, null lowest, so the winner never depends on row order.
-    It keeps all its columns, further sensors included.
+    It keeps all its columns, further sensors included. ``within`` names columns that follow from the system and
+    time; rows that are already dealt out by them are not shuffled again.
     """
     rank = ["received_at", *(name for name in MEASUREMENTS.names if name not in READING_KEY)]
-    further = [name for name in readings.columns if name not in (*READING_KEY, *rank)]
+    further = [name for name in readings.columns if name not in (*within, *READING_KEY, *rank)]
     # A map has no order, so it takes part in the ranking as the list of its entries.
     maps = [name for name, kind in readings.dtypes if kind.startswith("map")]
     return (
         readings.withColumns({name: F.map_entries(name) for name in maps})
-        .groupBy(*READING_KEY)
+        .groupBy(*within, *READING_KEY)
         .agg(F.max(F.struct(*rank, *further)).alias("winner"), F.count("*").alias("copies"))
         .select("*", "winner.*")
         .withColumns({name: F.map_from_entries(name) for name in maps})

@@ -58,12 +58,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def written(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once into a shared table that is removed after the block, as a long-running job needs."""
+def written(rows: DataFrame, rows_per_file: int | None = None) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a shared table that is removed after the block, as a long-running job needs.
+
+    A task reads a few dozen files at most, so ``rows_per_file`` bounds its rows however well they compress.
+    """
     spark = rows.sparkSession
     folder = shared_folder(spark) / f"rows-{uuid.uuid4().hex}"
     try:
-        rows.write.parquet(folder.path)
+        (rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write).parquet(folder.path)
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()

@@ -121,9 +121,9 @@ class StoredTable:
         self._finish_staged_changes()
         return self
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Make ``rows`` the whole table. Spark clears it first, so a note warns other jobs off until it is whole."""
-        writer, note = self._writer(rows, "static"), self._beside(_REPLACING)
+        writer, note = self._writer(rows, "static", arrange), self._beside(_REPLACING)
         note.write_text("")
         for change in self._interrupted_changes():
             (change / _APPLIED).write_text("")

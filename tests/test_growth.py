@@ -2,13 +2,14 @@
 
 import pytest
 
-from sunledger import settings
+from sunledger import Warehouse, settings
+from sunledger.jobs.upkeep import curate_readings
 from sunledger.queries import all_queries
 from sunledger.queries.sql import definition
 from sunledger.schemas import LONG, table_schema
 from sunledger.sources.drifting import read_drifting_parquet
 from tests.compare import assert_same_rows, run_sql
-from tests.costs import stage_sizes
+from tests.costs import shuffled_bytes, stage_sizes
 from tests.rows import at, reading, ticket, write_fleet, write_rows
 
 RUN_FINDERS = ["outage_episodes"]
@@ -34,3 +35,14 @@ def test_more_readings_get_more_tasks_not_larger_ones(spark, tmp_path, configure
     configure(settings.DENSE_DAY_ROWS.key, dense_day_rows)
     expected = run_sql(definition(name), fleet)
     assert tasks in stage_sizes(spark, lambda: assert_same_rows(all_queries()[name](spark, fleet), expected))
+
+
+@pytest.fixture(scope="module")
+def one_shuffle(spark, sample_fleet):
+    """The bytes that it takes to shuffle the sample's readings once."""
+    readings = Warehouse(spark, sample_fleet).telemetry.read().repartition(8, "system_id", "measured_on")
+    return shuffled_bytes(spark, readings.write.format("noop").mode("append").save)
+
+
+def test_curating_shuffles_whole_readings_once(spark, sample_fleet, tmp_path, one_shuffle):
+    assert shuffled_bytes(spark, lambda: curate_readings(spark, sample_fleet, str(tmp_path))) < 2 * one_shuffle
