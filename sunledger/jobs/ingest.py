@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.errors import RejectedLinesError
+from sunledger.functions.clock import date_of
 from sunledger.operators.lookup import lookup
 from sunledger.plans.changes import delivery_effects, latest_delivered, with_known
 from sunledger.plans.quality import deduplicate_readings
@@ -103,7 +104,7 @@ def merge_files(files: FileSet, store: Warehouse, delivery_log: DataFrame | None
         with written(judged.withColumn("folder", table.folder_name())) as delivered:
             corrected_folders = delivered.groupBy("folder").agg(F.bool_or("known").alias("corrects"))
             routed = lookup(delivered, checkpoint(corrected_folders), "folder")
-            table.upsert(routed.where("corrects"), READING_KEY)
+            table.upsert(routed.where("corrects"), READING_KEY, group=F.xxhash64("system_id", date_of("measured_on")))
             table.append(routed.where(~F.col("corrects")))
             return checkpoint(delivery_effects(delivered))
 

@@ -20,7 +20,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str = "system_id", how:
     is shuffled. Beyond it, only the rows of the busy keys are broadcast, at most
     1 / BUSY_KEY_SHARE of them, and the facts of all other keys take an evenly loaded shuffle join.
     """
-    if measured_bytes(dimension) <= BROADCAST_LIMIT_BYTES.of(facts.sparkSession):
+    if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
     busy_keys = facts.select(key).dropna().freqItems([key], BUSY_KEY_SHARE).first()[0]
@@ -31,7 +31,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str = "system_id", how:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows``, to be broadcast in a join only if their measured size is within the limit."""
-    return F.broadcast(rows) if measured_bytes(rows) <= BROADCAST_LIMIT_BYTES.of(rows.sparkSession) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    return measured_bytes(rows) <= BROADCAST_LIMIT_BYTES.of(rows.sparkSession)
 
 
 def among(facts: DataFrame, wanted: DataFrame, *key: Column | str) -> DataFrame:

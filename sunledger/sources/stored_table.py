@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, MapType, StructType
 
 from sunledger.errors import MissingInputError, SunledgerError
-from sunledger.operators.lookup import broadcast_if_small, lookup
+from sunledger.operators.lookup import broadcast_if_small, is_small, lookup
 from sunledger.settings import few_listing_tasks
 from sunledger.sources.location import Location
 from sunledger.tasks.parquet import NULL_FOLDER, write_folders
@@ -150,25 +150,37 @@ class StoredTable:
             self._writer(rows, "static", arrange).parquet(change.path)
         self._commit(change, {"appends": True, "batch": batch})
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, group: Column | None = None
+    ) -> None:
         """Replace the stored rows that share a ``key`` with ``rows``, and drop those that share one with ``removed``.
 
         Only the folders that these rows belong in are rewritten, so a row that moves to another
         folder must be in ``removed`` with its old values. Both inputs are evaluated more than once;
         cache costly ones.
+
+        ``group`` is a value that follows from the key and that many changed rows share, such as a hash of the
+        system and day. While the changed groups are few, stored rows of other groups are not shuffled.
         """
         self.recover()
         changed = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
         folders = self._folders_of(changed) if self._has_listable_folders() else None
         stored = self._scan_near(changed) if folders is None else self._scan(self._is_in(folders))
-        kept = stored.join(broadcast_if_small(changed.select(*key)), list(key), "anti")
-        change = self._stage(kept.unionByName(conform(rows, self.schema)))
+        concerned, others = _split_by_group(stored, changed, group)
+        kept = concerned.join(broadcast_if_small(changed.select(*key)), list(key), "anti")
+        renewed = kept.unionByName(conform(rows, self.schema))
+        if others is not None:
+            renewed = others.unionByName(self._arranged(renewed).select(*self.schema.names))
+        change = self._stage(renewed)
 
         may_empty = folders and removed is not None
         emptied = sorted(set(folders) - set(self._folders_of(self._staged_rows(change)))) if may_empty else []
         few_folders = not self.split_by or (folders is not None and len(folders) <= _ONE_WRITER_FOLDERS)
-        one_writer = few_folders and change.size_bytes() <= _ONE_WRITER_BYTES
-        self._commit(change, {"emptied": emptied}, (lambda staged: staged.coalesce(1)) if one_writer else None)
+        if (few_folders or others is not None) and change.size_bytes() <= _ONE_WRITER_BYTES:
+            arrange = _in_one_task if few_folders else None
+        else:
+            arrange = None if others is None else as_they_lie
+        self._commit(change, {"emptied": emptied}, arrange)
 
     def rewrite_folders(self, rows: DataFrame, arrange: Arrangement) -> None:
         """``replace_folders`` for rows that were derived from the table, so that a stop must not lose them."""
@@ -305,6 +317,18 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(change.path)
 
 
+def _in_one_task(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(1)
+
+
+def _split_by_group(stored: DataFrame, changed: DataFrame, group: Column | None) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows that a change may concern and, if they can be told apart without a shuffle, all others."""
+    if group is None or not is_small(groups := changed.select(group.alias("_group")).distinct()):
+        return stored, None
+    is_changed = group.eqNullSafe(F.col("_group"))
+    return stored.join(F.broadcast(groups), is_changed, "semi"), stored.join(F.broadcast(groups), is_changed, "anti")
+
+
 def _folder_name(levels: Mapping[str, Column]) -> Column:
     """As Spark spells it, with its own word for a null."""
     values = (F.coalesce(value.cast("string"), F.lit(NULL_FOLDER)) for value in levels.values())

@@ -3,14 +3,16 @@
 import pytest
 
 from sunledger import Warehouse, settings
+from sunledger.jobs.ingest import copy_telemetry, merge_deliveries
 from sunledger.jobs.upkeep import curate_readings
 from sunledger.queries import all_queries
 from sunledger.queries.sql import definition
 from sunledger.schemas import LONG, table_schema
+from sunledger.sources import stored_table
 from sunledger.sources.drifting import read_drifting_parquet
 from tests.compare import assert_same_rows, run_sql
 from tests.costs import shuffled_bytes, stage_sizes
-from tests.rows import at, reading, ticket, write_fleet, write_rows
+from tests.rows import at, reading, ticket, tuples, write_files, write_fleet, write_rows
 
 RUN_FINDERS = ["outage_episodes", "outage_ticket_match", "system_reliability"]
 
@@ -46,3 +48,18 @@ def one_shuffle(spark, sample_fleet):
 
 def test_curating_shuffles_whole_readings_once(spark, sample_fleet, tmp_path, one_shuffle):
     assert shuffled_bytes(spark, lambda: curate_readings(spark, sample_fleet, str(tmp_path))) < 2 * one_shuffle
+
+
+def test_a_correction_does_not_shuffle_the_large_folders_that_it_rewrites(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_ONE_WRITER_BYTES", 0)
+    raw = write_files(tmp_path / "raw", {"system_id=1/year=2024/a.csv": "measured_on,ac_power\n2024-01-01 00:00:00,9"})
+
+    def cost(days: int) -> int:
+        history = [reading(1, at("2024-01-01", minutes=minute)) for minute in range(1440 * days)]
+        store = Warehouse(spark, str(tmp_path / f"out{days}"))
+        copy_telemetry(spark, write_fleet(tmp_path / f"in{days}", telemetry=history), store.folder, "month")
+        shuffled = shuffled_bytes(spark, lambda: merge_deliveries(spark, raw, store.folder))
+        assert tuples(store.telemetry.read().groupBy("ac_power").count()) == [(1, len(history) - 1), (9, 1)]
+        return shuffled
+
+    assert 0 < cost(days=30) < 1.5 * cost(days=3)
