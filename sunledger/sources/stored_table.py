@@ -123,11 +123,15 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Make ``rows`` the whole table. Spark clears it first, so a note warns other jobs off until it is whole."""
-        writer, note = self._writer(rows, "static", arrange), self._beside(_REPLACING)
+        for_tasks = self._arranged(rows, arrange) if self._has_mounted_folder_per_id() else None
+        writer = self._writer(rows if for_tasks is None else rows.limit(0), "static", arrange)
+        note = self._beside(_REPLACING)
         note.write_text("")
         for change in self._interrupted_changes():
             (change / _APPLIED).write_text("")
         self._overwrite(writer)
+        if for_tasks is not None:
+            self._write_in_tasks(for_tasks, Location(self.spark, self.path))
         note.remove()
 
     def replace_folders(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:

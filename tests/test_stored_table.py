@@ -174,3 +174,21 @@ def test_an_append_to_folders_by_id_goes_on_after_half_its_moves(by_id, notes, t
     staged.rename(f"{by_id.path}/id=1/{staged.name}")
     by_id.append(notes(*START), "second")
     assert tuples(by_id.read()) == tuples(notes(*START, *START))
+
+
+def test_folders_by_id_are_refused_until_the_tasks_have_replaced_them_all(by_id, notes):
+    by_id.replace(notes(*START))
+    with stopping(StoredTable, "_write_in_tasks", after=True):
+        by_id.replace(notes((8, 1, "lost")))
+    with pytest.raises(MissingInputError, match="is incomplete"):
+        by_id.read()
+    by_id.replace(notes((9, 1, "only")))
+    assert tuples(by_id.read()) == tuples(notes((9, 1, "only")))
+
+
+def test_a_folder_of_many_batches_is_written_whole(spark, by_id, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    rows = spark.range(500).select((F.col("id") % 2).alias("id"), F.col("id").cast("string").alias("text"))
+    by_id.replace(rows, lambda some: some.coalesce(1))
+    assert tuples(by_id.read(), "id", "text") == tuples(rows)
+    assert len(by_id.read().inputFiles()) == 2
