@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.costs import shuffled_bytes, stage_sizes
 from tests.rows import at, reading, ticket, tuples, write_files, write_fleet, write_rows
 
-RUN_FINDERS = ["outage_episodes", "outage_ticket_match", "system_reliability"]
+RUN_FINDERS = ["outage_episodes", "outage_ticket_match", "system_reliability", "stuck_irradiance_runs"]
 
 
 def test_drifting_files_are_not_listed_by_a_task_each(spark, tmp_path):
