@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sunledger.errors import RejectedLinesError
 from sunledger.functions.clock import date_of
 from sunledger.operators.lookup import lookup
+from sunledger.operators.sequences import aggregate_in_ranges
 from sunledger.plans.changes import delivery_effects, latest_delivered, with_known
 from sunledger.plans.quality import deduplicate_readings
 from sunledger.schemas import LONG, READING_KEY, READINGS, table_schema
@@ -114,5 +115,6 @@ def compact_readings(spark: SparkSession, input_folder: str, output_folder: str)
     source = Warehouse(spark, input_folder)
     target = Warehouse(spark, output_folder).apart_from(source)
     table = target.table("telemetry", table_schema(READINGS, copies=LONG), ["measured_on"], by_system())
-    table.replace(with_status(deduplicate_readings(source.telemetry_by_system.read().drop("status"))))
+    winners = aggregate_in_ranges(source.telemetry_by_system.read().drop("status"), *READING_KEY, deduplicate_readings)
+    table.replace(with_status(winners), as_they_lie)
     return table.read()

@@ -3,7 +3,7 @@
 import pytest
 
 from sunledger import Warehouse, settings
-from sunledger.jobs.ingest import copy_telemetry, merge_deliveries
+from sunledger.jobs.ingest import compact_readings, copy_telemetry, merge_deliveries
 from sunledger.jobs.upkeep import curate_readings
 from sunledger.queries import all_queries
 from sunledger.queries.sql import definition
@@ -63,3 +63,7 @@ def test_a_correction_does_not_shuffle_the_large_folders_that_it_rewrites(spark,
         return shuffled
 
     assert 0 < cost(days=30) < 1.5 * cost(days=3)
+
+
+def test_compacting_shuffles_the_readings_once(spark, sample_fleet, tmp_path, one_shuffle):
+    assert shuffled_bytes(spark, lambda: compact_readings(spark, sample_fleet, str(tmp_path))) < 1.3 * one_shuffle
