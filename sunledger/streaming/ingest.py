@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import date_of
 from sunledger.operators.lookup import among
+from sunledger.operators.sequences import aggregate_in_ranges
 from sunledger.schemas import LONG, MEASUREMENTS, READING_KEY, STRING, TIMESTAMP, table_schema
 from sunledger.scratch import written
 from sunledger.sources import logger_files
@@ -68,11 +69,18 @@ def start_distinct_readings(readings: DataFrame, store: Warehouse, every: str |
     so a batch is checked against just its own systems and days there. That also makes a repeated batch harmless.
     """
     table = distinct_table(store)
+    levels = list(table.split_by)
+
+    def not_yet_stored(rows: DataFrame) -> DataFrame:
+        alike = rows.groupBy(*levels, *MEASUREMENTS.names).agg(F.count("is_stored").alias("stored_copies"))
+        return alike.where(F.col("stored_copies") == 0)
 
     def write_batch(batch: DataFrame, _: int) -> None:
         midnight = date_of("measured_on").cast("timestamp_ntz").alias("measured_on")
         with written(batch.select("system_id", midnight).distinct()) as days:
             same_days = among(table.folder_mates(days), days, "system_id", F.unix_date(date_of("measured_on")))
-            table.append(batch.subtract(same_days))
+            with written(same_days.withColumn("is_stored", F.lit(True))) as stored:
+                both = batch.unionByName(stored, allowMissingColumns=True).withColumns(table.split_by)
+                table.append(aggregate_in_ranges(both, *READING_KEY, not_yet_stored, levels), arrange=as_they_lie)
 
     return start(readings.select(*MEASUREMENTS.names), table, write_batch, every)

@@ -5,7 +5,7 @@ import pytest
 from sunledger import Warehouse, settings
 from sunledger.jobs.ingest import compact_readings, copy_telemetry, merge_deliveries
 from sunledger.jobs.upkeep import curate_readings
-from sunledger.queries import all_queries
+from sunledger.queries import all_queries, streams
 from sunledger.queries.sql import definition
 from sunledger.schemas import LONG, table_schema
 from sunledger.sources import stored_table
@@ -67,3 +67,7 @@ def test_a_correction_does_not_shuffle_the_large_folders_that_it_rewrites(spark,
 
 def test_compacting_shuffles_the_readings_once(spark, sample_fleet, tmp_path, one_shuffle):
     assert shuffled_bytes(spark, lambda: compact_readings(spark, sample_fleet, str(tmp_path))) < 1.3 * one_shuffle
+
+
+def test_the_stream_of_distinct_readings_shuffles_each_once(spark, sample_fleet, one_shuffle):
+    assert shuffled_bytes(spark, lambda: streams.stream_distinct_readings(spark, sample_fleet)) < 1.3 * one_shuffle
