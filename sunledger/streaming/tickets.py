@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.functions.clock import period, slot_number, year_and_month
 from sunledger.functions.readings import is_offline
 from sunledger.functions.tickets import DUTIES, is_open
-from sunledger.operators.lookup import among
+from sunledger.operators.lookup import lookup
 from sunledger.plans.changes import ticket_changes
 from sunledger.plans.compliance import with_time_limits
 from sunledger.plans.ticket_evidence import FAULT_LOOKBACK, ticket_fault_match
@@ -95,15 +95,14 @@ def start_fault_matches(
         log.append(batch, batch_name(matches, batch_id))
         at, slot, is_ticket = F.col("at"), slot_number("at", lookback), F.col("ticket_id").isNotNull()
 
-        def in_slots(logged: DataFrame, first: int) -> DataFrame:
-            slots = batch.select("system_id", F.explode(F.sequence(slot + first, slot + 1)).alias("slot"))
-            return among(logged, slots, "system_id", "slot")
-
         # An event concerns the tickets of its own slot and the next, and those look one slot back.
+        place = F.concat_ws("|", "system_id", "slot").alias("place")
+        slots = batch.select("system_id", F.posexplode(F.sequence(slot - 1, slot + 1)).alias("step", "slot"))
+        places = slots.groupBy(place).agg(F.bool_or(F.col("step") > 0).alias("is_concerned"))
         days_in_reach = F.sequence((at - 2 * lookback).cast("date"), (at + 2 * lookback).cast("date"))
         same_months = log.folder_mates(batch.select(F.explode(days_in_reach).alias("at"))).withColumn("slot", slot)
-        with written(in_slots(same_months, first=-1)) as nearby:
-            concerned = in_slots(nearby.where(is_ticket), first=0).withColumnRenamed("at", "created_at")
+        with written(lookup(same_months.select(*schema.names, place), places, "place").drop("place")) as nearby:
+            concerned = nearby.where(is_ticket & F.col("is_concerned")).withColumnRenamed("at", "created_at")
             faults = nearby.where(~is_ticket).select("system_id", at.alias("measured_on"))
             with written(ticket_fault_match(concerned, faults, lookback)) as recounted:
                 matches.upsert(recounted, ["ticket_id"])

@@ -4,6 +4,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger import MissingInputError, Warehouse
 from sunledger.jobs.ingest import ingest_telemetry, merge_deliveries
@@ -103,6 +104,16 @@ def test_a_fault_matches_a_ticket_of_the_next_month_whichever_comes_first(store,
     assert run([], ["2024-01-31 23:00"]) == [("T1", 2, at("2024-01-31 23:00"))]
 
 
+def test_a_batch_of_faults_and_tickets_broadcasts_its_slots_once(store, deliver, monkeypatch):
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.columns) or broadcast(rows))
+    raised = deliver("tickets", [ticket("T1", 1, "2024-02-01 01:00")], INCIDENTS)
+    readings = deliver("readings", [reading(1, "2024-02-01 00:30", code=5.0)], TELEMETRY)
+    tickets.start_fault_matches(raised, readings, store).awaitTermination()
+    assert tuples(tickets.matches_table(store).read(), "ticket_id", "offline_readings") == [("T1", 1)]
+    assert len([columns for columns in sent if columns != ["ticket_id"]]) == 1
+
+
 def test_a_running_ingest_takes_new_headers_and_files_with_old_dates(store, tmp_path):
     raw = write_files(tmp_path / "raw", {"system_id=1/year=2024/a.csv": "measured_on,ac_power\n2024-01-01 10:00:00,1"})
     query = ingest.start_file_ingest(raw, store, every="100 milliseconds")
