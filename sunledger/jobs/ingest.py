@@ -76,7 +76,7 @@ def copy_telemetry(spark: SparkSession, input_folder: str, output_folder: str, s
     source = Warehouse(spark, input_folder)
     target = Warehouse(spark, output_folder).apart_from(source)
     table = {"system": target.telemetry_by_system, "month": target.telemetry_by_month}[split_by]
-    table.replace(with_status(source.telemetry_by_system.read()))
+    table.replace(with_status(source.telemetry_by_system.read()), table.in_counted_ranges)
 
 
 def merge_deliveries(

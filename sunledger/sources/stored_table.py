@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegralType, MapType, StructType
 
 from sunledger.errors import MissingInputError, SunledgerError
 from sunledger.operators.lookup import broadcast_if_small, is_small, lookup
-from sunledger.settings import few_listing_tasks
+from sunledger.settings import few_listing_tasks, tasks_for
 from sunledger.sources.location import Location
 from sunledger.tasks.parquet import NULL_FOLDER, write_folders
 
@@ -190,6 +190,10 @@ class StoredTable:
         """``replace_folders`` for rows that were derived from the table, so that a stop must not lose them."""
         self.recover()._commit(self._stage(rows), {"emptied": []}, arrange)
 
+    def in_counted_ranges(self, rows: DataFrame) -> DataFrame:
+        """The arrangement for rows that are cheap to count: as many even ranges as can each be sorted in memory."""
+        return self._in_even_ranges(rows, tasks_for(rows))
+
     def folder_name(self) -> Column:
         """The folder that a row belongs in, relative to the table."""
         return _folder_name(self.split_by)
@@ -248,14 +252,15 @@ class StoredTable:
         written = rows.mapInArrow(partial(write_folders, folder.uri, level, list(maps), uuid.uuid4().hex), "files long")
         written.write.format("noop").mode("append").save()
 
-    def _in_even_ranges(self, rows: DataFrame) -> DataFrame:
+    def _in_even_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Give each task an equal stretch of the order: a small folder gets one file, and a large one many writers.
 
         Rows that tie are told apart by the partition they come from, so even copies of one row are spread.
         """
         if not (order := [*self.split_by, *self.sort_by]):
             return rows
-        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+        ranges = [tasks, *order] if tasks else order
+        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ranges, "_origin").drop("_origin")
 
     def _overwrite(self, writer: DataFrameWriter) -> None:
         note = self._beside(_REPLACING_FOLDERS)

@@ -71,3 +71,13 @@ def test_compacting_shuffles_the_readings_once(spark, sample_fleet, tmp_path, on
 
 def test_the_stream_of_distinct_readings_shuffles_each_once(spark, sample_fleet, one_shuffle):
     assert shuffled_bytes(spark, lambda: streams.stream_distinct_readings(spark, sample_fleet)) < 1.3 * one_shuffle
+
+
+@pytest.mark.parametrize("split_by", ["month", "system"])
+def test_a_larger_starting_store_is_sorted_by_more_tasks(spark, tmp_path, configure, split_by):
+    tasks = 3 * max(settings.task_count(spark), 8)
+    history = [reading(hour % 3, at("2024-01-01", hours=hour)) for hour in range(10 * tasks)]
+    fleet, store = write_fleet(tmp_path / "in", telemetry=history), str(tmp_path / "out")
+    configure(settings.ROWS_PER_TASK.key, 10)
+    assert tasks in stage_sizes(spark, lambda: copy_telemetry(spark, fleet, store, split_by))
+    assert tuples(Warehouse(spark, store).telemetry.read()) == tuples(Warehouse(spark, fleet).telemetry.read())
