@@ -14,6 +14,7 @@ from sunledger.plans.curation import flawed_values, with_flaws, without_flawed_v
 from sunledger.plans.quality import deduplicate_readings, stuck_irradiance_runs
 from sunledger.schemas import READING_KEY
 from sunledger.scratch import checkpoint, written
+from sunledger.settings import tasks_for
 from sunledger.sources.stored_table import as_they_lie
 from sunledger.sources.warehouse import Warehouse, require_unique_systems, with_status
 
@@ -43,8 +44,8 @@ def merge_small_files(spark: SparkSession, store_folder: str, rows_per_file: int
     def in_whole_months(rows: DataFrame) -> DataFrame:
         sized = lookup(rows.withColumn("system_month", places["system_month"]), large_months, "system_month", "left")
         piece = F.pmod(F.xxhash64("measured_on", F.spark_partition_id()), F.coalesce("pieces", F.lit(1)))
-        ranged = sized.withColumn("piece", piece).repartitionByRange(*table.split_by, "system_month", "piece")
-        return ranged.select(*rows.columns)
+        order = [*table.split_by, "system_month", "piece"]
+        return sized.withColumn("piece", piece).repartitionByRange(tasks_for(rows), *order).select(*rows.columns)
 
     table.rewrite_folders(lookup(stored, scattered, "folder").select(*table.schema.names), in_whole_months)
 

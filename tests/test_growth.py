@@ -4,15 +4,15 @@ import pytest
 
 from sunledger import Warehouse, settings
 from sunledger.jobs.ingest import compact_readings, copy_telemetry, merge_deliveries
-from sunledger.jobs.upkeep import curate_readings
+from sunledger.jobs.upkeep import curate_readings, merge_small_files
 from sunledger.queries import all_queries, streams
 from sunledger.queries.sql import definition
-from sunledger.schemas import LONG, table_schema
+from sunledger.schemas import LONG, TELEMETRY, table_schema
 from sunledger.sources import stored_table
 from sunledger.sources.drifting import read_drifting_parquet
 from tests.compare import assert_same_rows, run_sql
 from tests.costs import shuffled_bytes, stage_sizes
-from tests.rows import at, reading, ticket, tuples, write_files, write_fleet, write_rows
+from tests.rows import at, frame, reading, ticket, tuples, write_files, write_fleet, write_rows
 
 RUN_FINDERS = ["outage_episodes", "outage_ticket_match", "system_reliability", "stuck_irradiance_runs"]
 
@@ -81,3 +81,12 @@ def test_a_larger_starting_store_is_sorted_by_more_tasks(spark, tmp_path, config
     configure(settings.ROWS_PER_TASK.key, 10)
     assert tasks in stage_sizes(spark, lambda: copy_telemetry(spark, fleet, store, split_by))
     assert tuples(Warehouse(spark, store).telemetry.read()) == tuples(Warehouse(spark, fleet).telemetry.read())
+
+
+def test_a_larger_store_is_compacted_by_more_tasks(spark, tmp_path, configure):
+    tasks, store = 3 * max(settings.task_count(spark), 8), Warehouse(spark, str(tmp_path))
+    for day in ("2024-01-01", "2024-01-02"):
+        store.telemetry_by_system.append(frame(spark, [reading(i, day) for i in range(2 * tasks)], TELEMETRY))
+    configure(settings.ROWS_PER_TASK.key, 4)
+    assert tasks in stage_sizes(spark, lambda: merge_small_files(spark, store.folder))
+    assert store.telemetry.read().count() == 4 * tasks and len(store.telemetry.read().inputFiles()) == 2 * tasks
