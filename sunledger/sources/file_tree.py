@@ -28,6 +28,10 @@ from sunledger.tasks.files import LISTING, list_folders, write_text_files
 _BYTES_PER_TASK = 64 << 20
 _OPEN_COST_BYTES = 4 << 10
 
+# Spark hands Python thousands of rows at a time, so a file travels in short chunks, the last of them empty.
+_CHUNK = r"(?s).{0,1024}"
+_CHARACTER_PER_BYTE = "ISO-8859-1"
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -109,6 +113,9 @@ def unpack_archive(archive: DataFrame, root: str) -> str:
     """Restore a table of ``file_path`` and ``file_text`` as files below ``root``, and return ``root``."""
     folder = Location(archive.sparkSession, root)
     folder.make_folder()
-    written = archive.select("file_path", "file_text").mapInArrow(partial(write_text_files, folder.uri), "files long")
+    content = F.decode(F.col("file_text").cast("binary"), _CHARACTER_PER_BYTE)
+    cut = archive.select("file_path", F.explode_outer(F.regexp_extract_all(content, F.lit(_CHUNK), 0)).alias("chunk"))
+    chunks = cut.withColumn("chunk", F.encode("chunk", _CHARACTER_PER_BYTE))
+    written = chunks.mapInArrow(partial(write_text_files, folder.uri), "files long")
     written.write.format("noop").mode("append").save()
     return root

@@ -10,7 +10,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice, takewhile
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +21,8 @@ Batches = Iterator[pa.RecordBatch]
 _BATCH_BYTES = 8 << 20
 _BATCH_RECORDS = 10_000
 
+_WRITE_BUFFER_BYTES = 64 << 10
+
 LISTING = pa.schema(
     {"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_micros": pa.int64()}
 )
@@ -106,19 +108,22 @@ def read_named_fields(root_uri: str, names: list[str], batches: Batches) -> Batc
 
 
 def write_text_files(root_uri: str, batches: Batches) -> Batches:
-    """Write each ``file_text`` to its ``file_path``. A file appears whole, so a task can safely run twice."""
+    """Write each ``chunk`` to its ``file_path``; an empty one ends the file.
+
+    A file appears whole, so a task can safely run twice.
+    """
     filesystem, root = open_root(root_uri)
-    for batch in batches:
-        for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-            target = posixpath.normpath(posixpath.join(root, path))
-            if not target.startswith(f"{root}/"):
-                raise ValueError(f"the path {path!r} leads out of the folder it is unpacked into")
-            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
-            filesystem.create_dir(posixpath.dirname(target))
-            with filesystem.open_output_stream(draft) as out:
-                out.write(text.as_buffer())
-            filesystem.move(draft, target)
-        yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
+    chunks = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), batch["chunk"].to_pylist()))
+    for path, first in chunks:
+        target = posixpath.normpath(posixpath.join(root, path))
+        if not target.startswith(f"{root}/"):
+            raise ValueError(f"the path {path!r} leads out of the folder it is unpacked into")
+        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
+        filesystem.create_dir(posixpath.dirname(target))
+        with filesystem.open_output_stream(draft, buffer_size=_WRITE_BUFFER_BYTES) as out:
+            out.writelines(takewhile(len, chain([first], (chunk for _, chunk in chunks))))
+        filesystem.move(draft, target)
+    yield from ()
 
 
 def move_data_files(source_uri: str, target_uri: str, batches: Batches) -> Batches:

@@ -7,7 +7,7 @@ import pytest
 from sunledger import MissingInputError, RejectedLinesError, Warehouse, settings
 from sunledger.jobs.ingest import compact_readings, copy_telemetry, ingest_telemetry, merge_deliveries
 from sunledger.schemas import CATALOG_FILES
-from sunledger.sources import logger_files
+from sunledger.sources import file_tree, logger_files
 from sunledger.sources.file_tree import unpack_archive
 from sunledger.sources.logger_files import with_sensor_columns
 from sunledger.sources.stored_table import StoredTable
@@ -198,3 +198,18 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leads out of the folder"):
         unpack_archive(archive, str(tmp_path / "raw"))
     assert not (tmp_path / "escaped.csv").exists()
+
+
+def test_an_archive_is_unpacked_byte_for_byte_in_small_batches(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    large_batches, write = spark.sparkContext.accumulator(0), file_tree.write_text_files
+
+    def watched_write(root_uri, batches):
+        yield from write(root_uri, (large_batches.add(int(batch.nbytes > 100_000)) or batch for batch in batches))
+
+    monkeypatch.setattr(file_tree, "write_text_files", watched_write)
+    files = {"a/large.csv": "\ufeff" + "Lüfter,\U0001f31e\r\n" * 50_000, "empty.csv": "", "even.csv": "x" * 2048}
+    archive = frame(spark, [{"file_path": path, "file_text": text} for path, text in files.items()], CATALOG_FILES)
+    unpack_archive(archive.coalesce(1), str(tmp_path))
+    assert all((tmp_path / path).read_bytes() == text.encode() for path, text in files.items())
+    assert large_batches.value == 0
