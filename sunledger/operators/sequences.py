@@ -7,7 +7,7 @@ calendar, however dense the readings are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,21 +51,31 @@ def blocks_for(dense: list[int], keys: Sequence[str], time: str) -> Column:
     return F.when(F.xxhash64(*keys).isin(dense), minute).otherwise(day) if dense else day
 
 
-def blocked_points(rows: DataFrame, key: str, time: str, *values: Column) -> DataFrame:
+def blocked_points(rows: DataFrame, key: str, time: str, **values: Column) -> DataFrame:
     """One point per key and time with the aggregates ``values``, and its block in the column BLOCK.
 
     The rows are shuffled once, by block, to as many tasks as their number calls for, and work within blocks
-    needs no further shuffle.
+    needs no further shuffle or sort.
     """
     dense, tasks = dense_series(daily_rows(rows, [key], time), [key]), tasks_for(rows)
     return _dealt_and_aggregated(
         rows.withColumn(BLOCK, blocks_for(dense, [key], time)),
         _is_crowded(rows, key, time, dense),
         lambda some: some.repartition(tasks, key, BLOCK),
-        lambda some: some.groupBy(key, BLOCK, time).agg(*values),
+        lambda some: _aggregated_in_order(some, key, time, values),
+        lambda some: some.groupBy(key, BLOCK, time).agg(*[value.alias(name) for name, value in values.items()]),
     )
 
 
+def _aggregated_in_order(rows: DataFrame, key: str, time: str, values: Mapping[str, Column]) -> DataFrame:
+    """Aggregate the rows of each time as they lie sorted. Few times repeat, so grouping would hold them all again."""
+    in_block = Window.partitionBy(key, BLOCK).orderBy(time)
+    same_time = in_block.rangeBetween(Window.currentRow, Window.currentRow)
+    aggregates = [value.over(same_time).alias(name) for name, value in values.items()]
+    opens_time = (F.row_number().over(in_block) == F.rank().over(in_block)).alias("_opens_time")
+    return rows.select(key, BLOCK, time, *aggregates, opens_time).where("_opens_time").drop("_opens_time")
+
+
 def aggregate_in_ranges(rows: DataFrame, key: str, time: str, aggregate: Step, first: Sequence[str] = ()) -> DataFrame:
     """``aggregate(rows)`` with an even stretch of the order by ``first``, ``key`` and ``time`` in each task.
 
@@ -90,11 +100,14 @@ def _is_crowded(rows: DataFrame, key: str, time: str, dense: list[int]) -> Colum
     return F.xxhash64(key).isin(crowded) if crowded else None
 
 
-def _dealt_and_aggregated(rows: DataFrame, is_crowded: Column | None, deal: Step, aggregate: Step) -> DataFrame:
+def _dealt_and_aggregated(
+    rows: DataFrame, is_crowded: Column | None, deal: Step, aggregate: Step, aggregate_crowded: Step | None = None
+) -> DataFrame:
     """Aggregate the rows where ``deal`` sends them. Crowded ones would swamp a task, so they are aggregated first."""
     if is_crowded is None:
         return aggregate(deal(rows))
-    return deal(aggregate(deal(rows.where(~is_crowded))).unionByName(aggregate(rows.where(is_crowded))))
+    crowded = (aggregate_crowded or aggregate)(rows.where(is_crowded))
+    return deal(aggregate(deal(rows.where(~is_crowded))).unionByName(crowded))
 
 
 def with_next(points: DataFrame, key: str, time: str, blocks: Column, values: Sequence[str] = ()) -> DataFrame:

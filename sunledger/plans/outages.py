@@ -65,9 +65,8 @@ def error_code_ranking(readings: DataFrame) -> DataFrame:
 
 def _state_runs(readings: DataFrame, keep: Column | None = None) -> DataFrame:
     """Runs of online and of offline times. A time is offline if any of its rows is."""
-    offline = F.bool_or(is_offline()).alias("offline")
-    first_code = F.max(F.when(is_offline(), F.col("inverter_error_code"))).alias("first_code")
-    times = blocked_points(readings, *READING_KEY, offline, first_code)
+    first_code = F.max(F.when(is_offline(), F.col("inverter_error_code")))
+    times = blocked_points(readings, *READING_KEY, offline=F.bool_or(is_offline()), first_code=first_code)
     return runs(times, *READING_KEY, F.col(BLOCK), "offline", opening=["first_code"], keep=keep)
 
 

@@ -109,7 +109,7 @@ def stuck_irradiance_runs(
 ) -> DataFrame:
     """Stretches in which an irradiance sensor repeats one positive value. Only another value ends one, not a gap."""
     lit = readings.where(F.col("poa_irradiance").isNotNull())
-    points = blocked_points(lit, *READING_KEY, F.max("poa_irradiance").alias("stuck_value"))
+    points = blocked_points(lit, *READING_KEY, stuck_value=F.max("poa_irradiance"))
     is_stuck = (
         (F.col("stuck_value") > 0)
         & (F.col("time_count") >= min_times)

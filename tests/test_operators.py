@@ -17,7 +17,7 @@ from sunledger.operators.components import connected_components
 from sunledger.operators.lookup import lookup, spread_join
 from sunledger.operators.numbering import with_row_number, with_running_totals
 from sunledger.operators.quantiles import exact_quantiles
-from sunledger.operators.sequences import runs, time_blocks, with_next
+from sunledger.operators.sequences import blocked_points, runs, time_blocks, with_next
 from sunledger.schemas import DOUBLE, LONG, TIMESTAMP, table_schema
 from tests.rows import at, frame, tuples
 
@@ -57,6 +57,16 @@ def test_only_a_dense_series_is_cut_into_minutes(spark, configure):
     assert Counter(tuples(sizes, "key", "count")) == {(1, 60): 60, (2, 24): 2}
 
 
+def test_blocked_points_aggregate_all_rows_of_a_time(spark, any_block_length):
+    noon = at("2024-03-09 12:00")
+    rows = random_points(10, 500) + [(1, None, 3), (1, None, 4), (None, noon, 5), (None, noon, 6), (5, noon, None)]
+    values = {(key, time): [v for k, t, v in rows if (k, t) == (key, time)] for key, time, _ in rows}
+    found = blocked_points(as_frame(spark, rows), "key", "time", value=F.max("value"), copies=F.count("*"))
+    assert Counter(tuples(found, "key", "time", "value", "copies")) == Counter(
+        (*place, max(some), len(some)) for place, some in values.items()
+    )
+
+
 def test_with_next(spark, any_block_length):
     points = series(1)
     expected = [(*a, *(b[1:] if b[0] == a[0] else (None, None))) for a, b in zip(points, [*points[1:], (None,)])]

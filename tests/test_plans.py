@@ -49,6 +49,16 @@ def test_outages_shuffle_the_readings_once(spark, sample_fleet):
     assert [re.sub(r"#\w+", "", keys) for keys in shuffles] == ["system_id, _lane", "system_id, _block"]
 
 
+@pytest.mark.parametrize("name", ["outage_ticket_match", "system_reliability", "stuck_irradiance_runs"])
+def test_a_task_that_finds_runs_holds_its_readings_once(spark, sample_fleet, monkeypatch, name):
+    plans, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(ANALYSES[name](spark, sample_fleet)))
+    *_, within_blocks, scan = plans[0].split("Exchange")
+    assert "telemetry.parquet" in scan
+    assert re.findall(r"- (Sort|\w+Aggregate)\b", within_blocks) == ["Sort"]
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_step_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark, awkward_fleet, monkeypatch, name):
     plans, checkpoint = [], DataFrame.checkpoint
