@@ -51,13 +51,13 @@ def blocks_for(dense: list[int], keys: Sequence[str], time: str) -> Column:
     return F.when(F.xxhash64(*keys).isin(dense), minute).otherwise(day) if dense else day
 
 
-def blocked_points(rows: DataFrame, key: str, time: str, **values: Column) -> DataFrame:
+def blocked_points(rows: DataFrame, key: str, time: str, tasks: int | None = None, **values: Column) -> DataFrame:
     """One point per key and time with the aggregates ``values``, and its block in the column BLOCK.
 
-    The rows are shuffled once, by block, to as many tasks as their number calls for, and work within blocks
-    needs no further shuffle or sort.
+    The rows are shuffled once, by block, to so many ``tasks``, by default as many as their number calls for.
+    Work within blocks needs no further shuffle or sort.
     """
-    dense, tasks = dense_series(daily_rows(rows, [key], time), [key]), tasks_for(rows)
+    dense, tasks = dense_series(daily_rows(rows, [key], time), [key]), tasks or tasks_for(rows)
     return _dealt_and_aggregated(
         rows.withColumn(BLOCK, blocks_for(dense, [key], time)),
         _is_crowded(rows, key, time, dense),
@@ -141,13 +141,15 @@ def runs(
     value: str,
     opening: Sequence[str] = (),
     keep: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per longest run of a series' consecutive points with an equal ``value``.
 
     ``points`` has one row per key and time. A run has ``started_at``, ``ended_at``, ``time_count``,
     ``next_at`` (the time of the point that ended it, if any) and the ``opening`` columns of its
     first point. ``keep`` is a condition on those columns; runs that fail it and lie inside one
-    block are dropped before anything more is shuffled.
+    block are dropped before anything more is shuffled. The others are completed in so many ``tasks``.
+    Every point may be a run, so by default the points are counted to choose that number.
     """
     keep = F.lit(True) if keep is None else keep
     touches_border = F.col("_opens_block") | F.col("next_at").isNull()
@@ -159,6 +161,7 @@ def runs(
     continues = F.col("_opens_block") & F.lag(value).over(lane).eqNullSafe(F.col(value))
     return (
         pieces.withColumn("_lane", F.when(~touches_border, F.col(BLOCK)))
+        .repartition(tasks or tasks_for(points), key, "_lane")
         .withColumns({"_starts": ~continues, "next_at": F.coalesce("next_at", F.lead("started_at").over(lane))})
         .withColumn("_run", F.count_if("_starts").over(lane))
         .groupBy(key, "_lane", "_run", value)

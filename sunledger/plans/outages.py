@@ -9,6 +9,7 @@ from sunledger.functions.readings import is_offline
 from sunledger.operators.numbering import with_running_totals
 from sunledger.operators.sequences import BLOCK, blocked_points, runs
 from sunledger.schemas import READING_KEY
+from sunledger.settings import tasks_for
 
 
 def outage_episodes(readings: DataFrame) -> DataFrame:
@@ -66,8 +67,9 @@ def error_code_ranking(readings: DataFrame) -> DataFrame:
 def _state_runs(readings: DataFrame, keep: Column | None = None) -> DataFrame:
     """Runs of online and of offline times. A time is offline if any of its rows is."""
     first_code = F.max(F.when(is_offline(), F.col("inverter_error_code")))
-    times = blocked_points(readings, *READING_KEY, offline=F.bool_or(is_offline()), first_code=first_code)
-    return runs(times, *READING_KEY, F.col(BLOCK), "offline", opening=["first_code"], keep=keep)
+    tasks = tasks_for(readings)
+    times = blocked_points(readings, *READING_KEY, tasks, offline=F.bool_or(is_offline()), first_code=first_code)
+    return runs(times, *READING_KEY, F.col(BLOCK), "offline", opening=["first_code"], keep=keep, tasks=tasks)
 
 
 def _run_duration() -> Column:

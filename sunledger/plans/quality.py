@@ -19,6 +19,7 @@ from sunledger.operators.lookup import lookup
 from sunledger.operators.sequences import BLOCK, blocked_points, runs, time_blocks, with_next
 from sunledger.policy import DEFAULT_POLICY, MAX_PLAUSIBLE_IRRADIANCE, CompliancePolicy
 from sunledger.schemas import MEASUREMENTS, READING_KEY
+from sunledger.settings import tasks_for
 
 
 def deduplicate_readings(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -109,13 +110,14 @@ def stuck_irradiance_runs(
 ) -> DataFrame:
     """Stretches in which an irradiance sensor repeats one positive value. Only another value ends one, not a gap."""
     lit = readings.where(F.col("poa_irradiance").isNotNull())
-    points = blocked_points(lit, *READING_KEY, stuck_value=F.max("poa_irradiance"))
+    tasks = tasks_for(lit)
+    points = blocked_points(lit, *READING_KEY, tasks, stuck_value=F.max("poa_irradiance"))
     is_stuck = (
         (F.col("stuck_value") > 0)
         & (F.col("time_count") >= min_times)
         & (F.col("ended_at") - F.col("started_at") >= min_duration)
     )
-    return runs(points, *READING_KEY, F.col(BLOCK), "stuck_value", keep=is_stuck).select(
+    return runs(points, *READING_KEY, F.col(BLOCK), "stuck_value", keep=is_stuck, tasks=tasks).select(
         "system_id", "started_at", "ended_at", "stuck_value", "time_count"
     )
 

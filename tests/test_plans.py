@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from sunledger import Warehouse, scratch
+from sunledger import Warehouse, scratch, settings
 from sunledger.errors import SunledgerError
 from sunledger.plans.compliance import compliance_report
 from sunledger.queries import all_queries, dashboard, ingest, models, telemetry, tickets
 from sunledger.sources import logger_files
+from tests.rows import at, reading, write_fleet
 
 ANALYSES = {
     name: query
@@ -59,6 +60,15 @@ def test_a_task_that_finds_runs_holds_its_readings_once(spark, sample_fleet, mon
     assert re.findall(r"- (Sort|\w+Aggregate)\b", within_blocks) == ["Sort"]
 
 
+@pytest.mark.parametrize("name", ["outage_episodes", "system_reliability", "stuck_irradiance_runs"])
+def test_more_runs_are_joined_across_blocks_by_more_tasks(spark, tmp_path, configure, name):
+    tasks = 3 * max(settings.task_count(spark), 8)
+    flapping = [reading(1, at("2024-01-01", hours=i), code=i % 2, poa_irradiance=i) for i in range(10 * tasks)]
+    configure(settings.ROWS_PER_TASK.key, 10)
+    plan = plan_of(ANALYSES[name](spark, write_fleet(tmp_path, telemetry=flapping)))
+    assert re.findall(r"Exchange hashpartitioning\(system_id#\w+, _lane#\w+, (\d+)\)", plan) == [str(tasks)]
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_step_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark, awkward_fleet, monkeypatch, name):
     plans, checkpoint = [], DataFrame.checkpoint
