@@ -55,12 +55,18 @@ def blocked_points(rows: DataFrame, key: str, time: str, tasks: int | None = Non
     """One point per key and time with the aggregates ``values``, and its block in the column BLOCK.
 
     The rows are shuffled once, by block, to so many ``tasks``, by default as many as their number calls for.
-    Work within blocks needs no further shuffle or sort.
+    Work within blocks needs no further shuffle or sort. One task settles all block borders of a series, so a
+    dense series is cut into hours, and into minutes only if an hour is still too much.
     """
     dense, tasks = dense_series(daily_rows(rows, [key], time), [key]), tasks or tasks_for(rows)
+    hour = slot_number(time, timedelta(hours=1))
+    by_minute = _still_dense(rows, key, hour, dense)
+    blocks = blocks_for(by_minute, [key], time)
+    if by_hour := [series for series in dense if series not in by_minute]:
+        blocks = F.when(F.xxhash64(key).isin(by_hour), hour).otherwise(blocks)
     return _dealt_and_aggregated(
-        rows.withColumn(BLOCK, blocks_for(dense, [key], time)),
-        _is_crowded(rows, key, time, dense),
+        rows.withColumn(BLOCK, blocks),
+        _is_crowded(rows, key, time, by_minute),
         lambda some: some.repartition(tasks, key, BLOCK),
         lambda some: _aggregated_in_order(some, key, time, values),
         lambda some: some.groupBy(key, BLOCK, time).agg(*[value.alias(name) for name, value in values.items()]),
@@ -93,13 +99,18 @@ def aggregate_in_ranges(rows: DataFrame, key: str, time: str, aggregate: Step, f
 
 def _is_crowded(rows: DataFrame, key: str, time: str, dense: list[int]) -> Column | None:
     """Whether a row's series is dense even within a minute, as with countless copies of one time; None if none is."""
-    if not dense:
-        return None
-    minutes = rows.where(F.xxhash64(key).isin(dense)).groupBy(key, blocks_for(dense, [key], time).alias(BLOCK))
-    crowded = dense_series(minutes.agg(F.count("*").alias("_rows")), [key])
+    crowded = _still_dense(rows, key, blocks_for(dense, [key], time), dense)
     return F.xxhash64(key).isin(crowded) if crowded else None
 
 
+def _still_dense(rows: DataFrame, key: str, blocks: Column, dense: list[int]) -> list[int]:
+    """Those of the ``dense`` series that have too many rows even in one of the shorter ``blocks``."""
+    if not dense:
+        return []
+    by_block = rows.where(F.xxhash64(key).isin(dense)).groupBy(key, blocks.alias(BLOCK))
+    return dense_series(by_block.agg(F.count("*").alias("_rows")), [key])
+
+
 def _dealt_and_aggregated(
     rows: DataFrame, is_crowded: Column | None, deal: Step, aggregate: Step, aggregate_crowded: Step | None = None
 ) -> DataFrame:

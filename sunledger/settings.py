@@ -23,7 +23,7 @@ class Setting(NamedTuple):
 # The largest measured size at which a per-system table is broadcast.
 BROADCAST_LIMIT_BYTES = Setting("spark.sunledger.broadcastLimitBytes", 64 << 20)
 
-# A time series with more rows than this on any day is sorted minute by minute instead of day by day.
+# A time series with more rows than this on any day is sorted by the hour or minute instead of day by day.
 DENSE_DAY_ROWS = Setting("spark.sunledger.denseDayRows", 100_000)
 
 # How many readings one task sorts or aggregates. More readings get more tasks, not larger ones.

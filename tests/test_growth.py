@@ -39,6 +39,18 @@ def test_more_readings_get_more_tasks_not_larger_ones(spark, tmp_path, configure
     assert tasks in stage_sizes(spark, lambda: assert_same_rows(all_queries()[name](spark, fleet), expected))
 
 
+def test_a_dense_logger_does_not_send_runs_for_every_minute_to_one_task(spark, tmp_path, configure):
+    readings = [reading(1, at("2024-01-01", minutes=i), poa_irradiance=max(i, 199)) for i in range(20 * 1440)]
+    fleet, query = write_fleet(tmp_path, telemetry=readings), all_queries()["stuck_irradiance_runs"]
+    expected = run_sql(definition("stuck_irradiance_runs"), fleet)
+
+    def cost(dense_day_rows: int) -> int:
+        configure(settings.DENSE_DAY_ROWS.key, dense_day_rows)
+        return shuffled_bytes(spark, lambda: assert_same_rows(query(spark, fleet), expected))
+
+    assert cost(dense_day_rows=1000) < 1.5 * cost(dense_day_rows=2000)
+
+
 @pytest.fixture(scope="module")
 def one_shuffle(spark, sample_fleet):
     """The bytes that it takes to shuffle the sample's readings once."""

@@ -17,7 +17,7 @@ from sunledger.operators.components import connected_components
 from sunledger.operators.lookup import lookup, spread_join
 from sunledger.operators.numbering import with_row_number, with_running_totals
 from sunledger.operators.quantiles import exact_quantiles
-from sunledger.operators.sequences import blocked_points, runs, time_blocks, with_next
+from sunledger.operators.sequences import BLOCK, blocked_points, runs, time_blocks, with_next
 from sunledger.schemas import DOUBLE, LONG, TIMESTAMP, table_schema
 from tests.rows import at, frame, tuples
 
@@ -67,6 +67,19 @@ def test_blocked_points_aggregate_all_rows_of_a_time(spark, any_block_length):
     )
 
 
+def test_points_lie_in_the_longest_blocks_that_fit_and_runs_cross_them(spark, configure):
+    configure(settings.DENSE_DAY_ROWS.key, 100)
+    start, steps = at("2024-03-09 22:00"), {1: 3600, 2: 60, 3: 30}
+    times = {key: [at(start, seconds=second) for second in range(0, 6 * 3600, step)] for key, step in steps.items()}
+    rows = as_frame(spark, [(key, time, 7) for key in times for time in times[key]])
+    points = blocked_points(rows, "key", "time", value=F.max("value"))
+    sizes = points.groupBy("key", BLOCK).count()
+    assert Counter(tuples(sizes, "key", "count")) == {(1, 2): 1, (1, 4): 1, (2, 60): 6, (3, 2): 360}
+    found = runs(points, "key", "time", F.col(BLOCK), "value")
+    expected = [(key, start, some[-1], len(some)) for key, some in times.items()]
+    assert tuples(found, "key", "started_at", "ended_at", "time_count") == expected
+
+
 def test_with_next(spark, any_block_length):
     points = series(1)
     expected = [(*a, *(b[1:] if b[0] == a[0] else (None, None))) for a, b in zip(points, [*points[1:], (None,)])]
